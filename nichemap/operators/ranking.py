@@ -10,6 +10,9 @@ from nichemap.operators.joins import attach
 from nichemap.sources.scratch import materialize
 from nichemap.sources.tables import small_table
 
+# Scores that differ only beyond this many decimal places rank as equal.
+RANKING_PLACES = 9
+
 # Up to this rank Spark cuts every group before the shuffle; longer lists are cut in salted parts.
 _SPARK_GROUP_LIMIT = 1_000
 _SALTS = 256
@@ -55,6 +58,12 @@ def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
 
 
+def in_blocks(rows: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
+    """A stored table in which up to ``size`` rows that follow each other share a ``block``."""
+    block = F.expr(f"sequence DIV {size} AS block")
+    return materialize(in_slices(rows, order).select(*rows.columns, block))
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0 without gaps. Only one count per partition leaves the executors."""
     sliced = materialize(in_slices(rows, order))

@@ -70,6 +70,11 @@ def text_vectors(counts: DataFrame, vocabulary: DataFrame, by: Sequence[str] = (
     )
 
 
+def as_matrix(vectors: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add the ``size`` of the vocabulary, which makes text vectors a sparse matrix."""
+    return attach(vectors, vocabulary.agg(F.count("*").cast("int").alias("size")))
+
+
 def entries(matrix: DataFrame) -> DataFrame:
     """A sparse matrix in long form: its other columns with one ``idx`` and ``value`` per row."""
     others = [name for name in matrix.columns if name not in ("size", "indices", "values")]

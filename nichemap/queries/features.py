@@ -9,11 +9,10 @@ from nichemap.operators.numeric_features import NUMERIC_FEATURES, business_featu
 from nichemap.operators.scaling import standardize
 from nichemap.operators.subsets import city_businesses
 from nichemap.plans import features
-from nichemap.plans.preparation import ENRICHED, ROWS_PER_FILE
 from nichemap.queries import inputs
 from nichemap.settings import CITY
 from nichemap.sources.scratch import materialize, scratch_folder
-from nichemap.sources.tables import read_stop_words, read_table, read_tables, write_table
+from nichemap.sources.tables import read_stop_words, read_table, read_tables
 
 
 def numeric_temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +30,6 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's name, primary category, z-scores and category flags."""
     dense, labels = inputs.dense_vectors(spark, data_dir)
-    dense = materialize(dense)
     features.write_feature_table(dense, labels, scratch_folder(spark, "features"))
     return encoding.feature_table(dense)
 
@@ -59,7 +57,7 @@ def text_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's vocabulary terms, weighted by damped count and rarity to unit length."""
-    return inputs.term_weights(inputs.text_corpus(spark, data_dir))
+    return tfidf.term_weights(*inputs.text_vectors(inputs.text_corpus(spark, data_dir)))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +68,7 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all three feature matrices, and return the combined one in long form."""
-    folder = scratch_folder(spark, "features")
-    write_table(inputs.enriched_reviews(spark, data_dir), folder, ENRICHED, ROWS_PER_FILE)
-    features.build_features(spark, folder, folder, read_stop_words(spark, data_dir))
+    folder = inputs.stored_features(spark, data_dir)
     combined = read_table(spark, folder, features.matrix_table("combined"))
     return encoding.named_entries(combined, features.read_manifest(spark, folder))
 

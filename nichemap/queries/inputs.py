@@ -6,8 +6,10 @@ from nichemap.operators import encoding, terms, tfidf
 from nichemap.operators.categories import business_index, with_index
 from nichemap.operators.enrichment import widen_region
 from nichemap.operators.numeric_features import business_features
-from nichemap.sources.scratch import materialize, spool
-from nichemap.sources.tables import read_points, read_stop_words, read_table
+from nichemap.plans.features import build_features
+from nichemap.plans.preparation import ENRICHED, ROWS_PER_FILE
+from nichemap.sources.scratch import materialize, scratch_folder, spool
+from nichemap.sources.tables import read_stop_words, read_table, write_table
 
 
 def enriched_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,10 +24,10 @@ def featured_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dense_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """The index columns and dense vector of each business, and the labels of the flags."""
+    """A stored table of index columns and dense vectors, and the labels of the flags."""
     businesses = featured_businesses(spark, data_dir)
     fitted = encoding.fit_dense(businesses)
-    return encoding.encode_dense(businesses, fitted), fitted.first().labels
+    return materialize(encoding.encode_dense(businesses, fitted)), fitted.first().labels
 
 
 def corpus(spark: SparkSession, data_dir: str) -> encoding.Corpus:
@@ -41,10 +43,24 @@ def text_corpus(spark: SparkSession, data_dir: str) -> encoding.Corpus:
     return encoding.Corpus(sizes, spool(counts))
 
 
-def term_weights(counted: encoding.Corpus) -> DataFrame:
-    """The TF-IDF weights of a corpus under its own vocabulary, in long form."""
+def text_vectors(counted: encoding.Corpus) -> tuple[DataFrame, DataFrame]:
+    """The TF-IDF vectors of a corpus, and the vocabulary chosen from it."""
     vocabulary = materialize(tfidf.choose_vocabulary(counted.terms, counted.businesses))
-    return tfidf.term_weights(tfidf.text_vectors(counted.terms, vocabulary), vocabulary)
+    return tfidf.text_vectors(counted.terms, vocabulary), vocabulary
+
+
+def encoded_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored table with all features of each business."""
+    counted = corpus(spark, data_dir)
+    return materialize(encoding.Encoder.fit(counted).encode(counted))
+
+
+def stored_features(spark: SparkSession, data_dir: str) -> str:
+    """Store the wide table, run the feature job on it, and return the job's output folder."""
+    folder = scratch_folder(spark, "features")
+    write_table(enriched_reviews(spark, data_dir), folder, ENRICHED, ROWS_PER_FILE)
+    build_features(spark, [folder], folder, read_stop_words(spark, data_dir))
+    return folder
 
 
 def listed_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +68,7 @@ def listed_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     return business_index(read_table(spark, data_dir, "businesses"))
 
 
-def points_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every business vector, with its primary category as ``label``."""
-    indexed = with_index(read_points(spark, data_dir), listed_businesses(spark, data_dir))
+def with_category_label(points: DataFrame, data_dir: str) -> DataFrame:
+    """``business_id``, ``vector`` and the business's primary category as ``label``."""
+    indexed = with_index(points, listed_businesses(points.sparkSession, data_dir))
     return indexed.selectExpr("business_id", "vector", "primary_category AS label")

@@ -1,6 +1,7 @@
 """Listings and small JSON documents on any file system that Spark can reach."""
 
 import json
+from collections.abc import Sequence
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -24,9 +25,19 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in system.globStatus(location) or []]
 
 
-def fingerprint(spark: SparkSession, path: str) -> list[int]:
-    """File count, total size and time of last change: these move when an input is replaced."""
+def first_holding(spark: SparkSession, folders: Sequence[str], pattern: str) -> str:
+    """The first of ``folders`` in which something matches a glob pattern."""
+    for folder in folders:
+        if matching_names(spark, f"{folder}/{pattern}"):
+            return folder
+    raise FileNotFoundError(f"No {pattern} in any of {list(folders)}")
+
+
+def fingerprint(spark: SparkSession, path: str) -> list[int] | None:
+    """File count, total size and time of last change, which move when content is replaced."""
     system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
     content = system.getContentSummary(location)
     changed_at = system.getFileStatus(location).getModificationTime()
     return [content.getFileCount(), content.getLength(), changed_at]

@@ -19,9 +19,18 @@ def report_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.csv"
 
 
-def write_report(rows: DataFrame, folder: str, name: str, order: Sequence[Column | str]) -> None:
-    """Replace a report of one row per setting, bin or rule by a single ordered file."""
-    ordered = rows.repartition(1).sortWithinPartitions(*order)
+def write_report(
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    order: Sequence[Column | str],
+    hidden: Sequence[str] = (),
+) -> None:
+    """Replace a report of one row per setting, bin or rule by a single ordered file.
+
+    ``hidden`` columns only serve the order.
+    """
+    ordered = rows.repartition(1).sortWithinPartitions(*order).drop(*hidden)
     ordered.write.options(**_DIALECT).csv(report_path(folder, name), mode="overwrite")
 
 

@@ -5,6 +5,8 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,3 +52,13 @@ def spool(rows: DataFrame, *partition_by: str) -> DataFrame:
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for repeated passes; a lost block is computed again."""
+    kept = rows.select("*").persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()

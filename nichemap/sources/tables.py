@@ -51,10 +51,8 @@ def read_tables(spark: SparkSession, folder: str) -> Tables:
 
 def read_first_available(spark: SparkSession, folders: Sequence[str], name: str) -> DataFrame:
     """Read a table from the first of ``folders`` that holds Parquet parts of it."""
-    for folder in folders:
-        if filesystem.matching_names(spark, f"{table_path(folder, name)}/*.parquet"):
-            return read_table(spark, folder, name)
-    raise FileNotFoundError(f"No Parquet parts of '{name}' in any of {list(folders)}")
+    folder = filesystem.first_holding(spark, folders, f"{name}.parquet/*.parquet")
+    return read_table(spark, folder, name)
 
 
 def write_table(rows: DataFrame, folder: str, name: str, rows_per_file: int = 0) -> DataFrame:
