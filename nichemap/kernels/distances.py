@@ -22,8 +22,7 @@ def squared_norms(matrix: np.ndarray) -> np.ndarray:
 
 def rough_squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All squared distances by matrix product, and per row the scale of their rounding error."""
-    origin = right[0]
-    left, right = left - origin, right - origin
+    left, right = _recentred(left, right)
     left_norms = squared_norms(left)[:, None]
     squares = left @ (-2 * right.T)
     squares += left_norms
@@ -71,8 +70,7 @@ class Screen:
     """Single-precision bounds on the squared distances between two blocks."""
 
     def __init__(self, left: np.ndarray, right: np.ndarray) -> None:
-        origin = np.median(right[:: len(right) // 64 + 1], axis=0)
-        left, right = left - origin, right - origin
+        left, right = _recentred(left, right)
         self._unit = max(np.abs(left).max(), np.abs(right).max()) or 1.0
         left, right = left / self._unit, right / self._unit
         self._error = 2 * (left.shape[1] + 8) * float(np.finfo(np.float32).eps)
@@ -125,6 +123,13 @@ def first_k(rows: np.ndarray, order: np.ndarray, k: int) -> np.ndarray:
     return order[np.arange(len(order)) - np.searchsorted(sorted_rows, sorted_rows) < k]
 
 
+def _recentred(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move the origin to a median of the right rows, since errors grow with distance from it."""
+    some = np.sort(right[:: len(right) // 16 + 1], axis=0)
+    origin = some[len(some) // 2]
+    return left - origin, right - origin
+
+
 def _rounded_up(limits: np.ndarray) -> np.ndarray:
     return (np.minimum(limits, 1e30) * (1 + 1e-6)).astype(np.float32)[:, None]
 

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nichemap.kernels.arrow import codes
+from nichemap.operators.joins import attach
 from nichemap.operators.subsets import REVIEW_KEYS
 from nichemap.operators.thresholds import both_entities
 from nichemap.settings import Thresholds
 from nichemap.sources.scratch import materialize
 
 # Links that one task peels in memory.
-LINKS_PER_BLOCK = 500_000
+LINKS_PER_BLOCK = 1_000_000
+
+# A business with up to this many users is easily toppled, and its links fit into any block.
+_FEW_USERS = 32
+
+_LINK = ["business_id", "user_id", "n"]
 
 
 def activity_core(
@@ -23,50 +29,40 @@ def activity_core(
     """The largest set of reviews in which every business and every user meets its threshold.
 
     Returns ``entity``, ``id`` and the ``n_reviews`` it has in that set. Dropping a user can drop
-    a business and the reverse, so links are peeled until none goes. Each step counts reviews over
-    all links, and then lets every block of links follow the cascade as far as it can see. A loss
-    that a block sees is certain, so the result does not depend on how links fall into blocks.
+    a business and the reverse, so links are counted and peeled until none goes. Cascades run
+    mostly through small businesses. Blocks of those follow a cascade as far as they can see, which
+    saves most steps; a loss that a block sees is certain, so the result stays exact.
     """
-    links = materialize(
-        reviews.dropna(subset=REVIEW_KEYS).groupBy("business_id", "user_id").agg(F.count("*").alias("n"))
-    )
-    n_links, n_before = links.count(), None
-    while n_links not in (0, n_before):
-        links = materialize(_peel(links, thresholds, -(-n_links // links_per_block), links_per_block))
-        n_links, n_before = links.count(), n_links
-    return links.select(both_entities(), "n").groupBy("entity", "id").agg(F.sum("n").alias("n_reviews"))
-
-
-def _peel(links: DataFrame, thresholds: Thresholds, n_blocks: int, block_size: int) -> DataFrame:
-    def active(key: str, total: str, minimum: int) -> DataFrame:
-        return links.groupBy(key).agg(F.sum("n").alias(total)).where(F.col(total) >= minimum)
+    links = reviews.dropna(subset=REVIEW_KEYS).groupBy(*_LINK[:2]).agg(F.count("*").alias("n"))
+    holds = F.expr("business_spare >= 0 AND user_spare >= 0")
+    is_small = F.col("n_users") <= _FEW_USERS
+    while True:
+        counted = _with_spare_reviews(materialize(links), thresholds)
+        n_lost, n_small = counted.agg(F.count_if(~holds), F.count_if(is_small)).first()
+        if n_lost == 0:
+            break
+        block = F.pmod(F.xxhash64("business_id"), F.lit(n_small // links_per_block + 1))
+        peeled = counted.where(is_small).groupBy(block).applyInArrow(_peel_block, links.schema)
+        links = counted.where(holds & ~is_small).select(*_LINK).unionByName(peeled)
+    entities = counted.select(both_entities(), "n").groupBy("entity", "id")
+    return entities.agg(F.sum("n").alias("n_reviews"))
 
-    def peel_block(block: pa.Table) -> pa.Table:
-        return _peel_block(block, thresholds)
 
-    businesses = materialize(active("business_id", "business_total", thresholds.business))
-    users = materialize(active("user_id", "user_total", thresholds.user))
-    # A business's links stay in one block, unless it is so large that they have to be spread.
-    n_parts = F.ceil(F.col("business_total") * 10 / block_size)
-    block = F.pmod(F.xxhash64("business_id", F.pmod(F.xxhash64("user_id"), n_parts)), F.lit(n_blocks))
-    return (
-        links.join(businesses, "business_id")
-        .join(users, "user_id")
-        .withColumn("block", block)
-        .groupBy("block")
-        .applyInArrow(peel_block, links.schema)
+def _with_spare_reviews(links: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Store each link with the number of reviews that its two ends can afford to lose."""
+    businesses = links.groupBy("business_id").agg(
+        (F.sum("n") - thresholds.business).alias("business_spare"), F.count("*").alias("n_users")
     )
+    users = links.groupBy("user_id").agg((F.sum("n") - thresholds.user).alias("user_spare"))
+    return materialize(attach(attach(links, users, ["user_id"]), businesses, ["business_id"]))
 
 
-def _peel_block(links: pa.Table, thresholds: Thresholds) -> pa.Table:
+def _peel_block(links: pa.Table) -> pa.Table:
     n = links["n"].to_numpy()
-    sides = [
-        (codes(links["business_id"]), links["business_total"].to_numpy() - thresholds.business),
-        (codes(links["user_id"]), links["user_total"].to_numpy() - thresholds.user),
-    ]
-    dropped, n_before = np.zeros(len(links), dtype=bool), None
-    while dropped.sum() != n_before:
-        n_before = dropped.sum()
-        for entity, can_spare in sides:
-            dropped |= np.bincount(entity, n * dropped)[entity] > can_spare
-    return links.filter(~dropped).select(["business_id", "user_id", "n"])
+    ends = [(codes(links[f"{e}_id"]), links[f"{e}_spare"].to_numpy()) for e in ("business", "user")]
+    lost, n_before = np.zeros(len(links), dtype=bool), None
+    while lost.sum() != n_before:
+        n_before = lost.sum()
+        for entity, spare in ends:
+            lost |= np.bincount(entity, n * lost)[entity] > spare
+    return links.filter(~lost).select(_LINK)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nichemap.functions import vectors
+from nichemap.functions.evaluation import evaluated_once
 from nichemap.functions.strings import primary_category, split_categories
 from nichemap.operators.categories import INDEX_COLUMNS, MAX_CATEGORIES, commonest_categories
 from nichemap.operators.joins import attach, broadcast_if_small, union_all
@@ -54,7 +55,7 @@ def encode_dense(businesses: DataFrame, fitted: DataFrame, by: Sequence[str] = (
     flags = F.transform("labels", lambda label: F.array_contains("listed", label).cast("double"))
     return (
         attach(businesses, fitted, by)
-        .withColumn("listed", F.explode(F.array(split_categories("categories"))))
+        .withColumn("listed", evaluated_once(split_categories("categories")))
         .withColumn("primary_category", primary_category("categories"))
         .select(*by, *INDEX_COLUMNS, F.concat(z_scores(NUMERIC_FEATURES), flags).alias("vector"))
     )
@@ -171,11 +172,10 @@ def matrix(encoded: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
 
 def as_dense(sparse: DataFrame) -> DataFrame:
     """A narrow sparse matrix as ``business_id`` and ``vector``."""
-    vector = F.transform(
-        F.sequence(F.lit(0), F.col("size") - 1),
-        lambda i: F.coalesce(F.get("values", F.array_position("indices", i).cast("int") - 1), F.lit(0.0)),
-    )
-    return sparse.select("business_id", vector.alias("vector"))
+    listed = sparse.withColumn("listed", evaluated_once(F.map_from_arrays("indices", "values")))
+    places = F.sequence(F.lit(0), F.col("size") - 1)
+    vector = F.transform(places, lambda i: F.coalesce(F.col("listed")[i], F.lit(0.0)))
+    return listed.select("business_id", vector.alias("vector"))
 
 
 def named_entries(combined: DataFrame, manifest: DataFrame) -> DataFrame:

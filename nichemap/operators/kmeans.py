@@ -23,6 +23,7 @@ from nichemap.kernels.moments import merge_moments, moments_of
 from nichemap.operators.groups import ONLY_GROUP, with_group
 from nichemap.operators.partials import fold_batches
 from nichemap.operators.sampling import seeded_sample, uniform_hash
+from nichemap.session import with_enough_tasks
 from nichemap.settings import SEED
 from nichemap.sources.scratch import cached, materialize
 
@@ -160,7 +161,7 @@ def fit_kmeans(
     spaces = [cloud.shapes[setting.group].space(setting) for setting in settings]
     starts = _settle_starts(cloud, settings, spaces, seed, n_starts, sample_size)
     fits = {}
-    with cached(cloud.distinct.drop("draw")) as rows:
+    with cached(with_enough_tasks(cloud.distinct) if len(settings) > 1 else cloud.distinct) as rows:
         totals = _shared_pass(rows, settings, spaces, starts, _total_each_start)
         moving = {number: _best_start(starts[number], *totals[number]) for number in starts}
         for _ in range(max_steps):

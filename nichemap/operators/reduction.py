@@ -188,8 +188,8 @@ class _AxisSearch:
 
 def _measure(rows: SparseRows, probe: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """What rows X add to ``X.T @ X @ probe``, to the column sums and to the sum of squares."""
-    product = rows.transposed(len(probe)) @ (rows @ probe)
-    return product, np.bincount(rows.indices, rows.values, len(probe)), rows.values @ rows.values
+    column_sums = np.bincount(rows.indices, rows.values, len(probe))
+    return rows.gram_product(probe), column_sums, rows.values @ rows.values
 
 
 def _measure_groups(rows: DataFrame, probes: Mapping[int, np.ndarray]) -> dict[int, tuple]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from nichemap.functions.text import word_pair, words, words_and_pairs
 from nichemap.operators.joins import BROADCAST_ROWS, union_all
 from nichemap.operators.ranking import in_slices
+from nichemap.session import with_enough_tasks
 from nichemap.sources.scratch import materialize
 
 # A business with more reviews than this is spread over several tasks.
@@ -122,8 +123,7 @@ def frequent_terms(reviews: DataFrame, stop_words: Collection[str], one_in: int
     """
     tracked = 8 * one_in
     terms = (
-        reviews.select("text")
-        .dropna()
+        with_enough_tasks(reviews.select("text").dropna())
         .select(words("text", stop_words).alias("words"))
         .select(F.explode(words_and_pairs(F.col("words"))).alias("term"))
         .where("term IS NOT NULL")

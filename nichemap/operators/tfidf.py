@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nichemap.functions.evaluation import evaluated_once
 from nichemap.functions.vectors import squared_norm
 from nichemap.operators.joins import attach, broadcast_if_small
 from nichemap.operators.ranking import top_rows
@@ -61,7 +62,7 @@ def text_vectors(counts: DataFrame, vocabulary: DataFrame, by: Sequence[str] = (
         counts.join(terms, [*by, "term"])
         .groupBy("business_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .withColumn("length", F.explode(F.array(F.sqrt(squared_norm("entries.weight")))))
+        .withColumn("length", evaluated_once(F.sqrt(squared_norm("entries.weight"))))
         .select(
             "business_id",
             F.col("entries.idx").alias("indices"),

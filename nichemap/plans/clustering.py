@@ -166,7 +166,7 @@ def label_by_dbscan(
 def segment_by_dbscan(
     spark: SparkSession, input_dir: str, output_dir: str, seed: int = SEED
 ) -> DataFrame:
-    """:func:`label_by_dbscan`, plus the k-distance curve against which to check its radius."""
+    """Write the density sweep, the chosen labels, and the k-distance curve to check them by."""
     points, _ = read_input(spark, input_dir)
     return run_together(
         spark,

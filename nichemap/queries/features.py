@@ -51,8 +51,10 @@ def business_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5,000 terms that describe businesses, with their inverse document frequencies."""
-    corpus = inputs.text_corpus(spark, data_dir)
-    return tfidf.choose_vocabulary(corpus.terms, corpus.businesses)
+    enriched = inputs.enriched_reviews(spark, data_dir)
+    sizes = terms.document_sizes(enriched)
+    counts = terms.term_counts(enriched, read_stop_words(spark, data_dir), sizes)
+    return tfidf.choose_vocabulary(counts, sizes)
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -39,6 +39,12 @@ def with_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def with_enough_tasks(stored: DataFrame) -> DataFrame:
+    """Spread a table that is costly per row over all cores, if it has fewer partitions."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one's stragglers do not idle the cluster."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

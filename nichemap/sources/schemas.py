@@ -12,6 +12,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from nichemap.settings import CLUSTERED_COMPONENTS
+
 _TEXT, _WHOLE, _REAL, _MOMENT = StringType(), LongType(), DoubleType(), TimestampNTZType()
 _WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
@@ -64,8 +66,13 @@ TIPS = _struct(business_id=_TEXT, user_id=_TEXT, text=_TEXT, date=_MOMENT, compl
 
 REVIEW_LINES = _struct(line_id=_WHOLE, file_name=_TEXT, received_at=_MOMENT, raw_line=_TEXT)
 
+BUSINESS_VECTORS = _struct(
+    business_id=_TEXT, **{f"c{i + 1}": _REAL for i in range(CLUSTERED_COMPONENTS)}
+)
+
 STOP_WORDS = _struct(word=_TEXT)
 
+# Stored vectors are not listed: batch jobs take as many components as their table has.
 BY_TABLE = {
     "businesses": BUSINESSES,
     "reviews": REVIEWS,

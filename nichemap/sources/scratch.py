@@ -20,11 +20,12 @@ def _root(spark: SparkSession) -> str:
     with _choosing_root:
         if context.getCheckpointDir() is None:
             shared = spark.conf.get(_CHECKPOINT_SETTING, None)
-            context.setCheckpointDir(shared or _single_machine_root(context.master))
+            context.setCheckpointDir(shared or single_machine_root(context.master))
         return context.getCheckpointDir()
 
 
-def _single_machine_root(master: str) -> str:
+def single_machine_root(master: str) -> str:
+    """A temporary folder that lasts for this process; refused unless Spark runs on one machine."""
     if not master.startswith("local"):
         raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors can reach.")
     folder = tempfile.mkdtemp(prefix="nichemap-")

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from typing import Any, NamedTuple
 
 import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -81,6 +82,11 @@ def read_stop_words(spark: SparkSession, folder: str) -> list[str]:
     return sorted(row.word for row in rows)
 
 
+def english_stop_words() -> list[str]:
+    """The English stop words that come with Spark, for use without a table of them."""
+    return StopWordsRemover.loadDefaultStopWords("english")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few settings or model figures, held in the plan itself."""
     declared = StructType.fromDDL(schema)

@@ -22,6 +22,21 @@ def blobs(n_blobs: int, size: int, width: int, spread: float = 0.3, seed: int =
     return rng.permutation(centres + rng.normal(scale=spread, size=centres.shape))
 
 
+def _with_copies_and_outliers(matrix: np.ndarray) -> np.ndarray:
+    matrix[::3] = matrix[0]
+    matrix[[1, 2]] *= 1e4
+    return matrix
+
+
+AWKWARD_SHAPES = {
+    "copies and outliers": _with_copies_and_outliers(blobs(12, 50, 6)),
+    # Most distances tie, many lie exactly on a radius, and all are tiny beside the coordinates.
+    "distant lattice": np.random.default_rng(1).integers(9, size=(450, 3)) + 1e7,
+    "long thread": np.random.default_rng(2).permutation(np.outer(np.arange(400), [0.25, 0.5])),
+    "three points": np.array([[0.0, 0.0], [0.0, 1.0], [9.0, 9.0]]),
+}
+
+
 def distances(left: np.ndarray, right: np.ndarray | None = None) -> np.ndarray:
     """All distances, by subtraction."""
     right = left if right is None else right
@@ -46,6 +61,27 @@ def neighbours_kept(matrix: np.ndarray, places: np.ndarray, k: int = 10) -> floa
     return np.mean([len(set(a) & set(b)) / k for a, b in zip(before, after)])
 
 
+def tsne(matrix: np.ndarray, perplexity: float = 30) -> np.ndarray:
+    """t-SNE with exact forces between all pairs, from the principal plane."""
+    n, squares = len(matrix), np.square(distances(matrix)) + np.diag([np.inf] * len(matrix))
+    excess, low, high = squares - squares.min(axis=1, keepdims=True), -20.0, 20.0
+    for _ in range(30):
+        middle = (low + high) / 2
+        wanted = np.exp(-excess * np.exp(middle))
+        wanted /= wanted.sum(axis=1, keepdims=True)
+        too_flat = -(wanted * np.log(wanted + 1e-300)).sum(axis=1, keepdims=True) > np.log(perplexity)
+        low, high = np.where(too_flat, middle, low), np.where(too_flat, high, middle)
+    wanted, centred = (wanted + wanted.T) / (2 * n), matrix - matrix.mean(axis=0)
+    places, velocity = 1e-4 * centred @ svd(centred)[1][:, :2], 0.0
+    for exaggeration in [12] * 150 + [1] * 450:
+        closeness = 1 / (1 + sum(np.square(axis[:, None] - axis) for axis in places.T)) - np.eye(n)
+        forces = (exaggeration * wanted - closeness / closeness.sum()) * closeness
+        gradient = forces.sum(axis=1, keepdims=True) * places - forces @ places
+        velocity = 0.8 * velocity - n / exaggeration * gradient
+        places = places + velocity
+    return places
+
+
 def dbscan(gaps: np.ndarray, eps: float, min_samples: int) -> np.ndarray:
     """The labels of a sequential scan in row order."""
     near = gaps <= eps

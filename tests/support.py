@@ -1,8 +1,10 @@
 """Helpers to build small tables and to compare results."""
 
+import io
+import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -65,6 +67,12 @@ def tables(spark: SparkSession, **overrides: Overrides) -> Tables:
     return Tables(*[table(spark, name, overrides.get(name, [{}])) for name in Tables._fields])
 
 
+def line(line_id: int, day: int = 1, **fields: Any) -> dict[str, Any]:
+    """A delivered line that holds the default review with some fields changed."""
+    text = json.dumps(DEFAULT_ROWS["reviews"] | fields, default=str)
+    return {"line_id": line_id, "received_at": datetime(2024, 1, day), "raw_line": text}
+
+
 def data_folder(folder: Path, vectors: np.ndarray | None = None, **overrides: Overrides) -> str:
     """Write all input tables as Parquet files."""
     folder.mkdir(exist_ok=True)
@@ -91,6 +99,17 @@ def points(spark: SparkSession, matrix: Any, **columns: Any) -> DataFrame:
     return spark.createDataFrame(rows)
 
 
+def sparse_matrix(spark: SparkSession, matrix: np.ndarray, **columns: Any) -> DataFrame:
+    """A matrix as ``business_id``, ``size``, ``indices`` and ``values``."""
+    rows = {
+        "business_id": pa.array(point_ids(len(matrix)), pa.string()),
+        "size": pa.array([matrix.shape[1]] * len(matrix), pa.int32()),
+        "indices": pa.array([np.flatnonzero(row) for row in matrix], pa.list_(pa.int32())),
+        "values": pa.array([row[row != 0] for row in matrix], pa.list_(pa.float64())),
+    }
+    return spark.createDataFrame(pa.table(rows | columns))
+
+
 def by_id(rows: DataFrame, *order: str) -> dict[str, np.ndarray]:
     """The columns of a result in id order; a column of vectors becomes a matrix."""
     fetched = rows.toArrow().sort_by([(name, "ascending") for name in ("business_id", *order)])
@@ -128,28 +147,17 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
         assert _close(left, right), f"{left} differs from {right}"
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-# Makes a few rows behave like many: no broadcasts, no merged partitions, short Arrow batches.
-LARGE_TABLE_BEHAVIOUR = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
-}
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def stored_records(folder: Path, name: str) -> list[dict]:
+    """The records of a JSON Lines table that Spark wrote."""
+    parts = sorted((folder / f"{name}.jsonl").glob("part-*"))
+    return [json.loads(text) for part in parts for text in part.read_bytes().splitlines()]
 
 
 def _sort_key(row: tuple) -> tuple:
