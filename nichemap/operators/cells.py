@@ -59,33 +59,47 @@ class Cells:
         return np.concatenate(homes).astype(np.int32)
 
     def reached(
-        self, matrix: np.ndarray, homes: np.ndarray, reach: np.ndarray | float
+        self,
+        matrix: np.ndarray,
+        homes: np.ndarray,
+        margins: np.ndarray | float,
+        reach: np.ndarray | float = 1.0,
     ) -> pa.ListArray:
-        """For each row, its own cell and all cells whose border plane lies within ``reach``."""
+        """For each row, its own cell and all cells whose border plane lies within its margin.
+
+        A ``reach`` below 1 shortens the margin toward all but the next nearest pivot. A chain of
+        points may run straight toward that one, but in many dimensions hardly toward any other.
+        """
         leading = matrix[:, : self.pivots.shape[1]]
-        reach = np.broadcast_to(np.minimum(reach, 1e150), len(matrix))
-        lengths, cells = [], []
+        full = np.broadcast_to(np.minimum(margins, 1e150), len(matrix))[:, None]
+        short = full * np.reshape(reach, (-1, 1))
+        runner_up, lengths, cells = min(1, len(self.pivots) - 1), [], []
         for part in chunks(len(matrix), len(self.pivots)):
             squares, scale = rough_squared_distances(leading[part], self.pivots)
             distinct, home = np.unique(homes[part], return_inverse=True)
             spans = all_distances(self.pivots[distinct], self.pivots)[home]
             excess = squares - np.take_along_axis(squares, homes[part, None], axis=1)
-            hits = excess <= 2 * spans * reach[part, None] + 1e-9 * (scale + np.abs(squares))
+            is_next = excess <= np.partition(excess, runner_up, axis=1)[:, [runner_up]]
+            margin = np.where(is_next, full[part], short[part])
+            hits = excess <= 2 * spans * margin + 1e-9 * (scale + np.abs(squares))
             lengths.append(hits.sum(axis=1))
             cells.append(np.nonzero(hits)[1].astype(np.int32))
         return from_lengths(np.concatenate(lengths), np.concatenate(cells))
 
-    def place(self, points: DataFrame, reach: float | None = None) -> DataFrame:
-        """Add each point's ``home`` cell and, given a ``reach``, the cells that it ``visits``."""
+    def place(
+        self, points: DataFrame, margin: float | None = None, reach: float = 1.0
+    ) -> DataFrame:
+        """Add each point's ``home`` cell and, given a ``margin``, the cells that it ``visits``."""
 
         def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 matrix = to_matrix(batch["vector"])
                 homes = self.homes(matrix)
-                batch = batch.append_column("home", pa.array(homes))
-                if reach is not None:
-                    batch = batch.append_column("visits", self.reached(matrix, homes, reach))
-                yield batch
+                placed = batch.append_column("home", pa.array(homes))
+                if margin is None:
+                    yield placed
+                else:
+                    yield placed.append_column("visits", self.reached(matrix, homes, margin, reach))
 
-        added = StructType.fromDDL("home int" if reach is None else "home int, visits array<int>")
+        added = StructType.fromDDL("home int" if margin is None else "home int, visits array<int>")
         return points.mapInArrow(locate, StructType([*points.schema, *added]))

@@ -129,7 +129,8 @@ class Encoder:
         categories = self.dense.select(*self.by, F.posexplode("labels")).selectExpr(
             *self.by, f"pos + {n_numeric} AS idx", "'category' AS block", "col AS feature"
         )
-        terms = attach(self.vocabulary, self.dense.select(*self.by, _dense_width()), self.by).selectExpr(
+        widths = self.dense.select(*self.by, _dense_width())
+        terms = attach(self.vocabulary, widths, self.by).selectExpr(
             *self.by, "idx + dense_width AS idx", "'text' AS block", "term AS feature", "idf"
         )
         columns = [*self.by, "idx", "block", "feature", "mean", "std", "idf"]
@@ -144,9 +145,11 @@ class Encoder:
         text = text_vectors(corpus.terms, self.vocabulary, self.by)
         # Every group has a row in ``dense``, so one with an empty vocabulary counts 0 terms.
         groups_and_terms = union_all([self.dense.select(*self.by), self.vocabulary])
-        widths = groups_and_terms.groupBy(*self.by).agg(F.count("term").cast("int").alias("n_terms"))
+        n_terms = F.count("term").cast("int").alias("n_terms")
+        widths = groups_and_terms.groupBy(*self.by).agg(n_terms)
         encoded = attach(dense, widths, self.by).join(text.hint("merge"), "business_id", "left")
-        return encoded.withColumns({name: F.coalesce(name, F.array()) for name in ("indices", "values")})
+        zero_rows = {name: F.coalesce(name, F.array()) for name in ("indices", "values")}
+        return encoded.withColumns(zero_rows)
 
 
 def matrix(encoded: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -181,7 +184,8 @@ def as_dense(sparse: DataFrame) -> DataFrame:
 def named_entries(combined: DataFrame, manifest: DataFrame) -> DataFrame:
     """The combined matrix in long form, each value with its ``block`` and ``feature``."""
     names = broadcast_if_small(manifest.select("idx", "block", "feature"))
-    return entries(combined).join(names, "idx").select("business_id", "idx", "block", "feature", "value")
+    named = entries(combined).join(names, "idx")
+    return named.select("business_id", "idx", "block", "feature", "value")
 
 
 def _dense_width() -> Column:

@@ -47,7 +47,5 @@ def rating_quartiles(tables: Tables, accuracy: int = 2_000) -> DataFrame:
             F.count("*").alias("n_reviewers"),
             F.percentile_approx("average_stars", [0.25, 0.75], accuracy).alias("q"),
         )
-        .selectExpr(
-            "state_clean", "n_reviewers", "q[0] AS q1", "q[1] AS q3", "(q[1] - q[0]) / 2 AS half_iqr"
-        )
+        .selectExpr("* EXCEPT (q)", "q[0] AS q1", "q[1] AS q3", "(q[1] - q[0]) / 2 AS half_iqr")
     )

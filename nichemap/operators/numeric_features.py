@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nichemap.functions.dates import days_before, elapsed_days
+from nichemap.operators.enrichment import BUSINESS_COLUMNS
 from nichemap.operators.joins import attach
 from nichemap.sources.scratch import materialize
 
@@ -32,7 +33,7 @@ NUMERIC_FEATURES = (
 RECENT_DAYS = 365
 
 # These are the same in all reviews of a business, so grouping by them costs no extra groups.
-_BUSINESS = ("business_id", "business_name", "categories", "business_stars", "business_review_count")
+_BUSINESS = tuple(BUSINESS_COLUMNS.values())
 
 # The features that are means over reviews, and the column that each averages.
 _AVERAGED = {
@@ -86,7 +87,8 @@ def features_from_totals(totals: DataFrame, dated: DataFrame, by: Sequence[str]
     established name, ``reviews_per_year_recent`` is a rate per day.
     """
     latest = latest_dates(totals, by)
-    recent = recent_reviews(dated, latest, by).groupBy("business_id").agg(F.count("*").alias("n_recent"))
+    n_recent = F.count("*").alias("n_recent")
+    recent = recent_reviews(dated, latest, by).groupBy("business_id").agg(n_recent)
     first, last, newest = F.col("first_date"), F.col("last_date"), F.col("latest_date")
     features = {
         "business_stars": F.col("business_stars"),

@@ -72,7 +72,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     shifts = [(number, start - first) for (number, first, _), start in zip(slices, starts)]
     shift_table = small_table(rows.sparkSession, shifts, "slice int, shift bigint")
     position = F.col("sequence") + F.col("shift")
-    return sliced.join(F.broadcast(shift_table), "slice").select(*rows.columns, position.alias(name))
+    shifted = sliced.join(F.broadcast(shift_table), "slice")
+    return shifted.select(*rows.columns, position.alias(name))
 
 
 def exact_quantiles(

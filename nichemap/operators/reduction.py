@@ -84,7 +84,8 @@ def principal_components(points: DataFrame, n_axes: int = PCA_AXES) -> Reduction
     energies, axes = np.linalg.eigh(scatter)
     strongest = slice(None, -min(n_axes, int(n_rows)) - 1, -1)
     energies = np.maximum(energies[strongest], 0)
-    return Reduction(_signed(axes[:, strongest]), mean, energies, _shares(energies, scatter.trace()))
+    ratios = _shares(energies, scatter.trace())
+    return Reduction(_signed(axes[:, strongest]), mean, energies, ratios)
 
 
 def project_dense(points: DataFrame, reduction: Reduction) -> DataFrame:

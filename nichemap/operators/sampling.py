@@ -35,7 +35,9 @@ def seeded_sample(
     )
     order = ["_digest", "business_id"]
     if by:
-        ranked = low.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+        within_group = Window.partitionBy(*by).orderBy(*order)
+        ranked = low.withColumn("rank", F.row_number().over(within_group))
     else:
         ranked = top_rows(low, order, size)
-    return ranked.where(F.col("rank") <= size).select(*rows.columns, F.col("rank").alias("position"))
+    position = F.col("rank")
+    return ranked.where(position <= size).select(*rows.columns, position.alias("position"))

@@ -11,7 +11,10 @@ from nichemap.operators.joins import attach
 
 
 def fit_scaling(
-    rows: DataFrame, names: Sequence[str], by: Sequence[str] = (), constant_below: float = NEGLIGIBLE
+    rows: DataFrame,
+    names: Sequence[str],
+    by: Sequence[str] = (),
+    constant_below: float = NEGLIGIBLE,
 ) -> DataFrame:
     """Per group, the ``means`` and ``stds`` of the named columns; a constant column has std 0."""
     deviations = vectors.pack([f"stddev_pop({name})" for name in names])
@@ -28,7 +31,10 @@ def z_scores(names: Sequence[str]) -> Column:
 
 
 def standardize(
-    rows: DataFrame, names: Sequence[str], by: Sequence[str] = (), constant_below: float = NEGLIGIBLE
+    rows: DataFrame,
+    names: Sequence[str],
+    by: Sequence[str] = (),
+    constant_below: float = NEGLIGIBLE,
 ) -> DataFrame:
     """Replace the named columns by their z-scores within each group. ``rows`` is read twice."""
     others = [name for name in rows.columns if name not in names]

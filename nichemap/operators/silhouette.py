@@ -7,10 +7,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from nichemap.kernels.arrow import chunks, codes, rows_by_key, to_matrix
 from nichemap.kernels.distances import all_distances, squared_norms
+from nichemap.operators.joins import attach
 from nichemap.operators.ranking import top_rows
 from nichemap.operators.tiles import compare_in_tiles
 from nichemap.settings import SEED
@@ -19,48 +19,17 @@ from nichemap.sources.scratch import materialize
 # Rows per label that put its mean score within about 0.01 of the true one.
 ROWS_PER_LABEL = 1_000
 
-_SCORED_PER_BLOCK = 4_096
-_LABELS_PER_BLOCK = 128
+_SCORED_PER_BLOCK = 2_048
+_LABELS_PER_BLOCK = 64
 _DISTANCES = "own_distance double, other_distance double"
 
 
-def sample_scores(samples: DataFrame, n_settings: int = 1) -> DataFrame:
-    """``own_distance``, ``other_distance`` and ``score`` of each sampled row.
+def row_scores(sample: DataFrame) -> DataFrame:
+    """``own_distance``, ``other_distance`` and ``score`` of each ``business_id`` by its ``label``.
 
-    ``samples`` holds ``setting``, ``label`` and ``vector``. Each setting is scored in one task, so
-    its rows must be a sample of bounded size.
+    The sample must hold a bounded number of rows per label. There may be any number of labels,
+    since the rows meet them in tiles.
     """
-
-    def measure(sample: pa.Table) -> pa.Table:
-        matrix, labels = to_matrix(sample["vector"]), codes(sample["label"])
-        members = [matrix[rows] for _, rows in rows_by_key(labels)]
-        own, other = _mean_distances(matrix, labels, members)
-        kept = sample.drop_columns("vector")
-        return kept.append_column("own_distance", own).append_column("other_distance", other)
-
-    schema = StructType([*samples.drop("vector").schema, *StructType.fromDDL(_DISTANCES)])
-    n_tasks = min(max(n_settings, 1), samples.sparkSession.sparkContext.defaultParallelism)
-    settings = samples.repartitionById(n_tasks, "setting").groupBy("setting")
-    return settings.applyInArrow(measure, schema).withColumn("score", _score())
-
-
-def mean_scores(samples: DataFrame, n_settings: int) -> dict[int, float | None]:
-    """The silhouette of each setting that has sampled rows; ``None`` under two labels."""
-    scores = sample_scores(samples.select("setting", "label", "vector"), n_settings)
-    return dict(scores.groupBy("setting").agg(F.avg("score")).collect())
-
-
-def estimate_per_label(
-    labelled: DataFrame, rows_per_label: int = ROWS_PER_LABEL, seed: int = SEED
-) -> DataFrame:
-    """Each label's exact ``n_businesses`` and ``est_silhouette``, the mean score of its rows.
-
-    Every label is sampled on its own, so small ones are scored in full. There may be any number of
-    labels: the sampled rows meet them in tiles.
-    """
-    labelled = materialize(labelled)
-    draw = F.xxhash64("business_id", F.lit(seed))
-    sample = top_rows(labelled, [draw, "business_id"], rows_per_label, ["label"])
     sample = materialize(sample.selectExpr("0 AS cell", "business_id", "label", "vector"))
     groups = sample.groupBy("cell", "label").agg(
         F.min("business_id").alias("business_id"), F.collect_list("vector").alias("members")
@@ -69,19 +38,58 @@ def estimate_per_label(
     def compare(scored: pa.RecordBatch, held: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         labels = pc.index_in(scored["label"], held["label"]).fill_null(-1).to_numpy()
         members = [to_matrix(group.values) for group in held["members"]]
-        own, other = _mean_distances(to_matrix(scored["vector"]), labels, members)
-        kept = scored.select(["business_id", "label"])
-        yield kept.append_column("own_distance", own).append_column("other_distance", other)
+        distances = _mean_distances(to_matrix(scored["vector"]), labels, members)
+        yield pa.record_batch({name: scored[name] for name in ("business_id", "label")} | distances)
 
     schema = f"business_id string, label {dict(sample.dtypes)['label']}, {_DISTANCES}"
     block_rows = (_SCORED_PER_BLOCK, _LABELS_PER_BLOCK)
-    estimates = (
+    return (
         compare_in_tiles(sample, groups, compare, schema, "business_id", block_rows=block_rows)
         .groupBy("business_id", "label")
         .agg(*[F.min(name).alias(name) for name in ("own_distance", "other_distance")])
-        .groupBy("label")
-        .agg(F.avg(_score()).alias("est_silhouette"))
+        .withColumn("score", _score())
     )
+
+
+def with_mean_score(scores: DataFrame) -> DataFrame:
+    """Add the ``silhouette``, the mean of all rows' scores."""
+    scores = materialize(scores)
+    return attach(scores, scores.agg(F.avg("score").alias("silhouette")))
+
+
+def mean_scores(samples: DataFrame, n_settings: int) -> dict[int, float | None]:
+    """The silhouette of each ``setting`` that has sampled rows; ``None`` under two labels.
+
+    Settings are scored side by side, each in one task, so each must have a sample of bounded size.
+    """
+
+    def measure(sample: pa.Table) -> pa.Table:
+        matrix, labels = to_matrix(sample["vector"]), codes(sample["label"])
+        members = [matrix[rows] for _, rows in rows_by_key(labels)]
+        return pa.table({"setting": sample["setting"]} | _mean_distances(matrix, labels, members))
+
+    n_tasks = min(max(n_settings, 1), samples.sparkSession.sparkContext.defaultParallelism)
+    means = (
+        samples.select("setting", "label", "vector")
+        .repartitionById(n_tasks, "setting")
+        .groupBy("setting")
+        .applyInArrow(measure, f"setting int, {_DISTANCES}")
+        .groupBy("setting")
+        .agg(F.avg(_score()))
+    )
+    return dict(means.collect())
+
+
+def estimate_per_label(
+    labelled: DataFrame, rows_per_label: int = ROWS_PER_LABEL, seed: int = SEED
+) -> DataFrame:
+    """Each label's exact ``n_businesses`` and ``est_silhouette``, the mean score of its rows.
+
+    Every label is sampled on its own, so small ones are scored in full.
+    """
+    draw = F.xxhash64("business_id", F.lit(seed))
+    scores = row_scores(top_rows(labelled, [draw, "business_id"], rows_per_label, ["label"]))
+    estimates = scores.groupBy("label").agg(F.avg("score").alias("est_silhouette"))
     sizes = labelled.groupBy("label").agg(F.count("*").alias("n_businesses"))
     return sizes.join(estimates, "label")
 
@@ -95,7 +103,7 @@ def _score() -> Column:
 
 def _mean_distances(
     matrix: np.ndarray, labels: np.ndarray, groups: Sequence[np.ndarray]
-) -> tuple[pa.Array, pa.Array]:
+) -> dict[str, pa.Array]:
     """Each row's mean distance to the rest of group ``labels[row]``, and to the nearest other.
 
     The mean distance to a group is at least the distance to its centroid and at most the root of
@@ -119,4 +127,5 @@ def _mean_distances(
             if len(group) > 1:
                 own[some[inside]] = sums[inside] / (len(group) - 1)
             other[some[~inside]] = np.minimum(other[some[~inside]], sums[~inside] / len(group))
-    return pa.array(own, mask=np.isinf(own)), pa.array(other, mask=np.isinf(other))
+    found = {"own_distance": own, "other_distance": other}
+    return {name: pa.array(means, mask=np.isinf(means)) for name, means in found.items()}

@@ -70,7 +70,7 @@ def _count_in_one_task(
         .sortWithinPartitions("business_id", *_READING_ORDER)
         .withColumn("words", words("text", stop_words))
         .withColumn("before", before)
-        .select(*business, F.explode(words_and_pairs(F.col("words"), F.col("before"))).alias("term"))
+        .withColumn("term", F.explode(words_and_pairs(F.col("words"), F.col("before"))))
         .where("term IS NOT NULL")
         .groupBy(*business, "term")
         .agg(F.count("*").alias("tf"))
@@ -114,7 +114,9 @@ def _count_in_slices(
     )
 
 
-def frequent_terms(reviews: DataFrame, stop_words: Collection[str], one_in: int = 10_000) -> DataFrame:
+def frequent_terms(
+    reviews: DataFrame, stop_words: Collection[str], one_in: int = 10_000
+) -> DataFrame:
     """The terms that make up about one in ``one_in`` occurrences or more, with ``est_count``.
 
     Pairs stay within a review. Only fixed-size sketches are shuffled. An estimate is never too
@@ -131,7 +133,8 @@ def frequent_terms(reviews: DataFrame, stop_words: Collection[str], one_in: int
     sketches = terms.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.count("*").alias("n")
     )
-    merged = sketches.agg(
+    # Grouping yields no row for no sketch, where a plain aggregate would fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total")
     )
     return (

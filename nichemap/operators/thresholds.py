@@ -131,7 +131,7 @@ def activity_histogram(reviewers: DataFrame, max_count: int = 50, n_bins: int =
     # Decimals keep a count that lies exactly on an edge in the upper bin.
     value, low, high = F.col("review_count").cast("decimal(21, 1)"), F.col("low"), F.col("high")
     padding = F.when(F.min(value) == F.max(value), F.expr("0.5")).otherwise(0)
-    extent = tallies.agg((F.min(value) - padding).alias("low"), (F.max(value) + padding).alias("high"))
+    extent = tallies.agg(F.min(value) - padding, F.max(value) + padding).toDF("low", "high")
     full_bins = F.call_function("div", (value - low) * n_bins, high - low)
     filled = (
         attach(tallies, extent)

@@ -91,8 +91,7 @@ def segment_by_kmeans(
 ) -> DataFrame:
     """Sweep k, write the sweep, and label every business with the fit of the best silhouette."""
     points, index = read_input(spark, input_dir)
-    sweep = kmeans_tuning.sweep(points, seed=seed)
-    write_kmeans_sweep(sweep.scores, output_dir)
+    sweep = _sweep_and_write(points, output_dir, seed)
     best = sweep.scores.where("is_chosen").first() or _ONE_CLUSTER
     labels = kmeans.assign(points, sweep.chosen()).select(
         "business_id",
@@ -103,7 +102,9 @@ def segment_by_kmeans(
     return write_table(with_index(labels, index), output_dir, KMEANS_LABELS)
 
 
-def tune_kmeans(spark: SparkSession, input_dir: str, output_dir: str, seed: int = SEED) -> DataFrame:
+def tune_kmeans(
+    spark: SparkSession, input_dir: str, output_dir: str, seed: int = SEED
+) -> DataFrame:
     """Tune width, scaling and k, try trimming outliers, and replace the stored sweep and labels.
 
     The trimmed fit wins only with a strictly higher silhouette; its outliers are labelled -1.
@@ -115,7 +116,8 @@ def tune_kmeans(spark: SparkSession, input_dir: str, output_dir: str, seed: int
     tried = {_KEPT: grid.scores}
     if grid.fits:
         trimmed = kmeans_tuning.trim_and_refit(points, grid.fits[winner.setting], seed=seed)
-        tried[_TRIMMED] = trimmed.scores(kmeans.Setting(winner.k, winner.n_dims, winner.scaling), seed)
+        setting = kmeans.Setting(winner.k, winner.n_dims, winner.scaling)
+        tried[_TRIMMED] = trimmed.scores(setting, seed)
         challenger = tried[_TRIMMED].where(F.col("silhouette") > winner.silhouette).first()
         winning_input = trimmed.kept if challenger else trimmed.rows.select(*points.columns)
         if challenger:
@@ -131,17 +133,23 @@ def tune_kmeans(spark: SparkSession, input_dir: str, output_dir: str, seed: int
     return run_together(
         spark,
         lambda: write_table(with_index(labels, index), output_dir, KMEANS_LABELS),
-        lambda: write_kmeans_sweep(kmeans_tuning.sweep(winning_input, seed=seed).scores, output_dir),
+        lambda: _sweep_and_write(winning_input, output_dir, seed),
         lambda: _write_kmeans_tuning(tried, output_dir),
     )[0]
 
 
+def _sweep_and_write(points: DataFrame, folder: str, seed: int) -> kmeans_tuning.Sweep:
+    sweep = kmeans_tuning.sweep(points, seed=seed)
+    write_kmeans_sweep(sweep.scores, folder)
+    return sweep
+
+
 def _write_kmeans_tuning(tried: dict[str, DataFrame], folder: str) -> None:
     setting = ["n_dims", "scaling", "k"]
     table = union_all(scores.withColumn("outliers", F.lit(name)) for name, scores in tried.items())
     table = table.select(*setting, "outliers", "silhouette", "davies_bouldin", "runtime_s")
     write_report(table, folder, "kmeans_tuning", ["outliers", *setting])
-    pivot = silhouette_pivot(tried[_KEPT], ["scaling", "n_dims"], "k", kmeans_tuning.TUNING_K)
+    pivot = kmeans_tuning.silhouettes_by_k(tried[_KEPT])
     write_report(pivot, folder, "kmeans_tuning_silhouettes", ["scaling", "n_dims"])
 
 
@@ -175,7 +183,9 @@ def segment_by_dbscan(
     )[0]
 
 
-def tune_dbscan(spark: SparkSession, input_dir: str, output_dir: str, seed: int = SEED) -> DataFrame:
+def tune_dbscan(
+    spark: SparkSession, input_dir: str, output_dir: str, seed: int = SEED
+) -> DataFrame:
     """Score the wide density grid and mark each width's best setting. No labels are written."""
     points, _ = read_input(spark, input_dir)
     grid = dbscan_tuning.TUNING_GRID

@@ -35,7 +35,7 @@ def export_businesses(
 
 
 def stored_ids(spark: SparkSession, folder: str) -> Tables:
-    """The id columns of the five JSON Lines tables in a folder, which is all that counting needs."""
+    """The id columns of the five JSON Lines tables in a folder; counting needs no others."""
     return jsonl.read_tables(spark, folder, _IDS)
 
 
@@ -59,9 +59,14 @@ def ingest(
 
     placed = subsets.region_businesses(raw.businesses, region)
     kept = subsets.cascade(raw, store("businesses", jsonl.with_fields(placed, *CITY)))
+
+    def store_reviews_and_writers() -> None:
+        reviews = store("reviews", kept.reviews)
+        store("reviewers", subsets.writers_of(raw.reviewers, reviews))
+
     run_together(
         spark,
-        lambda: store("reviewers", subsets.writers_of(raw.reviewers, store("reviews", kept.reviews))),
+        store_reviews_and_writers,
         lambda: store("checkins", kept.checkins),
         lambda: store("tips", kept.tips),
     )
@@ -72,10 +77,10 @@ def analyse_thresholds(
     spark: SparkSession, input_dir: str, output_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Check the activity thresholds against ingested ratings, and write the supporting tables."""
-    rating_columns = ("business_id", "stars")
+    ratings = jsonl.read_table(spark, input_dir, "reviews", ("business_id", "stars"))
     reviews, reviewers = run_together(
         spark,
-        lambda: spool(jsonl.read_table(spark, input_dir, "reviews", rating_columns).drop(jsonl.LINE)),
+        lambda: spool(ratings.drop(jsonl.LINE)),
         lambda: spool(_read_user_averages(spark, input_dir)),
     )
 
@@ -99,7 +104,8 @@ def analyse_thresholds(
 
 def _read_user_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Declared counts and means of accounts, with ``user_average_stars`` only if it is there."""
-    schema = StructType.fromDDL("review_count bigint, average_stars double, user_average_stars double")
+    columns = "review_count bigint, average_stars double, user_average_stars double"
+    schema = StructType.fromDDL(columns)
     accounts = jsonl.read_records(spark, jsonl.jsonl_path(folder, "reviewers"), schema)
     if not jsonl.has_field(accounts, "user_average_stars"):
         accounts = accounts.drop("user_average_stars")
@@ -134,6 +140,7 @@ def audit_drops(
 ) -> DataFrame:
     """Quarantine every review that misses the wide table with its reason, and count the reasons."""
     tables = read_tables(spark, input_dir)
-    judged = audit.with_drop_reason(tables, region, thresholds)
-    dropped = write_table(judged.where(F.col("reason") != audit.KEPT), output_dir, "dropped_reviews")
+    reasons = audit.with_drop_reason(tables, region, thresholds)
+    lost = reasons.where(F.col("reason") != audit.KEPT)
+    dropped = write_table(lost, output_dir, "dropped_reviews")
     return audit.count_reasons(tables.reviews, dropped)

@@ -10,7 +10,8 @@ cores AS (FROM counted WHERE n_neighbours >= 5),
 reached(business_id, origin) AS (
     SELECT business_id, business_id FROM cores
     UNION
-    SELECT neighbour_id, origin FROM reached JOIN cores USING (business_id) JOIN near USING (business_id)
+    SELECT neighbour_id, origin
+    FROM reached JOIN cores USING (business_id) JOIN near USING (business_id)
 ),
 numbered AS (
     SELECT business_id, (dense_rank() OVER (ORDER BY min(origin)) - 1)::INT AS number

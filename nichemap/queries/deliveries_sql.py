@@ -4,7 +4,8 @@ from nichemap.queries.features_sql import FEATURE_LIST, NUMERIC, NUMERIC_TEMPORA
 from nichemap.queries.preparation_sql import PLACES, WIDE_TABLE
 
 _TEXT = "if(json_type(doc, '{0}') = 'VARCHAR', doc ->> '{0}', NULL)"
-_WHOLE = "if(json_type(doc, '{0}') IN ('BIGINT', 'UBIGINT'), try_cast(doc ->> '{0}' AS BIGINT), NULL)"
+_WHOLE = """if(json_type(doc, '{0}') IN ('BIGINT', 'UBIGINT'),
+               try_cast(doc ->> '{0}' AS BIGINT), NULL)"""
 _REAL = """if(json_type(doc, '{0}') IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
               try_cast(doc ->> '{0}' AS DOUBLE), NULL)"""
 _MOMENT = rf"""
@@ -28,7 +29,8 @@ REVIEW_FIELDS = ", ".join(_READERS)
 
 _TYPED = ", ".join(f"{reader.format(name)} AS {name}" for name, reader in _READERS.items())
 _ALL_FIT = " AND ".join(
-    f"({name} IS NOT NULL OR coalesce(json_type(doc, '{name}'), 'NULL') = 'NULL')" for name in _READERS
+    f"({name} IS NOT NULL OR coalesce(json_type(doc, '{name}'), 'NULL') = 'NULL')"
+    for name in _READERS
 )
 _IF_GOOD = ", ".join(f"if(is_good, {name}, NULL) AS {name}" for name in _READERS)
 

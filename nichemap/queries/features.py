@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nichemap.operators import encoding, terms, tfidf
-from nichemap.operators.categories import commonest_categories
+from nichemap.operators import categories, encoding, terms, tfidf
 from nichemap.operators.enrichment import widen_active
 from nichemap.operators.numeric_features import NUMERIC_FEATURES, business_features
 from nichemap.operators.scaling import standardize
@@ -24,7 +23,12 @@ def numeric_temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 category labels that the region's businesses list most often."""
     enriched = inputs.enriched_reviews(spark, data_dir)
-    return commonest_categories(enriched.select("business_id", "categories").distinct())
+    return categories.commonest_categories(enriched.select("business_id", "categories").distinct())
+
+
+def business_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name and primary category of each business that has features."""
+    return categories.business_index(inputs.enriched_reviews(spark, data_dir)).distinct()
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

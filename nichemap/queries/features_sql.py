@@ -97,7 +97,9 @@ manifest AS (
     SELECT (list_position({list(NUMERIC_FEATURES)}, feature) - 1)::INT AS idx, 'numeric' AS block,
            feature, avg(x) AS mean, if(stddev_pop(x) < 1e-9, 0, stddev_pop(x)) AS std,
            NULL::DOUBLE AS idf
-    FROM featured UNPIVOT (x FOR feature IN ({FEATURE_LIST})) GROUP BY feature
+    FROM unnest({list(NUMERIC_FEATURES)}) names(feature)
+    LEFT JOIN (FROM featured UNPIVOT (x FOR feature IN ({FEATURE_LIST}))) USING (feature)
+    GROUP BY feature
     UNION ALL SELECT rank + 12, 'category', category, NULL, NULL, NULL FROM labels
     UNION ALL SELECT (idx + 13 + (SELECT count(*) FROM labels))::INT, 'text', term, NULL, NULL, idf
               FROM vocabulary
@@ -110,7 +112,8 @@ FROM (FROM featured UNPIVOT (x FOR feature IN ({FEATURE_LIST}))) JOIN manifest U
 WHERE block = 'numeric'
 UNION ALL
 SELECT business_id, idx, block, feature, 1
-FROM featured JOIN (FROM manifest WHERE block = 'category') ON list_contains(categories_list, feature)
+FROM featured
+JOIN (FROM manifest WHERE block = 'category') ON list_contains(categories_list, feature)
 UNION ALL
 SELECT business_id, manifest.idx, block, feature, weight
 FROM weights JOIN manifest ON feature = term AND block = 'text'"""
@@ -119,6 +122,8 @@ NUMERIC_TEMPORAL = f"WITH {ENRICHED},{NUMERIC} SELECT business_id, {FEATURE_LIST
 
 TOP_CATEGORIES = f"WITH {ENRICHED},{NUMERIC},{_LABELS} SELECT * FROM labels"
 
+BUSINESS_INDEX = f"WITH {SCALED} SELECT business_id, business_name, primary_category FROM scaled"
+
 FEATURE_TABLE = f"""
 WITH {SCALED},{_LABELS}
 SELECT * EXCLUDE (categories_list, flagged),

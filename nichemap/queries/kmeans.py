@@ -34,6 +34,11 @@ def kmeans_tuning_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.scores.select("n_dims", "scaling", "k", *_SCORES)
 
 
+def kmeans_silhouette_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuning grid's silhouettes as a table of scaling and width by k, ready for a heat map."""
+    return kmeans_tuning.silhouettes_by_k(kmeans_tuning_grid(spark, data_dir))
+
+
 def kmeans_trimmed_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight clusters, fitted again without the 1% of businesses farthest from their centres."""
     points = read_points(spark, data_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nichemap.operators import audit, estimates, subsets
 from nichemap.plans import cities, preparation
 from nichemap.queries import inputs
+from nichemap.settings import CITY
 from nichemap.sources import jsonl
 from nichemap.sources.scratch import scratch_folder
 from nichemap.sources.tables import read_tables
@@ -42,7 +43,7 @@ def export_region_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split all five tables by city, and count the rows written for each city."""
     return cities.split_cities(spark, data_dir, scratch_folder(spark, "cities")).select(
-        "state_clean", "city_clean", "n_businesses", "n_reviews", "n_checkins", "n_tips", "n_reviewers"
+        *CITY, "n_businesses", "n_reviews", "n_checkins", "n_tips", "n_reviewers"
     )
 
 

@@ -117,7 +117,7 @@ MISSING_VALUES = " UNION ALL ".join(
 
 DROP_REASONS = f"""
 WITH {PLACES},
-judged AS (
+explained AS (
     SELECT CASE
         WHEN b.business_id IS NULL THEN 'no_business'
         WHEN b.business_id NOT IN (SELECT business_id FROM ingested_businesses)
@@ -137,5 +137,5 @@ judged AS (
 SELECT reason, count(found) AS n_reviews
 FROM unnest(['no_business', 'outside_region', 'inactive_business', 'null_key', 'no_reviewer',
              'inactive_reviewer', 'incomplete', 'kept']) reasons(reason)
-LEFT JOIN judged ON found = reason
+LEFT JOIN explained ON found = reason
 GROUP BY reason"""

@@ -1,7 +1,6 @@
 """Queries that score a labelling. They use the primary categories, the baseline to beat."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from nichemap.operators import sampling, separation, silhouette
 from nichemap.queries import inputs
@@ -17,9 +16,8 @@ def seeded_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def silhouette_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sampled business's silhouette score by primary category, and the mean of all."""
     sample = sampling.seeded_sample(read_points(spark, data_dir))
-    labelled = inputs.with_category_label(sample, data_dir).withColumn("setting", F.lit(0))
-    mean = F.avg("score").over(Window.partitionBy("setting"))
-    return silhouette.sample_scores(labelled).withColumn("silhouette", mean).drop("setting")
+    scores = silhouette.row_scores(inputs.with_category_label(sample, data_dir))
+    return silhouette.with_mean_score(scores)
 
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

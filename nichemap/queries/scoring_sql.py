@@ -36,7 +36,8 @@ scored AS (
            min(mean) FILTER (other = label) AS own_distance,
            min(mean) FILTER (other <> label) AS other_distance,
            CASE WHEN other_distance IS NOT NULL THEN coalesce(
-               (other_distance - own_distance) / nullif(greatest(own_distance, other_distance), 0), 0
+               (other_distance - own_distance) / nullif(greatest(own_distance, other_distance), 0),
+               0
            ) END AS score
     FROM to_labels GROUP BY business_id, label
 )

@@ -59,5 +59,5 @@ def mutual_activity_core(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rating_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quartiles of users' mean ratings per state, which set the user threshold's target."""
+    """Estimated quartiles of users' mean ratings per state, which set the target for users."""
     return estimates.rating_quartiles(read_tables(spark, data_dir))

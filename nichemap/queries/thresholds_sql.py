@@ -29,7 +29,9 @@ FROM (SELECT *, unnest(range(1, 51)) AS n FROM targets)"""
 
 VARIABILITY_BY_BIN = f"""
 WITH {INGESTED},
-observed AS (SELECT count(stars) AS n, avg(stars) AS mean FROM ingested_reviews GROUP BY business_id)
+observed AS (
+    SELECT count(stars) AS n, avg(stars) AS mean FROM ingested_reviews GROUP BY business_id
+)
 SELECT CASE WHEN n <= 5 THEN '1-5' WHEN n <= 10 THEN '6-10' WHEN n <= 20 THEN '11-20'
             WHEN n <= 50 THEN '21-50' WHEN n <= 100 THEN '51-100' WHEN n <= 1000 THEN '101-1000'
             ELSE '1000+' END AS bin,

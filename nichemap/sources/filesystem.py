@@ -34,13 +34,17 @@ def first_holding(spark: SparkSession, folders: Sequence[str], pattern: str) ->
 
 
 def fingerprint(spark: SparkSession, path: str) -> list[int] | None:
-    """File count, total size and time of last change, which move when content is replaced."""
+    """File count, total size and, where known, the time of writing: these move with the content.
+
+    Object stores keep no time for a folder, so that of its success marker is taken.
+    """
     system, location = _locate(spark, path)
     if not system.exists(location):
         return None
     content = system.getContentSummary(location)
-    changed_at = system.getFileStatus(location).getModificationTime()
-    return [content.getFileCount(), content.getLength(), changed_at]
+    _, dated = _locate(spark, path if system.isFile(location) else f"{path}/_SUCCESS")
+    written_at = system.getFileStatus(dated).getModificationTime() if system.exists(dated) else 0
+    return [content.getFileCount(), content.getLength(), written_at]
 
 
 def write_document(spark: SparkSession, path: str, document: Any) -> None:

@@ -75,7 +75,8 @@ def track_crossings(
     def handle(rows: DataFrame, batch: int) -> None:
         dated = rows.dropna(subset=[*REVIEW_KEYS, "date"]).select(both_entities(), "date")
         counts = dated.groupBy("entity", "id").agg(F.count("*").alias("n_reviews"))
-        first = top_rows(dated, ["date"], max(thresholds.business, thresholds.user), ["entity", "id"])
+        n_dates = max(thresholds.business, thresholds.user)
+        first = top_rows(dated, ["date"], n_dates, ["entity", "id"])
         earliest = first.select("entity", "id", F.array("date").alias("earliest"))
         changes = _merge_activity(thresholds, counts, earliest)
         _activity(rows.sparkSession, output_dir, thresholds).update(batch, changes)

@@ -82,7 +82,8 @@ def learn_centres(
         settings = [kmeans.Setting(k * _PER_BATCH, group=group) for group in cloud.shapes]
         fits = kmeans.fit_kmeans(cloud, settings, seed, n_starts=1, max_steps=1)
         parts = [(fit.means, fit.sizes) for fit in fits] + _remembered(store)
-        store.replace(batch, small_table(rows.sparkSession, _model_rows(parts, k, seed), _MODEL).coalesce(1))
+        model = small_table(rows.sparkSession, _model_rows(parts, k, seed), _MODEL)
+        store.replace(batch, model.coalesce(1))
 
     return for_each_batch(components, handle, output_dir, every)
 

@@ -69,7 +69,8 @@ def tsne(matrix: np.ndarray, perplexity: float = 30) -> np.ndarray:
         middle = (low + high) / 2
         wanted = np.exp(-excess * np.exp(middle))
         wanted /= wanted.sum(axis=1, keepdims=True)
-        too_flat = -(wanted * np.log(wanted + 1e-300)).sum(axis=1, keepdims=True) > np.log(perplexity)
+        entropy = -(wanted * np.log(wanted + 1e-300)).sum(axis=1, keepdims=True)
+        too_flat = entropy > np.log(perplexity)
         low, high = np.where(too_flat, middle, low), np.where(too_flat, high, middle)
     wanted, centred = (wanted + wanted.T) / (2 * n), matrix - matrix.mean(axis=0)
     places, velocity = 1e-4 * centred @ svd(centred)[1][:, :2], 0.0

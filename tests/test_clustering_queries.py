@@ -98,6 +98,9 @@ def test_tuning_scores_each_setting_in_its_own_space(spark, data_dir, ids, matri
     (chosen,) = [row for row in rows if row.is_chosen]
     assert chosen == max(rows, key=lambda row: row.silhouette)
 
+    pivot = kmeans.kmeans_silhouette_pivot(spark, data_dir).orderBy("n_dims", "scaling").collect()
+    assert [score for line in pivot for score in line[2:]] == [row.silhouette for row in rows]
+
     found = by_id(kmeans.kmeans_tuned_segments(spark, data_dir))
     assert set(zip(found["n_dims"], found["scaling"], found["k"])) == {chosen[:3]}
     space, labels = in_space(matrix, chosen.n_dims, chosen.scaling), found["cluster_kmeans"]
@@ -167,7 +170,8 @@ def test_density_sweep_and_its_chosen_labels(spark, data_dir, matrix, gaps, samp
 
 
 def test_density_grid_over_four_widths(spark, data_dir, ids, matrix):
-    rows, order = sorted(dbscan.dbscan_tuning_grid(spark, data_dir).collect()), brute.sample_order(ids)
+    order = brute.sample_order(ids)
+    rows = sorted(dbscan.dbscan_tuning_grid(spark, data_dir).collect())
     assert len(rows) == 120
     for n_dims in (10, 20, 30, 50):
         own, cut = [row for row in rows if row.n_dims == n_dims], matrix[:, :n_dims]
@@ -178,7 +182,8 @@ def test_density_grid_over_four_widths(spark, data_dir, ids, matrix):
 
 
 def test_approximate_density_clusters_agree_with_the_exact(spark, data_dir, labelled):
-    exact, found = labelled.dense.to_numpy(), by_id(dbscan.approx_dbscan(spark, data_dir))["cluster"]
+    exact = labelled.dense.to_numpy()
+    found = by_id(dbscan.approx_dbscan(spark, data_dir))["cluster"]
 
     def n_pairs(*labellings):
         sizes = Counter(key for key in zip(*labellings) if min(key) >= 0)

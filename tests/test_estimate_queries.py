@@ -51,9 +51,12 @@ def test_frequent_terms(spark, data_dir):
     for text in run_sql("FROM reviews", data_dir)["text"].drop_null().to_pylist():
         words = [word for word in re.findall(r"\w\w+", text.lower()) if word not in stop_words]
         exact.update([*words, *map(" ".join, pairwise(words))])
-    found, bar = dict(features.approx_frequent_terms(spark, data_dir).collect()), exact.total() / 10_000
+    found = dict(features.approx_frequent_terms(spark, data_dir).collect())
+    bar = exact.total() / 10_000
     assert {term for term, n in exact.items() if n >= bar} <= set(found)
-    assert all(exact[term] >= bar / 2 and abs(n - exact[term]) <= bar / 2 for term, n in found.items())
+    for term, estimate in found.items():
+        assert exact[term] >= bar / 2
+        assert abs(estimate - exact[term]) <= bar / 2
 
 
 def test_neighbours_and_their_distance_curve(spark, data_dir):

@@ -36,13 +36,15 @@ def test_recency_counts_from_the_latest_review_of_anyone(spark):
     ]
     wide = enriched(spark, reviews=reviews, businesses=[{}, {"business_id": "c"}])
     old, new = sorted(business_features(wide).collect())
-    assert (old.reviews_per_year_recent, old.days_since_last, old.review_span_days) == (1 / 365, 365, 0)
+    assert old.reviews_per_year_recent == 1 / 365
+    assert (old.days_since_last, old.review_span_days) == (365, 0)
     assert (old.std_review_stars, old.mean_useful) == (pytest.approx(8**0.5), -0.5)
     assert (new.std_review_stars, new.days_since_first) == (0, 0)
 
 
 def test_z_scores_use_the_population_deviation(spark):
-    rows = small_table(spark, zip([1, 2, 6, 9], [0.3, 0.1 + 0.2, 0.3, 0.3]), "x double, same double")
+    nearly_equal = [0.3, 0.1 + 0.2, 0.3, 0.3]
+    rows = small_table(spark, zip([1, 2, 6, 9], nearly_equal), "x double, same double")
     expected = [(pytest.approx(z, abs=1e-6), 0) for z in (-1.093216, -0.780869, 0.468521, 1.405564)]
     assert values(standardize(rows, ["x", "same"])) == expected
 
@@ -68,11 +70,14 @@ def test_terms_equal_those_of_the_joined_text(spark, reviews_per_task):
     reviews += reviews[:30] + [{"business_id": "mute", "text": "the x"}] * 9
     expected = []
     for business in {row["business_id"] for row in reviews} - {"mute"}:
-        own = sorted((r["date"], r["review_id"], r["text"]) for r in reviews if r["business_id"] == business)
+        rows = [row for row in reviews if row["business_id"] == business]
+        own = sorted((row["date"], row["review_id"], row["text"]) for row in rows)
         document = " ".join(text for _, _, text in own).lower()
         words = [word for word in re.findall(r"\w\w+", document) if word != "the"]
-        expected += [(business, *n) for n in Counter([*words, *map(" ".join, pairwise(words))]).items()]
-    found = term_counts(table(spark, "reviews", reviews), ["the"], reviews_per_task=reviews_per_task)
+        counts = Counter([*words, *map(" ".join, pairwise(words))])
+        expected += [(business, term, n) for term, n in counts.items()]
+    rows = table(spark, "reviews", reviews)
+    found = term_counts(rows, ["the"], reviews_per_task=reviews_per_task)
     assert values(found) == sorted(expected)
 
 
@@ -99,7 +104,8 @@ def test_vocabulary_limits_and_weights(spark):
 def test_frequent_terms_stand_out_from_a_tail_that_overflows_the_sketch(spark):
     word = "CASE WHEN id % 100 = 0 THEN 'often' WHEN id % 250 = 1 THEN 'seldom' ELSE 'w' || id END"
     reviews = spark.range(50_000).selectExpr(f"{word} AS text")
-    assert values(frequent_terms(reviews, [], one_in=100)) == [("often", pytest.approx(500, abs=250))]
+    found = frequent_terms(reviews, [], one_in=100)
+    assert values(found) == [("often", pytest.approx(500, abs=250))]
 
 
 def test_feature_job_stores_awkward_labels_and_silent_businesses(spark, tmp_path):

@@ -50,7 +50,8 @@ def test_of_two_close_points_one_visits_the_other(matrix):
     gaps, cells = brute.distances(matrix), Cells(matrix[::4])
     radius, homes = np.median(gaps), cells.homes(matrix)
     visits = cells.reached(matrix, homes, radius / 2).to_pylist()
-    assert all(homes[a] in visits[b] or homes[b] in visits[a] for a, b in np.argwhere(gaps <= radius))
+    for a, b in np.argwhere(gaps <= radius):
+        assert homes[a] in visits[b] or homes[b] in visits[a]
 
 
 @repeatable

@@ -90,13 +90,13 @@ def test_each_review_gets_its_first_reason(spark):
         ],
         reviewers=[{}, {"user_id": "new", "review_count": 4}],
     )
-    judged = audit.with_drop_reason(raw)
-    assert values(judged, "review_id", "reason") == sorted(zip(reviews, reviews))
+    explained = audit.with_drop_reason(raw)
+    assert values(explained, "review_id", "reason") == sorted(zip(reviews, reviews))
     assert values(widen_region(raw.reviews, raw.businesses, raw.reviewers), "review_id") == ["kept"]
 
 
 def test_missing_values_tell_null_blank_and_distinct_apart(spark):
-    texts = [None, "", " \t", "a", "a ", "x" * 99, "x" * 99, "x" * 98 + "y"]
+    texts = [None, "", "\u00a0\t", "a", "a ", "x" * 99, "x" * 99, "x" * 98 + "y"]
     stars = [None, math.nan, 0.0, -0.0, 1.0, 1.0, 1.0, 1.0]
     raw = tables(spark, reviews=[{"text": t, "stars": s} for t, s in zip(texts, stars)], tips=[])
     report = {row[:2]: row[2:] for row in values(audit.missing_values(raw))}
@@ -138,7 +138,8 @@ def test_rerunning_one_city_leaves_the_others(spark, tmp_path):
 
 
 def test_threshold_job_prefers_the_renamed_average(spark, tmp_path):
-    jsonl.write_tables(tables(spark, reviews=[{"stars": 1.0}, {"stars": 3.0}]), tmp_path, ["reviews"])
+    rated = tables(spark, reviews=[{"stars": 1.0}, {"stars": 3.0}])
+    jsonl.write_tables(rated, tmp_path, ["reviews"])
     accounts = [{"average_stars": 1, "user_average_stars": x} for x in (1, 2, 3, 10)]
     (tmp_path / "reviewers.jsonl").write_text("\n".join(map(json.dumps, accounts)))
     checks = preparation.analyse_thresholds(spark, str(tmp_path), f"{tmp_path}/out")
@@ -160,7 +161,11 @@ def test_checks_without_enough_data_are_null(spark):
 
 @pytest.mark.parametrize(
     ("counts", "filled"),
-    [([7, 7, 51, None], {26: 2}), ([0, 29, 50], {1: 1, 30: 1, 50: 1}), ([1, 4, 11], {1: 1, 16: 1, 50: 1})],
+    [
+        ([7, 7, 51, None], {26: 2}),
+        ([0, 29, 50], {1: 1, 30: 1, 50: 1}),
+        ([1, 4, 11], {1: 1, 16: 1, 50: 1}),
+    ],
 )
 def test_histogram_edges_are_exact(spark, counts, filled):
     accounts = table(spark, "reviewers", [{"review_count": n} for n in counts])
@@ -171,9 +176,11 @@ def test_histogram_edges_are_exact(spark, counts, filled):
 def peel(pairs, limits):
     while True:
         businesses, users = Counter(b for b, _ in pairs), Counter(u for _, u in pairs)
-        kept = [(b, u) for b, u in pairs if businesses[b] >= limits.business and users[u] >= limits.user]
+        kept = [pair for pair in pairs if businesses[pair[0]] >= limits.business]
+        kept = [pair for pair in kept if users[pair[1]] >= limits.user]
         if kept == pairs:
-            return [("business", *n) for n in businesses.items()] + [("user", *n) for n in users.items()]
+            sides = {"business": businesses, "user": users}
+            return [(entity, *item) for entity, side in sides.items() for item in side.items()]
         pairs = kept
 
 

@@ -81,6 +81,6 @@ def test_a_streaming_job_from_the_command_line(spark, tiny_dir, tmp_path):
     vectors = read_table(spark, tiny_dir, "business_vectors")
     vectors.write.parquet(f"{tmp_path}/in")
     cli.main(["save-model", "--input", tiny_dir, "--output", f"{tmp_path}/model", "--k", "3"])
-    folders = ["--input", f"{tmp_path}/in", "--model", f"{tmp_path}/model", "--output", str(tmp_path)]
+    folders = [f"--input={tmp_path}/in", f"--model={tmp_path}/model", f"--output={tmp_path}"]
     cli.main(["stream-assign", *folders])
     assert read_table(spark, tmp_path, "assigned_segments").count() == vectors.count()

@@ -20,7 +20,7 @@ def test_json_lines_keep_nulls_empties_and_awkward_text(spark, tmp_path):
         {"business_id": "c", "attributes": {"payments": []}},
         {"business_id": "d", "attributes": {"payments": ["z", None, "a"], "takes_bookings": False}},
     ]
-    reviews = [{"date": datetime(2020, 3, 8, 2, 30, 1, 5)}, {"date": None, "text": " 🙂\r"}]
+    reviews = [{"date": datetime(2020, 3, 8, 2, 30, 1, 5)}, {"date": None, "text": "\u2028🙂\r"}]
     for name, rows in {"businesses": businesses, "reviews": reviews}.items():
         written = table(spark, name, rows)
         jsonl.write_records(written, jsonl.jsonl_path(tmp_path, name))
@@ -71,7 +71,8 @@ def test_tables_are_cut_into_files_and_found_in_a_second_folder(spark, tmp_path)
     write_table(spark.range(99), tmp_path / "second", "rows")
     write_table(spark.range(25).coalesce(1), tmp_path / "second", "rows", rows_per_file=10)
     assert len(list(tmp_path.glob("second/rows.parquet/*.parquet"))) == 3
-    assert read_first_available(spark, [tmp_path / "first", tmp_path / "second"], "rows").count() == 25
+    folders = [tmp_path / "first", tmp_path / "second"]
+    assert read_first_available(spark, folders, "rows").count() == 25
     with pytest.raises(FileNotFoundError):
         read_first_available(spark, [tmp_path / "first"], "rows")
 

@@ -14,7 +14,16 @@ from nichemap.sources.tables import read_table
 from nichemap.streaming import activity, reviews, segments
 from nichemap.streaming.runner import watch_folder
 from tests import brute_force as brute
-from tests.support import assert_same_rows, data_folder, line, points, table, tables, values
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    line,
+    point_ids,
+    points,
+    table,
+    tables,
+    values,
+)
 
 
 @pytest.fixture
@@ -52,7 +61,8 @@ def test_enrichment_keeps_repeats_but_not_replays(spark, output, deliver):
 
 def test_an_older_line_never_replaces_a_newer(spark, output, deliver):
     lines = [[line(5, day=9, text=None), line(6, review_id=None)], [line(7, day=2)]]
-    deliver(lambda s: reviews.upsert(s, output), *[table(spark, "review_lines", own) for own in lines])
+    batches = [table(spark, "review_lines", own) for own in lines]
+    deliver(lambda stream: reviews.upsert(stream, output), *batches)
     newest = reviews.newest_reviews(spark, output).read()
     assert values(newest, "text", "line_id", "n_versions") == [(None, 5, 2)]
 
@@ -89,15 +99,17 @@ def components(spark, matrix):
 def test_far_vectors_are_assigned_to_no_segment(spark, tmp_path, output, deliver):
     known, model = brute.blobs(2, 50, 3), f"{tmp_path}/model"
     segments.save_model(spark, data_folder(tmp_path / "tables", known), model, k=2)
-    near = brute.lloyd(known, known[brute.sample_order([f"b{i:06d}" for i in range(100)])[:2]])
-    deliver(lambda s: segments.assign(s, model, output), components(spark, near), components(spark, near + 3))
+    near = brute.lloyd(known, known[brute.sample_order(point_ids(100))[:2]])
+    batches = [components(spark, near), components(spark, near + 3)]
+    deliver(lambda stream: segments.assign(stream, model, output), *batches)
     assert values(read_table(spark, output, segments.LABELS), "cluster") == [-1, -1, 0, 1]
 
 
 def test_centres_are_found_even_if_each_batch_shows_other_lumps(spark, output, deliver):
     matrix = brute.blobs(8, 100, 5)
     batches = np.split(matrix[matrix[:, 0].argsort()], 5)
-    deliver(lambda s: segments.learn_centres(s, output), *[components(spark, rows) for rows in batches])
+    arrivals = [components(spark, rows) for rows in batches]
+    deliver(lambda stream: segments.learn_centres(stream, output), *arrivals)
     rows = segments.read_learned_centres(spark, output).collect()
     assert [row.n_seen for row in rows] == [800] * 8
     assert brute.distances(matrix, np.array([row.centre for row in rows])).min(axis=1).max() < 2
