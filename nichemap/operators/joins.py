@@ -27,6 +27,9 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
     """
     if by:
         return rows.join(broadcast_if_small(materialize(summary)), list(by))
+    if len(summary.columns) == 1:
+        # Unlike a field of a struct, a bare subquery can be pushed down to a Parquet scan.
+        return rows.withColumn(summary.columns[0], summary.scalar())
     figures = summary.select(F.struct("*")).scalar()
     return rows.withColumn("_summary", figures).select("*", "_summary.*").drop("_summary")
 

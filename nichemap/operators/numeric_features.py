@@ -71,8 +71,8 @@ def merge_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 def recent_reviews(dated: DataFrame, latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rows of ``dated`` from the 365 days up to their group's ``latest_date``."""
-    is_recent = F.col("date") >= days_before(F.col("latest_date"), RECENT_DAYS)
-    return attach(dated, latest, by).where(is_recent).drop("latest_date")
+    since = latest.select(*by, days_before(F.col("latest_date"), RECENT_DAYS).alias("since"))
+    return attach(dated, since, by).where("date >= since").drop("since")
 
 
 def latest_dates(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:

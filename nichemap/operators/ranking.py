@@ -65,7 +65,7 @@ def in_blocks(rows: DataFrame, order: Sequence[Column | str], size: int) -> Data
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 0 without gaps. Only one count per partition leaves the executors."""
+    """Number all rows from 0 without gaps. One count per partition is collected and broadcast."""
     sliced = materialize(in_slices(rows, order))
     slices = sorted(sliced.groupBy("slice").agg(F.min("sequence"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in slices), initial=0)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nichemap.functions.text import word_pair, words, words_and_pairs
 from nichemap.operators.joins import BROADCAST_ROWS, union_all
 from nichemap.operators.ranking import in_slices
-from nichemap.session import with_enough_tasks
+from nichemap.session import task_count, with_enough_tasks
 from nichemap.sources.scratch import materialize
 
 # A business with more reviews than this is spread over several tasks.
@@ -45,28 +45,31 @@ def term_counts(
     sizes = document_sizes(enriched) if sizes is None else sizes
     business = [*by, "business_id"]
     reviews = enriched.select(*business, *_READING_ORDER)
-    hot = sizes.where(F.col("n_reviews") > reviews_per_task).select("business_id")
-    n_hot = hot.count()
+    is_hot = F.col("n_reviews") > reviews_per_task
+    n_hot, n_reviews = sizes.agg(F.count_if(is_hot), F.sum("n_reviews")).first()
+    # Spark would size the tasks by compressed text, and their counts take many times that memory.
+    n_tasks = task_count(enriched.sparkSession, n_reviews or 0, REVIEWS_PER_TASK)
     if n_hot == 0:
-        return _count_in_one_task(reviews, stop_words, business)
+        return _count_whole_documents(reviews, stop_words, business, n_tasks)
+    hot = sizes.where(is_hot).select("business_id")
     hot = F.broadcast(hot) if n_hot <= BROADCAST_ROWS else hot
-    ordinary = _count_in_one_task(reviews.join(hot, "business_id", "anti"), stop_words, business)
-    spread = _count_in_slices(reviews.join(hot, "business_id", "semi"), stop_words, business)
-    return ordinary.unionByName(spread)
+    ordinary, long = (reviews.join(hot, "business_id", kind) for kind in ("anti", "semi"))
+    counts = _count_whole_documents(ordinary, stop_words, business, n_tasks)
+    return counts.unionByName(_count_in_slices(long, stop_words, business))
 
 
 def _last_word() -> Column:
     return F.try_element_at("words", F.lit(-1))
 
 
-def _count_in_one_task(
-    reviews: DataFrame, stop_words: Collection[str], business: Sequence[str]
+def _count_whole_documents(
+    reviews: DataFrame, stop_words: Collection[str], business: Sequence[str], n_tasks: int
 ) -> DataFrame:
     """Shuffle the text once, by business. The counts, several times its size, stay in place."""
     earlier = Window.partitionBy("business_id").orderBy(*_READING_ORDER)
     before = F.last(_last_word(), True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        reviews.repartition("business_id")
+        reviews.repartition(n_tasks, "business_id")
         .sortWithinPartitions("business_id", *_READING_ORDER)
         .withColumn("words", words("text", stop_words))
         .withColumn("before", before)

@@ -1,5 +1,6 @@
-"""Spark session set-up, and running independent Spark actions side by side."""
+"""Spark session set-up, task counts, and running independent actions side by side."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -20,6 +21,9 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Beyond this many tasks in a stage, tracking the shuffle costs more than spilling would.
+_MAX_TASKS = 200_000
+
 
 def build_session(
     app_name: str = "nichemap", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -39,6 +43,12 @@ def with_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """Tasks of at most about ``rows_per_task`` rows, in whole waves over the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(cores * max(math.ceil(n_rows / rows_per_task / cores), 1), _MAX_TASKS)
+
+
 def with_enough_tasks(stored: DataFrame) -> DataFrame:
     """Spread a table that is costly per row over all cores, if it has fewer partitions."""
     cores = stored.sparkSession.sparkContext.defaultParallelism

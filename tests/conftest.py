@@ -2,13 +2,14 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import closing
 
 import pytest
 from pyspark.sql import SparkSession
 
 from nichemap.session import build_session
-
-pytest.register_assert_rewrite("tests.support", "tests.brute_force")
+from tests.answers import Answers
+from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,13 @@ def tiny_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def answer(spark: SparkSession, data_dir: str) -> Iterator[Answers]:
+    """``answer(query)`` is that query's result on the sample tables."""
+    with closing(Answers(spark, data_dir)) as answers:
+        yield answers
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make a few rows behave like many: no broadcasts, no merged partitions, short batches."""
@@ -44,9 +52,5 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
     }
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with session_settings(spark, settings):
+        yield

@@ -3,8 +3,8 @@
 import io
 import json
 import math
-from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -147,10 +147,23 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
         assert _close(left, right), f"{left} differs from {right}"
 
 
-def plan_of(rows: DataFrame) -> str:
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode)
     return printed.getvalue()
 
 

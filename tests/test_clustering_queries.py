@@ -54,21 +54,21 @@ def listing(categories):
     return "; ".join(f"{name} ({n})" for name, n in commonest[:3])
 
 
-def test_fit_is_a_good_clustering(spark, data_dir, matrix):
-    found = by_id(kmeans.kmeans_fit(spark, data_dir))
+def test_fit_is_a_good_clustering(answer, matrix):
+    found = by_id(answer(kmeans.kmeans_fit))
     brute.assert_good_kmeans(matrix, found["cluster"], 8)
     own_means = brute.means(matrix, found["cluster"])[found["cluster"]]
     assert found["distance"] == pytest.approx(np.linalg.norm(matrix - own_means, axis=1))
 
 
-def test_stated_starts_give_the_clusters_of_plain_steps(spark, data_dir, labelled):
-    found = by_id(kmeans.kmeans_from_starts(spark, data_dir))
+def test_stated_starts_give_the_clusters_of_plain_steps(answer, labelled):
+    found = by_id(answer(kmeans.kmeans_from_starts))
     assert list(found["cluster"]) == list(labelled.cluster)
     assert found["distance"] == pytest.approx(labelled.distance.to_numpy(), rel=1e-9)
 
 
-def test_sweep_scores_follow_from_its_centres(spark, data_dir, matrix, gaps, sample):
-    rows = sorted(kmeans.kmeans_sweep(spark, data_dir).collect())
+def test_sweep_scores_follow_from_its_centres(answer, matrix, gaps, sample):
+    rows = sorted(answer(kmeans.kmeans_sweep).collect())
     assert [row.k for row in rows] == [3, 5, 8, 10, 12, 15, 20, 25, 30]
     for row in rows:
         labels = brute.distances(matrix, np.array(row.centres)).argmin(axis=1)
@@ -79,13 +79,13 @@ def test_sweep_scores_follow_from_its_centres(spark, data_dir, matrix, gaps, sam
     (chosen,) = [row for row in rows if row.is_chosen]
     assert chosen == max(rows, key=lambda row: row.silhouette)
 
-    found = by_id(kmeans.kmeans_segments(spark, data_dir))
+    found = by_id(answer(kmeans.kmeans_segments))
     assert set(zip(found["k"], found["silhouette"])) == {(chosen.k, chosen.silhouette)}
     assert chosen.inertia == brute.to_places(brute.inertia(matrix, found["cluster_kmeans"]), 2)
 
 
-def test_tuning_scores_each_setting_in_its_own_space(spark, data_dir, ids, matrix, sample):
-    rows = sorted(kmeans.kmeans_tuning_grid(spark, data_dir).collect())
+def test_tuning_scores_each_setting_in_its_own_space(answer, ids, matrix, sample):
+    rows = sorted(answer(kmeans.kmeans_tuning_grid).collect())
     assert len(rows) == 48
     for first in range(0, 48, 6):
         space = in_space(matrix, rows[first].n_dims, rows[first].scaling)
@@ -98,10 +98,10 @@ def test_tuning_scores_each_setting_in_its_own_space(spark, data_dir, ids, matri
     (chosen,) = [row for row in rows if row.is_chosen]
     assert chosen == max(rows, key=lambda row: row.silhouette)
 
-    pivot = kmeans.kmeans_silhouette_pivot(spark, data_dir).orderBy("n_dims", "scaling").collect()
+    pivot = answer(kmeans.kmeans_silhouette_pivot).orderBy("n_dims", "scaling").collect()
     assert [score for line in pivot for score in line[2:]] == [row.silhouette for row in rows]
 
-    found = by_id(kmeans.kmeans_tuned_segments(spark, data_dir))
+    found = by_id(answer(kmeans.kmeans_tuned_segments))
     assert set(zip(found["n_dims"], found["scaling"], found["k"])) == {chosen[:3]}
     space, labels = in_space(matrix, chosen.n_dims, chosen.scaling), found["cluster_kmeans"]
     brute.assert_good_kmeans(space[labels >= 0], labels[labels >= 0], chosen.k)
@@ -113,16 +113,16 @@ def test_tuning_scores_each_setting_in_its_own_space(spark, data_dir, ids, matri
     assert np.mean(labels < 0) == pytest.approx(0.01 * trimming_won, abs=2 / len(ids))
 
 
-def test_trimmed_refit_drops_the_farthest_percent(spark, data_dir, matrix):
-    found = by_id(kmeans.kmeans_trimmed_refit(spark, data_dir))
+def test_trimmed_refit_drops_the_farthest_percent(answer, matrix):
+    found = by_id(answer(kmeans.kmeans_trimmed_refit))
     kept = found["first_distance"] < np.quantile(found["first_distance"], 0.99)
     assert list(found["cluster"] >= 0) == list(kept)
     brute.assert_good_kmeans(matrix, found["first_cluster"], 8)
     brute.assert_good_kmeans(matrix[kept], found["cluster"][kept], 8)
 
 
-def test_each_state_is_clustered_alone(spark, data_dir, ids, matrix):
-    found = by_id(kmeans.kmeans_per_state(spark, data_dir))
+def test_each_state_is_clustered_alone(answer, ids, matrix):
+    found = by_id(answer(kmeans.kmeans_per_state))
     listed = matrix[np.searchsorted(ids, found["business_id"])]
     assert len(set(found["state_clean"])) > 1
     for state in set(found["state_clean"]):
@@ -150,17 +150,17 @@ def best_useful(rows, min_clusters):
     return max(useful, key=lambda row: row.silhouette, default=None)
 
 
-def test_density_sweep_and_its_chosen_labels(spark, data_dir, matrix, gaps, sample):
-    rows = sorted(dbscan.dbscan_sweep(spark, data_dir).collect())
+def test_density_sweep_and_its_chosen_labels(answer, matrix, gaps, sample):
+    rows = sorted(answer(dbscan.dbscan_sweep).collect())
     assert len(rows) == 21
     for row in rows:
         assert_density_scores(row, matrix, gaps, lambda dense: sample[dense[sample]])
 
-    best, found = best_useful(rows, 2), by_id(dbscan.dbscan_segments(spark, data_dir))
+    best, found = best_useful(rows, 2), by_id(answer(dbscan.dbscan_segments))
     assert set(zip(found["min_samples"], found["eps"])) == {best[:2]}
     assert list(found["cluster_dbscan"]) == list(brute.dbscan(gaps, best.eps, best.min_samples))
 
-    table = segments.validation_table(spark, data_dir).collect()
+    table = answer(segments.validation_table).collect()
     assert Counter(row.method for row in table) == {"KMeans": 9, "DBSCAN": 21}
     assert sorted(row[1:] for row in table if row.method == "DBSCAN") == sorted(
         (f"eps={row.eps}, ms={row.min_samples}", row.n_clusters, *row[4:], None, row == best)
@@ -169,9 +169,9 @@ def test_density_sweep_and_its_chosen_labels(spark, data_dir, matrix, gaps, samp
     assert sum(row.is_best for row in table) == 2
 
 
-def test_density_grid_over_four_widths(spark, data_dir, ids, matrix):
+def test_density_grid_over_four_widths(answer, ids, matrix):
     order = brute.sample_order(ids)
-    rows = sorted(dbscan.dbscan_tuning_grid(spark, data_dir).collect())
+    rows = sorted(answer(dbscan.dbscan_tuning_grid).collect())
     assert len(rows) == 120
     for n_dims in (10, 20, 30, 50):
         own, cut = [row for row in rows if row.n_dims == n_dims], matrix[:, :n_dims]
@@ -181,9 +181,9 @@ def test_density_grid_over_four_widths(spark, data_dir, ids, matrix):
             assert row.is_best == (row == best_useful(own, 3))
 
 
-def test_approximate_density_clusters_agree_with_the_exact(spark, data_dir, labelled):
+def test_approximate_density_clusters_agree_with_the_exact(answer, labelled):
     exact = labelled.dense.to_numpy()
-    found = by_id(dbscan.approx_dbscan(spark, data_dir))["cluster"]
+    found = by_id(answer(dbscan.approx_dbscan))["cluster"]
 
     def n_pairs(*labellings):
         sizes = Counter(key for key in zip(*labellings) if min(key) >= 0)
@@ -195,21 +195,21 @@ def test_approximate_density_clusters_agree_with_the_exact(spark, data_dir, labe
     assert set(found) - {-1} == set(range(found.max() + 1))
 
 
-def test_overlap_counts_both_labellings(spark, data_dir, labelled):
+def test_overlap_counts_both_labellings(answer, labelled):
     pairs = Counter(zip(labelled.cluster, labelled.dense))
     in_kmeans, in_dbscan = Counter(labelled.cluster), Counter(labelled.dense)
     expected = [(a, b, n, n / in_kmeans[a], n / in_dbscan[b]) for (a, b), n in pairs.items()]
-    assert values(segments.method_overlap(spark, data_dir)) == sorted(expected)
+    assert values(answer(segments.method_overlap)) == sorted(expected)
 
 
-def test_failure_flags_measure_both_labellings(spark, data_dir, labelled):
-    flags = dict(values(segments.failure_flags(spark, data_dir), "issue", "measure"))
+def test_failure_flags_measure_both_labellings(answer, labelled):
+    flags = dict(values(answer(segments.failure_flags), "issue", "measure"))
     assert flags["DBSCAN noise"] == pytest.approx(np.mean(labelled.dense < 0))
     assert flags.get("K-Means tiny clusters", 0) == (labelled.cluster.value_counts() < 50).sum()
 
 
-def test_segment_map_places_both_labellings(spark, data_dir, matrix, labelled):
-    found = by_id(segments.segment_map(spark, data_dir), "method")
+def test_segment_map_places_both_labellings(answer, matrix, labelled):
+    found = by_id(answer(segments.segment_map), "method")
     centred = matrix - matrix.mean(axis=0)
     places = centred @ brute.svd(centred)[1][:, :2]
     assert np.column_stack([found["x"], found["y"]]) == pytest.approx(places.repeat(2, axis=0))
@@ -218,22 +218,22 @@ def test_segment_map_places_both_labellings(spark, data_dir, matrix, labelled):
     assert list(found["display_name"]) == names
 
 
-def test_profiles_in_units(spark, data_dir, labelled):
+def test_profiles_in_units(answer, data_dir, labelled):
     features = run_sql(features_sql.NUMERIC_TEMPORAL, data_dir).to_pandas()
     index = run_sql(features_sql.FEATURE_TABLE, data_dir).to_pandas().iloc[:, :3]
     groups = features.merge(index).merge(labelled).groupby("cluster")
-    rows = sorted(segments.segment_profiles_in_units(spark, data_dir).collect())
+    rows = sorted(answer(segments.segment_profiles_in_units).collect())
     for row, (cluster, members) in zip(rows, groups, strict=True):
         assert (row.cluster, row.n_businesses) == (cluster, len(members))
         assert row.mean_days_since_last == pytest.approx(members.days_since_last.mean())
         assert row.top_categories == listing(members.primary_category)
 
 
-def test_profiles_of_the_chosen_settings(spark, data_dir, ids, gaps):
-    setting = dbscan.dbscan_segments(spark, data_dir).first()
+def test_profiles_of_the_chosen_settings(answer, data_dir, ids, gaps):
+    setting = answer(dbscan.dbscan_segments).first()
     labels = {"business_id": ids, "cluster": brute.dbscan(gaps, setting.eps, setting.min_samples)}
     features = run_sql(features_sql.FEATURE_TABLE, data_dir).to_pandas().merge(pd.DataFrame(labels))
-    rows = sorted(segments.profile_segments(spark, data_dir).collect())
+    rows = sorted(answer(segments.profile_segments).collect())
     dense = [row for row in rows if row.method == "DBSCAN"]
     for row, (cluster, members) in zip(dense, features.groupby("cluster"), strict=True):
         assert (row.cluster, row.n_businesses) == (cluster, len(members))
@@ -242,7 +242,7 @@ def test_profiles_of_the_chosen_settings(spark, data_dir, ids, gaps):
     assert sum(row.n_businesses for row in rows if row.method == "KMeans") == len(features)
 
 
-def test_top_terms_of_each_segment(spark, data_dir, labelled):
+def test_top_terms_of_each_segment(answer, data_dir, labelled):
     members = run_sql(features_sql.NUMERIC_TEMPORAL, data_dir).to_pandas().merge(labelled)
     weights = run_sql(features_sql.TFIDF_WEIGHTS, data_dir).to_pandas().merge(labelled)
     expected = []
@@ -250,18 +250,18 @@ def test_top_terms_of_each_segment(spark, data_dir, labelled):
         means = own.groupby("term").weight.sum() / (members.cluster == cluster).sum()
         best = sorted(means.items(), key=lambda item: (-round(item[1], 9), item[0]))[:10]
         expected += [(cluster, i, term, pytest.approx(w)) for i, (term, w) in enumerate(best, 1)]
-    assert sorted(segments.segment_top_terms(spark, data_dir).collect()) == expected
+    assert sorted(answer(segments.segment_top_terms).collect()) == expected
 
 
-def test_streamed_vectors_get_the_batch_labels(spark, data_dir, labelled):
-    found = by_id(streams.stream_assign_segments(spark, data_dir))
+def test_streamed_vectors_get_the_batch_labels(answer, labelled):
+    found = by_id(answer(streams.stream_assign_segments))
     is_far = labelled.distance >= np.quantile(labelled.distance, 0.99)
     assert list(found["nearest_cluster"]) == list(labelled.cluster)
     assert list(found["cluster"]) == list(np.where(is_far, -1, labelled.cluster))
 
 
-def test_streamed_centres_rival_a_batch_fit(spark, data_dir, matrix):
-    rows = sorted(streams.stream_update_centres(spark, data_dir).collect())
+def test_streamed_centres_rival_a_batch_fit(answer, matrix):
+    rows = sorted(answer(streams.stream_update_centres).collect())
     assert [(row.cluster, row.n_seen) for row in rows] == [(i, len(matrix)) for i in range(8)]
     nearest = brute.distances(matrix, np.array([row.centre for row in rows])).min(axis=1)
     assert np.square(nearest).sum() <= 1.15 * brute.least_inertia(matrix, 8)

@@ -20,25 +20,25 @@ def assert_near_rank(estimate, values, share, error):
     assert ordered[max(low, 1) - 1] - 1e-9 <= estimate <= ordered[min(high, n) - 1] + 1e-9
 
 
-def test_distinct_counts_per_city(spark, data_dir):
+def test_distinct_counts_per_city(answer, data_dir):
     sql = f"""WITH {PLACES}
         SELECT state_clean, city_clean, count(*), count(DISTINCT review_id),
                count(DISTINCT user_id), count(DISTINCT business_id)
         FROM reviews JOIN city_businesses USING (business_id) GROUP BY ALL"""
     exact = sorted(tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist())
-    found = sorted(preparation.approx_city_counts(spark, data_dir).collect())
+    found = sorted(answer(preparation.approx_city_counts).collect())
     for row, truth in zip(found, exact, strict=True):
         assert row[:3] == truth[:3]
         assert row[3:] == pytest.approx(truth[3:], rel=0.05)
 
 
-def test_rating_quartiles_per_state(spark, data_dir):
+def test_rating_quartiles_per_state(answer, data_dir):
     sql = f"""WITH {PLACES}
         SELECT DISTINCT state_clean, user_id, average_stars
         FROM reviews JOIN placed USING (business_id) JOIN reviewers USING (user_id)
         WHERE state_clean <> '' AND average_stars IS NOT NULL"""
     states = run_sql(sql, data_dir).to_pandas().groupby("state_clean").average_stars
-    found = sorted(thresholds.approx_rating_quartiles(spark, data_dir).collect())
+    found = sorted(answer(thresholds.approx_rating_quartiles).collect())
     for row, (state, averages) in zip(found, states, strict=True):
         assert (row.state_clean, row.n_reviewers) == (state, len(averages))
         assert_near_rank(row.q1, averages, 0.25, 0.01)
@@ -46,12 +46,12 @@ def test_rating_quartiles_per_state(spark, data_dir):
         assert row.half_iqr == (row.q3 - row.q1) / 2
 
 
-def test_frequent_terms(spark, data_dir):
+def test_frequent_terms(answer, data_dir):
     stop_words, exact = set(run_sql("FROM stop_words", data_dir)["word"].to_pylist()), Counter()
     for text in run_sql("FROM reviews", data_dir)["text"].drop_null().to_pylist():
         words = [word for word in re.findall(r"\w\w+", text.lower()) if word not in stop_words]
         exact.update([*words, *map(" ".join, pairwise(words))])
-    found = dict(features.approx_frequent_terms(spark, data_dir).collect())
+    found = dict(answer(features.approx_frequent_terms).collect())
     bar = exact.total() / 10_000
     assert {term for term, n in exact.items() if n >= bar} <= set(found)
     for term, estimate in found.items():
@@ -59,28 +59,28 @@ def test_frequent_terms(spark, data_dir):
         assert abs(estimate - exact[term]) <= bar / 2
 
 
-def test_neighbours_and_their_distance_curve(spark, data_dir):
+def test_neighbours_and_their_distance_curve(answer, data_dir):
     ids, matrix = brute.load_vectors(data_dir)
     tenth = brute.neighbours(matrix, 10)[1][:, -1]
-    found = by_id(neighbours.approx_neighbours(spark, data_dir), "rank")
+    found = by_id(answer(neighbours.approx_neighbours), "rank")
     others = np.searchsorted(ids, found["neighbour_id"]).reshape(len(ids), 10)
     distances = found["distance"].reshape(len(ids), 10)
     assert list(others[:, 0]) == list(range(len(ids)))
     assert distances == pytest.approx(np.linalg.norm(matrix[others] - matrix[:, None], axis=2))
     assert np.mean(distances[:, 1:] <= tenth[:, None] + 1e-9) >= 0.95
 
-    curve = sorted(neighbours.approx_k_distance(spark, data_dir).collect())
+    curve = sorted(answer(neighbours.approx_k_distance).collect())
     assert [row.pct for row in curve] == list(range(1, 100))
     for pct, estimate in curve:
         assert_near_rank(estimate, tenth, pct / 100, 0.02)
 
 
-def test_silhouette_of_every_category(spark, data_dir):
+def test_silhouette_of_every_category(answer, data_dir):
     _, matrix = brute.load_vectors(data_dir)
     labelled = run_sql(scoring_sql.CENTROID_OUTLIERS, data_dir).sort_by("business_id")
     labels = labelled["label"].to_numpy()
     scores = brute.silhouette(brute.distances(matrix), labels)
-    assert sorted(scoring.approx_silhouette(spark, data_dir).collect()) == [
+    assert sorted(answer(scoring.approx_silhouette).collect()) == [
         (label, n, pytest.approx(scores[labels == label].mean(), abs=0.02))
         for label, n in sorted(Counter(labels).items())
     ]
