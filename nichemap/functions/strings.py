@@ -12,6 +12,15 @@ def normalized(text: Column | str) -> Column:
     return F.regexp_replace(F.lower(text), r"(?U)\A\s+|\s+\z", "")
 
 
+def normalized_constant(text: str) -> str:
+    """:func:`normalized` for a parameter.
+
+    Spark would fold the same on a literal while planning, and ``regexp_replace`` garbles its result
+    when two threads plan a shared DataFrame at once.
+    """
+    return text.lower().strip()
+
+
 def is_blank(text: Column) -> Column:
     """Whether a string is empty or holds only Unicode white space."""
     return text.rlike(r"(?U)\A\s*\z")

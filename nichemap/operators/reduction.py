@@ -4,7 +4,6 @@ Tasks add up products over their rows; only matrices as wide as the features are
 Spark ML's PCA is not used because its scores are not centred.
 """
 
-import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -29,7 +28,7 @@ SVD_AXES = 200
 _SCORES = "group bigint, business_id string, vector array<double>"
 
 # A task returns a product as large as the probe, which is worth it only for this many rows.
-_MIN_ROWS_PER_TASK = 1_000
+_MIN_ROWS_PER_TASK = 700
 _MAX_ROWS_PER_TASK = 200_000
 
 # Groups up to this size are decomposed within one task; larger ones share passes, a few at a time.
@@ -103,10 +102,8 @@ def project_dense(points: DataFrame, reduction: Reduction) -> DataFrame:
     return rows.mapInArrow(project, "business_id string, vector array<double>")
 
 
-def truncated_svd(
-    matrix: DataFrame, settings: SvdSettings = SvdSettings()
-) -> tuple[dict[int, Reduction], DataFrame]:
-    """Uncentred axes for each ``group`` of a stored sparse matrix, and every row's scores.
+def truncated_svd(matrix: DataFrame, settings: SvdSettings = SvdSettings()) -> dict[int, Reduction]:
+    """The leading uncentred axes of each ``group`` of a stored sparse matrix.
 
     All groups share each pass, and about five passes suffice.
     """
@@ -114,12 +111,11 @@ def truncated_svd(
     shapes = matrix.groupBy("group").agg(F.count("*"), F.max("size")).collect()
     searches = {group: _AxisSearch(n_rows, width, settings) for group, n_rows, width in shapes}
     spread = _spread_by_group(matrix, {group: n_rows for group, n_rows, _ in shapes})
-    with cached(spread.select("group", "indices", "values")) as rows:
+    with cached(materialize(spread.select("group", "indices", "values"))) as rows:
         while probes := {g: s.probe for g, s in searches.items() if s.probe is not None}:
             for group, measured in _measure_groups(rows, probes).items():
                 searches[group].absorb(*measured)
-    reductions = {group: search.result() for group, search in searches.items()}
-    return reductions, project_sparse(spread, reductions)
+    return {group: search.result() for group, search in searches.items()}
 
 
 def project_sparse(matrix: DataFrame, reductions: Mapping[int, Reduction]) -> DataFrame:
@@ -158,7 +154,7 @@ def svd_scores_per_group(
     scores = [matrix.where(~is_large).groupBy("group").applyInArrow(decompose, _SCORES)]
     if n_large:
         for wave in waves(matrix.where(is_large), n_large, _LARGE_GROUPS_PER_WAVE):
-            scores.append(materialize(truncated_svd(wave, settings)[1]))
+            scores.append(materialize(project_sparse(wave, truncated_svd(wave, settings))))
     return union_all(scores)
 
 
@@ -215,19 +211,19 @@ def _scores(rows: pa.RecordBatch, axes: np.ndarray) -> pa.RecordBatch:
 
 
 def _spread_by_group(matrix: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
-    """Store rows so that each task holds an even share of one group, in a repeatable order."""
+    """Shuffle rows so that each task holds an even share of one group, in a repeatable order."""
     if not sizes:
         return matrix
     even_share = sum(sizes.values()) / matrix.sparkSession.sparkContext.defaultParallelism
     share = min(max(even_share, _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
     choices, n_tasks = [], 0
     for group, n_rows in sorted(sizes.items()):
-        n_parts = math.ceil(n_rows / share)
+        n_parts = max(round(n_rows / share), 1)
         part = F.pmod(F.hash("business_id"), F.lit(n_parts))
         choices.append(F.when(F.col("group") == group, n_tasks + part))
         n_tasks += n_parts
     spread = matrix.repartitionById(n_tasks, F.coalesce(*choices))
-    return materialize(spread.sortWithinPartitions("business_id"))
+    return spread.sortWithinPartitions("business_id")
 
 
 def _signed(axes: np.ndarray) -> np.ndarray:

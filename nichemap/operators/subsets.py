@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nichemap.functions.strings import normalized
+from nichemap.functions.strings import normalized, normalized_constant
 from nichemap.settings import CITY, Region, Thresholds
 from nichemap.sources.tables import Tables
 
@@ -20,8 +20,8 @@ def with_place(businesses: DataFrame) -> DataFrame:
 
 def lies_in(region: Region) -> Column:
     """Whether a business lies in the region; false if its state or city is null."""
-    same_state = normalized("state") == normalized(F.lit(region.state))
-    names_city = normalized("city").contains(normalized(F.lit(region.city)))
+    same_state = normalized("state") == normalized_constant(region.state)
+    names_city = normalized("city").contains(normalized_constant(region.city))
     return F.coalesce(same_state & names_city, F.lit(False))
 
 

@@ -20,6 +20,7 @@ from nichemap.operators.reduction import (
     SvdSettings,
     principal_components,
     project_dense,
+    project_sparse,
     truncated_svd,
 )
 from nichemap.operators.tsne import tsne
@@ -53,17 +54,29 @@ class Reduced(NamedTuple):
     seconds: float
 
 
-def reduce_matrix(name: str, matrix: DataFrame, settings: SvdSettings = SvdSettings()) -> Reduced:
-    """Principal components for the stored ``dense`` matrix, truncated SVD for the others."""
-    started = time.perf_counter()
-    if name == "dense":
-        points = as_dense(matrix)
+def reduce_matrices(
+    matrices: Mapping[str, DataFrame], settings: SvdSettings = SvdSettings()
+) -> dict[str, Reduced]:
+    """Principal components for the stored matrix named ``dense``, truncated SVD for the others.
+
+    The others share their passes, and each reports an equal part of the time.
+    """
+    reduced = {}
+    if "dense" in matrices:
+        started, points = time.perf_counter(), as_dense(matrices["dense"])
         model = principal_components(points)
-        scores = project_dense(points, model)
-    else:
-        models, scores = truncated_svd(matrix, settings)
-        model = models.get(ONLY_GROUP, NO_AXES)
-    return Reduced(model, scores.select("business_id", "vector"), time.perf_counter() - started)
+        seconds = time.perf_counter() - started
+        reduced["dense"] = Reduced(model, project_dense(points, model), seconds)
+    if names := dict(enumerate(name for name in matrices if name != "dense")):
+        started = time.perf_counter()
+        stacked = union_all(matrices[n].withColumn("group", F.lit(g)) for g, n in names.items())
+        models = truncated_svd(stacked, settings)
+        seconds = (time.perf_counter() - started) / len(names)
+        for group, name in names.items():
+            model = models.get(group, NO_AXES)
+            scores = project_sparse(matrices[name], {ONLY_GROUP: model}).drop("group")
+            reduced[name] = Reduced(model, scores, seconds)
+    return reduced
 
 
 def read_scores(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,10 +93,11 @@ def reduce_features(
     spark: SparkSession, input_dir: str, output_dir: str, seed: int = SEED, layout: str = "pca"
 ) -> None:
     """Write each matrix's scores as ``c1`` to ``cN``, their metadata, and a map of the combined."""
+    matrices = {name: read_table(spark, input_dir, matrix_table(name)) for name in MATRICES}
+    reduced = reduce_matrices(matrices, SvdSettings(seed=seed))
 
-    def reduce_and_write(name: str) -> dict:
-        matrix = read_table(spark, input_dir, matrix_table(name))
-        model, scores, seconds = reduce_matrix(name, matrix, SvdSettings(seed=seed))
+    def write_scores(name: str) -> dict:
+        model, scores, seconds = reduced[name]
         wide = scores.select(*as_components("vector", model.n_axes), "business_id")
         stored = write_table(wide, output_dir, name)
         if name == "dense":
@@ -97,7 +111,7 @@ def reduce_features(
             "centre": model.centre.tolist() if model.centre.any() else [],
         }
 
-    metadata = run_together(spark, *[partial(reduce_and_write, name) for name in MATRICES])
+    metadata = run_together(spark, *[partial(write_scores, name) for name in MATRICES])
     filesystem.write_document(spark, f"{output_dir}/{_METADATA}", dict(zip(MATRICES, metadata)))
 
 

@@ -56,7 +56,11 @@ def with_enough_tasks(stored: DataFrame) -> DataFrame:
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent actions at once, so that one's stragglers do not idle the cluster."""
+    """Run independent actions at once, so that one's stragglers do not idle the cluster.
+
+    DataFrames that the actions share must start from files or checkpoints and apply no regular
+    expression or lambda to constants. Spark evaluates those while planning, without a lock.
+    """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -12,8 +12,10 @@ from nichemap.operators import audit, subsets, thresholds
 from nichemap.operators.activity_core import activity_core
 from nichemap.operators.enrichment import widen_region
 from nichemap.plans import cities, preparation
+from nichemap.session import run_together
 from nichemap.settings import Region, Thresholds
 from nichemap.sources import jsonl
+from nichemap.sources.scratch import materialize
 from nichemap.sources.tables import Tables, read_table
 from tests.support import data_folder, stored_records, table, tables, values
 
@@ -33,6 +35,14 @@ def test_region_needs_the_whole_state_and_part_of_the_city(spark):
     assert rows.where(~subsets.lies_in(Region())).count() == 5
 
 
+def test_threads_that_plan_one_region_at_once_agree(spark):
+    # A long name keeps the threads in the same expression long enough to collide.
+    name = "philadelphia" * 100_000
+    stored = materialize(table(spark, "businesses", [{"city": name}]))
+    shared = stored.where(subsets.lies_in(Region("pa", name)))
+    assert run_together(spark, *[shared.count] * 8) == [1] * 8
+
+
 def test_a_subset_keeps_repeats_and_only_the_writers_of_reviews(spark):
     subset = subsets.region_subset(
         tables(
