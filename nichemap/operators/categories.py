@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nichemap.functions.strings import UNKNOWN_CATEGORY, primary_category, split_categories
-from nichemap.operators.joins import attach
+from nichemap.operators.joins import as_lookup, attach
 from nichemap.operators.ranking import top_rows
 
 MAX_CATEGORIES = 50
@@ -37,7 +37,7 @@ def business_index(businesses: DataFrame) -> DataFrame:
 def with_index(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Put the index columns first. An unlisted business has no name and is ``Unknown``."""
     others = [name for name in rows.columns if name != "business_id"]
-    indexed = rows.join(index.select(*INDEX_COLUMNS), "business_id", "left")
+    indexed = rows.join(as_lookup(index.select(*INDEX_COLUMNS)), "business_id", "left")
     return indexed.fillna({"primary_category": UNKNOWN_CATEGORY}).select(*INDEX_COLUMNS, *others)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from nichemap.functions.strings import split_categories
+from nichemap.operators.joins import as_lookup
 from nichemap.operators.subsets import is_active, lies_in
 from nichemap.settings import Region, Thresholds
 
@@ -40,14 +41,14 @@ def widen(
     """Join reviews to their business and writer, keeping only rows with no missing value.
 
     Each side drops its incomplete rows before the joins. Both lookup tables grow with the data,
-    so neither is forced into a broadcast: Spark decides by their size, and splits the partition
-    of a hot business or user if it shuffles. ``carry`` names further business columns to keep.
+    so each is broadcast only if its size allows; otherwise Spark shuffles, and splits the partition
+    of a hot business or user. ``carry`` names further business columns to keep.
     """
     business_columns = BUSINESS_COLUMNS | {name: name for name in carry}
     wide = (
         _complete(reviews, REVIEW_COLUMNS)
-        .join(_complete(businesses, business_columns), "business_id")
-        .join(_complete(reviewers, USER_COLUMNS), "user_id")
+        .join(as_lookup(_complete(businesses, business_columns)), "business_id")
+        .join(as_lookup(_complete(reviewers, USER_COLUMNS)), "user_id")
     )
     names = [*REVIEW_COLUMNS.values(), *BUSINESS_COLUMNS.values(), *USER_COLUMNS.values()]
     categories_list = split_categories("categories").alias("categories_list")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nichemap.operators.joins import as_lookup
 from nichemap.operators.subsets import business_states, city_businesses
 from nichemap.settings import CITY
 from nichemap.sources.tables import Tables
@@ -22,7 +23,7 @@ def city_counts(tables: Tables, log2_entries: int = 13) -> DataFrame:
 
     places = city_businesses(tables.businesses).select("business_id", *CITY)
     return (
-        tables.reviews.join(places, "business_id")
+        tables.reviews.join(as_lookup(places), "business_id")
         .groupBy(*CITY)
         .agg(
             F.count("*").alias("n_reviews"),
@@ -36,7 +37,7 @@ def city_counts(tables: Tables, log2_entries: int = 13) -> DataFrame:
 def rating_quartiles(tables: Tables, accuracy: int = 2_000) -> DataFrame:
     """Per state, the quartiles of its users' mean ratings, right to one rank in ``accuracy``."""
     writers = (
-        tables.reviews.join(business_states(tables.businesses), "business_id")
+        tables.reviews.join(as_lookup(business_states(tables.businesses)), "business_id")
         .select("state_clean", "user_id")
         .distinct()
     )

@@ -1,23 +1,41 @@
-"""Joining summaries back to the rows they describe."""
+"""Size-checked broadcasts, and joining summaries back to the rows they describe."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from nichemap.sources.scratch import materialize
 
-# The most rows that are broadcast; summary rows hold a few dozen values each.
-BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 64 << 20
 
+_BYTES_PER_ROW = 32
+_BYTES_PER_VALUE = 8
 
-def broadcast_if_small(stored: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a stored table, and mark it for a broadcast join if it is short, else for a shuffle.
 
-    In the shuffle join, adaptive execution splits the partitions of hot keys.
+def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a table, and mark it for a broadcast join if it is small, else for a shuffle.
+
+    In the shuffle join, adaptive execution splits the partitions of hot keys. A session that has
+    turned broadcasts off gets none.
+    """
+    if _automatic_limit(table) >= 0:
+        row = sum((_bytes(table[f.name], f.dataType) for f in table.schema), F.lit(_BYTES_PER_ROW))
+        if (table.agg(F.sum(row)).first()[0] or 0) <= max_bytes:
+            return F.broadcast(table)
+    return table.hint("merge")
+
+
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Prepare some rows and columns of a table in files for a join with a far longer one.
+
+    Spark takes a filtered table for as large as its files, and has shuffled the long side before
+    it learns better. So unless the files alone are small enough, what is left of them is measured.
     """
-    return F.broadcast(stored) if stored.count() <= max_rows else stored.hint("merge")
+    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return table if estimate <= _automatic_limit(table) else broadcast_if_small(table)
 
 
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -37,3 +55,22 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name; a column that a table lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def _automatic_limit(table: DataFrame) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About the memory that Spark needs for a value."""
+    match kind:
+        case StringType():
+            content = F.octet_length(value)
+        case ArrayType(elementType=element):
+            content = F.aggregate(value, F.lit(0), lambda n, entry: n + _bytes(entry, element))
+        case StructType():
+            content = sum(_bytes(value[field.name], field.dataType) for field in kind)
+        case _:
+            return F.lit(_BYTES_PER_VALUE)
+    return F.coalesce(content, F.lit(0)) + _BYTES_PER_VALUE

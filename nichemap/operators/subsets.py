@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nichemap.functions.strings import normalized, normalized_constant
+from nichemap.operators.joins import as_lookup
 from nichemap.settings import CITY, Region, Thresholds
 from nichemap.sources.tables import Tables
 
@@ -45,24 +46,29 @@ def business_states(businesses: DataFrame) -> DataFrame:
     return with_place(businesses).where("state_clean <> ''").select("business_id", "state_clean")
 
 
-def belonging_to(children: DataFrame, businesses: DataFrame) -> DataFrame:
-    """The reviews, check-ins or tips of the given businesses, repeats included."""
-    kept = children.join(businesses.select("business_id"), "business_id", "left_semi")
-    return kept.select(*children.columns)
+def business_ids(businesses: DataFrame) -> DataFrame:
+    """The ids of some businesses, ready for :func:`belonging_to`."""
+    return as_lookup(businesses.select("business_id"))
+
+
+def belonging_to(children: DataFrame, ids: DataFrame) -> DataFrame:
+    """The reviews, check-ins or tips of the businesses with the given ids, repeats included."""
+    return children.join(ids, "business_id", "semi").select(*children.columns)
 
 
 def writers_of(reviewers: DataFrame, reviews: DataFrame) -> DataFrame:
     """The accounts that wrote at least one of the given reviews."""
-    return reviewers.join(reviews.select("user_id").distinct(), "user_id", "left_semi")
+    return reviewers.join(reviews.select("user_id").distinct(), "user_id", "semi")
 
 
 def cascade(tables: Tables, businesses: DataFrame) -> Tables:
     """Keep the given businesses with their reviews, check-ins and tips, and all accounts."""
+    ids = business_ids(businesses)
     return tables._replace(
         businesses=businesses,
-        reviews=belonging_to(tables.reviews, businesses),
-        checkins=belonging_to(tables.checkins, businesses),
-        tips=belonging_to(tables.tips, businesses),
+        reviews=belonging_to(tables.reviews, ids),
+        checkins=belonging_to(tables.checkins, ids),
+        tips=belonging_to(tables.tips, ids),
     )
 
 
@@ -87,7 +93,7 @@ def active_subset(tables: Tables, thresholds: Thresholds = Thresholds()) -> Tabl
 def city_subsets(tables: Tables) -> Tables:
     """All five tables with the city of each row. An account appears once per city it wrote in."""
     businesses = city_businesses(tables.businesses)
-    places = businesses.select("business_id", *CITY)
+    places = as_lookup(businesses.select("business_id", *CITY))
     reviews, checkins, tips = (
         children.join(places, "business_id").select(*children.columns, *CITY)
         for children in (tables.reviews, tables.checkins, tables.tips)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nichemap.functions.text import word_pair, words, words_and_pairs
-from nichemap.operators.joins import BROADCAST_ROWS, union_all
+from nichemap.operators.joins import broadcast_if_small, union_all
 from nichemap.operators.ranking import in_slices
 from nichemap.session import task_count, with_enough_tasks
 from nichemap.sources.scratch import materialize
@@ -51,8 +51,7 @@ def term_counts(
     n_tasks = task_count(enriched.sparkSession, n_reviews or 0, REVIEWS_PER_TASK)
     if n_hot == 0:
         return _count_whole_documents(reviews, stop_words, business, n_tasks)
-    hot = sizes.where(is_hot).select("business_id")
-    hot = F.broadcast(hot) if n_hot <= BROADCAST_ROWS else hot
+    hot = broadcast_if_small(sizes.where(is_hot).select("business_id"))
     ordinary, long = (reviews.join(hot, "business_id", kind) for kind in ("anti", "semi"))
     counts = _count_whole_documents(ordinary, stop_words, business, n_tasks)
     return counts.unionByName(_count_in_slices(long, stop_words, business))

@@ -11,9 +11,6 @@ from nichemap.functions.vectors import squared_norm
 from nichemap.operators.joins import attach, broadcast_if_small
 from nichemap.operators.ranking import top_rows
 
-# Vocabulary rows are narrow, so more of them fit a broadcast than rows of other summaries.
-_BROADCAST_TERMS = 1_000_000
-
 
 @dataclass(frozen=True)
 class VocabularyLimits:
@@ -56,7 +53,7 @@ def text_vectors(counts: DataFrame, vocabulary: DataFrame, by: Sequence[str] = (
 
     ``vocabulary`` must be stored. A row is never longer than the vocabulary.
     """
-    terms = broadcast_if_small(vocabulary.select(*by, "term", "idx", "idf"), _BROADCAST_TERMS)
+    terms = broadcast_if_small(vocabulary.select(*by, "term", "idx", "idf"))
     entry = F.struct("idx", ((1 + F.ln("tf")) * F.col("idf")).alias("weight"))
     return (
         counts.join(terms, [*by, "term"])

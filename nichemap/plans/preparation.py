@@ -1,5 +1,7 @@
 """From raw JSON Lines files to the wide review table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,8 +18,6 @@ from nichemap.sources.tables import Tables, read_table, read_tables, write_table
 ENRICHED = "enriched_reviews"
 ROWS_PER_FILE = 100_000
 
-_IDS = ("business_id", "user_id")
-
 
 def export_raw_files(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Convert the five Parquet tables into the JSON Lines files that ingestion reads."""
@@ -36,7 +36,7 @@ def export_businesses(
 
 def stored_ids(spark: SparkSession, folder: str) -> Tables:
     """The id columns of the five JSON Lines tables in a folder; counting needs no others."""
-    return jsonl.read_tables(spark, folder, _IDS)
+    return Tables(*[jsonl.read_ids(spark, folder, name) for name in Tables._fields])
 
 
 def rows_kept(spark: SparkSession, folder: str, stage: str) -> DataFrame:
@@ -44,6 +44,12 @@ def rows_kept(spark: SparkSession, folder: str, stage: str) -> DataFrame:
     return audit.stage_counts({stage: stored_ids(spark, folder)})
 
 
+def _store(folder: str, name: str, records: DataFrame) -> DataFrame:
+    """Write a table, and return its stored ids for the tables that depend on it."""
+    jsonl.write_records(records, jsonl.jsonl_path(folder, name))
+    return jsonl.read_ids(records.sparkSession, folder, name)
+
+
 def ingest(
     spark: SparkSession, input_dir: str, output_dir: str, region: Region = Region()
 ) -> DataFrame:
@@ -52,11 +58,7 @@ def ingest(
     Later tables are matched against the tables already written, so each raw file is read once.
     """
     raw = jsonl.read_tables(spark, input_dir)
-
-    def store(name: str, records: DataFrame) -> DataFrame:
-        jsonl.write_records(records, jsonl.jsonl_path(output_dir, name))
-        return jsonl.read_table(spark, output_dir, name, _IDS)
-
+    store = partial(_store, output_dir)
     placed = subsets.region_businesses(raw.businesses, region)
     kept = subsets.cascade(raw, store("businesses", jsonl.with_fields(placed, *CITY)))
 

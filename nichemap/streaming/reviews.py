@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nichemap.operators import deliveries
 from nichemap.operators.enrichment import widen_region
-from nichemap.operators.subsets import belonging_to, lies_in
+from nichemap.operators.subsets import belonging_to, business_ids, lies_in
 from nichemap.plans.deliveries import QUARANTINE
 from nichemap.plans.preparation import ENRICHED, ROWS_PER_FILE
 from nichemap.settings import Region, Thresholds
@@ -28,12 +28,12 @@ def ingest(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append the region's reviews from a stream of raw lines, and quarantine the bad lines."""
+    ids = business_ids(businesses.where(lies_in(region)))
 
     def handle(rows: DataFrame, batch: int) -> None:
         with cached(deliveries.parse_lines(rows)) as parsed:
             typed = parsed.select("line_id", *deliveries.REVIEW_FIELDS)
-            kept = belonging_to(typed, businesses.where(lies_in(region)))
-            write_batch(kept, output_dir, INGESTED, batch)
+            write_batch(belonging_to(typed, ids), output_dir, INGESTED, batch)
             write_batch(deliveries.bad_lines(parsed), output_dir, QUARANTINE, batch)
 
     return for_each_batch(lines, handle, output_dir, every)

@@ -8,7 +8,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from nichemap.operators import audit, subsets, thresholds
+from nichemap.operators import audit, estimates, subsets, thresholds
 from nichemap.operators.activity_core import activity_core
 from nichemap.operators.enrichment import widen_region
 from nichemap.plans import cities, preparation
@@ -183,6 +183,16 @@ def test_histogram_edges_are_exact(spark, counts, filled):
     assert found == [(number, filled.get(number, 0)) for number in range(1, 51)]
 
 
+def test_repeats_do_not_move_distinct_estimates(spark):
+    def estimate(copies, n_partitions):
+        ids = spark.range(50_000 * copies, numPartitions=n_partitions).selectExpr(
+            "string(id % 50000) AS review_id", "'' AS user_id", "'b' AS business_id"
+        )
+        return estimates.city_counts(tables(spark)._replace(reviews=ids)).first()[3:]
+
+    assert estimate(1, 1) == estimate(3, 7) == (pytest.approx(50_000, rel=0.04), 1, 1)
+
+
 def peel(pairs, limits):
     while True:
         businesses, users = Counter(b for b, _ in pairs), Counter(u for _, u in pairs)

@@ -5,12 +5,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from nichemap.operators.joins import broadcast_if_small
 from nichemap.operators.partials import FAN_IN, fold_batches
 from nichemap.operators.ranking import exact_quantiles, number_rows, top_rows
 from nichemap.operators.sampling import seeded_sample
 from tests import brute_force as brute
-from tests.support import plan_of, point_ids, values
+from tests.support import point_ids, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -71,11 +70,3 @@ def test_folds_merge_many_partitions_in_a_tree(spark):
 
     rows = spark.range(1000, numPartitions=2 * FAN_IN + 1)
     assert fold_batches(rows, summarize) == {0: (249_500,), 1: (250_000,)}
-
-
-def test_only_short_tables_are_broadcast(spark):
-    def join_plan(max_rows):
-        return plan_of(spark.range(99).join(broadcast_if_small(spark.range(10), max_rows), "id"))
-
-    assert "BroadcastHashJoin" in join_plan(10)
-    assert "Broadcast" not in join_plan(9)
