@@ -9,6 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,11 @@ from nichemap.kernels.distances import nearest_centre, squared_norms
 from nichemap.kernels.lloyd import cluster_totals, starting_centres
 from nichemap.kernels.moments import merge_moments, moments_of
 from nichemap.operators.groups import ONLY_GROUP, with_group
-from nichemap.operators.partials import fold_batches
+from nichemap.operators.partials import Fold, fold_batches, repeated_folds
 from nichemap.operators.sampling import seeded_sample, uniform_hash
 from nichemap.session import with_enough_tasks
 from nichemap.settings import SEED
-from nichemap.sources.scratch import cached, materialize
+from nichemap.sources.scratch import materialize
 
 K = 8
 N_STARTS = 10
@@ -141,7 +142,7 @@ class Cloud:
             )
         )
         distinct = materialize(distinct.sortWithinPartitions("group", "draw"))
-        return cls(distinct, _measure_shapes(distinct))
+        return cls(distinct, _measure_shapes(partial(fold_batches, distinct)))
 
 
 def fit_kmeans(
@@ -161,11 +162,12 @@ def fit_kmeans(
     spaces = [cloud.shapes[setting.group].space(setting) for setting in settings]
     starts = _settle_starts(cloud, settings, spaces, seed, n_starts, sample_size)
     fits = {}
-    with cached(with_enough_tasks(cloud.distinct) if len(settings) > 1 else cloud.distinct) as rows:
-        totals = _shared_pass(rows, settings, spaces, starts, _total_each_start)
+    rows = with_enough_tasks(cloud.distinct) if len(settings) > 1 else cloud.distinct
+    with repeated_folds(rows) as fold:
+        totals = _shared_pass(fold, settings, spaces, starts, _total_each_start)
         moving = {number: _best_start(starts[number], *totals[number]) for number in starts}
         for _ in range(max_steps):
-            measured = _shared_pass(rows, settings, spaces, moving, _measure_and_step)
+            measured = _shared_pass(fold, settings, spaces, moving, _measure_and_step)
             for number, (sizes, lengths, inertia, moved, next_sizes, next_sums) in measured.items():
                 centres, means = moving.pop(number)
                 fits[number] = Fit(spaces[number], centres, means, sizes, lengths / sizes, inertia)
@@ -200,12 +202,12 @@ def fit_from_sampled_starts(
     centres = to_matrix(starts.sort_by("position")["vector"])
     if len(centres) == 0:
         return Model.around(centres)
-    with cached(with_group(points.select("vector", F.lit(1.0).alias("weight")))) as rows:
-        limit = tolerance * _measure_shapes(rows)[ONLY_GROUP].variance.mean()
+    with repeated_folds(with_group(points.select("vector", F.lit(1.0).alias("weight")))) as fold:
+        limit = tolerance * _measure_shapes(fold)[ONLY_GROUP].variance.mean()
         settings, spaces = [Setting(k)], [Space.unchanged(centres.shape[1])]
         for _ in range(MAX_STEPS):
             before = centres
-            totals = _shared_pass(rows, settings, spaces, {0: before[None]}, _total_each_start)
+            totals = _shared_pass(fold, settings, spaces, {0: before[None]}, _total_each_start)
             (sizes,), (sums,) = totals[0]
             centres = np.divide(sums, sizes[:, None], out=before.copy(), where=sizes[:, None] > 0)
             if np.square(centres - before).sum() <= limit:
@@ -235,13 +237,13 @@ def assign(points: DataFrame, models: Model | Mapping[int, Model]) -> DataFrame:
     return points.mapInArrow(label, StructType([*points.schema, *added]))
 
 
-def _measure_shapes(rows: DataFrame) -> dict[int, Shape]:
+def _measure_shapes(fold: Fold) -> dict[int, Shape]:
     def summarize(batch: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
         for group, part in split_by(batch, "group"):
             moments = moments_of(to_matrix(part["vector"]), part["weight"].to_numpy())
             yield group, (len(part), moments)
 
-    found = fold_batches(rows, summarize, lambda a, b: (a[0] + b[0], merge_moments(a[1], b[1])))
+    found = fold(summarize, lambda a, b: (a[0] + b[0], merge_moments(a[1], b[1])))
     return {
         group: Shape(n_rows, n_distinct, mean, scatter.diagonal() / n_rows)
         for group, (n_distinct, (n_rows, mean, scatter)) in sorted(found.items())
@@ -331,7 +333,7 @@ def _weighted_samples(cloud: Cloud, task_groups: np.ndarray, size: int) -> DataF
 
 
 def _shared_pass(
-    rows: DataFrame,
+    fold: Fold,
     settings: Sequence[Setting],
     spaces: Sequence[Space],
     states: Mapping[int, np.ndarray],
@@ -348,7 +350,7 @@ def _shared_pass(
             for number, space, state in due[group]:
                 yield number, step(space(matrix), weights, state)
 
-    return fold_batches(rows, summarize)
+    return fold(summarize)
 
 
 def _total_each_start(matrix: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> tuple:

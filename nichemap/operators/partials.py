@@ -1,8 +1,9 @@
-"""One pass over a table that reduces it to a few model-sized arrays."""
+"""Passes over a table that reduce it to a few model-sized arrays."""
 
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nichemap.sources.scratch import cached
+
 # The most partial results that any one task, or the application itself, merges per key.
 FAN_IN = 16
 
@@ -17,6 +20,7 @@ _PARTIALS = "key bigint, source bigint, arrays binary"
 
 Summarize = Callable[[pa.RecordBatch], Iterable[tuple[int, tuple]]]
 Merge = Callable[[tuple, tuple], tuple]
+Fold = Callable[..., dict[int, tuple]]
 
 
 def add(left: tuple, right: tuple) -> tuple:
@@ -54,6 +58,28 @@ def fold_batches(stored: DataFrame, summarize: Summarize, merge: Merge = add) ->
     return merged(_unpacked(partials.toArrow()))
 
 
+@contextmanager
+def repeated_folds(stored: DataFrame) -> Iterator[Fold]:
+    """:func:`fold_batches` for many passes over one table.
+
+    The executors cache whole Arrow batches as opaque values, because converting vectors entry by
+    entry would cost more in each pass than the arithmetic. A lost block is built again.
+    """
+
+    def seal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"batch": [pickle.dumps(batch)]}) for batch in batches)
+
+    def fold(summarize: Summarize, merge: Merge = add) -> dict[int, tuple]:
+        def open_and_summarize(values: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
+            for value in values["batch"]:
+                yield from summarize(pickle.loads(value.as_buffer()))
+
+        return fold_batches(sealed, open_and_summarize, merge)
+
+    with cached(stored.mapInArrow(seal, "batch binary")) as sealed:
+        yield fold
+
+
 def _packed(totals: dict[int, tuple], source: int) -> Iterator[pa.RecordBatch]:
     for key, arrays in totals.items():
         yield pa.record_batch({"key": [key], "source": [source], "arrays": [pickle.dumps(arrays)]})

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichemap.functions.numbers import NEGLIGIBLE
@@ -18,9 +18,9 @@ from nichemap.kernels.moments import merge_moments, moments_of
 from nichemap.kernels.sparse import KrylovSpace, SparseRows
 from nichemap.operators.groups import ONLY_GROUP, waves, with_group
 from nichemap.operators.joins import union_all
-from nichemap.operators.partials import fold_batches
+from nichemap.operators.partials import Fold, fold_batches, repeated_folds
 from nichemap.settings import SEED
-from nichemap.sources.scratch import cached, materialize
+from nichemap.sources.scratch import materialize
 
 PCA_AXES = 63
 SVD_AXES = 200
@@ -111,9 +111,9 @@ def truncated_svd(matrix: DataFrame, settings: SvdSettings = SvdSettings()) -> d
     shapes = matrix.groupBy("group").agg(F.count("*"), F.max("size")).collect()
     searches = {group: _AxisSearch(n_rows, width, settings) for group, n_rows, width in shapes}
     spread = _spread_by_group(matrix, {group: n_rows for group, n_rows, _ in shapes})
-    with cached(materialize(spread.select("group", "indices", "values"))) as rows:
+    with repeated_folds(materialize(spread.select("group", "indices", "values"))) as fold:
         while probes := {g: s.probe for g, s in searches.items() if s.probe is not None}:
-            for group, measured in _measure_groups(rows, probes).items():
+            for group, measured in _measure_groups(matrix.sparkSession, fold, probes).items():
                 searches[group].absorb(*measured)
     return {group: search.result() for group, search in searches.items()}
 
@@ -189,9 +189,11 @@ def _measure(rows: SparseRows, probe: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return rows.gram_product(probe), column_sums, rows.values @ rows.values
 
 
-def _measure_groups(rows: DataFrame, probes: Mapping[int, np.ndarray]) -> dict[int, tuple]:
+def _measure_groups(
+    spark: SparkSession, fold: Fold, probes: Mapping[int, np.ndarray]
+) -> dict[int, tuple]:
     """One pass. A probe's size is set by the vocabulary limit and the number of axes alone."""
-    shared = rows.sparkSession.sparkContext.broadcast(probes)
+    shared = spark.sparkContext.broadcast(probes)
 
     def summarize(batch: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
         for group, part in split_by(batch, "group"):
@@ -199,7 +201,7 @@ def _measure_groups(rows: DataFrame, probes: Mapping[int, np.ndarray]) -> dict[i
                 yield group, _measure(SparseRows.of(part), shared.value[group])
 
     try:
-        return fold_batches(rows, summarize)
+        return fold(summarize)
     finally:
         shared.destroy()
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nichemap.kernels.arrow import chunks, codes, rows_by_key, to_matrix
 from nichemap.kernels.distances import all_distances, squared_norms
 from nichemap.operators.joins import attach
-from nichemap.operators.ranking import top_rows
+from nichemap.operators.sampling import seeded_sample
 from nichemap.operators.tiles import compare_in_tiles
 from nichemap.settings import SEED
 from nichemap.sources.scratch import materialize
@@ -87,8 +87,7 @@ def estimate_per_label(
 
     Every label is sampled on its own, so small ones are scored in full.
     """
-    draw = F.xxhash64("business_id", F.lit(seed))
-    scores = row_scores(top_rows(labelled, [draw, "business_id"], rows_per_label, ["label"]))
+    scores = row_scores(seeded_sample(labelled, rows_per_label, seed, ["label"]))
     estimates = scores.groupBy("label").agg(F.avg("score").alias("est_silhouette"))
     sizes = labelled.groupBy("label").agg(F.count("*").alias("n_businesses"))
     return sizes.join(estimates, "label")

@@ -7,8 +7,9 @@ and ``businesses``.
 import logging
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nichemap.kernels.arrow import to_matrix
 from nichemap.operators import dbscan_tuning, kmeans, kmeans_tuning
@@ -39,10 +40,6 @@ DBSCAN_SWEEP_SCHEMA = (
 )
 
 _CENTRES = "centres"
-_KEPT, _TRIMMED = "kept", "removed_1pct"
-
-# Stands in for the chosen setting where there are too few distinct vectors for any.
-_ONE_CLUSTER = Row(n_dims=kmeans_tuning.TUNING_WIDTHS[0], scaling="raw", k=1, silhouette=None)
 
 
 def read_input(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -55,12 +52,12 @@ def read_input(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 def write_kmeans_sweep(scores: DataFrame, folder: str) -> None:
     """Store a k-means sweep where the validation job looks for it."""
-    write_report(scores.select(*_names(KMEANS_SWEEP_SCHEMA)), folder, KMEANS_SWEEP, ["k"])
+    write_report(scores.to(StructType.fromDDL(KMEANS_SWEEP_SCHEMA)), folder, KMEANS_SWEEP, ["k"])
 
 
 def write_dbscan_sweep(scores: DataFrame, folder: str) -> None:
     """Store a density sweep where the validation job looks for it."""
-    sweep = scores.select(*_names(DBSCAN_SWEEP_SCHEMA))
+    sweep = scores.to(StructType.fromDDL(DBSCAN_SWEEP_SCHEMA))
     write_report(sweep, folder, DBSCAN_SWEEP, ["min_samples", "eps"])
 
 
@@ -92,7 +89,7 @@ def segment_by_kmeans(
     """Sweep k, write the sweep, and label every business with the fit of the best silhouette."""
     points, index = read_input(spark, input_dir)
     sweep = _sweep_and_write(points, output_dir, seed)
-    best = sweep.scores.where("is_chosen").first() or _ONE_CLUSTER
+    best = sweep.best()
     labels = kmeans.assign(points, sweep.chosen()).select(
         "business_id",
         F.lit(best.k).alias("k"),
@@ -105,36 +102,15 @@ def segment_by_kmeans(
 def tune_kmeans(
     spark: SparkSession, input_dir: str, output_dir: str, seed: int = SEED
 ) -> DataFrame:
-    """Tune width, scaling and k, try trimming outliers, and replace the stored sweep and labels.
-
-    The trimmed fit wins only with a strictly higher silhouette; its outliers are labelled -1.
-    """
+    """Tune width, scaling and k, try trimming outliers, and replace the stored sweep and labels."""
     points, index = read_input(spark, input_dir)
-    grid = kmeans_tuning.sweep(points, kmeans_tuning.TUNING_GRID, seed)
-    winner, outliers = grid.scores.where("is_chosen").first() or _ONE_CLUSTER, _KEPT
-    labels, winning_input = kmeans.assign(points, grid.chosen()), points
-    tried = {_KEPT: grid.scores}
-    if grid.fits:
-        trimmed = kmeans_tuning.trim_and_refit(points, grid.fits[winner.setting], seed=seed)
-        setting = kmeans.Setting(winner.k, winner.n_dims, winner.scaling)
-        tried[_TRIMMED] = trimmed.scores(setting, seed)
-        challenger = tried[_TRIMMED].where(F.col("silhouette") > winner.silhouette).first()
-        winning_input = trimmed.kept if challenger else trimmed.rows.select(*points.columns)
-        if challenger:
-            winner, outliers, labels = challenger, _TRIMMED, trimmed.labels()
-
-    labels = labels.select(
-        "business_id",
-        *[F.lit(winner[name]).alias(name) for name in ("n_dims", "scaling", "k")],
-        F.lit(outliers).alias("outliers"),
-        F.lit(winner.silhouette).cast("double").alias("silhouette"),
-        F.col("cluster").alias("cluster_kmeans"),
-    )
+    tuned = kmeans_tuning.tune(points, seed)
+    labels = tuned.labels.withColumnRenamed("cluster", "cluster_kmeans")
     return run_together(
         spark,
         lambda: write_table(with_index(labels, index), output_dir, KMEANS_LABELS),
-        lambda: _sweep_and_write(winning_input, output_dir, seed),
-        lambda: _write_kmeans_tuning(tried, output_dir),
+        lambda: _sweep_and_write(tuned.winning_input, output_dir, seed),
+        lambda: _write_kmeans_tuning(tuned, output_dir),
     )[0]
 
 
@@ -144,12 +120,11 @@ def _sweep_and_write(points: DataFrame, folder: str, seed: int) -> kmeans_tuning
     return sweep
 
 
-def _write_kmeans_tuning(tried: dict[str, DataFrame], folder: str) -> None:
+def _write_kmeans_tuning(tuned: kmeans_tuning.Tuned, folder: str) -> None:
     setting = ["n_dims", "scaling", "k"]
-    table = union_all(scores.withColumn("outliers", F.lit(name)) for name, scores in tried.items())
-    table = table.select(*setting, "outliers", "silhouette", "davies_bouldin", "runtime_s")
+    table = tuned.tried.select(*setting, "outliers", "silhouette", "davies_bouldin", "runtime_s")
     write_report(table, folder, "kmeans_tuning", ["outliers", *setting])
-    pivot = kmeans_tuning.silhouettes_by_k(tried[_KEPT])
+    pivot = kmeans_tuning.silhouettes_by_k(tuned.grid)
     write_report(pivot, folder, "kmeans_tuning_silhouettes", ["scaling", "n_dims"])
 
 
@@ -204,7 +179,3 @@ def tune_dbscan(
     for width in hopeless:
         _log.warning("No useful density setting at %d components.", width.n_dims)
     return scores
-
-
-def _names(schema: str) -> list[str]:
-    return [field.split()[0] for field in schema.split(",")]

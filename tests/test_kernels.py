@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nichemap.kernels.distances import Screen, all_distances, nearest_centre
+from nichemap.kernels.distances import Screen, all_distances, nearest_centre, paired_squares
 from nichemap.kernels.forest import unite
 from nichemap.kernels.lloyd import starting_centres
 from nichemap.kernels.sparse import KrylovSpace
@@ -71,6 +71,14 @@ def test_roots_are_the_smallest_connected_nodes(edges):
     assert list(roots) == list(np.linalg.matrix_power(linked, 30).argmax(axis=1))
 
 
+def test_a_pair_has_one_distance_wherever_it_stands():
+    matrix, widths = np.random.default_rng(0).normal(size=(9, 50)), (10, 30, 50)
+    for other in range(1, 9):
+        alone = paired_squares(matrix, matrix, (np.array([0]), np.array([other])), widths)
+        many = paired_squares(matrix, matrix, (np.full(3001, other), np.full(3001, 0)), widths)
+        assert np.all(many == alone)
+
+
 def test_krylov_space_copes_with_a_flat_spectrum():
     matrix = np.random.default_rng(0).normal(size=(600, 800))
     space = KrylovSpace(800, n_axes=30, block_size=40, tolerance=0.01, seed=0)
@@ -93,4 +101,4 @@ def test_mesh_repulsion_is_close_to_the_sum_over_pairs():
     exact = (closeness**2 * gaps).sum(axis=1) / (closeness.sum() / 500 - 1)
     mesh = Mesh(20)
     error = mesh.repulsion(mesh.density(positions), positions) - exact
-    assert np.linalg.norm(error) <= 0.15 * np.linalg.norm(exact)
+    assert np.linalg.norm(error) <= 0.05 * np.linalg.norm(exact)
