@@ -67,7 +67,9 @@ def _spread_rows(
         ladder = np.cumsum(odds)
         draws = np.searchsorted(ladder, rng.random(n_draws) * ladder[-1], side="right")
         squares = norms[draws, None] - 2 * (matrix[draws] @ matrix.T) + norms
-        best = (np.minimum(squares, gaps) @ weights).argmin()
+        costs = np.minimum(squares, gaps) @ weights
+        # Either of two lone neighbours is equally good; float noise must not pick between them.
+        best = np.flatnonzero(costs <= costs.min() + 1e-12 * (norms @ weights))[0]
         row, to_row = draws[best], squares[best]
         close = np.flatnonzero(to_row <= 1e-9 * norms[row])
         to_row[close] = squared_norms(matrix[close] - matrix[row])

@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 from nichemap.kernels.arrow import to_matrix
 from nichemap.operators import dbscan_tuning, kmeans, kmeans_tuning
 from nichemap.operators.categories import INDEX_COLUMNS, business_index, with_index
-from nichemap.operators.joins import union_all
 from nichemap.operators.neighbours import k_distance_curve
 from nichemap.operators.selection import silhouette_pivot
 from nichemap.plans.reduction import MAP
