@@ -20,6 +20,12 @@ def squared_norms(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix)
 
 
+def middle_of(matrix: np.ndarray) -> np.ndarray:
+    """A point where the rows crowd: the entry-wise median of a few of them."""
+    some = np.sort(matrix[:: len(matrix) // 16 + 1], axis=0)
+    return some[len(some) // 2]
+
+
 def rough_squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All squared distances by matrix product, and per row the scale of their rounding error."""
     left, right = _recentred(left, right)
@@ -124,9 +130,8 @@ def first_k(rows: np.ndarray, order: np.ndarray, k: int) -> np.ndarray:
 
 
 def _recentred(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Move the origin to a median of the right rows, since errors grow with distance from it."""
-    some = np.sort(right[:: len(right) // 16 + 1], axis=0)
-    origin = some[len(some) // 2]
+    """Move the origin among the right rows, since errors grow with distance from it."""
+    origin = middle_of(right)
     return left - origin, right - origin
 
 

@@ -28,7 +28,14 @@ def _with_copies_and_outliers(matrix: np.ndarray) -> np.ndarray:
     return matrix
 
 
+def _with_near_copies(matrix: np.ndarray) -> np.ndarray:
+    matrix[::3] = matrix[0] + np.random.default_rng(3).normal(scale=0.04, size=matrix[::3].shape)
+    matrix[::12] = matrix[3]
+    return matrix
+
+
 AWKWARD_SHAPES = {
+    "near copies": _with_near_copies(blobs(8, 60, 6)),
     "copies and outliers": _with_copies_and_outliers(blobs(12, 50, 6)),
     # Most distances tie, many lie exactly on a radius, and all are tiny beside the coordinates.
     "distant lattice": np.random.default_rng(1).integers(9, size=(450, 3)) + 1e7,

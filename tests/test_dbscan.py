@@ -1,8 +1,11 @@
 """Density clustering, its graph step and its selection rules."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
+from nichemap.kernels.arrow import to_matrix
 from nichemap.operators import dbscan_tuning
 from nichemap.operators.components import connected_components
 from nichemap.operators.dbscan import Grid, dbscan
@@ -33,6 +36,12 @@ def test_every_setting_of_a_grid_equals_a_sequential_scan(spark, shape):
         expected = brute.dbscan(brute.distances(matrix[:, :n_dims]), eps, min_samples)
         assert list(found) == list(expected)
 
+    nodes = clusters.nodes.toArrow()
+    vectors, counts = to_matrix(nodes["vector"]), to_matrix(nodes["counts"])
+    for slot, (n_dims, eps) in enumerate(product(grid.widths, grid.eps)):
+        within = brute.distances(vectors[:, :n_dims], matrix[:, :n_dims]) <= eps
+        assert list(counts[:, slot]) == list(within.sum(axis=1))
+
 
 @pytest.mark.parametrize("sample_without_noise", [False, True])
 @pytest.mark.usefixtures("as_if_large")
