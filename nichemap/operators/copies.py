@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nichemap.operators.ranking import in_slices, top_rows
+from nichemap.operators.ranking import top_rows
 from nichemap.sources.scratch import materialize
 
 # The hash comes first so that sorting and joining rarely compare whole vectors.
@@ -25,21 +25,17 @@ def first_copies(rows: DataFrame, n: int, *content: str) -> DataFrame:
 
 
 def distinct_vectors(points: DataFrame) -> DataFrame:
-    """A stored table of each distinct ``vector``, its ``copies`` and its smallest ``business_id``.
-
-    ``node`` is a number that rises with that id.
-    """
-    distinct = (
+    """Each distinct ``vector`` with its number of ``copies`` and its smallest ``business_id``."""
+    return (
         _hashed(points)
         .groupBy(*_VECTOR_KEY)
         .agg(F.min("business_id").alias("business_id"), F.count("*").alias("copies"))
+        .drop("vector_hash")
     )
-    numbered = in_slices(distinct, ["business_id"])
-    return materialize(numbered.selectExpr("sequence AS node", "business_id", "copies", "vector"))
 
 
 def for_all_copies(points: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Give each point the further columns of its vector's row in ``distinct``."""
+    """Give each point the further columns of its vector's row in the stored ``distinct``."""
     results = _hashed(distinct.drop("business_id")).hint("merge")
     copies = _hashed(points.select("business_id", "vector"))
     return copies.join(results, _VECTOR_KEY).drop("vector_hash")

@@ -10,7 +10,7 @@ from nichemap.operators import audit, enrichment, subsets
 from nichemap.operators import thresholds as statistics
 from nichemap.session import run_together
 from nichemap.settings import CITY, Region, Thresholds
-from nichemap.sources import jsonl, schemas
+from nichemap.sources import filesystem, jsonl, schemas
 from nichemap.sources.reports import write_report
 from nichemap.sources.scratch import spool
 from nichemap.sources.tables import Tables, read_table, read_tables, write_table
@@ -57,6 +57,7 @@ def ingest(
 
     Later tables are matched against the tables already written, so each raw file is read once.
     """
+    filesystem.require_different(spark, input_dir, output_dir)
     raw = jsonl.read_tables(spark, input_dir)
     store = partial(_store, output_dir)
     placed = subsets.region_businesses(raw.businesses, region)
@@ -118,6 +119,7 @@ def clean(
     spark: SparkSession, input_dir: str, output_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Apply the activity thresholds to the five ingested tables, and report the rows kept."""
+    filesystem.require_different(spark, input_dir, output_dir)
     kept = subsets.active_subset(jsonl.read_tables(spark, input_dir), thresholds)
     jsonl.write_tables(kept, output_dir)
     return rows_kept(spark, output_dir, "clean")

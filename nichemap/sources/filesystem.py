@@ -19,6 +19,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require_different(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Refuse a job that would replace its own input; Spark would empty it before reading."""
+    located = (_locate(spark, folder) for folder in (input_dir, output_dir))
+    source, target = (system.makeQualified(path).toString().rstrip("/") for system, path in located)
+    if source == target:
+        raise ValueError(f"The output folder must differ from the input folder {input_dir}")
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last parts of the paths that match a glob pattern."""
     system, location = _locate(spark, pattern)

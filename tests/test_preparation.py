@@ -138,6 +138,12 @@ def test_ingesting_and_cleaning_keep_unknown_fields_and_can_be_repeated(spark, t
     assert values(emptied, "n_rows") == [0] * 5
 
 
+@pytest.mark.parametrize("job", [preparation.ingest, preparation.clean, cities.split_cities])
+def test_a_job_refuses_to_replace_its_own_input(spark, tmp_path, job):
+    with pytest.raises(ValueError, match="must differ"):
+        job(spark, str(tmp_path), f"file:{tmp_path}/below/..")
+
+
 def test_rerunning_one_city_leaves_the_others(spark, tmp_path):
     businesses = [{}, {"business_id": "c", "city": "Erie"}]
     before = data_folder(tmp_path / "a", businesses=businesses, reviews=[{}, {"business_id": "c"}])
