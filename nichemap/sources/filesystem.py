@@ -33,6 +33,15 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in system.globStatus(location) or []]
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that a Spark writer has just made the suffix of their real format."""
+    system, pattern = _locate(spark, f"{folder}/part-*{old}")
+    for status in system.globStatus(pattern) or []:
+        _, renamed = _locate(spark, status.getPath().toString().removesuffix(old) + new)
+        if not system.rename(status.getPath(), renamed):
+            raise OSError(f"Could not name a file {renamed.toString()}")
+
+
 def first_holding(spark: SparkSession, folders: Sequence[str], pattern: str) -> str:
     """The first of ``folders`` in which something matches a glob pattern."""
     for folder in folders:
