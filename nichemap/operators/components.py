@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nichemap.kernels.forest import unite
-from nichemap.sources.scratch import materialize
+from nichemap.sources.scratch import spool
 
 # Links of one graph that a task resolves in memory.
 LINKS_PER_TASK = 2_000_000
@@ -22,7 +22,7 @@ def connected_components(
     (Bögeholz et al. 2020), so even one long chain takes only logarithmically many steps.
     """
     ends = links.selectExpr("graph", "least(a, b) AS a", "greatest(a, b) AS b")
-    links = materialize(ends.where("a <> b").distinct())
+    links = spool(ends.where("a <> b").distinct())
     if links.groupBy("graph").count().where(F.col("count") > links_per_task).isEmpty():
         return links.groupBy("graph").applyInArrow(_resolve, "graph int, node bigint, root bigint")
 
@@ -30,7 +30,7 @@ def connected_components(
     for end in ("a", "b"):
         renamed = merged.withColumnRenamed("node", end).hint("merge")
         links = links.join(renamed, ["graph", end]).drop(end).withColumnRenamed("merged", end)
-    roots = materialize(connected_components(links, links_per_task, step + 1))
+    roots = spool(connected_components(links, links_per_task, step + 1))
     return merged.join(
         roots.withColumnRenamed("node", "merged").hint("merge"), ["graph", "merged"], "left"
     ).select("graph", "node", F.coalesce("root", "merged").alias("root"))
@@ -40,9 +40,9 @@ def _merge_neighbours(links: DataFrame, step: int) -> DataFrame:
     """Each ``node`` with the smallest node, ``merged``, of those that chose the same hub."""
     options = links.selectExpr("graph", "stack(4, a, a, a, b, b, a, b, b) AS (node, option)")
     hub = F.min_by("option", F.xxhash64("option", F.lit(step))).alias("hub")
-    choices = materialize(options.groupBy("graph", "node").agg(hub))
-    names = materialize(choices.groupBy("graph", "hub").agg(F.min("node").alias("merged")))
-    return materialize(choices.join(names.hint("merge"), ["graph", "hub"]).drop("hub"))
+    choices = spool(options.groupBy("graph", "node").agg(hub))
+    names = spool(choices.groupBy("graph", "hub").agg(F.min("node").alias("merged")))
+    return spool(choices.join(names.hint("merge"), ["graph", "hub"]).drop("hub"))
 
 
 def _resolve(links: pa.Table) -> pa.Table:
