@@ -4,7 +4,7 @@ import numpy as np
 
 from nichemap.kernels.distances import nearest_centre, squared_norms
 
-# Steps on a sample end when no more than this share of its weight changes cluster.
+# Steps on one block end when no more than this share of its weight changes cluster.
 _SETTLED_SHARE = 0.0005
 
 
@@ -17,10 +17,28 @@ def cluster_totals(
     return np.bincount(labels, weights, k), membership @ matrix
 
 
+def draw_candidates(
+    matrix: np.ndarray, odds: np.ndarray, chosen: np.ndarray, n: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``n`` rows by their ``odds`` times their squared distance to the ``chosen`` ones."""
+    gaps = squared_norms(matrix - chosen[nearest_centre(matrix, chosen)])
+    return highest_priorities(odds * gaps, matrix, n)
+
+
+def highest_priorities(
+    priorities: np.ndarray, matrix: np.ndarray, n: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``n`` highest positive priorities of distinct rows, and those rows."""
+    order = np.argsort(-priorities, kind="stable")[: np.count_nonzero(priorities)]
+    as_bytes = matrix[order].view(f"V{matrix.itemsize * matrix.shape[1]}").ravel()
+    kept = order[np.sort(np.unique(as_bytes, return_index=True)[1])[:n]]
+    return priorities[kept], matrix[kept]
+
+
 def starting_centres(
     matrix: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator, max_steps: int = 300
 ) -> np.ndarray:
-    """Up to ``k`` settled centres for a sample, each the nearest of at least one row."""
+    """Up to ``k`` settled centres for some rows, each the nearest of at least one row."""
     origin = weights @ matrix / weights.sum()
     centred = matrix - origin
     seeds = _spread_rows(centred, weights, k, rng)

@@ -1,30 +1,36 @@
 """K-means for many settings and groups in shared passes.
 
 A tuning grid is hundreds of fits, and one Spark ML job for each would scan the data thousands of
-times. Here all starts first settle on a small weighted sample, side by side in tasks. One pass over
-all rows then picks the best start of each fit, and further passes refine all winners together.
+times. Here a few passes draw candidate centres from all rows and weigh them (k-means||, Bahmani et
+al. 2012). Every start begins from a clustering of these. Each further pass over all rows then
+advances all starts of all settings that have not converged yet.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nichemap.kernels.arrow import split_by, to_matrix
 from nichemap.kernels.distances import nearest_centre, squared_norms
-from nichemap.kernels.lloyd import cluster_totals, starting_centres
+from nichemap.kernels.lloyd import (
+    cluster_totals,
+    draw_candidates,
+    highest_priorities,
+    starting_centres,
+)
 from nichemap.kernels.moments import merge_moments, moments_of
 from nichemap.operators.groups import ONLY_GROUP, with_group
 from nichemap.operators.partials import Fold, fold_batches, repeated_folds
 from nichemap.operators.sampling import seeded_sample, uniform_hash
-from nichemap.session import with_enough_tasks
+from nichemap.session import task_count
 from nichemap.settings import SEED
 from nichemap.sources.scratch import materialize
 
@@ -33,14 +39,17 @@ N_STARTS = 10
 MAX_STEPS = 300
 SCALINGS = ("raw", "std")
 
-# Starts settle on between one and four times this many distinct vectors per group.
-START_SAMPLE = 8_192
+# Each seeding pass draws this many candidates per cluster, and no fewer than the minimum.
+_SEEDING_PASSES = 3
+_CANDIDATES_PER_CLUSTER = 8
+_MIN_CANDIDATES = 200
 
-# A fit is finished when no more than this share of rows is nearer to another cluster's mean.
+# A start has converged when no more than this share of rows is nearer to another cluster's mean.
 _SETTLED_SHARE = 0.002
 
-# Rows times centres that make a task of starts worth its overhead.
-_WORK_PER_TASK = 100_000
+# Rows times centres that make a task worth its overhead, and the most rows that one should cache.
+_WORK_PER_TASK = 200_000
+_ROWS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -133,49 +142,40 @@ class Cloud:
     @classmethod
     def of(cls, points: DataFrame, seed: int = SEED) -> "Cloud":
         """Prepare ``business_id`` and ``vector``, with a ``group`` number if there are several."""
-        distinct = (
-            with_group(points)
-            .groupBy("group", "vector")
-            .agg(
-                F.count("*").cast("double").alias("weight"),
-                uniform_hash(F.min(F.xxhash64("business_id")), F.lit(seed)).alias("draw"),
-            )
-        )
-        distinct = materialize(distinct.sortWithinPartitions("group", "draw"))
+        name = F.min(F.xxhash64("business_id"))
+        draws = F.array(*[uniform_hash(name, F.lit([seed, n])) for n in range(_SEEDING_PASSES)])
+        copies = with_group(points).groupBy("group", "vector")
+        weight = F.count("*").cast("double")
+        distinct = materialize(copies.agg(weight.alias("weight"), draws.alias("draws")))
         return cls(distinct, _measure_shapes(partial(fold_batches, distinct)))
 
 
 def fit_kmeans(
-    cloud: Cloud,
-    settings: Sequence[Setting],
-    seed: int = SEED,
-    n_starts: int = N_STARTS,
-    sample_size: int = START_SAMPLE,
-    max_steps: int = MAX_STEPS,
+    cloud: Cloud, settings: Sequence[Setting], seed: int = SEED, n_starts: int = N_STARTS
 ) -> list[Fit]:
-    """The best of ``n_starts`` fits for each setting. No cluster is empty.
+    """For each setting, the fit with the least inertia among :func:`fit_every_start`."""
+    best = []
+    for fits in fit_every_start(cloud, settings, seed, n_starts):
+        # Starts often reach the same clusters in another order; float noise must not pick one.
+        least = min(fit.inertia for fit in fits) * (1 + 1e-10)
+        best.append(next(fit for fit in fits if fit.inertia <= least))
+    return best
+
+
+def fit_every_start(
+    cloud: Cloud, settings: Sequence[Setting], seed: int = SEED, n_starts: int = N_STARTS
+) -> list[list[Fit]]:
+    """For each setting, ``n_starts`` fits that have converged on all rows. No cluster is empty.
 
     A fit has fewer than ``k`` clusters only if its space has fewer distinct vectors.
     """
     if not settings:
         return []
     spaces = [cloud.shapes[setting.group].space(setting) for setting in settings]
-    starts = _settle_starts(cloud, settings, spaces, seed, n_starts, sample_size)
-    fits = {}
-    rows = with_enough_tasks(cloud.distinct) if len(settings) > 1 else cloud.distinct
-    with repeated_folds(rows) as fold:
-        totals = _shared_pass(fold, settings, spaces, starts, _total_each_start)
-        moving = {number: _best_start(starts[number], *totals[number]) for number in starts}
-        for _ in range(max_steps):
-            measured = _shared_pass(fold, settings, spaces, moving, _measure_and_step)
-            for number, (sizes, lengths, inertia, moved, next_sizes, next_sums) in measured.items():
-                centres, means = moving.pop(number)
-                fits[number] = Fit(spaces[number], centres, means, sizes, lengths / sizes, inertia)
-                if moved > _SETTLED_SHARE * sizes.sum() and next_sizes.all():
-                    moving[number] = np.stack([means, next_sums / next_sizes[:, None]])
-            if not moving:
-                break
-    return [fits[number] for number in range(len(settings))]
+    with repeated_folds(_spread(cloud, settings, n_starts)) as fold:
+        candidates = _weighted_candidates(fold, cloud.shapes, settings)
+        starts = _choose_starts(cloud.distinct.sparkSession, candidates, settings, seed, n_starts)
+        return _converge(fold, settings, spaces, starts)
 
 
 def fit_each_group(points: DataFrame, k: int = K, seed: int = SEED) -> dict[int, Fit]:
@@ -209,7 +209,7 @@ def fit_from_sampled_starts(
             before = centres
             totals = _shared_pass(fold, settings, spaces, {0: before[None]}, _total_each_start)
             (sizes,), (sums,) = totals[0]
-            centres = np.divide(sums, sizes[:, None], out=before.copy(), where=sizes[:, None] > 0)
+            centres = _means(before, sizes, sums)
             if np.square(centres - before).sum() <= limit:
                 break
     return Model.around(centres)
@@ -250,86 +250,122 @@ def _measure_shapes(fold: Fold) -> dict[int, Shape]:
     }
 
 
-def _settle_starts(
-    cloud: Cloud,
-    settings: Sequence[Setting],
+def _spread(cloud: Cloud, settings: Sequence[Setting], n_starts: int) -> DataFrame:
+    """The distinct vectors in tasks of equal work, each of which holds as few groups as it can."""
+    work = defaultdict(float)
+    for setting in settings:
+        work[setting.group] += cloud.shapes[setting.group].n_distinct * setting.k * n_starts
+    total, n_rows = sum(work.values()), sum(cloud.shapes[group].n_distinct for group in work)
+    enough = task_count(cloud.distinct.sparkSession, n_rows, _ROWS_PER_TASK)
+    n_tasks = min(math.ceil(total / _WORK_PER_TASK), enough)
+
+    shares = np.array(list(work.values())) * n_tasks / total
+    place = F.array_position(F.lit(list(work)), F.col("group")).cast("int") - 1
+    task = F.lit(shares.cumsum())[place] - F.lit(shares)[place] * F.col("draws")[0]
+    return cloud.distinct.where(place >= 0).repartitionById(n_tasks, task.cast("int"))
+
+
+def _weighted_candidates(
+    fold: Fold, shapes: Mapping[int, Shape], settings: Sequence[Setting]
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each setting, the means and sizes of small clusters into which all its rows fall.
+
+    Settings that differ only in ``k`` share those of the largest.
+    """
+    largest = {replace(s, k=0): s for s in sorted(settings, key=lambda setting: setting.k)}
+    views = list(largest.values())
+    spaces = [shapes[view.group].space(view) for view in views]
+    chosen = [space(shapes[view.group].mean[None]) for view, space in zip(views, spaces)]
+    for turn in range(_SEEDING_PASSES):
+        drawn = _draw_pass(fold, views, spaces, chosen, turn)
+        chosen = [np.vstack([rows, drawn[number]]) for number, rows in enumerate(chosen)]
+
+    states = {number: rows[None] for number, rows in enumerate(chosen)}
+    totals, weighted = _shared_pass(fold, views, spaces, states, _total_each_start), {}
+    for number, view in enumerate(largest):
+        (sizes,), (sums,) = totals[number]
+        weighted[view] = sums[sizes > 0] / sizes[sizes > 0, None], sizes[sizes > 0]
+    return [weighted[replace(setting, k=0)] for setting in settings]
+
+
+def _draw_pass(
+    fold: Fold,
+    views: Sequence[Setting],
     spaces: Sequence[Space],
-    seed: int,
-    n_starts: int,
-    sample_size: int,
+    chosen: Sequence[np.ndarray],
+    turn: int,
 ) -> dict[int, np.ndarray]:
-    """For each setting's number, the centres of all its starts: starts by k by components."""
-    tasks = _deal_starts(cloud, settings, n_starts, sample_size)
-
-    def settle(sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by("draw")
-        matrix, weights = to_matrix(sample["vector"]), sample["weight"].to_numpy()
-        settled = []
-        for number, start in tasks[sample["task"][0].as_py()]:
-            rng = np.random.default_rng([seed, start])
-            centres = starting_centres(spaces[number](matrix), weights, settings[number].k, rng)
-            settled.append({"place": number * n_starts + start, "centres": centres.ravel()})
-        return pa.Table.from_pylist(settled)
-
-    task_groups = np.array([settings[task[0][0]].group for task in tasks])
-    found = (
-        _weighted_samples(cloud, task_groups, sample_size)
-        .repartitionById(min(len(tasks), 2 * _parallelism(cloud)), "task")
-        .groupBy("task")
-        .applyInArrow(settle, "place bigint, centres array<double>")
-        .toArrow()
-        .sort_by("place")["centres"]
-    )
-    flat = (to_matrix(found.slice(number * n_starts, n_starts)) for number in range(len(settings)))
-    return {n: each.reshape(n_starts, -1, len(spaces[n].shift)) for n, each in enumerate(flat)}
+    """Further candidates from all rows, the likelier the farther they lie from those ``chosen``."""
+    due = defaultdict(list)
+    for number, view in enumerate(views):
+        due[view.group].append((number, max(_CANDIDATES_PER_CLUSTER * view.k, _MIN_CANDIDATES)))
 
+    def summarize(batch: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
+        for group, part in split_by(batch, "group"):
+            matrix = to_matrix(part["vector"])
+            odds = part["weight"].to_numpy() / (to_matrix(part["draws"])[:, turn] + 1e-18)
+            for number, n in due[group]:
+                yield number, (*draw_candidates(spaces[number](matrix), odds, chosen[number], n), n)
 
-def _parallelism(cloud: Cloud) -> int:
-    return cloud.distinct.sparkSession.sparkContext.defaultParallelism
+    def merge(left: tuple, right: tuple) -> tuple:
+        priorities, rows = (np.concatenate(both) for both in zip(left[:2], right[:2]))
+        return *highest_priorities(priorities, rows, left[2]), left[2]
 
+    return {number: rows for number, (_, rows, _) in fold(summarize, merge).items()}
 
-def _deal_starts(
-    cloud: Cloud, settings: Sequence[Setting], n_starts: int, sample_size: int
-) -> list[list[tuple[int, int]]]:
-    """Deal all pairs of setting number and start to tasks, each of which serves one group."""
-    runs, tasks = defaultdict(list), []
-    for number, setting in enumerate(settings):
-        runs[setting.group] += [(number, start) for start in range(n_starts)]
-    for group, own in runs.items():
-        work = min(cloud.shapes[group].n_distinct, sample_size) * sum(settings[n].k for n, _ in own)
-        n_tasks = min(math.ceil(work / _WORK_PER_TASK), _parallelism(cloud), len(own))
-        tasks += [own[first::n_tasks] for first in range(n_tasks)]
-    return tasks
 
+def _choose_starts(
+    spark: SparkSession,
+    candidates: Sequence[tuple[np.ndarray, np.ndarray]],
+    settings: Sequence[Setting],
+    seed: int,
+    n_starts: int,
+) -> dict[int, np.ndarray]:
+    """For each setting's number, the centres of all its starts: starts by k by components."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place in batch["id"].to_pylist():
+                start, number = divmod(place, len(settings))
+                rng = np.random.default_rng([seed, start])
+                centres = starting_centres(*candidates[number], settings[number].k, rng)
+                yield pa.record_batch({"id": [place], "centres": [centres.ravel()]})
 
-def _weighted_samples(cloud: Cloud, task_groups: np.ndarray, size: int) -> DataFrame:
-    """A copy of its group's sample for each ``task``.
+    work = n_starts * sum(len(sizes) * s.k for (_, sizes), s in zip(candidates, settings))
+    n_tasks = min(math.ceil(work / _WORK_PER_TASK), spark.sparkContext.defaultParallelism)
+    places = spark.range(n_starts * len(settings), numPartitions=n_tasks)
+    found = places.mapInArrow(choose, "id bigint, centres array<double>").toArrow().sort_by("id")
+    flat = (to_matrix(found["centres"][n :: len(settings)]) for n in range(len(settings)))
+    return {n: each.reshape(n_starts, -1, candidates[n][0].shape[1]) for n, each in enumerate(flat)}
 
-    A far or much repeated vector can deserve a cluster of its own, and a uniform sample would miss
-    it. So a vector's chance rises with its share of the rows and of the variance, and its weight is
-    divided by that chance (Bachem et al. 2018).
-    """
-    shapes = cloud.shapes
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group, rows in split_by(batch, "group"):
-                shape, weights = shapes[group], rows["weight"].to_numpy()
-                share = weights * shape.remoteness(to_matrix(rows["vector"])) / shape.n_rows
-                chance = np.minimum(size * np.maximum(share, 1 / shape.n_distinct), 1.0)
-                tasks = pa.scalar(np.flatnonzero(task_groups == group), pa.list_(pa.int32()))
-                yield pa.record_batch(
-                    {
-                        "vector": rows["vector"],
-                        "draw": rows["draw"],
-                        "weight": weights / chance,
-                        "tasks": pa.repeat(tasks, len(rows)),
-                    }
-                ).filter(rows["draw"].to_numpy() <= chance)
-
-    schema = "vector array<double>, draw double, weight double, tasks array<int>"
-    drawn = cloud.distinct.mapInArrow(draw, schema)
-    return drawn.withColumn("task", F.explode("tasks")).drop("tasks")
+def _converge(
+    fold: Fold,
+    settings: Sequence[Setting],
+    spaces: Sequence[Space],
+    starts: Mapping[int, np.ndarray],
+) -> list[list[Fit]]:
+    """Take Lloyd steps on all rows. A start leaves the passes as soon as it has converged."""
+    one_pass = partial(_shared_pass, fold, settings, spaces)
+    moving, finished = {}, [[] for _ in settings]
+    for number, (sizes, sums) in one_pass(starts, _total_each_start).items():
+        moving[number] = np.stack([starts[number], _means(starts[number], sizes, sums)], axis=1)
+
+    for steps_left in reversed(range(MAX_STEPS)):
+        onward = defaultdict(list)
+        for number, figures in one_pass(moving, _step_each_start).items():
+            for (centres, means), *measured in zip(moving[number], *figures):
+                sizes, lengths, inertia, moved, next_sizes, next_sums = measured
+                if steps_left and moved > _SETTLED_SHARE * sizes.sum() and next_sizes.all():
+                    onward[number].append([means, _means(means, next_sizes, next_sums)])
+                    continue
+                used = sizes > 0
+                clusters = centres[used], means[used], sizes[used], lengths[used] / sizes[used]
+                finished[number].append(Fit(spaces[number], *clusters, float(inertia)))
+        moving = {number: np.array(states) for number, states in onward.items()}
+        if not moving:
+            break
+    return finished
 
 
 def _shared_pass(
@@ -359,14 +395,14 @@ def _total_each_start(matrix: np.ndarray, weights: np.ndarray, starts: np.ndarra
     return tuple(map(np.stack, zip(*totals)))
 
 
-def _best_start(starts: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """Centres and means of the start whose means are spread widest, which has the least inertia."""
-    means = sums / np.maximum(sizes, 1)[..., None]
-    overall = sums[0].sum(axis=0) / sizes[0].sum()
-    spread = (sizes * np.square(means - overall).sum(axis=2)).sum(axis=1)
-    # Starts often reach the same clusters in another order; float noise must not pick among those.
-    best = np.flatnonzero(spread >= spread.max() * (1 - 1e-10))[0]
-    return np.stack([starts[best], means[best]])[:, sizes[best] > 0]
+def _means(centres: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The mean of each cluster; a centre without rows stays where it is."""
+    return np.divide(sums, sizes[..., None], out=centres.copy(), where=sizes[..., None] > 0)
+
+
+def _step_each_start(matrix: np.ndarray, weights: np.ndarray, states: np.ndarray) -> tuple:
+    """:func:`_measure_and_step` for each pair of centres and means."""
+    return tuple(map(np.stack, zip(*[_measure_and_step(matrix, weights, s) for s in states])))
 
 
 def _measure_and_step(matrix: np.ndarray, weights: np.ndarray, state: np.ndarray) -> tuple:

@@ -80,7 +80,7 @@ def learn_centres(
             return
         cloud = kmeans.Cloud.of(as_points(rows), seed)
         settings = [kmeans.Setting(k * _PER_BATCH, group=group) for group in cloud.shapes]
-        fits = kmeans.fit_kmeans(cloud, settings, seed, n_starts=1, max_steps=1)
+        fits = kmeans.fit_kmeans(cloud, settings, seed, n_starts=1)
         parts = [(fit.means, fit.sizes) for fit in fits] + _remembered(store)
         model = small_table(rows.sparkSession, _model_rows(parts, k, seed), _MODEL)
         store.replace(batch, model.coalesce(1))

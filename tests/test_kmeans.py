@@ -10,10 +10,10 @@ from tests.support import by_id, point_ids, points
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_starts_from_a_small_sample_are_refined_on_all_rows(spark):
+def test_raw_and_scaled_settings_share_their_passes(spark):
     matrix = brute.blobs(6, 150, 5, spread=2.0)
     rows, settings = points(spark, matrix), [Setting(4), Setting(6, 3, "std")]
-    raw, scaled = kmeans.fit_kmeans(Cloud.of(rows), settings, sample_size=150)
+    raw, scaled = kmeans.fit_kmeans(Cloud.of(rows), settings)
     labels = by_id(kmeans.assign(rows, raw))["cluster"]
     brute.assert_good_kmeans(matrix, labels, 4)
     assert raw.inertia == pytest.approx(brute.inertia(matrix, labels))
@@ -21,10 +21,25 @@ def test_starts_from_a_small_sample_are_refined_on_all_rows(spark):
     brute.assert_good_kmeans(z_scores, by_id(kmeans.assign(rows, scaled))["cluster"], 6)
 
 
-def test_a_small_sample_does_not_miss_a_lone_far_vector(spark):
+def test_all_ten_starts_converge_on_all_of_many_rows(spark):
+    matrix = brute.blobs(14, 3_000, 6, spread=2.0)
+    cloud = Cloud.of(points(spark, matrix))
+    (fits,) = kmeans.fit_every_start(cloud, [Setting(8)])
+    assert len(fits) == 10
+    labellings = [brute.distances(matrix, fit.centres).argmin(axis=1) for fit in fits]
+    for fit, labels in zip(fits, labellings):
+        assert fit.means == pytest.approx(brute.means(matrix, labels))
+        assert fit.inertia == pytest.approx(brute.inertia(matrix, labels))
+        assert np.mean(brute.distances(matrix, fit.means).argmin(axis=1) != labels) <= 0.002
+    best = np.argmin([fit.inertia for fit in fits])
+    brute.assert_good_kmeans(matrix, labellings[best], 8)
+    assert kmeans.fit_kmeans(cloud, [Setting(8)])[0].inertia == pytest.approx(fits[best].inertia)
+
+
+def test_seeding_does_not_miss_a_lone_far_vector(spark):
     matrix = brute.blobs(3, 1000, 4)
     matrix[::3], matrix[1] = matrix[0], 400
-    (fit,) = kmeans.fit_kmeans(Cloud.of(points(spark, matrix)), [Setting(4)], sample_size=30)
+    (fit,) = kmeans.fit_kmeans(Cloud.of(points(spark, matrix)), [Setting(4)])
     assert (fit.sizes.min(), fit.sizes.sum()) == (1, 3000)
 
 
