@@ -9,6 +9,7 @@ _LAST_MILLISECOND = 253_402_300_799_999
 
 # yyyy-MM-dd HH:mm:ss, from the year 1 on.
 _CLOCK_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_ISO_DATE = r"\A\d{4}-\d\d-\d\d"
 
 
 def from_epoch_millis(millis: Column) -> Column:
@@ -23,13 +24,18 @@ def from_clock_text(text: Column) -> Column:
     return F.when(text.rlike(_CLOCK_TEXT), text.try_cast("timestamp_ntz"))
 
 
-def parse_timestamp(text: Column) -> Column:
-    """Read epoch milliseconds or ISO-style text, and fail the job on anything else."""
-    moment = F.when(text.rlike(r"\A-?\d+\z"), from_epoch_millis(text.try_cast("bigint"))).otherwise(
-        text.try_cast("timestamp_ntz")
+def parse_timestamp(value: Column) -> Column:
+    """Read a JSON integer as epoch milliseconds and a JSON string as ISO-style text.
+
+    ``value`` is a variant. Anything else but null fails the job, quoted digits included.
+    """
+    kind, text = F.schema_of_variant(value), value.try_cast("string")
+    moment = F.coalesce(
+        F.when(text.rlike(_ISO_DATE), text.try_cast("timestamp_ntz")),
+        F.when(kind == "BIGINT", from_epoch_millis(value.try_cast("bigint"))),
+        F.raise_error(F.concat(F.lit("Not a timestamp: "), F.to_json(value))),
     )
-    failure = F.raise_error(F.concat(F.lit("Not a timestamp: "), text))
-    return F.when(text.isNotNull(), F.coalesce(moment, failure))
+    return F.when(text.isNotNull(), moment)
 
 
 def elapsed_days(start: Column, end: Column) -> Column:

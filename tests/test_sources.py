@@ -36,6 +36,13 @@ def test_json_lines_keep_nulls_empties_and_awkward_text(spark, tmp_path):
         b'{"stars": "four"}',
         b'{"useful": 1.5}',
         b'{"date": "soon"}',
+        b'{"date": "20200101"}',
+        b'{"date": "2020"}',
+        b'{"date": 1.5}',
+        b'{"text": {"a": 1}}',
+        b'{"text": true}',
+        b'{"text": 7}',
+        b'{"review_id": [1, 2]}',
         b"[1, 2]",
         b'{"text": "\xff"}',
         b'{"stars": 1}{"stars": 2}',
