@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nichemap.kernels.arrow import codes
-from nichemap.operators.joins import attach
+from nichemap.operators.joins import attach, broadcast_if_small
 from nichemap.operators.subsets import REVIEW_KEYS
 from nichemap.operators.thresholds import both_entities
 from nichemap.settings import Thresholds
-from nichemap.sources.scratch import materialize
+from nichemap.sources.scratch import spool
 
 # Links that one task peels in memory.
 LINKS_PER_BLOCK = 1_000_000
@@ -18,7 +18,7 @@ LINKS_PER_BLOCK = 1_000_000
 # A business with up to this many users is easily toppled, and its links fit into any block.
 _FEW_USERS = 32
 
-_LINK = ["business_id", "user_id", "n"]
+_ENDS = ("business", "user")
 
 
 def activity_core(
@@ -32,37 +32,54 @@ def activity_core(
     a business and the reverse, so links are counted and peeled until none goes. Cascades run
     mostly through small businesses. Blocks of those follow a cascade as far as they can see, which
     saves most steps; a loss that a block sees is certain, so the result stays exact.
+
+    Each step is stored as a table. A checkpoint would keep the size estimate of the joins behind
+    it, whose digits multiply from step to step until planning stalls.
     """
-    links = reviews.dropna(subset=REVIEW_KEYS).groupBy(*_LINK[:2]).agg(F.count("*").alias("n"))
-    holds = F.expr("business_spare >= 0 AND user_spare >= 0")
-    is_small = F.col("n_users") <= _FEW_USERS
+    pairs = reviews.dropna(subset=REVIEW_KEYS).groupBy("business_id", "user_id")
+    links = _with_spare_reviews(spool(pairs.agg(F.count("*").alias("n"))), thresholds)
+    is_small, is_lost = F.col("business_links") <= _FEW_USERS, F.col("is_lost")
+    n_small = links.where(is_small).count()
     while True:
-        counted = _with_spare_reviews(materialize(links), thresholds)
-        n_lost, n_small = counted.agg(F.count_if(~holds), F.count_if(is_small)).first()
+        judged = links.withColumn("is_lost", F.expr("business_spare < 0 OR user_spare < 0"))
+        block = F.pmod(F.xxhash64("business_id"), F.lit(n_small // links_per_block + 1))
+        peeled = judged.where(is_small).groupBy(block).applyInArrow(_peel_block, judged.schema)
+        judged = spool(judged.where(~is_small).unionByName(peeled))
+        n_lost, n_small = judged.agg(F.count_if(is_lost), F.count_if(is_small & ~is_lost)).first()
         if n_lost == 0:
             break
-        block = F.pmod(F.xxhash64("business_id"), F.lit(n_small // links_per_block + 1))
-        peeled = counted.where(is_small).groupBy(block).applyInArrow(_peel_block, links.schema)
-        links = counted.where(holds & ~is_small).select(*_LINK).unionByName(peeled)
-    entities = counted.select(both_entities(), "n").groupBy("entity", "id")
+        links = _after_losses(judged)
+    entities = judged.select(both_entities(), "n").groupBy("entity", "id")
     return entities.agg(F.sum("n").alias("n_reviews"))
 
 
 def _with_spare_reviews(links: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Store each link with the number of reviews that its two ends can afford to lose."""
     businesses = links.groupBy("business_id").agg(
-        (F.sum("n") - thresholds.business).alias("business_spare"), F.count("*").alias("n_users")
+        (F.sum("n") - thresholds.business).alias("business_spare"),
+        F.count("*").alias("business_links"),
     )
     users = links.groupBy("user_id").agg((F.sum("n") - thresholds.user).alias("user_spare"))
-    return materialize(attach(attach(links, users, ["user_id"]), businesses, ["business_id"]))
+    return spool(attach(attach(links, users, ["user_id"]), businesses, ["business_id"]))
+
+
+def _after_losses(judged: DataFrame) -> DataFrame:
+    """The links that hold. Only the ends that lost a link are counted again."""
+    links, lost = judged.where("NOT is_lost"), judged.where("is_lost")
+    for end in _ENDS:
+        losses = lost.groupBy(f"{end}_id").agg(F.sum("n").alias("loss"))
+        charged = links.join(broadcast_if_small(losses), f"{end}_id", "left")
+        spare = F.col(f"{end}_spare") - F.zeroifnull("loss")
+        links = charged.withColumn(f"{end}_spare", spare).select(judged.columns)
+    return links
 
 
 def _peel_block(links: pa.Table) -> pa.Table:
     n = links["n"].to_numpy()
-    ends = [(codes(links[f"{e}_id"]), links[f"{e}_spare"].to_numpy()) for e in ("business", "user")]
+    ends = [(codes(links[f"{end}_id"]), links[f"{end}_spare"].to_numpy()) for end in _ENDS]
     lost, n_before = np.zeros(len(links), dtype=bool), None
     while lost.sum() != n_before:
         n_before = lost.sum()
         for entity, spare in ends:
             lost |= np.bincount(entity, n * lost)[entity] > spare
-    return links.filter(~lost).select(_LINK)
+    return links.drop_columns("is_lost").append_column("is_lost", [lost])

@@ -23,7 +23,8 @@ def connected_components(
     """
     ends = links.selectExpr("graph", "least(a, b) AS a", "greatest(a, b) AS b")
     links = spool(ends.where("a <> b").distinct())
-    if links.groupBy("graph").count().where(F.col("count") > links_per_task).isEmpty():
+    oversized = links.groupBy("graph").count().where(F.col("count") > links_per_task)
+    if links.count() <= links_per_task or oversized.isEmpty():
         return links.groupBy("graph").applyInArrow(_resolve, "graph int, node bigint, root bigint")
 
     merged = _merge_neighbours(links, step)

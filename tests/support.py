@@ -13,11 +13,15 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from nichemap.kernels.arrow import from_matrix, to_matrix
+from nichemap.operators.tiles import compare_in_tiles
 from nichemap.sources import schemas
+from nichemap.sources.scratch import spool
 from nichemap.sources.tables import Tables
 
 # Made-up rows that pass every stage; a test overrides only the fields it is about.
@@ -167,6 +171,37 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def estimates_of_steps(monkeypatch: pytest.MonkeyPatch, module: str) -> list[int]:
+    """A list that receives Spark's size estimate of every step that a module stores."""
+    estimates = []
+
+    def recording(rows: DataFrame) -> DataFrame:
+        stored = spool(rows)
+        statistics = stored._jdf.queryExecution().optimizedPlan().stats()
+        estimates.append(int(str(statistics.sizeInBytes())))
+        return stored
+
+    monkeypatch.setattr(f"{module}.spool", recording)
+    return estimates
+
+
+def pairs_in_tiles(
+    spark: SparkSession, monkeypatch: pytest.MonkeyPatch, module: str
+) -> Accumulator:
+    """A counter of the pairs of rows that meet in a module's tiles."""
+    n_pairs = spark.sparkContext.accumulator(0)
+
+    def counting(visitors, residents, compare, *arguments, **options):
+        def counted(left, right):
+            n_pairs.add(len(left) * len(right))
+            return compare(left, right)
+
+        return compare_in_tiles(visitors, residents, counted, *arguments, **options)
+
+    monkeypatch.setattr(f"{module}.compare_in_tiles", counting)
+    return n_pairs
+
+
 def stored_records(folder: Path, name: str) -> list[dict]:
     """The records of a JSON Lines table that Spark wrote."""
     parts = sorted((folder / f"{name}.jsonl").glob("part-*"))

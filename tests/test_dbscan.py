@@ -13,7 +13,7 @@ from nichemap.operators.selection import compare_methods, silhouette_pivot
 from nichemap.plans.clustering import KMEANS_SWEEP_SCHEMA
 from nichemap.sources.tables import small_table
 from tests import brute_force as brute
-from tests.support import by_id, point_ids, points, values
+from tests.support import by_id, estimates_of_steps, point_ids, points, values
 
 
 def test_a_shared_border_joins_the_lower_cluster_and_links_nothing(spark):
@@ -73,6 +73,15 @@ def test_large_graphs_shrink_until_they_fit_a_task(spark):
     ]
 
 
+def test_a_long_chain_takes_a_dozen_steps_with_small_plans(spark, monkeypatch):
+    chain = spark.range(40_000).selectExpr("0 AS graph", "id AS a", "id + 1 AS b")
+    sizes = estimates_of_steps(monkeypatch, "nichemap.operators.components")
+    found = connected_components(chain, 20)
+    assert values(found.groupBy("root").count()) == [(0, 40_001)]
+    tables_per_step = 5
+    assert len(sizes) >= 12 * tables_per_step and max(sizes) <= 10 * sizes[0]
+
+
 def test_grids_must_rise():
     with pytest.raises(ValueError, match="must rise"):
         Grid(eps=(2.0, 1.0))

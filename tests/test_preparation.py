@@ -17,7 +17,7 @@ from nichemap.settings import Region, Thresholds
 from nichemap.sources import jsonl
 from nichemap.sources.scratch import materialize
 from nichemap.sources.tables import Tables, read_table
-from tests.support import data_folder, stored_records, table, tables, values
+from tests.support import data_folder, estimates_of_steps, stored_records, table, tables, values
 
 
 def test_region_needs_the_whole_state_and_part_of_the_city(spark):
@@ -229,3 +229,17 @@ def test_a_long_chain_unravels_and_a_ring_holds(spark):
     ring = [(f"rb{i}", f"ru{(i + step) % 3}") for i in range(3) for step in (0, 1)]
     found = activity_core(as_reviews(spark, chain + ring), Thresholds(2, 2))
     assert values(found) == sorted(peel(ring, Thresholds(2, 2)))
+
+
+def test_a_cascade_of_many_steps_keeps_its_plans_small(spark, monkeypatch):
+    # The users of each layer need one review in the layer before, and its businesses need them all.
+    pairs = [
+        (f"b{layer}.{(user + step) % 5}", f"u{layer + step // 4}.{user}")
+        for layer in range(12)
+        for user in range(35)
+        for step in range(5)
+    ]
+    pairs += [("anchor", f"u12.{user}") for user in range(35)] * 5
+    sizes = estimates_of_steps(monkeypatch, "nichemap.operators.activity_core")
+    assert values(activity_core(as_reviews(spark, pairs))) == sorted(peel(pairs, Thresholds()))
+    assert len(sizes) >= 25 and max(sizes[5:]) <= 10 * max(sizes[:5])
