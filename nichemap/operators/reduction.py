@@ -17,10 +17,9 @@ from nichemap.kernels.arrow import from_matrix, split_by, to_matrix
 from nichemap.kernels.moments import merge_moments, moments_of
 from nichemap.kernels.sparse import KrylovSpace, SparseRows
 from nichemap.operators.groups import ONLY_GROUP, waves, with_group
-from nichemap.operators.joins import union_all
 from nichemap.operators.partials import Fold, fold_batches, repeated_folds
 from nichemap.settings import SEED
-from nichemap.sources.scratch import materialize
+from nichemap.sources.scratch import GrowingTable
 
 PCA_AXES = 63
 SVD_AXES = 200
@@ -111,7 +110,7 @@ def truncated_svd(matrix: DataFrame, settings: SvdSettings = SvdSettings()) -> d
     shapes = matrix.groupBy("group").agg(F.count("*"), F.max("size")).collect()
     searches = {group: _AxisSearch(n_rows, width, settings) for group, n_rows, width in shapes}
     spread = _spread_by_group(matrix, {group: n_rows for group, n_rows, _ in shapes})
-    with repeated_folds(materialize(spread.select("group", "indices", "values"))) as fold:
+    with repeated_folds(spread.select("group", "indices", "values")) as fold:
         while probes := {g: s.probe for g, s in searches.items() if s.probe is not None}:
             for group, measured in _measure_groups(matrix.sparkSession, fold, probes).items():
                 searches[group].absorb(*measured)
@@ -151,11 +150,13 @@ def svd_scores_per_group(
 
     n_large = groups.where(F.col("n_rows") > small_group_rows).count()
     is_large = F.col("group") < n_large
-    scores = [matrix.where(~is_large).groupBy("group").applyInArrow(decompose, _SCORES)]
-    if n_large:
-        for wave in waves(matrix.where(is_large), n_large, _LARGE_GROUPS_PER_WAVE):
-            scores.append(materialize(project_sparse(wave, truncated_svd(wave, settings))))
-    return union_all(scores)
+    small = matrix.where(~is_large).groupBy("group").applyInArrow(decompose, _SCORES)
+    if not n_large:
+        return small
+    large = GrowingTable(matrix.sparkSession)
+    for wave in waves(matrix.where(is_large), n_large, _LARGE_GROUPS_PER_WAVE):
+        large.append(project_sparse(wave, truncated_svd(wave, settings)))
+    return small.unionByName(large.read())
 
 
 class _AxisSearch:

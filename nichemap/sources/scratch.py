@@ -55,6 +55,22 @@ def spool(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class GrowingTable:
+    """A scratch Parquet table that is filled part by part, so no plan has to name every part."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._reader, self._path = spark.read, scratch_folder(spark, "parts")
+
+    def append(self, rows: DataFrame) -> None:
+        """Compute one more part. All parts must have the same columns."""
+        rows.write.parquet(self._path, mode="append")
+        self._reader = self._reader.schema(rows.schema)
+
+    def read(self) -> DataFrame:
+        """The rows of all parts, of which there must be at least one."""
+        return self._reader.parquet(self._path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for repeated passes; a lost block is computed again."""
