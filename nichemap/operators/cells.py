@@ -1,105 +1,150 @@
 """Divide vector space into cells, so that a search visits only the cells it can reach.
 
-A cell holds the points nearest to one pivot. A point of another cell can have a neighbour there
-only if the plane halfway between the two pivots is no farther away than that neighbour. Pivots are
-k-means centres of a sample, so these planes tend to run through empty space.
+Cells are the leaves of a tree. Each node is divided among a bounded number of pivots (see
+:mod:`nichemap.kernels.pivots`), which a task fits. The tree gets as many levels as the data needs.
+Only the pivots of the root travel with the tasks; those below stay in tables, and points are
+shuffled to them. Points need a unique ``business_id``.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nichemap.kernels.arrow import chunks, from_lengths, to_matrix
-from nichemap.kernels.distances import all_distances, nearest_centre, rough_squared_distances
+from nichemap.kernels.arrow import from_lengths, to_matrix
+from nichemap.kernels.pivots import fit_pivots, nearest_pivot, parts_reached
+from nichemap.operators.joins import attach
 from nichemap.operators.sampling import uniform_hash
+from nichemap.operators.tiles import compare_in_tiles
+from nichemap.sources.scratch import spool
 
-MAX_CELLS = 4_096
+FAN_OUT = 1_024
 
-_SAMPLE_PER_CELL = 64
-_PIVOT_STEPS = 6
+_SAMPLE_PER_PIVOT = 64
+
+# How far a point looks from its own node and from one that it visits, and its reach.
+_MARGINS = ("margin_at_home", "margin_abroad", "reach")
+_PLACES = "home int, visits array<int>"
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Cells around ``pivots``, which may use only the leading components of the vectors."""
+    """The pivots of the ``root``, and for each level below a stored row per ``cell`` to divide.
+
+    The parts of cell ``c`` are numbered from ``c * fan_out``.
+    """
 
-    pivots: np.ndarray
+    root: np.ndarray
+    levels: tuple[DataFrame, ...]
+    fan_out: int
 
     @classmethod
     def fit(
         cls, points: DataFrame, n_rows: int, cell_rows: float, n_dims: int | None = None
     ) -> "Cells":
-        """Cells of about ``cell_rows`` rows each, from a sample of bounded size."""
-        n_cells = min(math.ceil(max(n_rows, 1) / max(cell_rows, 1)), MAX_CELLS)
-        draw = uniform_hash(F.lit("pivots"), "business_id")
-        drawn = points.select("vector", draw.alias("draw"))
-        sample = drawn.where(F.col("draw") * n_rows <= n_cells * _SAMPLE_PER_CELL).toArrow()
-        if len(sample) == 0:
-            return cls(np.zeros((1, 1)))
-        matrix = to_matrix(sample.sort_by("draw")["vector"])[:, :n_dims]
-        cells = cls(matrix[:n_cells])
-        for _ in range(_PIVOT_STEPS):
-            homes = cells.homes(matrix)
-            sizes = np.bincount(homes)
-            sums = np.column_stack([np.bincount(homes, column) for column in matrix.T])
-            cells = cls(sums[sizes > 0] / sizes[sizes > 0, None])
+        """Cells of about ``cell_rows`` stored points each, by their first ``n_dims`` components."""
+        cell_rows = max(cell_rows, 1)
+        if n_rows <= cell_rows:
+            return cls(np.zeros((1, 1)), (), FAN_OUT)
+        depth = math.ceil(math.log(n_rows / cell_rows, FAN_OUT))
+        _, top, *lower = np.geomspace(n_rows, cell_rows, depth + 1).tolist()
+        points = points.select("business_id", "vector")
+
+        undivided = points.withColumns({"home": F.lit(0), "count": F.lit(n_rows)})
+        cells = cls(np.array(_pivots(undivided, top, n_dims).first().pivots), (), FAN_OUT)
+        for part_rows in lower:
+            placed = spool(cells.place(points))
+            counted = attach(placed, placed.groupBy("home").count(), ["home"])
+            level = spool(_pivots(counted, part_rows, n_dims))
+            cells = replace(cells, levels=(*cells.levels, level))
         return cells
 
-    def homes(self, matrix: np.ndarray) -> np.ndarray:
-        """The cell of each row."""
-        leading = matrix[:, : self.pivots.shape[1]]
-        parts = chunks(len(matrix), len(self.pivots))
-        homes = [nearest_centre(leading[part], self.pivots) for part in parts]
-        return np.concatenate(homes).astype(np.int32)
+    def place(self, points: DataFrame) -> DataFrame:
+        """Add each point's ``home`` cell."""
+        return self.route(points, 0.0).drop("visits")
 
-    def reached(
+    def route(
         self,
-        matrix: np.ndarray,
-        homes: np.ndarray,
-        margins: np.ndarray | float,
-        reach: np.ndarray | float = 1.0,
-    ) -> pa.ListArray:
-        """For each row, its own cell and all cells whose border plane lies within its margin.
-
-        A ``reach`` below 1 shortens the margin toward all but the next nearest pivot. A chain of
-        points may run straight toward that one, but in many dimensions hardly toward any other.
-        """
-        leading = matrix[:, : self.pivots.shape[1]]
-        full = np.broadcast_to(np.minimum(margins, 1e150), len(matrix))[:, None]
-        short = full * np.reshape(reach, (-1, 1))
-        runner_up, lengths, cells = min(1, len(self.pivots) - 1), [], []
-        for part in chunks(len(matrix), len(self.pivots)):
-            squares, scale = rough_squared_distances(leading[part], self.pivots)
-            distinct, home = np.unique(homes[part], return_inverse=True)
-            spans = all_distances(self.pivots[distinct], self.pivots)[home]
-            excess = squares - np.take_along_axis(squares, homes[part, None], axis=1)
-            is_next = excess <= np.partition(excess, runner_up, axis=1)[:, [runner_up]]
-            margin = np.where(is_next, full[part], short[part])
-            hits = excess <= 2 * spans * margin + 1e-9 * (scale + np.abs(squares))
-            lengths.append(hits.sum(axis=1))
-            cells.append(np.nonzero(hits)[1].astype(np.int32))
-        return from_lengths(np.concatenate(lengths), np.concatenate(cells))
-
-    def place(
-        self, points: DataFrame, margin: float | None = None, reach: float = 1.0
+        points: DataFrame,
+        radius: Column | float,
+        reach: Column | float = 1.0,
+        is_mutual: bool = False,
     ) -> DataFrame:
-        """Add each point's ``home`` cell and, given a ``margin``, the cells that it ``visits``."""
+        """Add each point's ``home``, and the cells that it ``visits`` to meet all within a radius.
+
+        With ``is_mutual``, it is enough that one of two close points visits the other. Where their
+        ways part, one lies within half the radius of the border, so only that margin is copied.
+        """
+        abroad = F.lit(radius).cast("double")
+        margins = (abroad / 2 if is_mutual else abroad, abroad, F.lit(reach).cast("double"))
+        root, names = self.root, points.columns
 
-        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def from_root(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                matrix = to_matrix(batch["vector"])
-                homes = self.homes(matrix)
-                placed = batch.append_column("home", pa.array(homes))
-                if margin is None:
-                    yield placed
-                else:
-                    yield placed.append_column("visits", self.reached(matrix, homes, margin, reach))
-
-        added = StructType.fromDDL("home int" if margin is None else "home int, visits array<int>")
-        return points.mapInArrow(locate, StructType([*points.schema, *added]))
+                homes, visits = _divide(batch, root, np.ones(len(batch), bool), 0)
+                yield batch.append_column("home", homes).append_column("visits", visits)
+
+        routed = points.withColumns(dict(zip(_MARGINS, margins)))
+        schema = StructType([*routed.schema, *StructType.fromDDL(_PLACES)])
+        routed = routed.mapInArrow(from_root, schema)
+        for level in self.levels:
+            routed = _descend(spool(routed), level, self.fan_out)
+        return routed.select(*names, "home", "visits")
+
+
+def _pivots(counted: DataFrame, part_rows: float, n_dims: int | None) -> DataFrame:
+    """For each ``home`` of ``count`` rows, the pivots that cut it into parts of ``part_rows``."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        matrix = to_matrix(sample.sort_by("draw")["vector"])[:, :n_dims]
+        pivots = fit_pivots(matrix, sample["n_parts"][0].as_py())
+        return pa.table({"cell": sample["home"][:1], "pivots": [pivots.tolist()]})
+
+    n_parts = F.least(F.ceil(F.col("count") / part_rows), F.lit(FAN_OUT))
+    draw = uniform_hash(F.lit("pivots"), "business_id")
+    sample = counted.where(draw * F.col("count") <= n_parts * _SAMPLE_PER_PIVOT).select(
+        "home", "vector", n_parts.alias("n_parts"), draw.alias("draw")
+    )
+    return sample.groupBy("home").applyInArrow(fit, "cell int, pivots array<array<double>>")
+
+
+def _descend(routed: DataFrame, level: DataFrame, fan_out: int) -> DataFrame:
+    """Replace the ``home`` and ``visits`` of stored points by those of the next level."""
+    visitors = routed.select("business_id", "vector", "home", *_MARGINS, F.explode("visits"))
+    divided = compare_in_tiles(
+        visitors.withColumnRenamed("col", "cell"),
+        level.withColumn("business_id", F.lit("")),
+        partial(_divide_tile, fan_out=fan_out),
+        f"business_id string, {_PLACES}",
+        "business_id",
+    )
+    places = divided.groupBy("business_id").agg(
+        F.max("home").alias("home"), F.flatten(F.collect_list("visits")).alias("visits")
+    )
+    return routed.drop("home", "visits").join(places.hint("merge"), "business_id")
+
+
+def _divide_tile(
+    visitors: pa.RecordBatch, node: pa.RecordBatch, fan_out: int
+) -> Iterator[pa.RecordBatch]:
+    cell, pivots = node["cell"][0].as_py(), to_matrix(node["pivots"][0].values)
+    homes, visits = _divide(visitors, pivots, visitors["home"].to_numpy() == cell, cell * fan_out)
+    yield pa.record_batch({"business_id": visitors["business_id"], "home": homes, "visits": visits})
+
+
+def _divide(
+    rows: pa.RecordBatch, pivots: np.ndarray, at_home: np.ndarray, first: int
+) -> tuple[pa.Array, pa.ListArray]:
+    """Each row's new home, or -1 if it is a visitor here, and the parts that it reaches."""
+    matrix = to_matrix(rows["vector"])
+    near, far, reach = (rows[name].to_numpy() for name in _MARGINS)
+    nearest = nearest_pivot(matrix, pivots)
+    reached = parts_reached(matrix, pivots, nearest, np.where(at_home, near, far), reach)
+    visits = from_lengths(reached.value_lengths().to_numpy(), reached.values.to_numpy() + first)
+    return pa.array(np.where(at_home, nearest + first, -1), pa.int32()), visits

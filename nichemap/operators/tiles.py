@@ -9,26 +9,44 @@ tiles.
 import math
 from collections.abc import Callable, Iterator, Mapping
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nichemap.operators.joins import broadcast_if_small
+from nichemap.session import task_count
+from nichemap.sources.scratch import spool
+
 BLOCK_ROWS = 16_384
 
+# The sizes of cells up to this number are written into the plan, which saves a join.
+LISTED_CELLS = 1_024
+
 _BLOCKS_PER_TASK = 8
 
-# Visitors and residents of each cell; cells are numbered from 0.
-CellSizes = Mapping[int, tuple[int, int]]
+# Visitors and residents of each cell, listed or as a stored table; cells are numbered from 0.
+CellSizes = Mapping[int, tuple[int, int]] | DataFrame
 Compare = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 
+class _Layout(NamedTuple):
+    """How to give rows their cell's ``_first`` tile and blocks per side, and tiles to tasks."""
+
+    describe: Callable[[DataFrame], DataFrame]
+    deal: Callable[[DataFrame], DataFrame]
+
+
 def cell_sizes(visitors: DataFrame, residents: DataFrame) -> CellSizes:
-    """Count both sides of each ``cell``. There must be few enough cells to list them."""
+    """Count both sides of each ``cell``."""
     sides = _both_sides(visitors.select("cell"), residents.select("cell"))
     counts = sides.groupBy("cell").agg(F.count_if("is_visitor"), F.count_if(~F.col("is_visitor")))
-    return {cell: (n_visitors, n_residents) for cell, n_visitors, n_residents in counts.collect()}
+    listed = {cell: tuple(both) for cell, *both in counts.take(LISTED_CELLS + 1)}
+    if all(cell < LISTED_CELLS for cell in listed):
+        return listed
+    return spool(counts.toDF("cell", "n_visitors", "n_residents"))
 
 
 def compare_in_tiles(
@@ -46,20 +64,18 @@ def compare_in_tiles(
     given they are read twice.
     """
     sizes = cell_sizes(visitors, residents) if sizes is None else sizes
-    counts = [sizes.get(cell, (0, 0)) for cell in range(max(sizes, default=0) + 1)]
-    n_down, n_across = (
-        [max(math.ceil(count[side] / block_rows[side]), 1) for count in counts] for side in (0, 1)
-    )
-    *first_tiles, n_tiles = accumulate((a * b for a, b in zip(n_down, n_across)), initial=0)
-    first, down, across = map(_per_cell, (first_tiles, n_down, n_across))
+    lay_out = _joined_layout if isinstance(sizes, DataFrame) else _listed_layout
+    layout = lay_out(sizes, block_rows)
+    first, down, across = F.col("_first"), F.col("_down"), F.col("_across")
+
+    def in_tiles(rows: DataFrame, numbers: Column) -> DataFrame:
+        return layout.describe(rows).select(*rows.columns, F.explode(numbers).alias("tile"))
 
     row_start = first + F.pmod(F.xxhash64(key), down) * across
     column_start = first + F.pmod(F.xxhash64(key), across)
-    in_row = F.sequence(row_start, row_start + across - 1)
-    in_column = F.sequence(column_start, column_start + (down - 1) * across, across)
     tiles = _both_sides(
-        visitors.withColumn("tile", F.explode(in_row.cast("array<int>"))),
-        residents.withColumn("tile", F.explode(in_column.cast("array<int>"))),
+        in_tiles(visitors, F.sequence(row_start, row_start + across - 1)),
+        in_tiles(residents, F.sequence(column_start, column_start + (down - 1) * across, across)),
     )
 
     def in_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,13 +84,45 @@ def compare_in_tiles(
         if 0 < visiting.true_count < len(rows):
             yield from compare(rows.filter(visiting), rows.filter(pc.invert(visiting)))
 
+    return layout.deal(tiles).groupBy("tile").applyInArrow(in_tile, schema)
+
+
+def _listed_layout(sizes: Mapping[int, tuple[int, int]], block_rows: tuple[int, int]) -> _Layout:
+    """Few cells: their tiles are numbered without gaps and dealt out in turn."""
+    counts = [sizes.get(cell, (0, 0)) for cell in range(max(sizes, default=0) + 1)]
+    n_down, n_across = (
+        [max(math.ceil(count[side] / block_rows[side]), 1) for count in counts] for side in (0, 1)
+    )
+    *first_tiles, n_tiles = accumulate((a * b for a, b in zip(n_down, n_across)), initial=0)
+    listed = {"_first": first_tiles, "_down": n_down, "_across": n_across}
+    columns = {name: _per_cell(numbers) for name, numbers in listed.items()}
     n_blocks_moved = sum(
         n_visitors / block_rows[0] * b + n_residents / block_rows[1] * a
         for (n_visitors, n_residents), a, b in zip(counts, n_down, n_across)
     )
-    parallelism = visitors.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_tiles, max(parallelism, int(n_blocks_moved / _BLOCKS_PER_TASK)))
-    return tiles.repartitionById(n_tasks, "tile").groupBy("tile").applyInArrow(in_tile, schema)
+
+    def deal(tiles: DataFrame) -> DataFrame:
+        n_tasks = min(n_tiles, task_count(tiles.sparkSession, n_blocks_moved, _BLOCKS_PER_TASK))
+        return tiles.withColumn("tile", F.col("tile").cast("int")).repartitionById(n_tasks, "tile")
+
+    return _Layout(lambda rows: rows.withColumns(columns), deal)
+
+
+def _joined_layout(sizes: DataFrame, block_rows: tuple[int, int]) -> _Layout:
+    """Any number of cells: their sizes are joined to the rows, and tiles are dealt out by hash."""
+    down, across = F.col("n_visitors") / block_rows[0], F.col("n_residents") / block_rows[1]
+    n_blocks_moved = sizes.agg(F.sum(down * F.ceil(across) + across * F.ceil(down))).first()[0]
+    blocks = sizes.where(down * across > 0).select(
+        "cell",
+        F.shiftleft(F.col("cell").cast("bigint"), 32).alias("_first"),
+        F.ceil(down).alias("_down"),
+        F.ceil(across).alias("_across"),
+    )
+    lookup = broadcast_if_small(blocks)
+    n_tasks = task_count(sizes.sparkSession, n_blocks_moved, _BLOCKS_PER_TASK)
+    return _Layout(
+        lambda rows: rows.join(lookup, "cell"), lambda tiles: tiles.repartition(n_tasks, "tile")
+    )
 
 
 def _per_cell(numbers: list[int]) -> Column:

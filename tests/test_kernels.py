@@ -8,9 +8,9 @@ from hypothesis import strategies as st
 from nichemap.kernels.distances import Screen, all_distances, nearest_centre, paired_squares
 from nichemap.kernels.forest import unite
 from nichemap.kernels.lloyd import starting_centres
-from nichemap.kernels.sparse import KrylovSpace
-from nichemap.kernels.tsne import Mesh, affinities
-from nichemap.operators.cells import Cells
+from nichemap.kernels.pivots import nearest_pivot, parts_reached
+from nichemap.kernels.sparse import KrylovSpace, SparseRows
+from nichemap.kernels.tsne import Repulsion, affinities
 from tests import brute_force as brute
 
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=200)
@@ -47,9 +47,9 @@ def test_products_agree_with_subtraction(matrix):
 @repeatable
 @given(lattices())
 def test_of_two_close_points_one_visits_the_other(matrix):
-    gaps, cells = brute.distances(matrix), Cells(matrix[::4])
-    radius, homes = np.median(gaps), cells.homes(matrix)
-    visits = cells.reached(matrix, homes, radius / 2).to_pylist()
+    gaps, pivots = brute.distances(matrix), matrix[::4]
+    radius, homes = np.median(gaps), nearest_pivot(matrix, pivots)
+    visits = parts_reached(matrix, pivots, homes, radius / 2).to_pylist()
     for a, b in np.argwhere(gaps <= radius):
         assert homes[a] in visits[b] or homes[b] in visits[a]
 
@@ -79,6 +79,17 @@ def test_a_pair_has_one_distance_wherever_it_stands():
         assert np.all(many == alone)
 
 
+def test_equal_sparse_rows_get_equal_products():
+    rng = np.random.default_rng(0)
+    matrix = rng.normal(size=(300, 400)) * (rng.random((300, 400)) < rng.random((300, 1)))
+    matrix[::7], matrix[[1, -1]] = matrix[0], 0
+    rows, columns = np.nonzero(matrix)
+    sparse = SparseRows(np.searchsorted(rows, np.arange(301)), columns, matrix[rows, columns])
+    dense = rng.normal(size=(400, 37))
+    product = sparse @ dense
+    assert product == pytest.approx(matrix @ dense) and np.all(product[::7] == product[0])
+
+
 def test_krylov_space_copes_with_a_flat_spectrum():
     matrix = np.random.default_rng(0).normal(size=(600, 800))
     space = KrylovSpace(800, n_axes=30, block_size=40, tolerance=0.01, seed=0)
@@ -94,11 +105,12 @@ def test_affinities_have_the_perplexity():
     assert np.exp(-(weights * np.log(weights + 1e-300)).sum(axis=1)) == pytest.approx(30, rel=1e-3)
 
 
-def test_mesh_repulsion_is_close_to_the_sum_over_pairs():
+@pytest.mark.parametrize("shift", [0, 5_000 - 700j])
+def test_mesh_repulsion_is_close_to_the_sum_over_pairs(shift):
     positions = np.random.default_rng(0).normal(scale=4, size=(500, 2)) @ [1, 1j]
     gaps = positions[:, None] - positions
     closeness = 1 / (1 + np.abs(gaps) ** 2)
     exact = (closeness**2 * gaps).sum(axis=1) / (closeness.sum() / 500 - 1)
-    mesh = Mesh(20)
-    error = mesh.repulsion(mesh.density(positions), positions) - exact
-    assert np.linalg.norm(error) <= 0.05 * np.linalg.norm(exact)
+    blocks = np.split(positions + shift, 2)
+    found = [Repulsion(positions + shift, np.ones(500), block)(block)[0] for block in blocks]
+    assert np.linalg.norm(np.concatenate(found) - exact) <= 0.05 * np.linalg.norm(exact)
