@@ -8,16 +8,17 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nichemap.functions import vectors
 from nichemap.kernels.arrow import chunks, from_matrix, rows_by_key, split_by, to_matrix, whole
 from nichemap.kernels.distances import all_distances, squared_norms
+from nichemap.operators.cells import Cells
 from nichemap.operators.joins import attach, broadcast_if_small
 from nichemap.operators.ranking import exact_quantiles
 from nichemap.operators.tiles import compare_in_tiles
-from nichemap.sources.scratch import materialize
+from nichemap.sources.scratch import materialize, spool
 
 OUTLIER_SHARE = 0.01
 
@@ -71,26 +72,49 @@ def group_separation(labelled: DataFrame) -> DataFrame:
 def worst_ratios(groups: DataFrame, block_rows: int = _CENTROIDS_PER_BLOCK) -> DataFrame:
     """Per ``setting`` and ``label``, its highest ratio to another label; null if there is none.
 
-    ``groups`` is stored and has a ``centroid`` and a ``scatter`` for each.
+    ``groups`` is stored and has a ``centroid`` and a ``scatter`` for each. Centroids first meet
+    those of their own cell. With the best ratio found there, only the centroids within the sum of
+    the own and the largest scatter, over that ratio, can beat it; no other cell is visited.
     """
-
+    counts = dict(groups.groupBy("setting").count().collect())
+    n_groups, most = sum(counts.values()), max(counts.values(), default=0)
+    name = F.concat_ws(" ", "setting", "label").alias("business_id")
+    points = groups.select(name, "setting", "label", "scatter", F.col("centroid").alias("vector"))
+    if most <= block_rows:
+        return _ratios_met(*[points.withColumn("cell", F.col("setting"))] * 2, block_rows)
+
+    def within(rows: DataFrame, cell: Column) -> DataFrame:
+        numbered = rows.withColumn("cell", cell).select("cell", *points.columns)
+        return numbered.withColumn("cell", F.col("cell") * (max(counts) + 1) + F.col("setting"))
+
+    cells = Cells.fit(points, n_groups, n_groups / most * block_rows / 2)
+    residents = within(spool(cells.place(points)), F.col("home"))
+    near = _ratios_met(residents, residents, block_rows)
+    widest = groups.groupBy("setting").agg(F.max("scatter").alias("widest"))
+    bounded = attach(points.join(near, ["setting", "label"]), widest, ["setting"])
+    radius = F.try_divide(F.col("scatter") + F.col("widest"), "worst_ratio")
+    routed = spool(cells.route(bounded, F.coalesce(radius, F.lit(np.inf))))
+    return _ratios_met(within(routed, F.explode("visits")), residents, block_rows)
+
+
+def _ratios_met(visitors: DataFrame, residents: DataFrame, block_rows: int) -> DataFrame:
     def compare(visitors: pa.RecordBatch, residents: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         own, other = (
-            (to_matrix(side["centroid"]), side["scatter"].to_numpy())
+            (to_matrix(side["vector"]), side["scatter"].to_numpy())
             for side in (visitors, residents)
         )
         yield pa.record_batch(
             {
-                "setting": visitors["cell"],
+                "setting": visitors["setting"],
                 "label": visitors["label"],
                 "ratio": highest_ratios(*own, *other),
                 "n_met": np.full(len(visitors), len(residents)),
             }
         )
 
-    rows = groups.selectExpr("setting AS cell", "label", "centroid", "scatter")
-    schema = f"setting int, label {dict(rows.dtypes)['label']}, ratio double, n_met bigint"
-    ratios = compare_in_tiles(rows, rows, compare, schema, "label", None, (block_rows, block_rows))
+    schema = f"setting int, label {dict(visitors.dtypes)['label']}, ratio double, n_met bigint"
+    blocks = (block_rows, block_rows)
+    ratios = compare_in_tiles(visitors, residents, compare, schema, "label", block_rows=blocks)
     worst = F.when(F.sum("n_met") > 1, F.max("ratio"))
     return ratios.groupBy("setting", "label").agg(worst.alias("worst_ratio"))
 

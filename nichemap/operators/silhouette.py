@@ -1,5 +1,6 @@
 """Silhouettes (Rousseeuw 1987) with plain distances; Spark ML's evaluator would square them."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -10,16 +11,20 @@ from pyspark.sql import functions as F
 
 from nichemap.kernels.arrow import chunks, codes, rows_by_key, to_matrix
 from nichemap.kernels.distances import all_distances, squared_norms
-from nichemap.operators.joins import attach
-from nichemap.operators.sampling import seeded_sample
+from nichemap.operators.joins import attach, broadcast_if_small
+from nichemap.operators.sampling import uniform_hash
 from nichemap.operators.tiles import compare_in_tiles
 from nichemap.settings import SEED
 from nichemap.sources.scratch import materialize
 
-# Rows per label that put its mean score within about 0.01 of the true one.
-ROWS_PER_LABEL = 1_000
+# The errors allowed in a label's estimate and in the mean over all rows, and the chance of more.
+LABEL_ERROR = 0.05
+MEAN_ERROR = 0.02
+_CHANCE_OF_MORE = 1e-4
 
 _SCORED_PER_BLOCK = 2_048
+_MEMBERS_PER_BLOCK = 8_192
+_MEMBERS_PER_PART = 1_024
 _LABELS_PER_BLOCK = 64
 _DISTANCES = "own_distance double, other_distance double"
 
@@ -81,18 +86,69 @@ def mean_scores(samples: DataFrame, n_settings: int) -> dict[int, float | None]:
 
 
 def estimate_per_label(
-    labelled: DataFrame, rows_per_label: int = ROWS_PER_LABEL, seed: int = SEED
+    labelled: DataFrame,
+    label_error: float = LABEL_ERROR,
+    mean_error: float = MEAN_ERROR,
+    seed: int = SEED,
 ) -> DataFrame:
     """Each label's exact ``n_businesses`` and ``est_silhouette``, the mean score of its rows.
 
-    Every label is sampled on its own, so small ones are scored in full.
+    Only the rows to be scored are sampled, as many per label as the allowed errors need, so small
+    labels are scored in full. Each score is exact, because it is measured against all rows.
     """
-    scores = row_scores(seeded_sample(labelled, rows_per_label, seed, ["label"]))
-    estimates = scores.groupBy("label").agg(F.avg("score").alias("est_silhouette"))
-    sizes = labelled.groupBy("label").agg(F.count("*").alias("n_businesses"))
+    labelled = materialize(labelled.selectExpr("0 AS cell", "business_id", "label", "vector"))
+    sizes = materialize(labelled.groupBy("label").agg(F.count("*").alias("n_businesses")))
+    rows = labelled.join(broadcast_if_small(sizes), "label")
+    overall = _scores_needed(mean_error) / max(labelled.count(), 1)
+    chance = F.greatest(_scores_needed(label_error) / F.col("n_businesses"), F.lit(overall))
+    scored = rows.where(uniform_hash(F.lit(seed), "business_id") <= chance)
+
+    # The rows of a label travel in parts, so that a tile holds few labels and emits few sums.
+    part = F.pmod(F.xxhash64("business_id"), F.ceil(F.col("n_businesses") / _MEMBERS_PER_PART))
+    kind = dict(rows.dtypes)["label"]
+    sums = compare_in_tiles(
+        scored.withColumn("part", F.xxhash64("business_id")),
+        rows.withColumn("part", F.xxhash64("label", part)),
+        _distance_sums,
+        f"business_id string, label {kind}, met {kind}, n_met bigint, total double",
+        "part",
+        block_rows=(_SCORED_PER_BLOCK, _MEMBERS_PER_BLOCK),
+    )
+    is_own = F.col("label") == F.col("met")
+    mean = F.try_divide("total", F.col("n_met") - is_own.cast("int"))
+    estimates = (
+        sums.groupBy("business_id", "label", "met", "n_met")
+        .agg(F.sum("total").alias("total"))
+        .groupBy("business_id", "label")
+        .agg(
+            F.min(F.when(is_own, mean)).alias("own_distance"),
+            F.min(F.when(~is_own, mean)).alias("other_distance"),
+        )
+        .groupBy("label")
+        .agg(F.avg(_score()).alias("est_silhouette"))
+    )
     return sizes.join(estimates, "label")
 
 
+def _scores_needed(error: float) -> float:
+    """Hoeffding's bound for the mean of values from -1 to 1."""
+    return 2 * math.log(2 / _CHANCE_OF_MORE) / error**2
+
+
+def _distance_sums(scored: pa.RecordBatch, members: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """For each scored row and each label in the tile, its summed distance to that label's rows."""
+    members = members.sort_by("label")
+    starts = np.flatnonzero(np.diff(codes(members["label"]), prepend=-1))
+    left, right = to_matrix(scored["vector"]), to_matrix(members["vector"])
+    for part in chunks(len(left), len(right), cells=1 << 21):
+        totals = np.add.reduceat(all_distances(left[part], right), starts, axis=1)
+        row, label = np.divmod(np.arange(totals.size), len(starts))
+        own = scored.select(["business_id", "label"]).take(row + part.start).columns
+        met = members.select(["label", "n_businesses"]).take(starts[label]).columns
+        names = ["business_id", "label", "met", "n_met", "total"]
+        yield pa.record_batch([*own, *met, totals.ravel()], names)
+
+
 def _score() -> Column:
     """Null without another label; 0 for a row alone in its label or if both distances are 0."""
     own, other = F.col("own_distance"), F.col("other_distance")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from nichemap.operators import profiles, separation, silhouette
 from nichemap.sources.tables import small_table
 from tests import brute_force as brute
-from tests.support import by_id, points, values
+from tests.support import by_id, pairs_in_tiles, points, values
 
 
 def test_scores_of_four_points(spark):
@@ -45,19 +45,51 @@ def test_worst_ratios_across_tiles(spark):
     assert found == pytest.approx(((scatters[:, None] + scatters) / gaps).max(axis=1))
 
 
+def test_worst_ratios_skip_distant_centroids(spark, monkeypatch):
+    centroids, scatters = brute.blobs(20, 60, 6), np.random.default_rng(0).uniform(0.5, 1, 1_200)
+    settings = np.arange(1_200, dtype=np.int32) % 2 * 3
+    groups = points(spark, centroids, scatter=scatters, setting=settings).selectExpr(
+        "setting", "business_id AS label", "vector AS centroid", "scatter"
+    )
+    n_pairs = pairs_in_tiles(spark, monkeypatch, "nichemap.operators.separation")
+    found = sorted(separation.worst_ratios(groups, 60).drop("setting").collect())
+    gaps = brute.distances(centroids) + np.diag([np.inf] * 1_200)
+    ratios = (scatters[:, None] + scatters) / gaps * (settings[:, None] == settings)
+    assert [row.worst_ratio for row in found] == pytest.approx(ratios.max(axis=1))
+    assert 0 < n_pairs.value < 0.3 * 2 * 600**2
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_estimated_silhouettes_cover_large_and_many_small_labels(spark):
     rng = np.random.default_rng(0)
     labels = np.concatenate([np.repeat([0, 1], 700), rng.integers(2, 300, size=600)])
     matrix = rng.normal(size=(2000, 12)) + rng.normal(size=(300, 12))[labels]
     scores = brute.silhouette(brute.distances(matrix), labels)
-    found = silhouette.estimate_per_label(points(spark, matrix, label=labels), rows_per_label=300)
+    found = silhouette.estimate_per_label(points(spark, matrix, label=labels), 0.25, 0.25)
     assert sorted(found.collect()) == [
         (label, (labels == label).sum(), pytest.approx(scores[labels == label].mean(), abs=0.02))
         for label in np.unique(labels)
     ]
 
 
+def test_a_few_far_rows_count_in_estimated_silhouettes(spark):
+    labels = np.repeat([0, 1], 10_000)
+    line = np.random.default_rng(0).normal(5.0 * labels, 0.2)
+    line[:3] -= 3_000
+
+    def summed_distances(members):
+        members = np.sort(members)
+        below, totals = np.searchsorted(members, line), np.append(0, members.cumsum())
+        return line * (2 * below - len(members)) + totals[-1] - 2 * totals[below]
+
+    sums = np.array([summed_distances(line[labels == label]) for label in (0, 1)])
+    own, other = np.choose(labels, sums) / 9_999, np.choose(1 - labels, sums) / 10_000
+    scores = (other - own) / np.maximum(own, other)
+    found = silhouette.estimate_per_label(points(spark, line, label=labels), 0.1, 0.1)
+    expected = [(label, pytest.approx(scores[labels == label].mean(), abs=0.02)) for label in (0, 1)]
+    assert sorted(found.drop("n_businesses").collect()) == expected
+
+
 def test_rows_at_the_cutoff_are_outliers(spark):
     rising = points(spark, range(101), distance=np.arange(1.0, 102))
     flagged = by_id(separation.flag_outliers(rising))
