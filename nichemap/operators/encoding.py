@@ -93,12 +93,16 @@ class Encoder:
 
     @classmethod
     def fit(
-        cls, corpus: Corpus, by: Sequence[str] = (), limits: VocabularyLimits = VocabularyLimits()
+        cls,
+        corpus: Corpus,
+        by: Sequence[str] = (),
+        limits: VocabularyLimits = VocabularyLimits(),
+        n_categories: int = MAX_CATEGORIES,
     ) -> "Encoder":
         """Choose scaling, category labels and vocabulary."""
         dense, vocabulary = run_together(
             corpus.businesses.sparkSession,
-            lambda: fit_dense(corpus.businesses, by),
+            lambda: fit_dense(corpus.businesses, by, n_categories),
             lambda: materialize(choose_vocabulary(corpus.terms, corpus.businesses, limits, by)),
         )
         return cls(dense, vocabulary, by)

@@ -5,6 +5,7 @@ and ``businesses``.
 """
 
 import logging
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from nichemap.kernels.arrow import to_matrix
 from nichemap.operators import dbscan_tuning, kmeans, kmeans_tuning
 from nichemap.operators.categories import INDEX_COLUMNS, business_index, with_index
+from nichemap.operators.dbscan import Grid
 from nichemap.operators.neighbours import k_distance_curve
 from nichemap.operators.selection import silhouette_pivot
 from nichemap.plans.reduction import MAP
@@ -83,11 +85,15 @@ def segment_from_starts(
 
 
 def segment_by_kmeans(
-    spark: SparkSession, input_dir: str, output_dir: str, seed: int = SEED
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    seed: int = SEED,
+    cluster_counts: Sequence[int] = kmeans_tuning.SWEEP_K,
 ) -> DataFrame:
     """Sweep k, write the sweep, and label every business with the fit of the best silhouette."""
     points, index = read_input(spark, input_dir)
-    sweep = _sweep_and_write(points, output_dir, seed)
+    sweep = _sweep_and_write(points, output_dir, cluster_counts, seed)
     best = sweep.best()
     labels = kmeans.assign(points, sweep.chosen()).select(
         "business_id",
@@ -99,42 +105,54 @@ def segment_by_kmeans(
 
 
 def tune_kmeans(
-    spark: SparkSession, input_dir: str, output_dir: str, seed: int = SEED
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    seed: int = SEED,
+    cluster_counts: Sequence[int] = kmeans_tuning.SWEEP_K,
+    tuning_counts: Sequence[int] = kmeans_tuning.TUNING_K,
+    widths: Sequence[int] = kmeans_tuning.TUNING_WIDTHS,
 ) -> DataFrame:
     """Tune width, scaling and k, try trimming outliers, and replace the stored sweep and labels."""
     points, index = read_input(spark, input_dir)
-    tuned = kmeans_tuning.tune(points, seed)
+    tuned = kmeans_tuning.tune(points, kmeans_tuning.tuning_grid(tuning_counts, widths), seed)
     labels = tuned.labels.withColumnRenamed("cluster", "cluster_kmeans")
     return run_together(
         spark,
         lambda: write_table(with_index(labels, index), output_dir, KMEANS_LABELS),
-        lambda: _sweep_and_write(tuned.winning_input, output_dir, seed),
-        lambda: _write_kmeans_tuning(tuned, output_dir),
+        lambda: _sweep_and_write(tuned.winning_input, output_dir, cluster_counts, seed),
+        lambda: _write_kmeans_tuning(tuned, output_dir, tuning_counts),
     )[0]
 
 
-def _sweep_and_write(points: DataFrame, folder: str, seed: int) -> kmeans_tuning.Sweep:
-    sweep = kmeans_tuning.sweep(points, seed=seed)
+def _sweep_and_write(
+    points: DataFrame, folder: str, cluster_counts: Sequence[int], seed: int
+) -> kmeans_tuning.Sweep:
+    sweep = kmeans_tuning.sweep(points, [kmeans.Setting(k) for k in cluster_counts], seed)
     write_kmeans_sweep(sweep.scores, folder)
     return sweep
 
 
-def _write_kmeans_tuning(tuned: kmeans_tuning.Tuned, folder: str) -> None:
+def _write_kmeans_tuning(tuned: kmeans_tuning.Tuned, folder: str, counts: Sequence[int]) -> None:
     setting = ["n_dims", "scaling", "k"]
     table = tuned.tried.select(*setting, "outliers", "silhouette", "davies_bouldin", "runtime_s")
     write_report(table, folder, "kmeans_tuning", ["outliers", *setting])
-    pivot = kmeans_tuning.silhouettes_by_k(tuned.grid)
+    pivot = kmeans_tuning.silhouettes_by_k(tuned.grid, counts)
     write_report(pivot, folder, "kmeans_tuning_silhouettes", ["scaling", "n_dims"])
 
 
 def label_by_dbscan(
-    spark: SparkSession, input_dir: str, output_dir: str, seed: int = SEED
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    seed: int = SEED,
+    grid: Grid = dbscan_tuning.SWEEP,
 ) -> DataFrame:
     """Sweep the density settings, write the sweep, and label every business by the chosen one."""
     points, index = read_input(spark, input_dir)
-    clusters, scores = dbscan_tuning.sweep(points, seed=seed)
+    clusters, scores = dbscan_tuning.sweep(points, grid, seed)
     write_dbscan_sweep(scores, output_dir)
-    chosen = dbscan_tuning.choose_setting(scores)
+    chosen = dbscan_tuning.choose_setting(scores, grid)
     _, min_samples, eps = clusters.grid.settings[chosen]
     labels = clusters.labels(chosen).select(
         "business_id",
@@ -146,23 +164,35 @@ def label_by_dbscan(
 
 
 def segment_by_dbscan(
-    spark: SparkSession, input_dir: str, output_dir: str, seed: int = SEED
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    seed: int = SEED,
+    eps: Sequence[float] = dbscan_tuning.SWEEP.eps,
+    min_samples: Sequence[int] = dbscan_tuning.SWEEP.min_samples,
 ) -> DataFrame:
     """Write the density sweep, the chosen labels, and the k-distance curve to check them by."""
     points, _ = read_input(spark, input_dir)
+    grid = Grid(tuple(eps), tuple(min_samples))
     return run_together(
         spark,
-        lambda: label_by_dbscan(spark, input_dir, output_dir, seed),
+        lambda: label_by_dbscan(spark, input_dir, output_dir, seed, grid),
         lambda: write_table(k_distance_curve(points), output_dir, "k_distance_curve"),
     )[0]
 
 
 def tune_dbscan(
-    spark: SparkSession, input_dir: str, output_dir: str, seed: int = SEED
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    seed: int = SEED,
+    eps: Sequence[float] = dbscan_tuning.TUNING_GRID.eps,
+    min_samples: Sequence[int] = dbscan_tuning.TUNING_GRID.min_samples,
+    widths: Sequence[int] = dbscan_tuning.TUNING_GRID.widths,
 ) -> DataFrame:
     """Score the wide density grid and mark each width's best setting. No labels are written."""
     points, _ = read_input(spark, input_dir)
-    grid = dbscan_tuning.TUNING_GRID
+    grid = Grid(tuple(eps), tuple(min_samples), tuple(widths))
     _, scores = dbscan_tuning.sweep(points, grid, seed, sample_without_noise=True)
     scores = dbscan_tuning.flag_best_per_width(scores).drop("setting")
     setting = ["n_dims", "min_samples", "eps"]
