@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 
 from nichemap.operators.kmeans import K
 from nichemap.operators.separation import OUTLIER_SHARE
+from nichemap.operators.tfidf import VocabularyLimits
 from nichemap.plans import (
+    audiences,
     cities,
     clustering,
     deliveries,
@@ -47,6 +49,10 @@ JOBS: dict[str, Callable[..., Any]] = {
     "tune-dbscan": clustering.tune_dbscan,
     "validate": reports.validate,
     "profile": reports.profile,
+    "graph": audiences.build_graph,
+    "centrality": audiences.report_centrality,
+    "recommend": audiences.recommend,
+    "evaluate": audiences.evaluate,
     "export-businesses": preparation.export_businesses,
     "audit-drops": preparation.audit_drops,
     "encode-other-regions": features.encode_other_regions,
@@ -71,7 +77,7 @@ _PREVIEW_ROWS = 20
 
 @dataclass(frozen=True)
 class _Parameter:
-    """The flags that a job's parameter needs, and how its value follows from them."""
+    """The flags that a job's parameter needs, and its value; ``None`` leaves the job's default."""
 
     flags: dict[str, dict[str, Any]]
     value: Callable[[SparkSession, argparse.Namespace], Any]
@@ -116,6 +122,24 @@ _PARAMETERS = {
     "tune": _plain("--tune", action="store_true", help="also tune k-means width and scaling"),
     "only": _plain("--only", nargs=2, metavar=("STATE", "CITY"), help="replace just this city"),
     "every": _plain("--every", help="keep running, with batches this far apart, as '1 minute'"),
+    "cluster_counts": _plain("--sweep-k", type=int, nargs="+", help="numbers of segments to sweep"),
+    "tuning_counts": _plain("--tune-k", type=int, nargs="+", help="numbers of segments to tune"),
+    "widths": _plain("--widths", type=int, nargs="+", help="rising numbers of components to try"),
+    "eps": _plain("--eps", type=float, nargs="+", help="rising radii to try"),
+    "min_samples": _plain("--min-samples", type=int, nargs="+", help="rising core sizes to try"),
+    "n_categories": _plain("--max-categories", type=int, help="categories that get a flag"),
+    "min_shared": _plain("--min-shared", type=int, help="shared reviewers that make an edge"),
+    "test_days": _plain("--test-days", type=int, help="the last days, held out for the test"),
+    "limits": _Parameter(
+        {
+            "--max-terms": {"type": int, "default": VocabularyLimits.max_terms},
+            "--min-term-businesses": {"type": int, "default": VocabularyLimits.min_businesses},
+            "--max-term-share": {"type": float, "default": VocabularyLimits.max_share},
+        },
+        lambda _, given: VocabularyLimits(
+            given.max_terms, given.min_term_businesses, given.max_term_share
+        ),
+    ),
     "region": _Parameter(
         {"--state": {"default": Region.state}, "--city": {"default": Region.city}},
         lambda _, given: Region(given.state, given.city),
@@ -159,7 +183,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("nichemap").setLevel(logging.INFO)
     spark, job = SparkSession.getActiveSession() or build_session(), JOBS[given.job]
     names = inspect.signature(job).parameters
-    result = job(**{name: _PARAMETERS[name].value(spark, given) for name in names})
+    values = {name: _PARAMETERS[name].value(spark, given) for name in names}
+    result = job(**{name: value for name, value in values.items() if value is not None})
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):

@@ -76,6 +76,18 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return shifted.select(*rows.columns, position.alias(name))
 
 
+def with_shared_rank(stored: DataFrame, column: str, name: str) -> DataFrame:
+    """Add 1 plus the number of rows with a higher ``column``, so that ties share a rank."""
+    tallies = materialize(in_slices(stored.groupBy(column).count(), [F.desc(column)]))
+    slices = sorted(tallies.groupBy("slice").agg(F.sum("count")).collect())
+    bases = zip([number for number, _ in slices], accumulate((n for _, n in slices), initial=1))
+    base_table = small_table(stored.sparkSession, bases, "slice int, base bigint")
+    so_far = F.sum("count").over(Window.partitionBy("slice").orderBy("sequence"))
+    rank = F.col("base") + so_far - F.col("count")
+    ranks = tallies.join(F.broadcast(base_table), "slice").select(column, rank.alias(name))
+    return attach(stored, ranks, [column]).select(*stored.columns, name)
+
+
 def exact_quantiles(
     rows: DataFrame, column: str, levels: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -178,6 +178,22 @@ def assert_good_kmeans(matrix: np.ndarray, labels: np.ndarray, k: int) -> None:
         assert inertia(matrix, labels) <= 1.1 * least_inertia(matrix, k) + 1e-9
 
 
+def assert_centrality(found: dict[str, np.ndarray], weights: np.ndarray) -> None:
+    """A centrality report, in id order, agrees with a symmetric matrix of edge weights."""
+    n, totals = len(weights), weights.sum(axis=0)
+    assert list(found["degree"]) == list((weights > 0).sum(axis=0))
+    assert list(found["weighted_degree"]) == list(totals)
+    reached = np.linalg.matrix_power((weights + np.eye(n)) > 0, n)
+    assert list(found["component"]) == list(found["business_id"][reached.argmax(axis=1)])
+    assert list(found["component_size"]) == list(reached.sum(axis=1))
+    passed = np.where(totals > 0, weights / np.maximum(totals, 1), 1 / n)
+    pagerank = np.linalg.solve(np.eye(n) - 0.85 * passed, np.full(n, 0.15 / n))
+    assert found["pagerank"] == pytest.approx(pagerank, rel=1e-4)
+    assert found["pagerank"].sum() == pytest.approx(1, abs=1e-12)
+    for measure, rank in (("pagerank", "pagerank_rank"), ("n_reviewers", "popularity_rank")):
+        assert list(found[rank]) == list(1 + (found[measure] > found[measure][:, None]).sum(axis=1))
+
+
 def signed(axes: np.ndarray) -> np.ndarray:
     """Columns turned so that their largest weight is positive."""
     return axes * np.sign(axes[np.abs(axes).argmax(axis=0), range(axes.shape[1])])

@@ -8,7 +8,17 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from nichemap.queries import features, neighbours, preparation, scoring, scoring_sql, thresholds
+from nichemap.queries import (
+    audiences,
+    audiences_sql,
+    features,
+    neighbours,
+    neighbours_sql,
+    preparation,
+    scoring,
+    scoring_sql,
+    thresholds,
+)
 from nichemap.queries.preparation_sql import PLACES
 from tests import brute_force as brute
 from tests.support import by_id, run_sql
@@ -84,3 +94,19 @@ def test_silhouette_of_every_category(answer, data_dir):
         (label, n, pytest.approx(scores[labels == label].mean(), abs=0.02))
         for label, n in sorted(Counter(labels).items())
     ]
+
+
+def test_approximately_similar_texts_are_mostly_the_most_similar(answer, data_dir):
+    exact = run_sql(neighbours_sql.SIMILAR_BY_TEXT, data_dir).to_pandas().groupby("business_id")
+    found = answer(neighbours.approx_similar_by_text).toPandas()
+    assert found.groupby("business_id").size().to_dict() == exact.size().to_dict()
+    assert (found.similarity >= found.business_id.map(exact.similarity.min()) - 1e-9).mean() >= 0.9
+
+
+def test_pagerank_is_near_its_fixed_point(answer, data_dir):
+    found = by_id(answer(audiences.business_centrality))
+    edges = run_sql(audiences_sql.SHARED_REVIEWER_EDGES, data_dir).to_pandas()
+    ends = [np.searchsorted(found["business_id"], edges[end]) for end in edges.columns[:2]]
+    weights = np.zeros((len(found["business_id"]),) * 2, int)
+    weights[*ends] = edges.n_shared
+    brute.assert_centrality(found, weights + weights.T)
