@@ -239,7 +239,12 @@ def test_profiles_of_the_chosen_settings(answer, data_dir, ids, gaps):
         assert (row.cluster, row.n_businesses) == (cluster, len(members))
         assert row.mean_mean_useful == brute.to_places(members.mean_useful.mean(), 3)
         assert row.top_categories == listing(members.primary_category)
-    assert sum(row.n_businesses for row in rows if row.method == "KMeans") == len(features)
+    by_means = answer(kmeans.kmeans_segments).select("business_id", "cluster_kmeans").toPandas()
+    expected = [
+        (len(members), brute.to_places(members.mean_useful.mean(), 3))
+        for _, members in features.merge(by_means).groupby("cluster_kmeans")
+    ]
+    assert [(r.n_businesses, r.mean_mean_useful) for r in rows if r.method == "KMeans"] == expected
 
 
 def test_top_terms_of_each_segment(answer, data_dir, labelled):

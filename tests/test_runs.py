@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 
 from nichemap import cli
+from nichemap.plans.segmentation import prepare_region
 from nichemap.plans.stages import Run
+from nichemap.queries import deliveries_sql, neighbours_sql
 from nichemap.sources.tables import read_table
-from tests.support import values
+from tests.support import assert_same_rows, data_folder, line, run_sql, values
 
 
 def two_stages(spark, root, size=1, stop=False):
@@ -76,6 +78,73 @@ def test_a_whole_run_from_the_command_line_resumes_and_can_be_tuned(spark, tiny_
     assert len(report(run / "kmeans", "kmeans_tuning_silhouettes")) == 8
     assert len(report(run / "kmeans", "kmeans_sweep")) == 9
 
+    cli.main(["compare", f"--features={run}/encode", f"--reduced={run}/reduce", f"--output={run}"])
+    methods = [row["method"] for row in report(run, "reduction_comparison")]
+    assert sorted(methods) == ["PCA", "TruncatedSVD", "TruncatedSVD"]
+    assert read_table(spark, run, "pca_loadings").count() == 20
+
+
+def test_jobs_take_their_grids_as_options(spark, tiny_dir, tmp_path):
+    folders = [f"--input={tiny_dir}", f"--output={tmp_path}"]
+    grid = ["--eps", "0.7", "3", "--min-samples", "4"]
+    cli.main(["kmeans", *folders, "--sweep-k", "2", "7"])
+    assert [row["k"] for row in report(tmp_path, "kmeans_sweep")] == ["2", "7"]
+
+    cli.main(["dbscan", *folders, *grid])
+    assert [row["eps"] for row in report(tmp_path, "dbscan_sweep")] == ["0.7", "3.0"]
+    curve = read_table(spark, tmp_path, "k_distance_curve")
+    assert_same_rows(curve, run_sql(neighbours_sql.K_DISTANCE_CURVE, tiny_dir))
+
+    cli.main(["tune-dbscan", *folders, *grid, "--widths", "5", "9"])
+    assert [row["n_dims"] for row in report(tmp_path, "dbscan_best_per_width")] == ["5", "9"]
+    pivot = report(tmp_path, "dbscan_tuning_silhouettes")
+    assert [list(row) for row in pivot] == [["n_dims", "min_samples", "eps_0_7", "eps_3_0"]] * 2
+
+
+def small_towns(folder, n_towns):
+    """Made-up towns of five businesses, each with one review."""
+    businesses = [
+        {"business_id": f"b{n}", "city": f"Philadelphia {n // 5}", "stars": 1.0 + n % 5}
+        for n in range(5 * n_towns)
+    ]
+    words = "tea cake soup bread wine".split()
+    reviews = [
+        {"review_id": f"r{n}", "business_id": f"b{n}", "text": words[n % 5], "cool": n * n % 7}
+        for n in range(5 * n_towns)
+    ]
+    lines = [line(1, review_id="r0", business_id="b1")]
+    return data_folder(folder, businesses=businesses, reviews=reviews, review_lines=lines)
+
+
+def test_stages_one_by_one_with_their_own_limits_and_layout(spark, tmp_path):
+    cli.main(["export-raw", f"--input={small_towns(tmp_path, 3)}", f"--output={tmp_path}/raw"])
+    for is_reused in (False, True):
+        stages = prepare_region(spark, f"{tmp_path}/raw", f"{tmp_path}/run")
+        assert values(stages, "reused", "n_businesses") == [(is_reused, 15)] * 4
+
+    limits = ["--max-terms", "3", "--min-term-businesses", "2", "--max-categories", "1"]
+    cli.main(["features", "--input", f"{tmp_path}/run/enrich", f"--output={tmp_path}/f", *limits])
+    assert values(read_table(spark, tmp_path / "f", "combined_matrix"), "size") == [13 + 1 + 3] * 15
+    cli.main(["reduce", f"--input={tmp_path}/f", f"--output={tmp_path}/r", "--layout", "tsne"])
+    assert len(set(values(read_table(spark, tmp_path / "r", "map"), "x", "y"))) == 15
+
+
+def test_features_are_refreshed_from_the_command_line(spark, tmp_path):
+    folder = small_towns(tmp_path, 1)
+    cli.main(["refresh-features", f"--input={folder}", f"--output={tmp_path}/out"])
+    expected = run_sql(deliveries_sql.REFRESHED_FEATURES, folder).drop_columns("is_new")
+    stored = spark.read.parquet(str(max(tmp_path.glob("out/features/v*"))))
+    assert_same_rows(stored.select(expected.column_names), expected)
+
+
+def test_more_cities_than_fit_into_one_wave(spark, tmp_path):
+    cli.main(["segment-cities", f"--input={small_towns(tmp_path, 130)}", f"--output={tmp_path}/o"])
+    sweeps = report(tmp_path / "o", "kmeans_sweeps")
+    assert len({row["city_clean"] for row in sweeps}) == len(sweeps) == 130
+    stored = read_table(spark, tmp_path / "o", "kmeans_labels")
+    labels = values(stored, "city_clean", "cluster_kmeans")
+    assert (len(labels), len(set(labels))) == (5 * 130, 3 * 130)
+
 
 def test_a_streaming_job_from_the_command_line(spark, tiny_dir, tmp_path):
     vectors = read_table(spark, tiny_dir, "business_vectors")
