@@ -19,6 +19,8 @@ _RUNTIME_DEFAULTS = {
     # One business can own a large share of all reviews. Spark splits such a join partition only
     # where that costs no further shuffle, unless it is told to split it always.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch is held several times over outside the heap, and rows of text can be long.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 # Beyond this many tasks in a stage, tracking the shuffle costs more than spilling would.
@@ -43,7 +45,7 @@ def with_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+def task_count(spark: SparkSession, n_rows: float, rows_per_task: int) -> int:
     """Tasks of at most about ``rows_per_task`` rows, in whole waves over the cores."""
     cores = spark.sparkContext.defaultParallelism
     return min(cores * max(math.ceil(n_rows / rows_per_task / cores), 1), _MAX_TASKS)
