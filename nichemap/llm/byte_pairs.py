@@ -1,8 +1,10 @@
 """Token ids from a file of the tokenizers library, as a column function."""
 
+import codecs
 import string
+from array import array
 from collections.abc import Iterator
-from itertools import batched, pairwise
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +17,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from nichemap.llm.batches import WordwiseEncoder, slabs
 from nichemap.llm.corpus import or_empty
 
-_WORDS_PER_CALL = 500
+# All versions of Unicode in use agree on which characters up to here are letters.
+_END_OF_CYRILLIC = "\u052f"
 
 # The last UTF-8 byte of every character that counts as white space.
 _ENDS_OF_SPACES = sorted({chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()})
@@ -54,34 +57,35 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and all(set(token.content) & set(string.punctuation) for token in added)
         and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
     )
 
 
 def _wordwise(tokenizer: Tokenizer) -> WordwiseEncoder:
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
     # The byte-level splitter always cuts where white space begins, and where letters end.
     breaks = np.zeros((256, 256), bool)
     breaks[:, list(string.whitespace.encode())] = True
     breaks[_ENDS_OF_SPACES] = False
     breaks[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
-    for number, token in tokenizer.get_added_tokens_decoder().items():
+    for token in tokenizer.get_added_tokens_decoder().values():
         content = list(token.content.encode())
         breaks[content[:-1], content[1:]] = False
-        token_bytes[number] = len(content)
-
-    def encode_words(words: list[bytes]) -> Iterator[bytes]:
-        for some in batched(words, _WORDS_PER_CALL):
-            [found] = tokenizer.encode_batch_fast(
-                [list(map(bytes.decode, some))], is_pretokenized=True, add_special_tokens=False
-            )
-            ids = np.array(found.ids, np.int32)
-            word_ends = np.cumsum(list(map(len, some)))
-            ends = np.searchsorted(np.cumsum(token_bytes[ids]), word_ends, "right") * ids.itemsize
-            packed = ids.tobytes()
-            yield from [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
-
-    return WordwiseEncoder(breaks, encode_words)
+    merge, alphabet = tokenizer.model.tokenize, _byte_alphabet()
+
+    def encode_word(word: bytes) -> bytes:
+        """A run of letters needs no splitting, and the model alone takes under half the time."""
+        text = word.decode()
+        if text.removeprefix(" ").isalpha() and (text.isascii() or max(text) <= _END_OF_CYRILLIC):
+            spelled, _ = codecs.charmap_decode(word, "strict", alphabet)
+            return array("i", [token.id for token in merge(spelled)]).tobytes()
+        return array("i", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    return WordwiseEncoder(breaks, partial(map, encode_word))
+
+
+def _byte_alphabet() -> str:
+    """The character for each byte: itself if it is printable, else the next one beyond 255."""
+    alphabet = sorted(ByteLevel.alphabet())
+    stand_ins = (character for character in alphabet if ord(character) > 255)
+    return "".join(chr(byte) if chr(byte) in alphabet else next(stand_ins) for byte in range(256))

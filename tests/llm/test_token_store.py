@@ -35,7 +35,8 @@ def test_sample_documents_come_back_in_order(spark, data_dir):
 @pytest.mark.parametrize("name", [queries.BYTE_TOKENIZER, "word_bpe_49k.json"])
 def test_odd_rows_keep_the_ids_of_their_whole_text(spark, tmp_path, name):
     file, folder = queries.tokenizer_file(name), str(tmp_path / "store")
-    rows = [(None, "first"), *enumerate(ODD_TEXTS), (99, "twice"), (99, "twice")]
+    letters = " ".join(f"a{chr(code)}b" for code in range(0x80, 0x600))
+    rows = [(None, "first"), *enumerate([*ODD_TEXTS, letters]), (99, "twice"), (99, "twice")]
     write_tokens(documents(spark, rows), encode_tokens("text", file, end_id=7), folder)
     found = with_starts(read_tokens(spark, folder)).orderBy("sequence").collect()
 
