@@ -6,7 +6,7 @@ folder above it. Each distinct notice is scored once and each folder resolved on
 files share them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nichemap.functions.evaluation import evaluated_once
@@ -51,11 +51,13 @@ def scan_licenses(
         is_license_file.alias("is_license_file"),
         _passages(or_empty("text"), is_license_file).alias("passages"),
     )
-    scanned = store(located.withColumn("wording", F.sha2(F.to_json("passages"), 256)))
+    scanned = store(located.withColumn("wording", F.unhex(F.sha2(F.to_json("passages"), 256))))
 
     if templates is None:
         templates = standard_templates(files.sparkSession)
-    passages = scanned.select("wording", F.explode("passages").alias("text")).distinct()
+    worded = scanned.where(F.size("passages") > 0).groupBy("wording")
+    distinct = worded.agg(F.first("passages").alias("passages"))
+    passages = distinct.select("wording", F.explode("passages").alias("text"))
     matches = store(_best_matches(passages, templates, min_cosine))
     judged = scanned.drop("passages").join(broadcast_if_small(matches), "wording", "left")
     heirs = broadcast_if_small(store(_inherited(judged)))
@@ -106,25 +108,31 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _template_vectors(templates: DataFrame) -> tuple[DataFrame, Column]:
+    """A stored row per ``template`` and ``term``, and the rarity of a term that no template has.
+
+    A term's rarity ``idf`` is counted over licences, so the words that tell them apart weigh most.
+    A list of licences is short, and in one partition none of these steps needs a shuffle.
+    """
+    wordings = templates.select("license", "text").dropna().coalesce(1).distinct()
+    known = _term_frequencies(wordings, "license").withColumnRenamed("passage", "template")
+    unseen_idf = F.log1p(F.lit(wordings.select("license").distinct().count())) + 1
+    n_using = F.size(F.collect_set("license").over(Window.partitionBy("term")))
+    weight = F.col("tf") * F.col("idf")
+    norm = F.sqrt(F.sum(weight**2).over(Window.partitionBy("license", "template")))
+    rated = known.withColumn("idf", unseen_idf - F.log1p(n_using))
+    return store(rated.withColumn("unit_weight", weight / norm).drop("tf")), unseen_idf
+
+
 def _best_matches(passages: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
     """The ``license`` and ``cosine`` of the best passage of each ``wording`` that has a match.
 
-    A term's rarity is counted over licences, so the words that tell them apart weigh most.
+    Every grouping here includes ``wording``, so passages that lie by wording are not shuffled.
     """
-    templates = templates.select("license", "text").dropna().distinct()
-    known = store(_term_frequencies(templates, "license"))
-    unseen_idf = F.log(F.lit(1.0 + known.select("license").distinct().count())) + 1
-    idf = (unseen_idf - F.log1p(F.count_distinct("license"))).alias("idf")
-    rarity = broadcast_if_small(store(known.groupBy("term").agg(idf)))
-    weight = (F.col("tf") * F.coalesce("idf", unseen_idf)).alias("weight")
+    units, unseen_idf = _template_vectors(templates)
+    rarity = broadcast_if_small(units.select("term", "idf").coalesce(1).distinct())
+    weight = F.col("tf") * F.coalesce("idf", unseen_idf)
     norm = F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
-
-    raw = known.join(rarity, "term").select("license", "passage", "term", weight)
-    norms = raw.groupBy("license", "passage").agg(norm)
-    units = raw.join(norms, ["license", "passage"]).selectExpr(
-        "license", "passage AS template", "term", "weight / norm AS unit_weight"
-    )
-
     in_templates = F.when(F.col("idf").isNotNull(), F.struct("term", "weight"))
     vectors = (
         _term_frequencies(passages, "wording")
@@ -136,7 +144,7 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_cosine: float)
     cosine = F.round(F.sum(F.col("weight") * F.col("unit_weight") / F.col("norm")), 9)
     scored = (
         vectors.select("wording", "passage", "norm", F.inline("terms"))
-        .join(broadcast_if_small(store(units)), "term")
+        .join(broadcast_if_small(units.drop("idf")), "term")
         .groupBy("wording", "passage", "license", "template")
         .agg(cosine.alias("cosine"))
         .where(F.col("cosine") >= min_cosine)
@@ -168,7 +176,7 @@ def _inherited(judged: DataFrame) -> DataFrame:
         placed.select("repository", "folder")
         .distinct()
         .withColumn("ancestor", F.explode(F.transform(depths, lambda n: F.slice("folder", 1, n))))
-        .join(store(declared), ["repository", "ancestor"])
+        .join(broadcast_if_small(store(declared)), ["repository", "ancestor"])
         .groupBy("repository", "folder")
         .agg(F.max_by("declaration", F.size("ancestor")).alias("inherited"))
     )
