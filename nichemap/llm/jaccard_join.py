@@ -32,6 +32,8 @@ _HOLDERS_PER_TILE = 512
 # Open pairs per holder up to which testing them all is cheaper than trying more leaders.
 _PAIRS_PER_HOLDER = 4
 _CLASSES_AT_ONCE = 256
+# Several tables of open signatures are alive at once, so each may take only this much memory.
+_BROADCAST_BYTES = 16 << 20
 
 _POSTINGS = "node bigint, n_shingles bigint, typicality double, signature bigint, reach bigint"
 
@@ -155,10 +157,10 @@ def _postings(classes: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(classes: DataFrame, similarity: Similarity) -> DataFrame | None:
     """The ``root`` of each linked ``node``. Leaders are tried while that halves the open pairs."""
-    postings = _postings(classes, similarity)
+    postings = still_open = _postings(classes, similarity)
     links, roots, pairs_before = [], None, math.inf
     for attempt in count():
-        holders = _with_roots(postings, roots)
+        holders = _with_roots(still_open, roots)
         luck = F.xxhash64("node", F.lit(attempt)) / float(1 << 90)
         crowds = _open_signatures(holders, luck if attempt else F.col("typicality") + luck)
         n_holders, n_pairs = crowds.agg(F.sum("n_holders"), F.sum("n_pairs")).first()
@@ -171,7 +173,7 @@ def _components(classes: DataFrame, similarity: Similarity) -> DataFrame | None:
         roots = store(connected_components(graph).drop("graph"))
         if is_last:
             return roots
-        pairs_before = n_pairs
+        pairs_before, still_open = n_pairs, postings.join(crowds, "signature", "left_semi")
 
 
 def _with_roots(nodes: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -196,7 +198,7 @@ def _open_signatures(holders: DataFrame, merit: Column) -> DataFrame:
         F.max_by("root", "merit").alias("leader_root"),
         F.count("*").alias("n_components"),
     )
-    return store(crowds.where("n_components > 1"))
+    return broadcast_if_small(store(crowds.where("n_components > 1")), _BROADCAST_BYTES)
 
 
 def _stars(holders: DataFrame, crowds: DataFrame) -> DataFrame:
