@@ -1,5 +1,7 @@
 """What the corpus operators share: telling rows apart, storing steps and applying verdicts."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,18 @@ def text_hash(text: Column | str) -> Column:
 
 
 def tasks_for_text(docs: DataFrame, bytes_per_task: int) -> int:
-    """How many tasks give each about ``bytes_per_task`` of the text, or less."""
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return task_count(docs.sparkSession, n_bytes, bytes_per_task)
+    """How many tasks give each about ``bytes_per_task`` of the text, as far as Spark allows."""
+    return task_count(docs.sparkSession, _text_bytes(docs), bytes_per_task)
+
+
+def blocks_for_text(docs: DataFrame, bytes_per_block: int) -> int:
+    """How many blocks hold about ``bytes_per_block`` each, or less, however large the corpus."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(_text_bytes(docs) / bytes_per_block), cores)
+
+
+def _text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
 def store(rows: DataFrame) -> DataFrame:

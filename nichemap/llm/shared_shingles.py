@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from nichemap.kernels.arrow import ArrowColumn, from_lengths
 from nichemap.llm.batches import cut_bytes, flat_bytes
-from nichemap.llm.corpus import or_empty, store, tasks_for_text, text_hash
+from nichemap.llm.corpus import blocks_for_text, or_empty, store, text_hash
 from nichemap.llm.shingles import shingle_sets
 
 BLOCK_BYTES = 6 << 20
@@ -38,7 +38,7 @@ def shared_shingles(docs: DataFrame, n_words: int, threshold: Fraction) -> DataF
     Now and then two shingles share a counter. Both then seem more frequent, to all documents
     alike, which keeps the order global and hides no recurrence.
     """
-    n_blocks = tasks_for_text(docs, BLOCK_BYTES)
+    n_blocks = blocks_for_text(docs, BLOCK_BYTES)
     texts = docs.select(
         F.col("doc_id").cast("bigint"),
         text_hash("text").alias("text_hash"),

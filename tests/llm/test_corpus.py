@@ -1,8 +1,8 @@
-"""Stored steps."""
+"""Stored steps and the size of blocks."""
 
 from pathlib import Path
 
-from nichemap.llm.corpus import store
+from nichemap.llm.corpus import blocks_for_text, store
 
 
 def test_storing_leaves_the_session_as_it_was_and_frees_its_shuffle(spark):
@@ -16,3 +16,7 @@ def test_storing_leaves_the_session_as_it_was_and_frees_its_shuffle(spark):
     assert sorted(stored.collect()) == spark.range(1_000).collect()
     assert spark.conf.get("spark.sql.parquet.compression.codec") == codec
     assert not shuffle_files() - before
+
+
+def test_blocks_stay_small_when_they_outnumber_the_tasks_of_a_stage(spark):
+    assert blocks_for_text(spark.sql("SELECT repeat('x', 900000) AS text"), 2) == 450_000
