@@ -72,7 +72,8 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix with weights 1, 2, 3 in turn takes from every document."""
     docs = read_table(spark, sf_dir, "documents")
-    sized = store(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
+    sized = docs.select("doc_id", "source", mixing.word_count("text").alias("size"))
+    sized = store(sized.withColumn("sequence", F.monotonically_increasing_id()))
     rates = mixing.source_rates(sized, F.col("size"), mixing.weights_in_turn(SOURCE_WEIGHTS))
     emitted = mixing.mix_sources(sized, rates).withColumn("taken", F.col("size"))
     offered = sized.withColumn("taken", F.lit(0))
