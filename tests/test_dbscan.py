@@ -76,7 +76,7 @@ def test_large_graphs_shrink_until_they_fit_a_task(spark):
 def test_a_long_chain_takes_a_dozen_steps_with_small_plans(spark, monkeypatch):
     chain = spark.range(40_000).selectExpr("0 AS graph", "id AS a", "id + 1 AS b")
     sizes = estimates_of_steps(monkeypatch, "nichemap.operators.components")
-    found = connected_components(chain, 20)
+    found = connected_components(chain, 5)
     assert values(found.groupBy("root").count()) == [(0, 40_001)]
     tables_per_step = 5
     assert len(sizes) >= 12 * tables_per_step and max(sizes) <= 10 * sizes[0]
