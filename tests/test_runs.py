@@ -126,7 +126,10 @@ def test_stages_one_by_one_with_their_own_limits_and_layout(spark, tmp_path):
     cli.main(["features", "--input", f"{tmp_path}/run/enrich", f"--output={tmp_path}/f", *limits])
     assert values(read_table(spark, tmp_path / "f", "combined_matrix"), "size") == [13 + 1 + 3] * 15
     cli.main(["reduce", f"--input={tmp_path}/f", f"--output={tmp_path}/r", "--layout", "tsne"])
-    assert len(set(values(read_table(spark, tmp_path / "r", "map"), "x", "y"))) == 15
+    places = set(values(read_table(spark, tmp_path / "r", "map"), "x", "y"))
+    scores = read_table(spark, tmp_path / "r", "combined").drop("business_id")
+    assert len(places) == scores.distinct().count() == 12
+    assert max(places)[0] - min(places)[0] > 1
 
 
 def test_features_are_refreshed_from_the_command_line(spark, tmp_path):
