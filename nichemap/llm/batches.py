@@ -11,8 +11,15 @@ from nichemap.kernels.arrow import ArrowColumn, from_lengths, whole
 
 SLAB_BYTES = 2 << 20
 
-# Words whose ids a task remembers; about 170 bytes each.
-REMEMBERED_WORDS = 1_000_000
+# A task remembers words in a table of 96 MB, and starts afresh when their ids take 64 MB.
+_SLOT_BITS = 22
+_REMEMBERED_BYTES = 64 << 20
+
+# A word of up to 15 bytes and its length fit into two numbers. Its ids lie in a common pool.
+_KEY_BYTES = 15
+_ENTRY = np.dtype([("head", "u8"), ("tail", "u8"), ("start", "u4"), ("n_ids", "u4")])
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def flat_bytes(texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +59,8 @@ class WordwiseEncoder:
 
     ``breaks[a, b]`` says that a text may be cut between the bytes a and b without changing its
     tokens; the pieces are the words. ``encode_words`` gives the ids of each word, as packed 32-bit
-    integers, and is asked only for words that are not remembered.
+    integers, and is asked only for words that are not remembered. Each short word has one slot in
+    a table, so that all words of a slab are looked up at once, and by their whole bytes.
     """
 
     def __init__(
@@ -60,7 +68,7 @@ class WordwiseEncoder:
     ) -> None:
         self._breaks = breaks.ravel()
         self._encode_words = encode_words
-        self._remembered: dict[bytes, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array, end_id: int | None) -> pa.ListArray:
         """The ids of each text, followed by ``end_id`` if there is one."""
@@ -69,23 +77,44 @@ class WordwiseEncoder:
         is_cut[1:-1] = self._breaks.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(data, cuts).dictionary_encode()
-
-        by_word = self._look_up(words.dictionary).take(words.indices)
-        ids, id_bounds = by_word.values.to_numpy(), by_word.offsets.to_numpy()
-        id_bounds = id_bounds[np.searchsorted(cuts, bounds)]
+        words = self._look_up(data, cuts)
+        starts, n_ids = (words[name].astype(np.int64) for name in ("start", "n_ids"))
+        ids = np.frombuffer(self._pool, np.int32).take(positions(starts, n_ids))
+        id_bounds = np.append(0, np.cumsum(n_ids))[np.searchsorted(cuts, bounds)]
         if end_id is None:
             return from_lengths(np.diff(id_bounds), ids)
         return from_lengths(np.diff(id_bounds) + 1, np.insert(ids, id_bounds[1:], end_id))
 
-    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        has_room = len(self._remembered) < REMEMBERED_WORDS
-        for place, ids in zip(unknown, self._encode_words([words[place] for place in unknown])):
-            packed[place] = ids
-            if has_room:
-                self._remembered[words[place]] = ids
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return from_lengths(lengths, np.frombuffer(b"".join(packed), np.int32))
+    def _forget(self) -> None:
+        self._table, self._pool = np.zeros(1 << _SLOT_BITS, _ENTRY), bytearray()
+
+    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """An entry for each word between the cuts. New words take over their slots."""
+        if len(self._pool) > _REMEMBERED_BYTES:
+            self._forget()
+        head, tail = _word_keys(data, cuts)
+        mixed = head * _ODD_FACTOR
+        slots = ((mixed ^ mixed >> 32 ^ tail) * _ODD_FACTOR >> 64 - _SLOT_BITS).view(np.int64)
+        entries = self._table.take(slots)
+        new = np.flatnonzero((entries["head"] != head) | (entries["tail"] != tail))
+
+        words = cut_bytes(data, cuts).take(new).dictionary_encode()
+        packed = list(self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist()))
+        n_ids = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        starts, which = len(self._pool) // 4 + np.cumsum(n_ids) - n_ids, words.indices.to_numpy()
+        self._pool += b"".join(packed)
+        for name, values in zip(_ENTRY.names, (head[new], tail[new], starts[which], n_ids[which])):
+            entries[name][new] = values
+        short = new[cuts[new + 1] - cuts[new] <= _KEY_BYTES]
+        self._table.put(slots[short], entries.take(short))
+        return entries
+
+
+def _word_keys(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first eight bytes of each word, and the next seven with the length on top."""
+    padded = np.append(data, np.zeros(16, np.uint8))
+    eights = np.ndarray(len(data) + 8, "<u8", padded, strides=(1,))
+    starts, lengths = cuts[:-1], np.minimum(np.diff(cuts), _KEY_BYTES + 1)
+    head = eights[starts] & _LOW_BYTES.take(lengths, mode="clip")
+    tail = eights[starts + 8] & _LOW_BYTES[:-1].take(lengths - 8, mode="clip")
+    return head, tail | lengths.astype(np.uint64) << 56
