@@ -86,7 +86,7 @@ def test_a_few_far_rows_count_in_estimated_silhouettes(spark):
     own, other = np.choose(labels, sums) / 9_999, np.choose(1 - labels, sums) / 10_000
     scores = (other - own) / np.maximum(own, other)
     found = silhouette.estimate_per_label(points(spark, line, label=labels), 0.1, 0.1)
-    expected = [(label, pytest.approx(scores[labels == label].mean(), abs=0.02)) for label in (0, 1)]
+    expected = [(n, pytest.approx(scores[labels == n].mean(), abs=0.02)) for n in (0, 1)]
     assert sorted(found.drop("n_businesses").collect()) == expected
 
 
