@@ -11,8 +11,7 @@ from nichemap.kernels.arrow import ArrowColumn, from_lengths, whole
 
 SLAB_BYTES = 2 << 20
 
-# A task remembers words in a table of 96 MB, and starts afresh when their ids take 64 MB.
-_SLOT_BITS = 22
+# A task starts afresh when the ids of the words that it remembers take this much.
 _REMEMBERED_BYTES = 64 << 20
 
 # A word of up to 15 bytes and its length fit into two numbers. Its ids lie in a common pool.
@@ -60,14 +59,18 @@ class WordwiseEncoder:
     ``breaks[a, b]`` says that a text may be cut between the bytes a and b without changing its
     tokens; the pieces are the words. ``encode_words`` gives the ids of each word, as packed 32-bit
     integers, and is asked only for words that are not remembered. Each short word has one slot in
-    a table, so that all words of a slab are looked up at once, and by their whole bytes.
+    a table, so that all words of a slab are looked up at once, and by their whole bytes. There are
+    ``2 ** slot_bits`` slots of 24 bytes.
     """
 
     def __init__(
-        self, breaks: np.ndarray, encode_words: Callable[[list[bytes]], Iterable[bytes]]
+        self,
+        breaks: np.ndarray,
+        encode_words: Callable[[list[bytes]], Iterable[bytes]],
+        slot_bits: int = 22,
     ) -> None:
         self._breaks = breaks.ravel()
-        self._encode_words = encode_words
+        self._encode_words, self._slot_bits = encode_words, slot_bits
         self._forget()
 
     def encode(self, texts: pa.Array, end_id: int | None) -> pa.ListArray:
@@ -86,7 +89,7 @@ class WordwiseEncoder:
         return from_lengths(np.diff(id_bounds) + 1, np.insert(ids, id_bounds[1:], end_id))
 
     def _forget(self) -> None:
-        self._table, self._pool = np.zeros(1 << _SLOT_BITS, _ENTRY), bytearray()
+        self._table, self._pool = np.zeros(1 << self._slot_bits, _ENTRY), bytearray()
 
     def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """An entry for each word between the cuts. New words take over their slots."""
@@ -94,7 +97,7 @@ class WordwiseEncoder:
             self._forget()
         head, tail = _word_keys(data, cuts)
         mixed = head * _ODD_FACTOR
-        slots = ((mixed ^ mixed >> 32 ^ tail) * _ODD_FACTOR >> 64 - _SLOT_BITS).view(np.int64)
+        slots = ((mixed ^ mixed >> 32 ^ tail) * _ODD_FACTOR >> 64 - self._slot_bits).view(np.int64)
         entries = self._table.take(slots)
         new = np.flatnonzero((entries["head"] != head) | (entries["tail"] != tail))
 

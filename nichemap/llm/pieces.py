@@ -5,7 +5,7 @@ file; the tokens come from :class:`~nichemap.llm.prefix_table.PrefixTable`.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -26,6 +26,7 @@ SPACE_MARK = "▁"
 _PROBE = "  The ﬁrst\tunsegmentable   antidisestablishmentarianism, 2048 \U0001fae0\n"
 _UNDECODED_BYTE = re.compile(r"[\udc80-\udcff]")
 _ROWS_DECODED_AT_ONCE = 256
+_WORD_SLOT_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,34 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
     Control ids leave no trace, each byte that fits no UTF-8 sequence becomes U+FFFD, and a null
     list gives the empty text. An id outside the vocabulary fails the job.
     """
-    surfaces = model.surfaces
+
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = _decoder(model)
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_DECODED_AT_ONCE):
+                yield decoder(batch[start : start + _ROWS_DECODED_AT_ONCE])
+
+    return F.arrow_udf(decode, "string")(ids)
+
+
+def round_trip(text: Column | str, model: PieceModel) -> Column:
+    """A struct of a text's ``ids``, end id included, and the text ``decoded`` from them.
+
+    It equals the two functions above in a row, but holds one Python worker per task and not two.
+    """
+
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _encoder(model), _decoder(model)
+        for texts in slabs(batches):
+            ids = encoder.encode(_marked(texts), model.end_id)
+            yield pa.StructArray.from_arrays([ids, decoder(ids)], ["ids", "decoded"])
+
+    function = F.arrow_udf(encode_and_decode, "ids array<int>, decoded string")
+    return function.asNondeterministic()(F.make_valid_utf8(or_empty(text)))
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.ListArray], pa.Array]:
+    surfaces, table = model.surfaces, pa.array(model.surfaces, pa.large_binary())
     starts_word = frozenset(n for piece, n in model.ids.items() if piece.startswith(SPACE_MARK))
 
     def as_text(numbers: np.ndarray, joined: np.ndarray) -> str:
@@ -96,17 +124,13 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
         except UnicodeDecodeError:
             return _UNDECODED_BYTE.sub("�", raw.decode(errors="surrogateescape"))
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array(surfaces, pa.large_binary())
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_DECODED_AT_ONCE):
-                lists = batch[start : start + _ROWS_DECODED_AT_ONCE]
-                flat, ends = lists.flatten().to_numpy(), lists.offsets.to_numpy()
-                data, bounds = flat_bytes(table.take(flat))
-                rows = pairwise(ends - ends[0])
-                yield pa.array([as_text(flat[a:b], data[bounds[a] : bounds[b]]) for a, b in rows])
+    def decode(lists: pa.ListArray) -> pa.Array:
+        flat, ends = lists.flatten().to_numpy(), lists.offsets.to_numpy()
+        data, bounds = flat_bytes(table.take(flat))
+        rows = pairwise(ends - ends[0])
+        return pa.array([as_text(flat[a:b], data[bounds[a] : bounds[b]]) for a, b in rows])
 
-    return F.arrow_udf(decode, "string")(ids)
+    return decode
 
 
 def _marked(texts: pa.Array) -> pa.Array:
@@ -127,7 +151,7 @@ def _encoder(model: PieceModel) -> WordwiseEncoder:
             pieces = table.split(word.decode())
             yield b"".join([packed.get(piece) or spelled_in_bytes(piece) for piece in pieces])
 
-    return WordwiseEncoder(_unbridged_pairs(list(model.ids)), encode_words)
+    return WordwiseEncoder(_unbridged_pairs(list(model.ids)), encode_words, _WORD_SLOT_BITS)
 
 
 def _unbridged_pairs(pieces: list[str]) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nichemap.llm import exact_dedup, jaccard_join, language_id, mixing, repeats, token_store, warc
 from nichemap.llm.byte_pairs import encode_tokens
 from nichemap.llm.corpus import store
-from nichemap.llm.pieces import decode_pieces, encode_pieces, load_piece_model
+from nichemap.llm.pieces import load_piece_model, round_trip
 from nichemap.session import with_enough_tasks
 from nichemap.sources.scratch import scratch_folder
 from nichemap.sources.tables import read_table
@@ -33,11 +33,12 @@ def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     """Each row's SentencePiece ``ids``, their number, and digests of them and of their text."""
     model = load_piece_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     texts = with_enough_tasks(docs.select("doc_id", "text"))
-    return texts.select("doc_id", encode_pieces("text", model).alias("ids")).select(
+    coded = texts.select("doc_id", round_trip("text", model).alias("pieces"))
+    return coded.select("doc_id", "pieces.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 

@@ -24,10 +24,9 @@ def spelled(word):
 def test_words_that_share_slots_or_are_forgotten_keep_their_ids(slabs):
     breaks = np.tile(np.arange(256) == ord(" "), (256, 1))
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(batches, "_SLOT_BITS", 2)
         patch.setattr(batches, "_REMEMBERED_BYTES", 900)
         encoder = batches.WordwiseEncoder(
-            breaks, lambda words: [np.int32(spelled(word)).tobytes() for word in words]
+            breaks, lambda words: [np.int32(spelled(word)).tobytes() for word in words], slot_bits=2
         )
         for texts in slabs:
             words = [re.findall(rb" ?[^ ]+", text.encode()) for text in texts]

@@ -53,7 +53,7 @@ def test_odd_texts_and_glued_pieces_match_the_library(spark, library):
     texts = [*ODD_TEXTS, "".join(pieces), "".join(pieces).replace("▁", "")]
     rows = [*enumerate(texts), (0, None), (None, "one")]
     encoded = queries.encode_and_decode(documents(spark, rows))
-    assert plan_of(encoded).count("encode(") == 1
+    assert plan_of(encoded).count("encode_and_decode(") == 1
     expected = [(doc_id, *digests(library, text)) for doc_id, text in rows]
     assert sorted((row[:4] for row in encoded.collect()), key=str) == sorted(expected, key=str)
 
