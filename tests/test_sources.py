@@ -56,6 +56,21 @@ def test_a_malformed_line_stops_the_read(spark, tmp_path, line):
         jsonl.read_table(spark, tmp_path, "reviews").select(jsonl.LINE).collect()
 
 
+# These records are mistyped on purpose for the test.
+@pytest.mark.parametrize(
+    "record",
+    [
+        {"opening_hours": {"monday": None, "sunday": 9}},
+        {"opening_hours": {"friday": {"from": "9:00"}}},
+        {"attributes": {"payments": ["cash", None, True]}},
+    ],
+)
+def test_a_mistyped_string_in_a_nested_field_stops_the_read(spark, tmp_path, record):
+    (tmp_path / "businesses.jsonl").write_text(json.dumps(record))
+    with pytest.raises(Exception, match="not a string"):
+        jsonl.read_table(spark, tmp_path, "businesses").select(jsonl.LINE).collect()
+
+
 def test_added_fields_replace_earlier_ones_and_keep_unknown_ones(spark, tmp_path):
     record = {"business_id": "b", "extra": {"deep": [1, None]}, "gone": None, "note": "old"}
     (tmp_path / "businesses.jsonl").write_text(json.dumps(record))
