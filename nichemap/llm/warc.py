@@ -4,6 +4,7 @@ Files pass through Spark's own readers and writers. So they may lie on any file
 reaches, and a failed task leaves no partial archive.
 """
 
+import re
 import string
 import uuid
 from collections.abc import Iterable, Iterator
@@ -188,6 +189,12 @@ def _page_record(page: dict[str, Any], date: str) -> bytes:
     return format_record(fields, _HTTP_HEAD % page["n_bytes"] + page["payload"])
 
 
+def _page_id(stated: str) -> int | None:
+    """The id that a header states; null unless it is a 64-bit integer, as others may write it."""
+    is_valid = re.fullmatch(r"-?[0-9]{1,19}", stated) and -(1 << 63) <= int(stated) < 1 << 63
+    return int(stated) if is_valid else None
+
+
 def _record_row(frame: bytes | ValueError) -> dict[str, Any]:
     if isinstance(frame, ValueError):
         return {"error": str(frame)}
@@ -196,12 +203,11 @@ def _record_row(frame: bytes | ValueError) -> dict[str, Any]:
         digest = bare_sha1(fields.get("warc-payload-digest"))
     except ValueError as error:
         return {"error": str(error)}
-    page = fields.get(_PAGE_FIELD.lower(), "")
     return {
         "record_type": fields["warc-type"],
         "record_id": fields["warc-record-id"],
         "url": fields.get("warc-target-uri"),
-        "page_id": int(page) if page.removeprefix("-").isdecimal() else None,
+        "page_id": _page_id(fields.get(_PAGE_FIELD.lower(), "")),
         "refers_to_record": fields.get("warc-refers-to"),
         "payload_digest": digest,
         "payload": payload,
