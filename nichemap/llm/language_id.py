@@ -31,7 +31,7 @@ _EXCERPTS_PER_DOCUMENT = 6
 class Training:
     """The size of the network and of its training.
 
-    At most ``max_documents`` labelled rows are collected, ``documents_per_language`` of each
+    At most ``max_documents`` labelled rows are collected, up to ``documents_per_language`` of each
     language, and of each row six excerpts of 64 bytes from anywhere in its text.
     """
 
@@ -63,7 +63,7 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     The sample is chosen by a hash of the text, so it does not depend on ids or partitioning.
     Without such rows the model knows no language.
     """
-    sample = _excerpts(labelled, training).toArrow()
+    sample = training_excerpts(labelled, training).toArrow()
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     rng = np.random.default_rng(training.seed)
     network = random_network(training.n_units, len(languages), rng)
@@ -133,7 +133,13 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return judged.where(F.col("score") >= min_score).select("row.*")
 
 
-def _excerpts(labelled: DataFrame, training: Training) -> DataFrame:
+def training_excerpts(labelled: DataFrame, training: Training) -> DataFrame:
+    """The ``lang`` and ``excerpts`` of the texts that a model learns from.
+
+    A language has ``documents_per_language`` seats. Each text competes for one by its hash, and the
+    lowest hash takes it. Tasks settle their own rows first, so no language is gathered in one
+    place, and a text holds one seat at most, however often it is copied.
+    """
     usable = labelled.where(F.col("lang").isNotNull() & has_letter("text")).select(
         F.col("lang").cast("string"),
         F.col("text").cast("binary").alias("bytes"),
@@ -142,8 +148,10 @@ def _excerpts(labelled: DataFrame, training: Training) -> DataFrame:
     n_starts = F.greatest(F.length("bytes") - _EXCERPT_BYTES + 1, F.lit(1))
     starts = [F.pmod(F.hash("draw", F.lit(n)), n_starts) for n in range(_EXCERPTS_PER_DOCUMENT)]
     excerpts = F.array(*[F.substring("bytes", start + 1, _EXCERPT_BYTES) for start in starts])
-    drawn = usable.select("lang", "draw", excerpts.alias("excerpts"))
-    ranked = top_rows(drawn, ["draw"], training.documents_per_language, by=["lang"])
+    seat = F.pmod("draw", F.lit(training.documents_per_language)).alias("seat")
+    seated = usable.select("lang", "draw", seat, excerpts.alias("excerpts")).groupBy("lang", "seat")
+    drawn = seated.agg(F.min_by("excerpts", "draw").alias("excerpts"))
+    ranked = top_rows(drawn, ["seat"], training.documents_per_language, by=["lang"])
     return ranked.orderBy("rank", "lang").limit(training.max_documents)
 
 

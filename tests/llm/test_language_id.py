@@ -5,7 +5,7 @@ import pytest
 
 from nichemap.llm import gru, language_id, queries
 from nichemap.sources.tables import read_table
-from tests.llm.corpora import ODD_TEXTS, documents, sample_texts
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts
 from tests.support import values
 
 
@@ -61,6 +61,19 @@ def test_the_whole_text_counts_and_every_byte_is_labelled(spark, data_dir, model
     assert np.mean(head == "en") > 0.9 and np.mean(tail == "de") > 0.9
 
 
+def test_the_sample_is_bounded_and_copies_do_not_crowd_it(spark):
+    training = language_id.Training(documents_per_language=20)
+    rows = [(n, prose(3, seed=n % 300), "xx") for n in range(9_000)] + [(-1, "rare words", "yy")]
+
+    def sample(docs):
+        drawn = language_id.training_excerpts(docs, training).collect()
+        return [(row.lang, bytes(row.excerpts[0])) for row in drawn]
+
+    drawn = sample(documents(spark, rows))
+    assert len(drawn) == len(set(drawn)) == 21 and ("yy", b"rare words") in drawn
+    assert sample(documents(spark, rows[-301:]).repartition(7)) == drawn
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, [*enumerate([*ODD_TEXTS, "12 + 3"]), (None, "the"), (None, "the")])
     found = language_id.identify_languages(docs, model).collect()
