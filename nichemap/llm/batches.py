@@ -43,9 +43,9 @@ def slab_rows(texts: ArrowColumn, slab_bytes: int = SLAB_BYTES) -> Iterator[slic
     return (slice(low, high) for low, high in pairwise(cuts))
 
 
-def slabs(columns: Iterable[ArrowColumn]) -> Iterator[pa.Array]:
+def slabs(columns: Iterable[ArrowColumn], slab_bytes: int = SLAB_BYTES) -> Iterator[pa.Array]:
     """The texts of some batches, slab by slab."""
-    return (whole(texts[rows]) for texts in columns for rows in slab_rows(texts))
+    return (whole(texts[rows]) for texts in columns for rows in slab_rows(texts, slab_bytes))
 
 
 def positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

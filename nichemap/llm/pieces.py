@@ -27,6 +27,8 @@ _PROBE = "  The ﬁrst\tunsegmentable   antidisestablishmentarianism, 2048 \U000
 _UNDECODED_BYTE = re.compile(r"[\udc80-\udcff]")
 _ROWS_DECODED_AT_ONCE = 256
 _WORD_SLOT_BITS = 20
+# Encoding and decoding take about fifty times the text that they work on.
+_SLAB_BYTES = 512 << 10
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ def encode_pieces(text: Column | str, model: PieceModel, add_end: bool = True) -
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(model)
-        for texts in slabs(batches):
+        for texts in slabs(batches, _SLAB_BYTES):
             yield encoder.encode(_marked(texts), model.end_id if add_end else None)
 
     # The flag keeps Spark from encoding again for each expression that uses the ids.
@@ -104,7 +106,7 @@ def round_trip(text: Column | str, model: PieceModel) -> Column:
 
     def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = _encoder(model), _decoder(model)
-        for texts in slabs(batches):
+        for texts in slabs(batches, _SLAB_BYTES):
             ids = encoder.encode(_marked(texts), model.end_id)
             yield pa.StructArray.from_arrays([ids, decoder(ids)], ["ids", "decoded"])
 
