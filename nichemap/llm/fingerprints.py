@@ -3,42 +3,55 @@
 Whether a shingle is retained depends on that shingle alone. So a sketch grows with its text, the
 union of sketches is the sketch of the union, and a paragraph can be found within a book, where a
 sketch of fixed size would have kept none of its shingles.
+
+A shingle starts at every byte, so that a single sentence has dozens to draw from. If none is
+retained all the same, the text leaves a stamp: a hash of all of it, negative unlike any shingle's.
 """
 
+from collections.abc import Collection, Mapping
+
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from nichemap.kernels.arrow import from_lengths
 from nichemap.llm.corpus import or_empty
-from nichemap.llm.shingles import SHINGLE_WORDS, shingle_sets
+from nichemap.llm.shingles import SHINGLE_BYTES, byte_shingles, plain_texts
 
 SCALE = 8
 
 
-def sketch(text: Column | str, scale: int = SCALE, n_words: int = SHINGLE_WORDS) -> Column:
+def sketch(text: Column | str, scale: int = SCALE, n_bytes: int = SHINGLE_BYTES) -> Column:
     """About one in ``scale`` of a whole text's shingle hashes, ascending, as ``array<bigint>``.
 
-    Equal texts have equal sketches. A null or blank text has the empty sketch, and so may one of
-    very few words.
+    Texts that are equal but for ASCII case and white space have equal sketches. Only a null or
+    blank text has the empty sketch; one of very few words may have just its stamp.
     """
-    highest = ((1 << 63) - 1) // scale
 
     def retain(texts: pa.Array) -> pa.Array:
-        kept = [hashes[hashes <= highest] for hashes in shingle_sets(texts, n_words)]
+        kept = [_retained(plain, scale, n_bytes) for plain in plain_texts(texts)]
         return from_lengths(np.array(list(map(len, kept))), np.concatenate(kept))
 
     return F.arrow_udf(retain, "array<bigint>")(or_empty(text))
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
-    """The estimated share of one text's shingles that another holds; null for an empty ``part``."""
-    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
+    """The estimated share of one text's shingles that another holds; null for an empty ``part``.
+
+    A stamp gives 1 in a copy of its text. Elsewhere it tells nothing, and gives null.
+    """
+    share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
+    return _if_known(share, F.array_max(part))
 
 
 def resemblance(left: Column | str, right: Column | str) -> Column:
-    """The estimated Jaccard similarity of two texts. Equal sketches give 1, also if empty."""
+    """The estimated Jaccard similarity of two texts.
+
+    Texts without a retained shingle give 1 if they are equal, as two blank ones are, and else 0.
+    """
     shared, total = F.size(F.array_intersect(left, right)), F.size(left) + F.size(right)
     return F.when(total == 0, 1.0).otherwise(shared / (total - shared))
 
@@ -53,6 +66,44 @@ def as_hex(hashes: Column | str) -> Column:
     return F.lower(F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
 
 
+def comparison(
+    text: Column | str,
+    others: Mapping[str, Column | str],
+    with_fingerprint: Collection[str] = (),
+    scale: int = SCALE,
+    n_bytes: int = SHINGLE_BYTES,
+) -> Column:
+    """Sketch a text and some named ``others`` and compare them, in one worker.
+
+    The struct has the text's ``fingerprint``, ``near_<name>`` and ``contained_in_<name>`` for each
+    name, and ``<name>_fingerprint`` for those in ``with_fingerprint``. The values are those of
+    :func:`as_hex`, :func:`resemblance` and :func:`containment`, which cost far more per hash.
+    """
+    kinds = {"fingerprint": pa.string()}
+    for name in others:
+        kinds |= dict.fromkeys([f"near_{name}", f"contained_in_{name}"], pa.float64())
+    kinds |= {f"{name}_fingerprint": pa.string() for name in with_fingerprint}
+    names, struct = list(others), pa.struct(kinds)
+
+    def of_row(*plains: bytes) -> dict[str, str | float]:
+        own, *rest = (_retained(plain, scale, n_bytes) for plain in plains)
+        row = {"fingerprint": own.astype(">i8").tobytes().hex()}
+        for name, other in zip(names, rest):
+            shared = len(np.intersect1d(own, other, assume_unique=True))
+            either = len(own) + len(other) - shared
+            row[f"near_{name}"] = shared / either if either else 1.0
+            if shared or (len(own) and own[-1] >= 0):
+                row[f"contained_in_{name}"] = shared / len(own)
+            if name in with_fingerprint:
+                row[f"{name}_fingerprint"] = other.astype(">i8").tobytes().hex()
+        return row
+
+    def compare(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(of_row, *map(plain_texts, columns))), struct)
+
+    return F.arrow_udf(compare, from_arrow_type(struct))(*map(or_empty, [text, *others.values()]))
+
+
 def corpus_sketch(sketched: DataFrame) -> DataFrame:
     """The merge of a whole column ``sketch``. It grows with the corpus: each ``hash`` is a row."""
     return sketched.select(F.explode("sketch").alias("hash")).distinct()
@@ -62,9 +113,21 @@ def containment_in_corpus(sketched: DataFrame, corpus: DataFrame) -> DataFrame:
     """Per ``doc_id`` the estimated share, ``containment``, of its shingles that a corpus holds.
 
     ``corpus`` is a :func:`corpus_sketch`. Rows with the same id are pooled, and an empty sketch
-    gives null.
+    gives null, as does a stamp that the corpus lacks.
     """
     hashes = sketched.select("doc_id", F.explode_outer("sketch").alias("hash"))
     probed = hashes.join(corpus.select("hash", F.lit(True).alias("is_held")), "hash", "left")
     share = F.try_divide(F.count("is_held"), F.count("hash"))
-    return probed.groupBy("doc_id").agg(share.alias("containment"))
+    return probed.groupBy("doc_id").agg(_if_known(share, F.max("hash")).alias("containment"))
+
+
+def _retained(plain: bytes, scale: int, n_bytes: int) -> np.ndarray:
+    hashes = byte_shingles(plain, n_bytes)
+    low = np.sort(hashes.compress(hashes <= ((1 << 63) - 1) // scale))
+    if plain and not len(low):
+        return np.array([~(xxhash.xxh3_64_intdigest(plain) >> 1)], np.int64)
+    return np.concatenate([low[:1], low[1:][low[1:] != low[:-1]]])
+
+
+def _if_known(share: Column, highest_hash: Column) -> Column:
+    return F.when(highest_hash >= 0, share).otherwise(F.nullif(share, F.lit(0.0)))

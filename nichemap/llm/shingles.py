@@ -1,4 +1,4 @@
-"""Word shingles as 63-bit hashes."""
+"""Word and byte shingles as 63-bit hashes."""
 
 from collections.abc import Iterator
 
@@ -11,6 +11,8 @@ from nichemap.kernels.arrow import ArrowColumn
 from nichemap.llm.batches import slabs
 
 SHINGLE_WORDS = 5
+# Two or three words. Much shorter runs of bytes recur in unrelated texts.
+SHINGLE_BYTES = 16
 
 _ODD_FACTOR = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -43,6 +45,24 @@ def shingle_sets(texts: ArrowColumn, n_words: int = SHINGLE_WORDS) -> Iterator[n
             yield ordered[is_new]
 
 
+def plain_texts(texts: ArrowColumn) -> Iterator[bytes]:
+    """Each non-null text as its words, with A to Z in lower case and one blank between them."""
+    return (b" ".join(text.as_buffer().to_pybytes().lower().split()) for text in texts)
+
+
+def byte_shingles(plain: bytes, n_bytes: int = SHINGLE_BYTES) -> np.ndarray:
+    """The hash of every run of ``n_bytes`` in a plain text, in order. A shorter text has none."""
+    eights = np.ndarray(len(plain), "<u8", plain + bytes(7), strides=(1,))
+    shingles = np.zeros(max(len(plain) - n_bytes + 1, 0), np.uint64)
+    for offset in range(0, n_bytes, 8):
+        within = np.uint64((1 << 8 * min(n_bytes - offset, 8)) - 1)
+        shingles += eights[offset : offset + len(shingles)] & within
+        shingles *= _ODD_FACTOR
+        shingles ^= shingles >> np.uint64(29)
+    shingles *= _ODD_FACTOR
+    return (shingles >> np.uint64(1)).view(np.int64)
+
+
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words end to end, and the number of words in each text."""
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
