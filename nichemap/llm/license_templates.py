@@ -1,5 +1,7 @@
 """The wordings by which common licences are recognised, under their SPDX identifiers."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,8 @@ the above copyright notice, this list of conditions and the following disclaimer
 binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution."""
 
+_CC_TITLE = "Creative Commons Attribution{} 4.0 International Public License"
+
 # The standard headers, titles and granting paragraphs of the licences themselves.
 _PASSAGES = {
     "AGPL-3.0": [
@@ -59,6 +63,9 @@ _PASSAGES = {
         may be used to endorse or promote products derived from this software without specific prior
         written permission."""
     ],
+    "CC-BY-4.0": [_CC_TITLE.format("")],
+    "CC-BY-NC-4.0": [_CC_TITLE.format("-NonCommercial")],
+    "CC-BY-SA-4.0": [_CC_TITLE.format("-ShareAlike")],
     "GPL-2.0": [_GNU_HEADER.format("", 2), "GNU General Public License Version 2, June 1991"],
     "GPL-3.0": [_GNU_HEADER.format("", 3), "GNU General Public License Version 3, 29 June 2007"],
     "ISC": [
@@ -94,6 +101,8 @@ _PASSAGES = {
 def standard_templates(spark: SparkSession) -> DataFrame:
     """``license`` and ``text`` of the built-in wordings. Append rows to recognise more."""
     wordings = [(spdx, text) for spdx, texts in _PASSAGES.items() for text in texts]
+    for whole in resources.files(__package__).joinpath("license_texts").iterdir():
+        wordings.append((whole.name.removesuffix(".txt"), whole.read_text(encoding="utf-8")))
     for spdx, names in _NAMES.items():
         wordings.append((spdx, f"SPDX-License-Identifier: {spdx}"))
         wordings += [(spdx, sentence.format(name)) for name in names for sentence in _SENTENCES]

@@ -1,9 +1,9 @@
 """Find the licence of every file in a set of repositories, with DataFrame functions alone.
 
-Notices in a file, and licence files as a whole, are matched to templates by the cosine of sparse
-TF-IDF vectors. A file without a notice of its own inherits from the licence file in the nearest
-folder above it. Each distinct notice is scored once and each folder resolved once, however many
-files share them.
+Notices in a file, and comments and licence files as a whole, are matched to templates by the cosine
+of sparse TF-IDF vectors. A file without a notice of its own inherits from the licence file in the
+nearest folder above it. Each distinct notice is scored once and each folder resolved once, however
+many files share them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +24,16 @@ _CUES = ["licens", "licenc", "copyright", "rights reserved", "public domain", "r
 _TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)?"
 _SENTENCE_END = r"\n| (?<=[a-z]{2}\. )"
 _LINE_WITHOUT_WORDS = r"\n[^\p{L}\p{N}\n]*\n"
+# A run of line comments, or a block comment or docstring up to its end.
+_COMMENTS = [
+    r"(?:^[ \t]*+(?://|--|[#;%!])[^\n]*+\n?)++",
+    r"^[ \t]*+/\*.*?(?:\*/|\z)",
+    r"(?<=\s)/\*\s.*?(?:\*/|\z)",
+    r"<!--.*?(?:-->|\z)",
+    r"^[ \t]*+(?:\(\*.*?(?:\*\)|\z)|\{-.*?(?:-\}|\z))",
+    r"(\"{3}|'{3}).*?(?:\1|\z)",
+]
+_COMMENT = "(?ms)" + "|".join(_COMMENTS)
 
 
 def scan_licenses(
@@ -40,6 +50,9 @@ def scan_licenses(
     ``NOASSERTION`` and hides those further up. A null text has no notice; a row without repository
     or path neither inherits nor bequeaths. Repeated rows each get their result, other columns are
     ignored, and no rows give no rows.
+
+    Related licences share whole clauses. So a licence is ruled out if the longest passage that
+    matches it matches another one better.
     """
     steps = F.array_remove(F.split("path", "/"), "")
     is_license_file = or_empty(F.try_element_at(steps, F.lit(-1))).rlike(_LICENSE_FILE)
@@ -87,8 +100,9 @@ def _has_cue(text: Column) -> Column:
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:
-    """The sentences and paragraphs that may be notices, and the whole of a licence file."""
-    pieces = F.concat(F.split(text, _SENTENCE_END), F.split(text, _LINE_WITHOUT_WORDS))
+    """The sentences, paragraphs and comments that may be notices, and all of a licence file."""
+    comments = F.regexp_extract_all(text, F.lit(_COMMENT), 0)
+    pieces = F.concat(F.split(text, _SENTENCE_END), F.split(text, _LINE_WITHOUT_WORDS), comments)
     notices = F.when(_has_cue(text), F.filter(pieces, _has_cue))
     whole = F.when(is_license_file, F.array(text))
     return F.array_distinct(F.flatten(F.array_compact(F.array(notices, whole))))
@@ -135,22 +149,29 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_cosine: float)
     norm = F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
     in_templates = F.when(F.col("idf").isNotNull(), F.struct("term", "weight"))
     vectors = (
-        _term_frequencies(passages, "wording")
+        _term_frequencies(passages.withColumn("length", F.length("text")), "wording", "length")
         .join(rarity, "term", "left")
         .withColumn("weight", weight)
-        .groupBy("wording", "passage")
+        .groupBy("wording", "passage", "length")
         .agg(norm, F.collect_list(in_templates).alias("terms"))
     )
     cosine = F.round(F.sum(F.col("weight") * F.col("unit_weight") / F.col("norm")), 9)
     scored = (
-        vectors.select("wording", "passage", "norm", F.inline("terms"))
+        vectors.select("wording", "passage", "length", "norm", F.inline("terms"))
         .join(broadcast_if_small(units.drop("idf")), "term")
-        .groupBy("wording", "passage", "license", "template")
+        .groupBy("wording", "passage", "length", "license", "template")
         .agg(cosine.alias("cosine"))
         .where(F.col("cosine") >= min_cosine)
     )
+    in_passage = Window.partitionBy("wording", "passage").orderBy(_precedence())
+    candidates = (
+        scored.withColumn("is_first", F.row_number().over(in_passage) == 1)
+        .groupBy("wording", "license")
+        .agg(F.max("cosine").alias("cosine"), F.expr("max(struct(length, is_first)) AS longest"))
+        .where("longest.is_first")
+    )
     best = F.min_by(F.struct("license", "cosine"), _precedence()).alias("best")
-    return scored.groupBy("wording").agg(best).select("wording", "best.*")
+    return candidates.groupBy("wording").agg(best).select("wording", "best.*")
 
 
 def _precedence() -> Column:

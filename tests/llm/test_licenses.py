@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from importlib import resources
 from itertools import pairwise
 
 import pytest
@@ -56,6 +57,35 @@ def test_notices_and_the_nearest_licence_file(spark):
     assert Counter(results) == Counter((*row[:2], *row[3:]) for row in TREE)
 
 
+def whole_text(spdx):
+    return resources.files("nichemap.llm").joinpath(f"license_texts/{spdx}.txt").read_text("utf-8")
+
+
+def test_whole_licences_are_told_from_those_that_share_their_clauses(spark):
+    rows = []
+    for spdx in ("BSD-2-Clause", "BSD-3-Clause"):
+        # The holder is made up for the test.
+        terms = whole_text(spdx).replace("the copyright holder", "Acme Gadget Works")
+        text = f"Copyright (c) 2020 Acme Gadget Works\nAll rights reserved.\n\n{terms}"
+        lines = text.splitlines(keepends=True)
+        files = {
+            "LICENSE": text,
+            "src/heir.c": "int x;",
+            "hash.py": "".join(f"# {line}" for line in lines) + prose(2_000, 1),
+            "slash.go": "".join(f"// {line}" for line in [f"{prose(40, 2)}\n", "\n", *lines]),
+            "star.c": "/*\n" + "".join(f" * {line}" for line in lines) + f" */\n{prose(2_000, 3)}",
+            "page.html": f"{prose(2_000, 4)}\n<!--\n{text}-->",
+            "doc.py": f'"""{text}"""\n{prose(2_000, 5)}',
+        }
+        rows += [(None, spdx, path, content) for path, content in files.items()]
+    others = """Apache-2.0 CC-BY-SA-4.0 CC0-1.0 GPL-2.0 GPL-3.0 ISC LGPL-2.1 LGPL-3.0 MIT MPL-2.0
+                Unlicense""".split()
+    rows += [(None, spdx, "LICENSE", whole_text(spdx)) for spdx in others]
+    rows.append((None, "MIT", "long.py", "# Released under the MIT License.\n" + "# x\n" * 50_000))
+    found = values(scan_licenses(documents(spark, rows, FILES)), "repository", "path", "license")
+    assert Counter(found) == Counter((spdx, path, spdx) for _, spdx, path, _ in rows)
+
+
 def test_the_cosine_is_that_of_tf_idf_vectors(spark, as_if_large):
     templates = {"A": "free licence for all for ever", "B": "closed licence for none"}
     notice = "a free free licence for all"
