@@ -23,7 +23,7 @@ from nichemap.llm.corpus import store, surviving_rows
 from nichemap.llm.shared_shingles import shared_shingles
 from nichemap.llm.shingles import SHINGLE_WORDS
 from nichemap.llm.signatures import prefix_signatures
-from nichemap.operators.components import connected_components
+from nichemap.operators.components import components_of_one_graph
 from nichemap.operators.joins import broadcast_if_small, union_all
 from nichemap.session import with_enough_tasks
 
@@ -169,8 +169,7 @@ def _components(classes: DataFrame, similarity: Similarity) -> DataFrame | None:
         is_last = attempt > 0 and not _PAIRS_PER_HOLDER * n_holders < n_pairs < pairs_before / 2
         pairs = _pairs_across(holders, crowds, similarity) if is_last else _stars(holders, crowds)
         links.append(store(_verified(pairs, classes, similarity).select("a", "b")))
-        graph = union_all(links).withColumn("graph", F.lit(0))
-        roots = store(connected_components(graph).drop("graph"))
+        roots = store(components_of_one_graph(union_all(links)))
         if is_last:
             return roots
         pairs_before, still_open = n_pairs, postings.join(crowds, "signature", "left_semi")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nichemap.operators.audiences import Graph
-from nichemap.operators.components import connected_components
+from nichemap.operators.components import components_of_one_graph
 from nichemap.operators.joins import attach, broadcast_if_small, union_all
 from nichemap.operators.ranking import with_shared_rank
 from nichemap.session import run_together
@@ -37,7 +37,7 @@ def centrality(graph: Graph, damping: float = DAMPING) -> DataFrame:
     scores, roots = run_together(
         nodes.sparkSession,
         lambda: _page_scores(links, degrees, damping),
-        lambda: spool(connected_components(links.withColumn("graph", F.lit(0)))),
+        lambda: spool(components_of_one_graph(links)),
     )
     measured = spool(
         nodes.join(degrees.join(scores, "node").join(roots, "node"), "node", "left")

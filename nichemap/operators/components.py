@@ -10,6 +10,8 @@ from nichemap.sources.scratch import spool
 
 # Links of one graph that a task resolves in memory.
 LINKS_PER_TASK = 2_000_000
+# The same for a lone graph, whose task keeps all other cores waiting.
+REMAINDER_LINKS = 1_000
 
 
 def connected_components(
@@ -21,12 +23,30 @@ def connected_components(
     hash. That removes a fixed share of the nodes per step whatever the shape of the graph
     (Bögeholz et al. 2020), so even one long chain takes only logarithmically many steps.
     """
-    ends = links.selectExpr("graph", "least(a, b) AS a", "greatest(a, b) AS b")
-    links = spool(ends.where("a <> b").distinct())
+    links = _distinct_links(links)
     oversized = links.groupBy("graph").count().where(F.col("count") > links_per_task)
     if links.count() <= links_per_task or oversized.isEmpty():
         return links.groupBy("graph").applyInArrow(_resolve, "graph int, node bigint, root bigint")
+    return _contract(links, links_per_task, step)
+
+
+def components_of_one_graph(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+    """For links ``a``, ``b``: each linked ``node`` and its component's least, ``root``.
+
+    A lone graph cannot be dealt out by graph. So all tasks contract it together at any size, and
+    go on until at most ``remainder_links`` links are left for one of them.
+    """
+    lone = _distinct_links(links.withColumn("graph", F.lit(0)))
+    return _contract(lone, remainder_links, 0).drop("graph")
+
+
+def _distinct_links(links: DataFrame) -> DataFrame:
+    ends = links.selectExpr("graph", "least(a, b) AS a", "greatest(a, b) AS b")
+    return spool(ends.where("a <> b").distinct())
+
 
+def _contract(links: DataFrame, links_per_task: int, step: int) -> DataFrame:
+    """Merge neighbours once, and give each node the root of the node that it merged into."""
     merged = _merge_neighbours(links, step)
     for end in ("a", "b"):
         renamed = merged.withColumnRenamed("node", end).hint("merge")

@@ -12,7 +12,7 @@ from nichemap.llm import jaccard_join, queries, queries_sql
 from nichemap.llm.jaccard_join import Similarity
 from nichemap.llm.signatures import prefix_signatures
 from tests.llm.corpora import ODD_TEXTS, documents, prose
-from tests.support import assert_same_rows, run_sql, values
+from tests.support import assert_same_rows, links_resolved_in_tasks, run_sql, values
 
 
 def shingles(text, n):
@@ -97,3 +97,11 @@ def test_one_row_of_each_group_stays_among_null_and_repeated_ids(spark):
 def test_tables_without_words_or_rows(spark):
     assert values(jaccard_join.drop_near_duplicates(documents(spark, [(1, "")])), "doc_id") == [1]
     assert jaccard_join.near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_pairs_of_near_copies_are_not_gathered_in_one_task(spark, monkeypatch):
+    rows = [(n, prose(60 + n % 2, n // 2)) for n in range(40)]
+    n_resolved = links_resolved_in_tasks(spark, monkeypatch)
+    found = jaccard_join.near_duplicate_groups(documents(spark, rows))
+    assert values(found, "doc_id", "component_id") == [(n, n - n % 2) for n in range(40)]
+    assert n_resolved.value == 0

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from nichemap.kernels.arrow import from_matrix, to_matrix
+from nichemap.operators import components
 from nichemap.operators.tiles import compare_in_tiles
 from nichemap.sources import schemas
 from nichemap.sources.scratch import spool
@@ -185,6 +186,18 @@ def estimates_of_steps(monkeypatch: pytest.MonkeyPatch, module: str) -> list[int
     return estimates
 
 
+def links_resolved_in_tasks(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Accumulator:
+    """A counter of the links that reach a task together with all the rest of their graph."""
+    n_links, resolve = spark.sparkContext.accumulator(0), components._resolve
+
+    def counted(links):
+        n_links.add(len(links))
+        return resolve(links)
+
+    monkeypatch.setattr(components, "_resolve", counted)
+    return n_links
+
+
 def pairs_in_tiles(
     spark: SparkSession, monkeypatch: pytest.MonkeyPatch, module: str
 ) -> Accumulator:
