@@ -11,7 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nichemap.llm import exact_dedup, jaccard_join, language_id, mixing, repeats, token_store, warc
+from nichemap.llm import (
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    mixing,
+    repeats,
+    simhash,
+    token_store,
+    warc,
+)
 from nichemap.llm.byte_pairs import encode_tokens
 from nichemap.llm.corpus import store
 from nichemap.llm.pieces import load_piece_model, round_trip
@@ -110,6 +119,13 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SimHash, and its group of fingerprints that differ in two bits or fewer."""
+    groups = simhash.simhash_groups(read_table(spark, sf_dir, "documents"))
+    fingerprint = simhash.as_hex("fingerprint").alias("fingerprint")
+    return groups.select("doc_id", fingerprint, "component_id")
+
+
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive every page, and report each record as it is read back."""
     folder = scratch_folder(spark, "archives")
