@@ -10,7 +10,7 @@ from nichemap.operators.joins import attach, broadcast_if_small
 from nichemap.operators.subsets import REVIEW_KEYS
 from nichemap.operators.thresholds import both_entities
 from nichemap.settings import Thresholds
-from nichemap.sources.scratch import spool
+from nichemap.sources.scratch import release, spool
 
 # Links that one task peels in memory.
 LINKS_PER_BLOCK = 1_000_000
@@ -39,16 +39,17 @@ def activity_core(
     pairs = reviews.dropna(subset=REVIEW_KEYS).groupBy("business_id", "user_id")
     links = _with_spare_reviews(spool(pairs.agg(F.count("*").alias("n"))), thresholds)
     is_small, is_lost = F.col("business_links") <= _FEW_USERS, F.col("is_lost")
-    n_small = links.where(is_small).count()
+    stored, n_small = links, links.where(is_small).count()
     while True:
         judged = links.withColumn("is_lost", F.expr("business_spare < 0 OR user_spare < 0"))
         block = F.pmod(F.xxhash64("business_id"), F.lit(n_small // links_per_block + 1))
         peeled = judged.where(is_small).groupBy(block).applyInArrow(_peel_block, judged.schema)
         judged = spool(judged.where(~is_small).unionByName(peeled))
+        release(stored)
         n_lost, n_small = judged.agg(F.count_if(is_lost), F.count_if(is_small & ~is_lost)).first()
         if n_lost == 0:
             break
-        links = _after_losses(judged)
+        stored, links = judged, _after_losses(judged)
     entities = judged.select(both_entities(), "n").groupBy("entity", "id")
     return entities.agg(F.sum("n").alias("n_reviews"))
 

@@ -8,7 +8,7 @@ from nichemap.operators.components import components_of_one_graph
 from nichemap.operators.joins import attach, broadcast_if_small, union_all
 from nichemap.operators.ranking import with_shared_rank
 from nichemap.session import run_together
-from nichemap.sources.scratch import spool
+from nichemap.sources.scratch import release, spool
 
 DAMPING = 0.85
 RELATIVE_ERROR = 2e-5
@@ -72,9 +72,11 @@ def _page_scores(links: DataFrame, degrees: DataFrame, damping: float) -> DataFr
         {"residual": F.lit(1 - damping), **dict.fromkeys(["score", "way", "effect"], F.lit(0.0))}
     )
     residual, image = F.col("residual"), F.col("residual") - damping * F.col("received")
-    state, energy_before, stride = start, None, None
+    state, stored, energy_before, stride = start, None, None, None
     while True:
         state = spool(_with_received(state, links))
+        release(stored)
+        stored = state
         weighed = residual / F.col("weighted_degree")
         energy, curvature, worst = state.agg(
             F.sum(weighed * residual), F.sum(weighed * image), F.max(F.abs(residual))

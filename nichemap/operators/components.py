@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nichemap.kernels.forest import unite
-from nichemap.sources.scratch import spool
+from nichemap.sources.scratch import release, spool
 
 # Links of one graph that a task resolves in memory.
 LINKS_PER_TASK = 2_000_000
@@ -47,11 +47,12 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 def _contract(links: DataFrame, links_per_task: int, step: int) -> DataFrame:
     """Merge neighbours once, and give each node the root of the node that it merged into."""
-    merged = _merge_neighbours(links, step)
+    stored, merged = links, _merge_neighbours(links, step)
     for end in ("a", "b"):
         renamed = merged.withColumnRenamed("node", end).hint("merge")
         links = links.join(renamed, ["graph", end]).drop(end).withColumnRenamed("merged", end)
     roots = spool(connected_components(links, links_per_task, step + 1))
+    release(stored)
     return merged.join(
         roots.withColumnRenamed("node", "merged").hint("merge"), ["graph", "merged"], "left"
     ).select("graph", "node", F.coalesce("root", "merged").alias("root"))
@@ -63,7 +64,9 @@ def _merge_neighbours(links: DataFrame, step: int) -> DataFrame:
     hub = F.min_by("option", F.xxhash64("option", F.lit(step))).alias("hub")
     choices = spool(options.groupBy("graph", "node").agg(hub))
     names = spool(choices.groupBy("graph", "hub").agg(F.min("node").alias("merged")))
-    return spool(choices.join(names.hint("merge"), ["graph", "hub"]).drop("hub"))
+    merged = spool(choices.join(names.hint("merge"), ["graph", "hub"]).drop("hub"))
+    release(choices, names)
+    return merged
 
 
 def _resolve(links: pa.Table) -> pa.Table:

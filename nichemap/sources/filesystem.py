@@ -8,20 +8,21 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path in its form."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def require_different(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Refuse a job that would replace its own input; Spark would empty it before reading."""
-    located = (_locate(spark, folder) for folder in (input_dir, output_dir))
+    located = (locate(spark, folder) for folder in (input_dir, output_dir))
     source, target = (system.makeQualified(path).toString().rstrip("/") for system, path in located)
     if source == target:
         raise ValueError(f"The output folder must differ from the input folder {input_dir}")
@@ -29,15 +30,15 @@ def require_different(spark: SparkSession, input_dir: str, output_dir: str) -> N
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last parts of the paths that match a glob pattern."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return [status.getPath().getName() for status in system.globStatus(location) or []]
 
 
 def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the part files that a Spark writer has just made the suffix of their real format."""
-    system, pattern = _locate(spark, f"{folder}/part-*{old}")
+    system, pattern = locate(spark, f"{folder}/part-*{old}")
     for status in system.globStatus(pattern) or []:
-        _, renamed = _locate(spark, status.getPath().toString().removesuffix(old) + new)
+        _, renamed = locate(spark, status.getPath().toString().removesuffix(old) + new)
         if not system.rename(status.getPath(), renamed):
             raise OSError(f"Could not name a file {renamed.toString()}")
 
@@ -55,18 +56,18 @@ def fingerprint(spark: SparkSession, path: str) -> list[int] | None:
 
     Object stores keep no time for a folder, so that of its success marker is taken.
     """
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return None
     content = system.getContentSummary(location)
-    _, dated = _locate(spark, path if system.isFile(location) else f"{path}/_SUCCESS")
+    _, dated = locate(spark, path if system.isFile(location) else f"{path}/_SUCCESS")
     written_at = system.getFileStatus(dated).getModificationTime() if system.exists(dated) else 0
     return [content.getFileCount(), content.getLength(), written_at]
 
 
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small JSON document, replacing an earlier one."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(json.dumps(document, indent=2, ensure_ascii=False).encode())
@@ -76,7 +77,7 @@ def write_document(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_document(spark: SparkSession, path: str) -> Any:
     """Read a small JSON document."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

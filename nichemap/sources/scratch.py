@@ -7,12 +7,18 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nichemap.sources.filesystem import locate
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _choosing_root = threading.Lock()
 
+# The folder of each table that this process has spooled. No other folder is ever deleted.
+_spooled: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _root(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``."""
@@ -44,15 +50,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame, *partition_by: str) -> DataFrame:
+def spool(rows: DataFrame, *partition_by: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table.
 
     This starts slower than a checkpoint but suits long tables: it is compact, later scans read
     only what they need, and Spark plans joins with its true size.
     """
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _spooled[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame | None) -> None:
+    """Delete tables that :func:`spool` returned and that no plan will read again.
+
+    A loop calls this for each step once the next is stored. Anything else is left alone.
+    """
+    for table in tables:
+        if table is not None and (path := _spooled.pop(table, None)):
+            system, location = locate(table.sparkSession, path)
+            system.delete(location, True)
 
 
 class GrowingTable:
