@@ -1,18 +1,22 @@
 """What the corpus operators share: telling rows apart, storing steps and applying verdicts."""
 
 import math
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichemap.operators.joins import broadcast_if_small
 from nichemap.session import task_count, with_defaults
 from nichemap.sources.scratch import spool
 
-_WHILE_STORING = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Per session in which steps are being stored: how many, and its own value of the setting.
+_storing: dict[SparkSession, tuple[int, str]] = {}
+_counting = threading.Lock()
 
 
 def or_empty(text: Column | str) -> Column:
@@ -46,15 +50,26 @@ def store(rows: DataFrame) -> DataFrame:
     Shuffles of a corpus are as large as the corpus. Left to the garbage collector, those of
     consecutive steps would pile up on the executors' disks.
     """
-    conf = with_defaults(rows.sparkSession).conf
-    before = {key: conf.get(key) for key in _WHILE_STORING}
+    with _freeing_shuffles(with_defaults(rows.sparkSession)):
+        return spool(rows, compression="zstd")
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has this switch per session only. It changes no result, and the last out resets it."""
+    with _counting:
+        n_steps, before = _storing.get(spark, (0, spark.conf.get(_CLEANUP_SETTING)))
+        _storing[spark] = n_steps + 1, before
+        spark.conf.set(_CLEANUP_SETTING, "true")
     try:
-        for key, value in _WHILE_STORING.items():
-            conf.set(key, value)
-        return spool(rows)
+        yield
     finally:
-        for key, value in before.items():
-            conf.set(key, value)
+        with _counting:
+            n_steps, _ = _storing.pop(spark)
+            if n_steps > 1:
+                _storing[spark] = n_steps - 1, before
+            else:
+                spark.conf.set(_CLEANUP_SETTING, before)
 
 
 def surviving_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
