@@ -4,6 +4,10 @@ Documents with equal sets of shingles form one class, and only classes are compa
 the classes that share a signature (see :mod:`~nichemap.llm.signatures`), and every link is verified
 on the whole sets, however long the texts. Shingles are compared by 63-bit hashes.
 
+The smaller set of a link holds the shared signature *early*: with the reach that a partner of its
+own size would need (Xiao et al. 2008). So two late holders are never paired, and a holder goes
+if even the smallest early one is too large for it. Pages that share only a template form no pairs.
+
 A text that is null or has no words has the empty set and is linked with nothing. Rows with a null
 or repeated ``doc_id`` are judged by their own text. Other columns are ignored.
 """
@@ -104,7 +108,8 @@ def similar_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     classes = _classes(shared_shingles(docs, similarity.n_words, similarity.ratio))
     holders = _with_roots(_postings(classes, similarity), None)
     crowds = _open_signatures(holders, F.col("node"))
-    links = _verified(_pairs_across(holders, crowds, similarity), classes, similarity)
+    pairs = _pairs_across(_hopeful(holders, crowds, similarity), similarity)
+    links = _verified(pairs, classes, similarity)
     return links.select(
         F.least("first_a", "first_b")["doc_id"].alias("class_id"),
         F.greatest("first_a", "first_b")["doc_id"].alias("other_class_id"),
@@ -152,7 +157,8 @@ def _postings(classes: DataFrame, similarity: Similarity) -> DataFrame:
                 yield listed(batch[start : start + _CLASSES_AT_ONCE])
 
     sets = with_enough_tasks(classes.select("node", "n_shingles", "tokens", "frequencies"))
-    return store(sets.mapInArrow(in_partition, _POSTINGS))
+    is_early = similarity.is_reached(F.col("reach"), 2 * F.col("n_shingles"))
+    return store(sets.mapInArrow(in_partition, _POSTINGS)).withColumn("is_early", is_early)
 
 
 def _components(classes: DataFrame, similarity: Similarity) -> DataFrame | None:
@@ -167,12 +173,14 @@ def _components(classes: DataFrame, similarity: Similarity) -> DataFrame | None:
         if not n_pairs:
             return roots
         is_last = attempt > 0 and not _PAIRS_PER_HOLDER * n_holders < n_pairs < pairs_before / 2
-        pairs = _pairs_across(holders, crowds, similarity) if is_last else _stars(holders, crowds)
+        members = _hopeful(holders, crowds, similarity)
+        pairs = _pairs_across(members, similarity) if is_last else _stars(members)
         links.append(store(_verified(pairs, classes, similarity).select("a", "b")))
         roots = store(components_of_one_graph(union_all(links)))
         if is_last:
             return roots
-        pairs_before, still_open = n_pairs, postings.join(crowds, "signature", "left_semi")
+        still_open = _hopeful(postings, crowds, similarity).select(postings.columns)
+        pairs_before = n_pairs
 
 
 def _with_roots(nodes: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -183,11 +191,15 @@ def _with_roots(nodes: DataFrame, roots: DataFrame | None) -> DataFrame:
 
 
 def _open_signatures(holders: DataFrame, merit: Column) -> DataFrame:
-    """The signatures held in several components, with the ``largest`` of these and a ``leader``."""
+    """The signatures held in several components, with the ``largest`` of these and a ``leader``.
+
+    ``least_size`` is that of the smallest early holder. A signature without one makes no link.
+    """
     shares = holders.groupBy("signature", "root").agg(
         F.count("*").cast("double").alias("n"),
         F.max_by("node", merit).alias("leader"),
         F.max(merit).alias("merit"),
+        F.min(F.when(F.col("is_early"), F.col("n_shingles"))).alias("least_size"),
     )
     crowds = shares.groupBy("signature").agg(
         F.sum("n").alias("n_holders"),
@@ -196,40 +208,55 @@ def _open_signatures(holders: DataFrame, merit: Column) -> DataFrame:
         F.max_by("leader", "merit").alias("leader"),
         F.max_by("root", "merit").alias("leader_root"),
         F.count("*").alias("n_components"),
+        F.min("least_size").alias("least_size"),
     )
-    return broadcast_if_small(store(crowds.where("n_components > 1")), _BROADCAST_BYTES)
+    still_open = crowds.where("n_components > 1 AND least_size IS NOT NULL")
+    return broadcast_if_small(store(still_open), _BROADCAST_BYTES)
 
 
-def _stars(holders: DataFrame, crowds: DataFrame) -> DataFrame:
+def _hopeful(holders: DataFrame, crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """The holders of open signatures whose reach is enough for the smallest possible partner."""
+    total_size = F.col("n_shingles") + F.col("least_size")
+    members = holders.join(crowds, "signature")
+    return members.where(similarity.is_reached(F.col("reach"), total_size))
+
+
+def _stars(members: DataFrame) -> DataFrame:
     """Each holder with its signature's leader, unless they are connected already."""
-    apart = holders.join(crowds, "signature").where("root <> leader_root")
-    return apart.selectExpr("node AS a", "leader AS b").distinct()
+    return members.where("root <> leader_root").selectExpr("node AS a", "leader AS b").distinct()
 
 
-def _pairs_across(holders: DataFrame, crowds: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs from different components that share a signature early enough to be similar.
+def _pairs_across(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs from different components that share a signature early enough to be similar."""
+    total_size = F.col("a.n_shingles") + F.col("b.n_shingles")
+    return (
+        _meetings(members)
+        .where("a.root < b.root OR NOT b.is_outside")
+        .where(similarity.is_reached(F.least("a.reach", "b.reach"), total_size))
+        .selectExpr("least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b")
+        .distinct()
+    )
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Two holders ``a`` and ``b`` of a signature, of which at least one is early.
 
     Only holders outside a signature's largest component look for partners, so the pairs within
     that component are never formed.
     """
     members = store(
-        holders.join(crowds, "signature").select(
-            *["signature", "node", "root", "n_shingles", "reach"],
+        members.select(
+            *["signature", "node", "root", "n_shingles", "reach", "is_early"],
             (F.col("root") != F.col("largest")).alias("is_outside"),
             F.ceil(F.col("n_holders") / _HOLDERS_PER_TILE).alias("n_tiles"),
         )
     )
     every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
-    seekers = members.where("is_outside").withColumn("tile", every_tile).alias("a")
+    wanted = F.expr("explode(if(is_early, array(true, false), array(true)))")
+    seekers = members.where("is_outside").withColumn("tile", every_tile)
+    seekers = seekers.withColumn("is_early", wanted).alias("a")
     sought = members.withColumn("tile", F.pmod(F.xxhash64("node"), "n_tiles")).alias("b")
-    total_size = F.col("a.n_shingles") + F.col("b.n_shingles")
-    return (
-        seekers.join(sought, ["signature", "tile"])
-        .where("a.root < b.root OR NOT b.is_outside")
-        .where(similarity.is_reached(F.least("a.reach", "b.reach"), total_size))
-        .selectExpr("least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b")
-        .distinct()
-    )
+    return seekers.join(sought, ["signature", "tile", "is_early"])
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:

@@ -11,7 +11,8 @@ import pytest
 from nichemap.llm import jaccard_join, queries, queries_sql
 from nichemap.llm.jaccard_join import Similarity
 from nichemap.llm.signatures import prefix_signatures
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts
+from tests.llm.definitions import smallest_reachable
 from tests.support import assert_same_rows, links_resolved_in_tasks, run_sql, values
 
 
@@ -38,9 +39,36 @@ def test_similar_sets_always_share_a_signature_with_enough_reach(threshold):
         assert any(min(left[s], right[s]) >= n_shared for s in left.keys() & right.keys())
 
 
-def test_sample_documents_match_the_sql(spark, data_dir):
-    expected = run_sql(queries_sql.NEAR_DUPLICATE_COMPONENTS, data_dir)
-    assert_same_rows(queries.near_duplicates(spark, data_dir), expected)
+def components_of_all_pairs(texts):
+    sets = [shingles(text, 5) for text in texts]
+    shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(range(len(sets)), 2)}
+    links = [p for p, n in shared.items() if n and 9 * n >= 4 * sum(len(sets[end]) for end in p)]
+    return list(zip(range(len(sets)), map(len, sets), smallest_reachable(len(sets), links)))
+
+
+def test_sample_documents_match_the_sql_and_all_pairs(spark, data_dir):
+    found, texts = queries.near_duplicates(spark, data_dir), sample_texts(data_dir)
+    assert_same_rows(found, run_sql(queries_sql.NEAR_DUPLICATE_COMPONENTS, data_dir))
+    assert values(found) == components_of_all_pairs([texts[n] for n in range(len(texts))])
+
+
+@pytest.mark.parametrize("own_words", [[30], range(15, 45)])
+def test_pages_that_share_a_template_are_not_all_paired(spark, monkeypatch, own_words):
+    formed = []
+
+    def counting(step):
+        def counted(members):
+            formed.append((pairs := step(members)).count())
+            return pairs
+
+        return counted
+
+    for name in ("_stars", "_meetings"):
+        monkeypatch.setattr(jaccard_join, name, counting(getattr(jaccard_join, name)))
+    pages = [f"{prose(174, -1)} {prose(own_words[n % len(own_words)], n + 2)}" for n in range(600)]
+    groups = jaccard_join.near_duplicate_groups(documents(spark, enumerate(pages)))
+    assert values(groups, "doc_id", "n_shingles", "component_id") == components_of_all_pairs(pages)
+    assert sum(formed) <= 4 * len(pages)
 
 
 def test_links_and_components_around_the_threshold(spark, as_if_large):
