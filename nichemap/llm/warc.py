@@ -1,7 +1,8 @@
 """Write web pages as Zstandard WARC archives, and read such archives back.
 
 Files pass through Spark's own readers and writers. So they may lie on any file system that Spark
-reaches, and a failed task leaves no partial archive.
+reaches, and a failed task leaves no partial archive. Spark reads a binary file only as a whole, so
+the task streams a large one itself, from any file system that PyArrow knows.
 """
 
 import re
@@ -13,6 +14,7 @@ from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +24,7 @@ from nichemap.llm.batches import SLAB_BYTES, slab_rows
 from nichemap.llm.corpus import or_empty, store
 from nichemap.llm.warc_format import (
     EMPTY_FRAME,
+    MAX_RECORD_BYTES,
     bare_sha1,
     compress_archive,
     decompress_archive,
@@ -79,30 +82,47 @@ def write_archives(
     filesystem.change_suffixes(pages.sparkSession, folder, ".txt", SUFFIX)
 
 
-def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """One row per record of the ``.warc.zst`` files at a path, each file under 2 GB.
+def read_archives(
+    spark: SparkSession,
+    path: str,
+    strict: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    buffered_bytes: int = ARCHIVE_BYTES,
+) -> DataFrame:
+    """One row per record of the ``.warc.zst`` files at a path, which may have any size.
 
     The columns are those of ``RECORDS``. ``payload`` lacks the HTTP header, and ``payload_digest``
     is the stated SHA-1 in hexadecimal, checked unless the record is a revisit. A fault fails the
-    job, or without ``strict`` gives a row with only ``archive``, ``offset`` and ``error``.
+    job, or without ``strict`` gives a row with only ``archive``, ``offset`` and ``error``. A record
+    over ``max_record_bytes`` is a fault, so a lower limit guards against decompression bombs.
+
+    Of a file over ``buffered_bytes``, a task holds only the records that it is working on.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
-    def rows_of(name: str, content: pa.Buffer) -> Iterator[tuple[dict[str, Any], int]]:
-        for offset, frame in decompress_archive(memoryview(content).cast("B")):
-            row = _record_row(frame)
-            if strict and "error" in row:
-                raise ValueError(f"{name}, byte {offset}: {row['error']}")
-            yield row | {"archive": name, "offset": offset}, len(row.get("error", frame))
+    def rows_of(name: str, content: pa.BinaryScalar) -> Iterator[tuple[dict[str, Any], int]]:
+        with pa.BufferReader(content.as_buffer()) if content.is_valid else _stream(name) as archive:
+            for offset, frame in decompress_archive(archive, max_record_bytes):
+                row = _record_row(frame)
+                if strict and "error" in row:
+                    raise ValueError(f"{name}, byte {offset}: {row['error']}")
+                yield row | {"archive": name, "offset": offset}, len(row.get("error", frame))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for rows in _filled(rows_of(name, content.as_buffer()), SLAB_BYTES):
+                for rows in _filled(rows_of(name, content), SLAB_BYTES):
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
-    return files.select("path", "content").mapInArrow(unpack, RECORDS)
+    buffered = files.where(F.col("length") <= buffered_bytes).select("path", "content")
+    streamed = files.where(F.col("length") > buffered_bytes).select("path", F.lit(None))
+    return buffered.union(streamed).mapInArrow(unpack, RECORDS)
+
+
+def _stream(name: str) -> pa.NativeFile:
+    system, path = FileSystem.from_uri(quote(name, safe=":/@"))
+    return system.open_input_stream(path, compression=None, buffer_size=SLAB_BYTES)
 
 
 def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:

@@ -7,12 +7,14 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator, Mapping, Sequence
+from typing import BinaryIO
 
 import zstandard
 
 DICTIONARY_MAGIC = 0x184D2A5D
 EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0)
-MAX_RECORD_BYTES = 1 << 30
+# The largest value that a Spark row can hold, so every record that was written can be read.
+MAX_RECORD_BYTES = (1 << 31) - 1
 
 _SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
 _DICTIONARY_BYTES = 32 << 10
@@ -99,56 +101,63 @@ def compress_archive(records: Sequence[bytes]) -> bytes:
     return b"".join([*frames, *map(compressor.compress, records)])
 
 
-def decompress_archive(archive: memoryview) -> Iterator[tuple[int, bytes | ValueError]]:
+def decompress_archive(
+    archive: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES
+) -> Iterator[tuple[int, bytes | ValueError]]:
     """The offset of each record's frame, with its content or with what is wrong with it.
 
-    A damaged frame costs one record. Once the end of a frame or the dictionary cannot be read,
-    nothing after it can, and that error is the last entry.
+    The archive is read one frame at a time. A damaged frame costs one record. Once the end of a
+    frame or the dictionary cannot be read, nothing after it can, and that error is the last entry.
     """
     decompressor, start = zstandard.ZstdDecompressor(), 0
-    while start < len(archive):
+    while opening := archive.read(4):
+        magic = int.from_bytes(opening, "little")
         try:
-            magic, end = _measure_frame(archive, start)
+            frame = b"".join(_frame_parts(archive, opening))
             if magic == DICTIONARY_MAGIC:
                 if start:
                     raise ValueError("dictionary frame after the start of the archive")
-                decompressor = _with_dictionary(archive[8:end])
-        except (ValueError, struct.error, zstandard.ZstdError) as error:
+                decompressor = _with_dictionary(frame[8:])
+        except (ValueError, zstandard.ZstdError) as error:
             yield start, ValueError(f"unreadable frame: {error}")
             return
         if magic not in _SKIPPABLE_MAGICS:
             try:
-                yield start, _decompress(decompressor, archive[start:end])
+                yield start, _decompress(decompressor, frame, max_record_bytes)
             except (ValueError, zstandard.ZstdError) as error:
                 yield start, ValueError(f"damaged frame: {error}")
-        start = end
+        start += len(frame)
 
 
-def _measure_frame(archive: memoryview, start: int) -> tuple[int, int]:
-    """A frame's magic number and its end, from its header and those of its blocks."""
-    magic, skipped = struct.unpack_from("<II", archive, start)
-    if magic in _SKIPPABLE_MAGICS:
-        end = start + 8 + skipped
-    else:
-        has_checksum = zstandard.get_frame_parameters(archive[start:]).has_checksum
-        end, is_last = start + zstandard.frame_header_size(archive[start:]), False
-        while not is_last and end <= len(archive):
-            block = int.from_bytes(archive[end : end + 3], "little")
-            is_last, is_one_repeated_byte = block & 1, block >> 1 & 3 == 1
-            end += 3 + (1 if is_one_repeated_byte else block >> 3)
-        end += 4 * has_checksum
-    if end > len(archive):
-        raise ValueError("the archive is cut off")
-    return magic, end
-
-
-def _with_dictionary(content: memoryview) -> zstandard.ZstdDecompressor:
+def _frame_parts(archive: BinaryIO, opening: bytes) -> Iterator[bytes]:
+    """The frame that has this magic number, as far as its header and those of its blocks say."""
+
+    def take(n_bytes: int) -> bytes:
+        if len(part := archive.read(n_bytes)) < n_bytes:
+            raise ValueError("the archive is cut off")
+        return part
+
+    if int.from_bytes(opening, "little") in _SKIPPABLE_MAGICS:
+        yield from (opening, size := take(4), take(int.from_bytes(size, "little")))
+        return
+    header = opening + take(1)
+    header += take(zstandard.frame_header_size(header) - len(header))
+    has_checksum, is_last = zstandard.get_frame_parameters(header).has_checksum, False
+    yield header
+    while not is_last:
+        block = int.from_bytes(block_header := take(3), "little")
+        is_last, is_one_repeated_byte = block & 1, block >> 1 & 3 == 1
+        yield from (block_header, take(1 if is_one_repeated_byte else block >> 3))
+    yield take(4 * has_checksum)
+
+
+def _with_dictionary(content: bytes) -> zstandard.ZstdDecompressor:
     if content[:4] == zstandard.FRAME_HEADER:
-        content = _decompress(zstandard.ZstdDecompressor(), content)
-    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(bytes(content)))
+        content = _decompress(zstandard.ZstdDecompressor(), content, MAX_RECORD_BYTES)
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
 
-def _decompress(decompressor: zstandard.ZstdDecompressor, frame: memoryview) -> bytes:
-    if zstandard.frame_content_size(frame) > MAX_RECORD_BYTES:
-        raise ValueError(f"it claims more than {MAX_RECORD_BYTES} bytes")
-    return decompressor.decompress(frame, max_output_size=MAX_RECORD_BYTES)
+def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes, max_bytes: int) -> bytes:
+    if zstandard.frame_content_size(frame) > max_bytes:
+        raise ValueError(f"it claims more than {max_bytes} bytes")
+    return decompressor.decompress(frame, max_output_size=max_bytes)

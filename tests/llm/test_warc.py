@@ -2,13 +2,16 @@
 
 import io
 import struct
+import tracemalloc
 from collections import Counter
+from hashlib import sha1
 
+import pyarrow.parquet as pq
 import pytest
 import zstandard
 from pyspark.errors import PythonException
 
-from nichemap.llm import queries, queries_sql, warc
+from nichemap.llm import queries, queries_sql, warc, warc_format
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, run_sql, values
 
@@ -22,9 +25,44 @@ RECORD = (
 )
 
 
-def test_sample_pages_match_the_sql(spark, data_dir):
-    expected = run_sql(queries_sql.ARCHIVED_PAGES, data_dir)
-    assert_same_rows(queries.archived_pages(spark, data_dir), expected)
+def test_sample_pages_match_the_sql_and_a_plain_loop(spark, data_dir):
+    found = queries.archived_pages(spark, data_dir)
+    assert_same_rows(found, run_sql(queries_sql.ARCHIVED_PAGES, data_dir))
+    pages = pq.read_table(f"{data_dir}/pages.parquet").sort_by("page_id").to_pylist()
+    payloads = {page["page_id"]: (page["html"] or "").encode() for page in pages}
+    last, expected = {payload: page_id for page_id, payload in payloads.items()}, []
+    for page_id, payload in payloads.items():
+        revisits = len(payload) >= 1_000 and last[payload] != page_id
+        kind = ("revisit", last[payload]) if revisits else ("response", None)
+        expected.append((page_id, len(payload), sha1(payload).hexdigest(), *kind))
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_an_archive_too_large_for_a_row_is_read_frame_by_frame(spark, tmp_path):
+    file, gap = tmp_path / "a b%20é.warc.zst", 4 << 20
+    # The skippable frames are holes in the file, which take no space on disk.
+    with file.open("wb") as archive:
+        for _ in range(520):
+            archive.write(struct.pack("<II", 0x184D2A50, gap))
+            archive.seek(gap, io.SEEK_CUR)
+            archive.write(zstandard.compress(RECORD))
+    found = warc.read_archives(spark, str(tmp_path)).collect()
+    assert [row.payload for row in found] == [b"hello"] * 520 and found[-1].offset > 2**31
+
+    tracemalloc.start()
+    with file.open("rb") as archive:
+        assert sum(1 for _ in warc_format.decompress_archive(archive)) == 520
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * gap
+
+
+def test_the_limit_on_a_record_is_a_parameter(spark, tmp_path):
+    unsized = zstandard.ZstdCompressor(write_content_size=False).compress(RECORD)
+    (tmp_path / "a.warc.zst").write_bytes(zstandard.compress(RECORD) + unsized)
+    for limit, payload in ((len(RECORD), b"hello"), (len(RECORD) - 1, None)):
+        found = warc.read_archives(spark, str(tmp_path), strict=False, max_record_bytes=limit)
+        assert values(found, "payload") == [payload] * 2
 
 
 def test_odd_pages_and_revisits_come_back_whole(spark, tmp_path, as_if_large):
