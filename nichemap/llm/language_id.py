@@ -5,8 +5,10 @@ text, and the mean of those probabilities is the document's. Texts are read whol
 ``READING_BYTES`` that run side by side, so neither time per byte nor memory grows with length.
 """
 
+import math
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,31 +20,39 @@ from nichemap.llm.batches import flat_bytes, positions
 from nichemap.llm.corpus import or_empty
 from nichemap.llm.gru import PADDING, Network, label_probabilities, random_network, train
 from nichemap.operators.ranking import top_rows
+from nichemap.sources.tables import small_table
 
 UNDETERMINED = "und"
 READING_BYTES = 256
+MIN_SCORE = 0.5
 
 _WINDOWS_AT_ONCE = 768
-_EXCERPT_BYTES = 64
-_EXCERPTS_PER_DOCUMENT = 6
 
 
 @dataclass(frozen=True)
 class Training:
     """The size of the network and of its training.
 
-    At most ``max_documents`` labelled rows are collected, up to ``documents_per_language`` of each
-    language, and of each row six excerpts of 64 bytes from anywhere in its text.
+    The sample has at most ``max_documents`` labelled texts, up to ``documents_per_language`` of
+    each language. Each step learns from ``excerpts_per_step`` new excerpts of ``excerpt_bytes``,
+    which may start anywhere in these texts. Unless given, ``n_units`` and ``n_steps`` grow with the
+    number of languages.
     """
 
     documents_per_language: int = 1_000
     max_documents: int = 50_000
-    n_units: int = 8
-    n_steps: int = 250
+    n_units: int | None = None
+    n_steps: int | None = None
     excerpts_per_step: int = 48
+    excerpt_bytes: int = 64
     learning_rate: float = 0.02
     seed: int = 42
 
+    def sized_for(self, n_languages: int) -> "Training":
+        """The same with both sizes settled: 8 units and 250 steps for up to four languages."""
+        scale = max(math.ceil(math.sqrt(n_languages)), 2)
+        return replace(self, n_units=self.n_units or 4 * scale, n_steps=self.n_steps or 125 * scale)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -65,13 +75,12 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     """
     sample = training_excerpts(labelled, training).toArrow()
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    rng = np.random.default_rng(training.seed)
+    training, rng = training.sized_for(len(languages)), np.random.default_rng(training.seed)
     network = random_network(training.n_units, len(languages), rng)
     if len(languages) > 1:
-        data, bounds = flat_bytes(whole(sample["excerpts"]).flatten())
-        windows = _windows(data, bounds[:-1], bounds[1:], _EXCERPT_BYTES)
-        labels = np.repeat(labels, _EXCERPTS_PER_DOCUMENT)
-        batches = _balanced_batches(windows, labels, training.excerpts_per_step, rng)
+        excerpts = whole(sample["excerpts"])
+        labels = np.repeat(labels, excerpts.value_lengths().to_numpy())
+        batches = _batches(excerpts.flatten(), labels, training, rng)
         train(network, batches, training.n_steps, training.learning_rate)
     return LanguageModel(tuple(languages), network)
 
@@ -107,6 +116,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Each row is judged by its ``text`` alone, and ties go to the first language. A text that is
     null or has no letter gets ``und`` and 0, as do all texts if the model knows no language.
+    Repeated rows each get their result, other columns pass through, and no rows give no rows.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -121,7 +131,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows, unchanged, that have a letter and a language of at least ``min_score``.
 
     A model that knows no language rejects only the texts without a letter.
@@ -136,35 +148,58 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 def training_excerpts(labelled: DataFrame, training: Training) -> DataFrame:
     """The ``lang`` and ``excerpts`` of the texts that a model learns from.
 
-    A language has ``documents_per_language`` seats. Each text competes for one by its hash, and the
-    lowest hash takes it. Tasks settle their own rows first, so no language is gathered in one
-    place, and a text holds one seat at most, however often it is copied.
+    Every language gets the same share of the excerpts that all steps need. They are cut where the
+    texts lie, so what is collected depends on the length of the training and not of the texts.
     """
     usable = labelled.where(F.col("lang").isNotNull() & has_letter("text")).select(
         F.col("lang").cast("string"),
         F.col("text").cast("binary").alias("bytes"),
         F.xxhash64("text", F.lit(training.seed)).alias("draw"),
     )
-    n_starts = F.greatest(F.length("bytes") - _EXCERPT_BYTES + 1, F.lit(1))
-    starts = [F.pmod(F.hash("draw", F.lit(n)), n_starts) for n in range(_EXCERPTS_PER_DOCUMENT)]
-    excerpts = F.array(*[F.substring("bytes", start + 1, _EXCERPT_BYTES) for start in starts])
+    sample = _sampled_texts(usable, training).collect()
+    n_texts = Counter(lang for lang, _ in sample)
+    n_excerpts = training.sized_for(len(n_texts)).n_steps * training.excerpts_per_step
+    quotas = [(*row, math.ceil(n_excerpts / len(n_texts) / n_texts[row.lang])) for row in sample]
+    wanted = small_table(labelled.sparkSession, quotas, "lang string, draw bigint, quota int")
+
+    def excerpt(number: Column) -> Column:
+        n_starts = F.greatest(F.length("bytes") - training.excerpt_bytes + 1, F.lit(1))
+        start = F.pmod(F.hash("draw", number), n_starts)
+        return F.substring("bytes", start + 1, training.excerpt_bytes)
+
+    return (
+        usable.join(F.broadcast(wanted), ["lang", "draw"])
+        .groupBy(wanted.columns)
+        .agg(F.first("bytes").alias("bytes"))
+        .withColumn("excerpts", F.transform(F.sequence(F.lit(1), "quota"), excerpt))
+        .orderBy("lang", "draw")
+        .select("lang", "excerpts")
+    )
+
+
+def _sampled_texts(usable: DataFrame, training: Training) -> DataFrame:
+    """The ``lang`` and hash, ``draw``, of at most ``max_documents`` texts.
+
+    A language has ``documents_per_language`` seats. Each text competes for one by its hash, and the
+    lowest hash takes it. Tasks settle their own rows first, so no language is gathered in one
+    place, and a text holds one seat at most, however often it is copied.
+    """
     seat = F.pmod("draw", F.lit(training.documents_per_language)).alias("seat")
-    seated = usable.select("lang", "draw", seat, excerpts.alias("excerpts")).groupBy("lang", "seat")
-    drawn = seated.agg(F.min_by("excerpts", "draw").alias("excerpts"))
+    drawn = usable.groupBy("lang", seat).agg(F.min("draw").alias("draw"))
     ranked = top_rows(drawn, ["seat"], training.documents_per_language, by=["lang"])
-    return ranked.orderBy("rank", "lang").limit(training.max_documents)
+    return ranked.orderBy("rank", "lang").limit(training.max_documents).select("lang", "draw")
 
 
-def _balanced_batches(
-    windows: np.ndarray, labels: np.ndarray, size: int, rng: np.random.Generator
+def _batches(
+    excerpts: pa.Array, labels: np.ndarray, training: Training, rng: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Endless batches with all languages equally likely, some excerpts cut to a few words."""
-    chances = 1 / np.bincount(labels)[labels]
-    chances /= chances.sum()
-    while True:
-        chosen = rng.choice(len(labels), size, p=chances)
-        is_cut = np.arange(len(windows))[:, None] >= rng.integers(4, 3 * len(windows), size)
-        yield np.where(is_cut, PADDING, windows[:, chosen]), labels[chosen]
+    """A batch of windows and labels per step, with some excerpts cut to a few words."""
+    (data, bounds), length = flat_bytes(excerpts), training.excerpt_bytes
+    shape = training.n_steps, training.excerpts_per_step
+    for chosen in rng.choice(len(labels), shape, replace=False):
+        starts, cuts = bounds[chosen], rng.integers(4, 3 * length, len(chosen))
+        ends = np.minimum(bounds[chosen + 1], starts + cuts)
+        yield _windows(data, starts, ends, length), labels[chosen]
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:

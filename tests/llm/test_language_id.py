@@ -33,6 +33,43 @@ def test_backpropagation_matches_finite_differences():
         assert loss() - before == pytest.approx((slope * nudge).sum(), rel=1e-3, abs=0)
 
 
+def test_the_network_equals_a_plain_loop_over_the_bytes():
+    rng = np.random.default_rng(3)
+    network, text = gru.random_network(5, 3, rng), rng.integers(0, 256, 12)
+    logits = np.tile(network.prior, (12, 1))
+    for direction, places in enumerate([range(12), range(11, -1, -1)]):
+        state = np.zeros(5)
+        for place in places:
+            drive = network.inputs[:, direction * (gru.PADDING + 1) + text[place]]
+            echo = [state @ weights for weights in network.recurrent[:, direction]]
+            update, reset = (np.clip(drive[gate] + echo[gate], 0, 1) for gate in (0, 1))
+            state = (1 - update) * state + update * np.tanh(drive[2] + reset * echo[2])
+            logits[place] += network.readout[direction] @ state
+    expected = np.exp(logits.T) / np.exp(logits).sum(axis=1)
+    found = gru.label_probabilities(network, text[:, None])[..., 0]
+    assert found == pytest.approx(expected, rel=1e-4)
+
+
+def test_training_can_see_every_part_of_a_sampled_text(spark):
+    text = " ".join(f"w{n:04d}" for n in range(2_000))
+    docs = documents(spark, [(1, text, "xx"), (2, "other words", "yy")])
+    long, short = language_id.training_excerpts(docs, language_id.Training()).collect()
+    assert len(long.excerpts) == len(short.excerpts) == 250 * 48 / 2
+    seen = set(b" ".join(long.excerpts).decode().split())
+    assert len(seen & set(text.split())) > 1_990
+
+
+def test_the_network_grows_with_the_languages_and_keeps_their_clean_texts(spark):
+    # Each made-up language writes words from its own few syllables.
+    rng, letters, rows = np.random.default_rng(4), list("abcdefghijklmnopqrstuvwxyz"), []
+    for lang in range(30):
+        syllables = ["".join(rng.choice(letters, 2)) for _ in range(12)] + [" "] * 4
+        rows += [(None, "".join(rng.choice(syllables, 200)), f"l{lang}") for _ in range(20)]
+    model = language_id.fit_language_model(documents(spark, rows[::2]))
+    assert model.network.inputs.shape[-1] == 24
+    assert language_id.keep_identified(documents(spark, rows[1::2]), model).count() >= 0.99 * 300
+
+
 def test_padding_changes_no_label():
     rng = np.random.default_rng(2)
     network, windows = gru.random_network(8, 3, rng), rng.integers(0, 256, (9, 2))
