@@ -3,36 +3,77 @@
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from nichemap.sources.tables import small_table
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
+UNRECOGNISED = "NOASSERTION"
+
+
+def _gnu_names(kind: str, initials: str, version: str) -> list[str]:
+    return [
+        f"GNU {kind}General Public License, version {version}",
+        f"{initials}, version {version}",
+        f"{initials} v{version}",
+        f"{initials}v{version}",
+    ]
+
+
+# The variants of the Creative Commons attribution licence, short and in words.
+_CC_VARIANTS = {
+    "": "",
+    "-NC": "-NonCommercial",
+    "-NC-ND": "-NonCommercial-NoDerivatives",
+    "-NC-SA": "-NonCommercial-ShareAlike",
+    "-ND": "-NoDerivatives",
+    "-SA": "-ShareAlike",
+}
 
 # What notices call each licence.
 _NAMES = {
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
-    "Apache-2.0": ["the Apache License, Version 2.0"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": [
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "CC-BY-SA-4.0": [
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
-    "CC0-1.0": ["the CC0 1.0 Universal Public Domain Dedication"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "ISC": ["the ISC License"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "MIT": ["the MIT License"],
-    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "Unlicense": ["the Unlicense"],
+    "AGPL-3.0": _gnu_names("Affero ", "AGPL", "3"),
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+    "BUSL-1.1": ["Business Source License 1.1"],
+    **{
+        f"CC-BY{short}-4.0": [f"CC BY{short} 4.0", f"Creative Commons Attribution{words} 4.0"]
+        for short, words in _CC_VARIANTS.items()
+    },
+    "CC0-1.0": ["CC0 1.0 Universal"],
+    "Elastic-2.0": ["Elastic License 2.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0"],
+    "GPL-2.0": _gnu_names("", "GPL", "2"),
+    "GPL-3.0": _gnu_names("", "GPL", "3"),
+    "ISC": ["ISC License"],
+    "LGPL-2.1": _gnu_names("Lesser ", "LGPL", "2.1"),
+    "LGPL-3.0": _gnu_names("Lesser ", "LGPL", "3"),
+    "MIT": ["MIT License"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0"],
+    "SSPL-1.0": ["Server Side Public License, version 1"],
+    "Unlicense": ["Unlicense"],
 }
-_SENTENCES = ["Licensed under {}.", "Released under {}.", "This work is licensed under {}."]
+_SENTENCES = [
+    "{}",
+    "Released under the {}.",
+    "This work is licensed under {}.",
+    "Licensed under the terms of the {}.",
+    "Distributed under the terms of the {}.",
+]
+
+# Phrases by which a text states some licence, whichever that may be.
+_STATEMENTS = [
+    "licensed under",
+    "licenced under",
+    "released under license",
+    "distributed under license",
+    "distributed under terms",
+    "available under license",
+    "governed by license",
+    "subject to license terms",
+    "proprietary and confidential",
+    "SPDX-License-Identifier",
+]
 
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
 terms of the GNU {}General Public License as published by the Free Software Foundation, either
@@ -63,9 +104,7 @@ _PASSAGES = {
         may be used to endorse or promote products derived from this software without specific prior
         written permission."""
     ],
-    "CC-BY-4.0": [_CC_TITLE.format("")],
-    "CC-BY-NC-4.0": [_CC_TITLE.format("-NonCommercial")],
-    "CC-BY-SA-4.0": [_CC_TITLE.format("-ShareAlike")],
+    **{f"CC-BY{short}-4.0": [_CC_TITLE.format(words)] for short, words in _CC_VARIANTS.items()},
     "GPL-2.0": [_GNU_HEADER.format("", 2), "GNU General Public License Version 2, June 1991"],
     "GPL-3.0": [_GNU_HEADER.format("", 3), "GNU General Public License Version 3, 29 June 2007"],
     "ISC": [
@@ -95,17 +134,16 @@ _PASSAGES = {
     ],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     RESERVED: ["All rights reserved."],
+    UNRECOGNISED: _STATEMENTS,
 }
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """``license`` and ``text`` of the built-in wordings. Append rows to recognise more."""
-    wordings = [(spdx, text) for spdx, texts in _PASSAGES.items() for text in texts]
+    """``license``, ``text`` and ``name`` of the built-in wordings. Append rows to know more."""
+    wordings = [(spdx, text, None) for spdx, texts in _PASSAGES.items() for text in texts]
     for whole in resources.files(__package__).joinpath("license_texts").iterdir():
-        wordings.append((whole.name.removesuffix(".txt"), whole.read_text(encoding="utf-8")))
+        wordings.append((whole.name.removesuffix(".txt"), whole.read_text(encoding="utf-8"), None))
     for spdx, names in _NAMES.items():
-        wordings.append((spdx, f"SPDX-License-Identifier: {spdx}"))
-        wordings += [(spdx, sentence.format(name)) for name in names for sentence in _SENTENCES]
-    licenses, texts = (F.lit(list(column)) for column in zip(*wordings))
-    rows = F.inline(F.arrays_zip(licenses.alias("license"), texts.alias("text")))
-    return spark.range(1, numPartitions=1).select(rows)
+        wordings.append((spdx, f"SPDX-License-Identifier: {spdx}", f"Identifier: {spdx}"))
+        wordings += [(spdx, form.format(name), name) for name in names for form in _SENTENCES]
+    return small_table(spark, wordings, "license string, text string, name string")

@@ -4,22 +4,40 @@ Notices in a file, and comments and licence files as a whole, are matched to tem
 of sparse TF-IDF vectors. A file without a notice of its own inherits from the licence file in the
 nearest folder above it. Each distinct notice is scored once and each folder resolved once, however
 many files share them.
+
+Licence files and the comments that open a file are always scored. Any other passage is scored if it
+holds one of the longest terms of some template, so new templates widen the search by themselves.
 """
 
+import re
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nichemap.functions.evaluation import evaluated_once
 from nichemap.llm.corpus import or_empty, store
-from nichemap.llm.license_templates import RESERVED, standard_templates
+from nichemap.llm.license_templates import RESERVED, UNRECOGNISED, standard_templates
 from nichemap.operators.joins import broadcast_if_small
+from nichemap.operators.ranking import top_rows
+from nichemap.session import task_count
 
 MIN_COSINE = 0.5
-UNRECOGNISED = "NOASSERTION"
-
-# The names of licence files, and the words by which a sentence or paragraph may be a notice.
-_LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
-_CUES = ["licens", "licenc", "copyright", "rights reserved", "public domain", "released under"]
+MAX_MARKS = 10_000
+
+# Licence files by name. Another suffix than that of a document, version or licence makes it code.
+_LICENSE_FILE = (
+    r"^(?i:(un)?licen[cs]e|copying)([-_][\w-]*)?(\.([0-9][\w-]*|[A-Z]{3}[A-Z0-9-]*))*"
+    r"(?i:\.(txt|md|rst|lesser))?$"
+)
+_SPDX_TAG = "SPDX-License-Identifier:"
+_SPDX_ID = r"\(*+\w(?:[\w+]|[.-](?=\w))*+\)*+"
+_SPDX_LINE = rf"{_SPDX_TAG}[ \t]*+({_SPDX_ID}(?: ++(?i:AND|OR|WITH) ++{_SPDX_ID})*+)"
+
+# A template without a name is looked for by this many of its words.
+_MARKS_PER_TEXT = 3
+# Each word of a passage meets many templates, so a task takes little text.
+_PASSAGE_BYTES_PER_TASK = 256 << 10
 
 _TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)?"
 _SENTENCE_END = r"\n| (?<=[a-z]{2}\. )"
@@ -34,6 +52,7 @@ _COMMENTS = [
     r"(\"{3}|'{3}).*?(?:\1|\z)",
 ]
 _COMMENT = "(?ms)" + "|".join(_COMMENTS)
+_HEADER = rf"\A(?:(?:\s*\n)?(?:{_COMMENT}))++"
 
 
 def scan_licenses(
@@ -43,17 +62,25 @@ def scan_licenses(
 
     Returns the first three with ``license``, ``cosine``, ``declared_in`` (the path that states it)
     and ``origin``: ``notice``, ``license_file``, ``inherited`` or, with nulls, ``none``.
-    ``templates`` holds ``license`` and ``text``, with any number of wordings per licence.
+    ``templates`` holds ``license`` and ``text``, with any number of wordings per licence. Where it
+    also has a ``name``, a passage must hold that name unchanged, since one word more or less makes
+    another licence.
+
+    Notices may stand anywhere in a text of any length. A known grant outranks an unknown one and
+    then "All rights reserved"; among grants the higher cosine wins, then the first identifier. SPDX
+    lines have the last word, and are reported whole, with a cosine only if they confirm the match.
+    A file that states an unknown licence is ``NOASSERTION`` and inherits nothing; so is a licence
+    file that matches nothing, which also hides those further up.
 
-    Notices may stand anywhere in a text of any length. A grant outranks "All rights reserved",
-    then the higher cosine wins, then the first identifier. A licence file that matches nothing is
-    ``NOASSERTION`` and hides those further up. A null text has no notice; a row without repository
-    or path neither inherits nor bequeaths. Repeated rows each get their result, other columns are
-    ignored, and no rows give no rows.
+    A null text has no notice; a row without repository or path neither inherits nor bequeaths.
+    Repeated rows each get their result, other columns are ignored, and no rows give no rows.
 
     Related licences share whole clauses. So a licence is ruled out if the longest passage that
     matches it matches another one better.
     """
+    if templates is None:
+        templates = standard_templates(files.sparkSession)
+    units, unseen_idf = _template_vectors(templates)
     steps = F.array_remove(F.split("path", "/"), "")
     is_license_file = or_empty(F.try_element_at(steps, F.lit(-1))).rlike(_LICENSE_FILE)
     located = files.select(
@@ -62,17 +89,21 @@ def scan_licenses(
         "path",
         F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))).alias("folder"),
         is_license_file.alias("is_license_file"),
-        _passages(or_empty("text"), is_license_file).alias("passages"),
+        _passages(or_empty("text"), is_license_file, _marks(units)).alias("passages"),
+        _stated_expression(F.col("text")).alias("stated"),
     )
     scanned = store(located.withColumn("wording", F.unhex(F.sha2(F.to_json("passages"), 256))))
 
-    if templates is None:
-        templates = standard_templates(files.sparkSession)
     worded = scanned.where(F.size("passages") > 0).groupBy("wording")
-    distinct = worded.agg(F.first("passages").alias("passages"))
+    distinct = store(worded.agg(F.first("passages").alias("passages")))
     passages = distinct.select("wording", F.explode("passages").alias("text"))
-    matches = store(_best_matches(passages, templates, min_cosine))
-    judged = scanned.drop("passages").join(broadcast_if_small(matches), "wording", "left")
+    n_bytes = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_tasks = task_count(files.sparkSession, n_bytes, _PASSAGE_BYTES_PER_TASK)
+    dealt = passages.repartition(n_tasks, "wording")
+    matches = store(_best_matches(dealt, units, unseen_idf, min_cosine))
+    matched = scanned.drop("passages").join(broadcast_if_small(matches), "wording", "left")
+    confirmed = F.expr("if(stated <> license, NULL, cosine)")
+    judged = matched.withColumns({"license": F.coalesce("stated", "license"), "cosine": confirmed})
     heirs = broadcast_if_small(store(_inherited(judged)))
 
     is_own = F.col("is_license_file") | F.col("license").isNotNull()
@@ -92,20 +123,64 @@ def scan_licenses(
     )
 
 
-def _has_cue(text: Column) -> Column:
-    def in_lower_case(lowered: Column) -> Column:
-        return F.exists(F.lit(_CUES), lambda cue: lowered.contains(cue))
+def _stated_expression(text: Column) -> Column:
+    """What the SPDX lines of a text say, as one expression; null without such lines."""
+
+    def joined(lines: Column) -> Column:
+        needs_brackets = F.size(lines) > 1
+        terms = F.transform(lines, lambda line: F.regexp_replace(line, "^(.* .*)$", "($1)"))
+        return F.array_join(F.when(needs_brackets, terms).otherwise(lines), " AND ")
 
-    return F.exists(F.array(F.lower(text)), in_lower_case)
+    lines = F.array_distinct(F.regexp_extract_all(text, F.lit(_SPDX_LINE), 1))
+    expressions = F.array_remove(F.transform(F.array(lines), joined), "")
+    return F.when(text.contains(_SPDX_TAG), F.get(expressions, 0))
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
+def _marks(units: DataFrame) -> str:
+    """A pattern for lower-case text that holds a mark of some template.
+
+    A template with required terms is marked by the longest of them, which no match can lack. Any
+    other is marked by its longest words.
+    """
+    is_eligible = F.expr("if(n_required > 0, is_required, NOT contains(term, ' '))")
+    ranked = top_rows(
+        units.where(is_eligible), [-F.length("term"), "term"], _MARKS_PER_TEXT, ["template"]
+    )
+    longest = F.max(F.length("term")).over(Window.partitionBy("template"))
+    is_mark = F.expr("rank = 1 OR n_required = 0 AND 3 * length(term) > 2 * longest")
+    chosen = ranked.withColumn("longest", longest).where(is_mark).select("term").distinct()
+    terms = sorted(row.term for row in chosen.take(MAX_MARKS + 1))
+    if len(terms) > MAX_MARKS:
+        raise ValueError(f"The templates have more than {MAX_MARKS} marks; scan with fewer.")
+    # Grouped by their first letter, few alternatives are tried at each word.
+    branches = [
+        f"{first}(?:{'|'.join(_rest_of_term(term) for term in alike)})"
+        for first, alike in groupby(terms, lambda term: term[0])
+    ]
+    return f"(?<![a-z])(?:{'|'.join(branches) or '(?!)'})"
+
+
+def _rest_of_term(term: str) -> str:
+    return "[^a-z0-9]*+".join(map(re.escape, term[1:].split(" ")))
+
+
+def _passages(text: Column, is_license_file: Column, marks: str) -> Column:
     """The sentences, paragraphs and comments that may be notices, and all of a licence file."""
-    comments = F.regexp_extract_all(text, F.lit(_COMMENT), 0)
-    pieces = F.concat(F.split(text, _SENTENCE_END), F.split(text, _LINE_WITHOUT_WORDS), comments)
-    notices = F.when(_has_cue(text), F.filter(pieces, _has_cue))
-    whole = F.when(is_license_file, F.array(text))
-    return F.array_distinct(F.flatten(F.array_compact(F.array(notices, whole))))
+
+    def pieces(whole: Column) -> Column:
+        parts = [F.split(whole, end) for end in (_SENTENCE_END, _LINE_WITHOUT_WORDS)]
+        return F.concat(*parts, F.regexp_extract_all(whole, F.lit(_COMMENT), 0))
+
+    def is_marked(passage: Column) -> Column:
+        return F.lower(passage).rlike(marks)
+
+    header = F.regexp_extract(text, _HEADER, 0)
+    found = [
+        F.when(header != "", pieces(header)),
+        F.when(is_marked(text), F.filter(pieces(text), is_marked)),
+        F.when(is_license_file, F.array(text)),
+    ]
+    return F.array_distinct(F.flatten(F.array_compact(F.array(*found))))
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
@@ -126,24 +201,40 @@ def _template_vectors(templates: DataFrame) -> tuple[DataFrame, Column]:
     """A stored row per ``template`` and ``term``, and the rarity of a term that no template has.
 
     A term's rarity ``idf`` is counted over licences, so the words that tell them apart weigh most.
+    The terms of a name are required, and so are the words of a phrase that states any licence.
     A list of licences is short, and in one partition none of these steps needs a shuffle.
     """
-    wordings = templates.select("license", "text").dropna().coalesce(1).distinct()
-    known = _term_frequencies(wordings, "license").withColumnRenamed("passage", "template")
+    name = F.col("name") if "name" in templates.columns else F.lit(None).cast("string")
+    wordings = templates.select("license", "text", name.alias("name")).coalesce(1)
+    wordings = wordings.dropna(subset=["license", "text"]).dropDuplicates(["license", "text"])
+    known = _term_frequencies(wordings, "license", "name").withColumnRenamed("passage", "template")
     unseen_idf = F.log1p(F.lit(wordings.select("license").distinct().count())) + 1
     n_using = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    weight = F.col("tf") * F.col("idf")
-    norm = F.sqrt(F.sum(weight**2).over(Window.partitionBy("license", "template")))
-    rated = known.withColumn("idf", unseen_idf - F.log1p(n_using))
-    return store(rated.withColumn("unit_weight", weight / norm).drop("tf")), unseen_idf
+
+    plain_name = F.concat_ws(" ", F.regexp_extract_all(F.lower("name"), F.lit(_TERM), 0))
+    is_in_name = F.format_string(" %s ", plain_name).contains(F.format_string(" %s ", "term"))
+    is_stating_word = (F.col("license") == UNRECOGNISED) & ~F.col("term").contains(" ")
+    rated = known.withColumns(
+        {"idf": unseen_idf - F.log1p(n_using), "is_required": is_in_name | is_stating_word}
+    )
+    weight, in_template = F.col("tf") * F.col("idf"), Window.partitionBy("license", "template")
+    totals = {
+        "unit_weight": weight / F.sqrt(F.sum(weight**2).over(in_template)),
+        "n_required": F.count_if("is_required").over(in_template),
+    }
+    return store(rated.withColumns(totals).drop("tf", "name")), unseen_idf
 
 
-def _best_matches(passages: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+def _best_matches(
+    passages: DataFrame, units: DataFrame, unseen_idf: Column, min_cosine: float
+) -> DataFrame:
     """The ``license`` and ``cosine`` of the best passage of each ``wording`` that has a match.
 
+    The name of an unknown licence would outweigh the phrase that states it. So such a phrase needs
+    no cosine, only its words and one of its word pairs.
+
     Every grouping here includes ``wording``, so passages that lie by wording are not shuffled.
     """
-    units, unseen_idf = _template_vectors(templates)
     rarity = broadcast_if_small(units.select("term", "idf").coalesce(1).distinct())
     weight = F.col("tf") * F.coalesce("idf", unseen_idf)
     norm = F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
@@ -156,12 +247,15 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_cosine: float)
         .agg(norm, F.collect_list(in_templates).alias("terms"))
     )
     cosine = F.round(F.sum(F.col("weight") * F.col("unit_weight") / F.col("norm")), 9)
+    n_shared = F.count("*").alias("n_shared")
+    is_close = F.when(F.col("license") == UNRECOGNISED, F.expr("n_shared > n_required"))
+    is_close = is_close.otherwise(F.col("cosine") >= min_cosine)
     scored = (
         vectors.select("wording", "passage", "length", "norm", F.inline("terms"))
         .join(broadcast_if_small(units.drop("idf")), "term")
-        .groupBy("wording", "passage", "length", "license", "template")
-        .agg(cosine.alias("cosine"))
-        .where(F.col("cosine") >= min_cosine)
+        .groupBy("wording", "passage", "length", "license", "template", "n_required")
+        .agg(cosine.alias("cosine"), F.count_if("is_required").alias("n_held"), n_shared)
+        .where((F.col("n_held") == F.col("n_required")) & is_close)
     )
     in_passage = Window.partitionBy("wording", "passage").orderBy(_precedence())
     candidates = (
@@ -175,8 +269,8 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_cosine: float)
 
 
 def _precedence() -> Column:
-    is_reserved = F.col("license") == RESERVED
-    return F.struct(F.isnull("license"), is_reserved, -F.col("cosine"), "license")
+    lesser = [F.col("license") == name for name in (RESERVED, UNRECOGNISED)]
+    return F.struct(F.isnull("license"), *lesser, -F.col("cosine"), "license")
 
 
 def _declaration() -> Column:

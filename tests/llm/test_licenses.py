@@ -8,10 +8,10 @@ from itertools import pairwise
 
 import pytest
 
-from nichemap.llm.license_templates import RESERVED
+from nichemap.llm.license_templates import RESERVED, standard_templates
 from nichemap.llm.licenses import scan_licenses
 from nichemap.sources.tables import small_table
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, prose, sample_texts
 from tests.support import plan_of, values
 
 FILES = "doc_id bigint, repository string, path string, text string"
@@ -43,7 +43,11 @@ TREE = [
     ("s", "LICENSE-B", "Released under the MIT License.", "MIT", "license_file", "LICENSE-B"),
     ("s", "LICENSE-A", "Released under the MIT License.", "MIT", "license_file", "LICENSE-A"),
     ("s", "tie.c", "z", "MIT", "inherited", "LICENSE-A"),
-    ("t", "a/b/c/deep.py", "Licensed under the Acme Gadget License.", None, "none", None),
+    ("t", "a/b/c/deep.py", "pass", None, "none", None),
+    ("t", "q", "Licensed under the Acme Gadget License.", "NOASSERTION", "notice", "q"),
+    ("r", "a/license_utils.py", "def check(): pass", "MIT", "inherited", "LICENSE"),
+    ("r", "a/license-list.js", "let known = []", "MIT", "inherited", "LICENSE"),
+    ("w", "LICENSE.ISC.txt", "ISC License", "ISC", "license_file", "LICENSE.ISC.txt"),
     ("t", "p", "Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "notice", "p"),
     ("r", None, "pass", None, "none", None),
     (None, "", "Copyright 1999 Acme. All rights reserved.", RESERVED, "notice", ""),
@@ -57,6 +61,75 @@ def test_notices_and_the_nearest_licence_file(spark):
     assert Counter(results) == Counter((*row[:2], *row[3:]) for row in TREE)
 
 
+NOTICES = {
+    "# SPDX-License-Identifier: SSPL-1.0": "SSPL-1.0",
+    "<!-- SPDX-License-Identifier: LicenseRef-Acme-->": "LicenseRef-Acme",
+    "/* SPDX-License-Identifier: MIT AND GPL-3.0 */": "MIT AND GPL-3.0",
+    "SPDX-License-Identifier: A OR B+\nSPDX-License-Identifier: C.": "(A OR B+) AND C",
+    "SPDX-License-Identifier:": "NOASSERTION",
+    "Licensed under the Acme Gadget License. Proprietary and confidential.": "NOASSERTION",
+    "// Use of this code is governed by a Gadget-style license.": "NOASSERTION",
+    "// Distributed under the terms of the GNU GPL, version 3.": "GPL-3.0",
+    "// Distributed under the terms of the GNU GPL, version 1.": "NOASSERTION",
+    "x = 1\nReleased under the LGPLv2.1": "LGPL-2.1",
+    "This work is licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+    "This work is licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+    "This work is licensed under CC BY-XY 4.0.": "NOASSERTION",
+    "This work is licensed under a Creative Commons Attribution 4.0 License.": "CC-BY-4.0",
+    "Licensed under the Elastic License 2.0. All rights reserved.": "Elastic-2.0",
+}
+
+
+def test_a_file_that_states_a_licence_never_inherits_another(spark):
+    rows = [(None, "r", "LICENSE", whole_text("MIT"))]
+    rows += [(n, "r", f"src/{n}.c", text) for n, text in enumerate(NOTICES)]
+    found = scan_licenses(documents(spark, rows, FILES)).where("origin = 'notice'")
+    assert sorted(values(found, "doc_id", "license")) == list(enumerate(NOTICES.values()))
+
+
+def test_a_leading_comment_is_scored_whatever_its_words(spark):
+    own = [("Own", "do as you see fit with it, uncharacteristically")]
+    rows = [(1, "r", "f", "\n/* x */\n\n  // Do as you see fit with it.\nint x;")]
+    templates = small_table(spark, own, "license string, text string")
+    assert values(scan_licenses(documents(spark, rows, FILES), templates), "license") == ["Own"]
+
+
+def terms_of(text):
+    words = re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)?", text.lower())
+    return Counter([*words, *pairwise(words)])
+
+
+def test_sample_documents_agree_with_scoring_every_sentence(spark, data_dir):
+    templates = standard_templates(spark).collect()
+    used = {(row.license, term) for row in templates for term in terms_of(row.text)}
+    n_using, n_licenses = Counter(term for _, term in used), len({spdx for spdx, _ in used})
+
+    def unit(text):
+        rarity = {t: 1 + math.log((1 + n_licenses) / (1 + n_using[t])) for t in terms_of(text)}
+        weights = {t: (1 + math.log(n)) * rarity[t] for t, n in terms_of(text).items()}
+        norm = math.hypot(*weights.values())
+        return {term: weight / norm for term, weight in weights.items()}
+
+    vectors = [(row.license, unit(row.text), terms_of(row.name or "").keys()) for row in templates]
+
+    def best_license(text):
+        matches = []
+        for own in map(unit, re.split(r"\n|(?<=[a-z]{2}\.) ", text)):
+            # The cosine cannot exceed the length of the part that any template knows.
+            if math.hypot(*(weight for term, weight in own.items() if term in n_using)) >= 0.5:
+                for spdx, vector, name in vectors:
+                    cosine = sum(own[term] * vector[term] for term in own.keys() & vector.keys())
+                    if cosine >= 0.5 and name <= own.keys() and spdx != "NOASSERTION":
+                        matches.append((spdx == RESERVED, -round(cosine, 9), spdx))
+        return min(matches)[-1] if matches else None
+
+    texts = sample_texts(data_dir)
+    files = documents(spark, [(n, None, None, text) for n, text in texts.items()], FILES)
+    found = dict(values(scan_licenses(files), "doc_id", "license"))
+    assert found == {doc_id: best_license(text) for doc_id, text in texts.items()}
+    assert len(set(found.values())) > 4
+
+
 def whole_text(spdx):
     return resources.files("nichemap.llm").joinpath(f"license_texts/{spdx}.txt").read_text("utf-8")
 
