@@ -13,10 +13,12 @@ from nichemap.session import with_enough_tasks
 from nichemap.sources.tables import read_table
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those in which no learned language prevails."""
+def identify_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, min_score: float = language_id.MIN_SCORE
+) -> DataFrame:
+    """Drop the documents without a letter, and those in which no language has ``min_score``."""
     model = language_id.fit_language_model(docs)
-    return language_id.keep_identified(with_enough_tasks(docs), model)
+    return language_id.keep_identified(with_enough_tasks(docs), model, min_score)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
