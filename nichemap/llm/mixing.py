@@ -80,6 +80,9 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 42) -> DataFrame:
     The draw is a hash of seed, source and ``doc_id``, so reruns and retried tasks agree, and rows
     with a null or repeated id share a draw. A source that ``rates`` lacks is left out. Any other
     columns pass through; no rows give no rows.
+
+    What is taken from a source meets its target on average. With f as the fraction of its rate, the
+    standard deviation is ``sqrt(f * (1 - f) * sum(size ** 2))``, which matters for a small source.
     """
     packed = docs.select("doc_id", "source", F.struct("*").alias("row"))
     hashed = F.xxhash64(F.lit(seed), "source", "doc_id")

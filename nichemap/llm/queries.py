@@ -39,7 +39,11 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each row's SentencePiece ``ids``, their number, and digests of them and of their text."""
+    """Each row's SentencePiece ``ids``, their number, and digests of them and of their text.
+
+    A null text is empty and gets only the end id, and a text of any length is encoded whole.
+    Repeated rows each get their result, other columns are ignored, and no rows give no rows.
+    """
     model = load_piece_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     texts = with_enough_tasks(docs.select("doc_id", "text"))
     coded = texts.select("doc_id", round_trip("text", model).alias("pieces"))

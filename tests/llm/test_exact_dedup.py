@@ -6,7 +6,8 @@ from collections import Counter
 from nichemap.llm import queries, queries_sql
 from nichemap.llm.cuckoo import CuckooFilter
 from nichemap.llm.exact_dedup import DigestIndex, drop_copies, find_copies
-from tests.llm.corpora import documents
+from tests.llm.corpora import documents, sample_texts
+from tests.llm.definitions import digest
 from tests.support import assert_same_rows, run_sql, values
 
 
@@ -24,9 +25,12 @@ def test_a_filter_grows_forgets_and_never_misses():
     assert sum(key in held for key in keys[::2]) < 10
 
 
-def test_sample_documents_match_the_sql(spark, data_dir):
-    expected = run_sql(queries_sql.EXACT_COPIES, data_dir)
-    assert_same_rows(queries.exact_copies(spark, data_dir), expected)
+def test_sample_documents_match_the_sql_and_all_pairs(spark, data_dir):
+    found, texts = queries.exact_copies(spark, data_dir), sample_texts(data_dir)
+    assert_same_rows(found, run_sql(queries_sql.EXACT_COPIES, data_dir))
+    equal = {n: [other for other in texts if texts[other] == texts[n]] for n in sorted(texts)}
+    expected = [(n, max(g), len(g), n == max(g), digest(texts[n])) for n, g in equal.items()]
+    assert sorted(map(tuple, found.collect())) == expected
 
 
 def test_odd_rows(spark):
