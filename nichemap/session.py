@@ -13,6 +13,13 @@ _STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Checkpoints are written by this serializer, several times faster than by Java's.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # A run is hundreds of plans, and loops repeat theirs. These keep each from being compiled again
+    # and from being described at length.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 _RUNTIME_DEFAULTS = {
