@@ -1,6 +1,7 @@
 """Conversions between Arrow columns and NumPy arrays."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,19 @@ def from_lengths(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def padded_batch(
+    columns: Mapping[str, Any], schema: pa.Schema, constants: Mapping[str, Any] | None = None
+) -> pa.RecordBatch:
+    """A batch of the schema from equally long columns. Any other is a constant, or else null."""
+    n_rows = len(next(iter(columns.values())))
+    others = {
+        field.name: pa.repeat(pa.scalar((constants or {}).get(field.name), field.type), n_rows)
+        for field in schema
+        if field.name not in columns
+    }
+    return pa.RecordBatch.from_pydict({**columns, **others}, schema)
+
+
 def codes(column: ArrowColumn) -> np.ndarray:
     """Number the distinct values of a column from 0 and give each row its value's number."""
     return whole(column).dictionary_encode().indices.to_numpy()

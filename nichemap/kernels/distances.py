@@ -4,7 +4,7 @@ A matrix product gives all distances fast, but loses digits where vectors are cl
 screens; whatever decides a result is computed again by subtraction.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -12,6 +12,9 @@ from nichemap.kernels.arrow import chunks
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
+# A bound is widened by this factor, which is more than the error of any distance computed here.
+SLACK = 1 + 1e-8
+
 _PAIRS_PER_BATCH = 1 << 19
 
 
@@ -88,42 +91,46 @@ class Screen:
         self._left = np.column_stack(left_terms).astype(np.float32)
         self._right = np.column_stack(right_terms).astype(np.float32).T.copy()
 
-    def within(self, radii: np.ndarray | float, k: int | None = None) -> Iterator[Pairs]:
+    def within(
+        self,
+        radii: np.ndarray | float,
+        k: int | None = None,
+        blocks: Iterable[tuple[np.ndarray, slice]] | None = None,
+    ) -> Iterator[Pairs]:
         """Batches of pairs among which is every pair within its left row's radius.
 
-        With ``k``, pairs that cannot be among a left row's ``k`` nearest may be left out. All pairs
-        of a left row come in the same batch.
+        With ``k``, pairs that cannot be among a left row's ``k`` nearest may be left out. With
+        ``blocks``, each some left rows and a range of right rows, no other pairs are looked at.
         """
-        limits = np.broadcast_to(np.square(radii / self._unit), len(self._left))
-        rows, columns = [], []
-        for part, lower in self._lower_bounds():
-            hits = lower <= _rounded_up(limits[part])
-            if k is not None and np.count_nonzero(hits) > 4 * k * len(lower):
-                hits &= lower <= _rounded_up(self._kth_upper_bound(part, lower, k))
-            row, column = _true_cells(hits)
-            rows.append(row + part.start)
-            columns.append(column)
-            if sum(map(len, rows)) >= _PAIRS_PER_BATCH or part.stop >= len(self._left):
-                yield np.concatenate(rows), np.concatenate(columns)
-                rows, columns = [], []
-
-    def radii_holding(self, k: int) -> np.ndarray:
-        """For each left row, a radius that holds at least ``k`` right rows."""
-        bounds = [self._kth_upper_bound(part, lower, k) for part, lower in self._lower_bounds()]
-        return np.sqrt(np.concatenate(bounds)) * self._unit
-
-    def _lower_bounds(self) -> Iterator[tuple[slice, np.ndarray]]:
-        for part in chunks(len(self._left), self._right.shape[1], cells=1 << 21):
-            yield part, self._left[part] @ self._right
-
-    def _kth_upper_bound(self, part: slice, lower: np.ndarray, k: int) -> np.ndarray:
+        limits = _rounded_up(np.broadcast_to(np.square(radii / self._unit), len(self._left)))
+        if blocks is None:
+            blocks = [(np.arange(len(self._left)), slice(0, self._right.shape[1]))]
+        found, n_found = [], 0
+        for rows, columns in blocks:
+            for part in chunks(len(rows), columns.stop - columns.start):
+                found.append(self._hits(rows[part], columns, limits, k))
+                if (n_found := n_found + len(found[-1][0])) >= _PAIRS_PER_BATCH:
+                    yield tuple(map(np.concatenate, zip(*found)))
+                    found, n_found = [], 0
+        if found:
+            yield tuple(map(np.concatenate, zip(*found)))
+
+    def _hits(self, rows: np.ndarray, columns: slice, limits: np.ndarray, k: int | None) -> Pairs:
+        lower = self._left.take(rows, axis=0) @ self._right[:, columns]
+        hits = lower <= limits.take(rows, axis=0)
+        if k is not None and np.count_nonzero(hits) > 4 * k * len(lower):
+            hits &= lower <= _rounded_up(self._kth_upper_bound(rows, lower, k))
+        row, column = _true_cells(hits)
+        return rows[row], column + columns.start
+
+    def _kth_upper_bound(self, rows: np.ndarray, lower: np.ndarray, k: int) -> np.ndarray:
         if lower.shape[1] < k:
             return np.full(len(lower), np.inf)
         kth = np.maximum(np.partition(lower, k - 1, axis=1)[:, k - 1].astype(float), 0)
-        return kth + 8 * self._error * (self._left_norms[part] + kth) + 1e-29
+        return kth + 8 * self._error * (self._left_norms[rows] + kth) + 1e-29
 
 
-def first_k(rows: np.ndarray, order: np.ndarray, k: int) -> np.ndarray:
+def first_k(rows: np.ndarray, order: np.ndarray, k: np.ndarray | int) -> np.ndarray:
     """Of positions in an ``order`` that sorts ``rows``, the first ``k`` of each row."""
     sorted_rows = rows[order]
     return order[np.arange(len(order)) - np.searchsorted(sorted_rows, sorted_rows) < k]

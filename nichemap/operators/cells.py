@@ -4,10 +4,13 @@ Cells are the leaves of a tree. Each node is divided among a bounded number of p
 :mod:`nichemap.kernels.pivots`), which a task fits. The tree gets as many levels as the data needs.
 Only the pivots of the root travel with the tasks; those below stay in tables, and points are
 shuffled to them. Points need a unique ``business_id``.
+
+A point visits a cell only if the plane that bounds the cell lies within its radius. Once the cells
+know their covering radius, the ball of that radius around the pivot must lie within it too.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nichemap.kernels.arrow import from_lengths, to_matrix
+from nichemap.kernels.distances import SLACK, first_k, paired_squares
 from nichemap.kernels.pivots import fit_pivots, nearest_pivot, parts_reached
 from nichemap.operators.joins import attach
 from nichemap.operators.sampling import uniform_hash
@@ -28,21 +32,27 @@ FAN_OUT = 1_024
 
 _SAMPLE_PER_PIVOT = 64
 
-# How far a point looks from its own node and from one that it visits, and its reach.
-_MARGINS = ("margin_at_home", "margin_abroad", "reach")
-_PLACES = "home int, visits array<int>"
+# How far a point looks from its own node and from one that it visits, its reach and its probes.
+_MARGINS = ("margin_at_home", "margin_abroad", "reach", "n_probes")
+_PLACES = "home int, visits array<int>, gaps array<double>"
+_ALL_CELLS = np.iinfo(np.int32).max
+
+# The number of each part of a node that holds points, with its covering radius.
+Covers = Sequence[tuple[int, float]]
 
 
 @dataclass(frozen=True)
 class Cells:
     """The pivots of the ``root``, and for each level below a stored row per ``cell`` to divide.
 
-    The parts of cell ``c`` are numbered from ``c * fan_out``.
+    The parts of cell ``c`` are numbered from ``c * fan_out``. Covering radii are kept with the
+    lowest pivots: in ``covers`` if those are the root's.
     """
 
     root: np.ndarray
     levels: tuple[DataFrame, ...]
     fan_out: int
+    covers: Covers | None = None
 
     @classmethod
     def fit(
@@ -67,7 +77,24 @@ class Cells:
 
     def place(self, points: DataFrame) -> DataFrame:
         """Add each point's ``home`` cell."""
-        return self.route(points, 0.0).drop("visits")
+        return self.route(points, 0.0, n_probes=1).drop("visits")
+
+    def locate(self, points: DataFrame) -> DataFrame:
+        """Add each point's ``home`` cell and its ``offset``, the distance to that cell's pivot."""
+        surveyed = self._survey(points, 0.0, n_probes=1)
+        return surveyed.select(*points.columns, "home", F.get("gaps", 0).alias("offset"))
+
+    def covering(self, located: DataFrame) -> "Cells":
+        """The same cells, just large enough for these located points. Empty ones get no visit."""
+        radii = located.groupBy("home").agg(F.max("offset").alias("cover"))
+        if not self.levels:
+            return replace(self, covers=list(map(tuple, radii.collect())))
+        entries = F.collect_list(F.struct(F.col("home") % self.fan_out, "cover"))
+        by_node = radii.groupBy(F.expr(f"int(home DIV {self.fan_out}) AS cell"))
+        covers = by_node.agg(F.map_from_entries(entries).alias("covers"))
+        lowest = self.levels[-1].drop("covers").join(covers.hint("merge"), "cell", "left")
+        lowest = spool(lowest.withColumn("covers", F.coalesce("covers", F.create_map())))
+        return replace(self, levels=(*self.levels[:-1], lowest))
 
     def route(
         self,
@@ -75,27 +102,41 @@ class Cells:
         radius: Column | float,
         reach: Column | float = 1.0,
         is_mutual: bool = False,
+        n_probes: Column | int | None = None,
     ) -> DataFrame:
         """Add each point's ``home``, and the cells that it ``visits`` to meet all within a radius.
 
         With ``is_mutual``, it is enough that one of two close points visits the other. Where their
         ways part, one lies within half the radius of the border, so only that margin is copied.
+        Visits are listed from the nearest pivot on, and end after ``n_probes`` unless that is null.
         """
+        return self._survey(points, radius, reach, is_mutual, n_probes).drop("gaps")
+
+    def _survey(
+        self,
+        points: DataFrame,
+        radius: Column | float,
+        reach: Column | float = 1.0,
+        is_mutual: bool = False,
+        n_probes: Column | int | None = None,
+    ) -> DataFrame:
+        """As :meth:`route`, with the ``gaps`` to the pivots of the visited cells."""
         abroad = F.lit(radius).cast("double")
-        margins = (abroad / 2 if is_mutual else abroad, abroad, F.lit(reach).cast("double"))
-        root, names = self.root, points.columns
+        limits = F.lit(reach).cast("double"), F.coalesce(F.lit(n_probes), F.lit(_ALL_CELLS))
+        margins = (abroad / 2 if is_mutual else abroad, abroad, *limits)
+        root, covers, names = self.root, self.covers, points.columns
 
         def from_root(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                homes, visits = _divide(batch, root, np.ones(len(batch), bool), 0)
-                yield batch.append_column("home", homes).append_column("visits", visits)
+                places = _divide(batch, root, covers, np.ones(len(batch), bool), 0)
+                yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | places)
 
         routed = points.withColumns(dict(zip(_MARGINS, margins)))
         schema = StructType([*routed.schema, *StructType.fromDDL(_PLACES)])
         routed = routed.mapInArrow(from_root, schema)
         for level in self.levels:
             routed = _descend(spool(routed), level, self.fan_out)
-        return routed.select(*names, "home", "visits")
+        return routed.select(*names, "home", "visits", "gaps")
 
 
 def _pivots(counted: DataFrame, part_rows: float, n_dims: int | None) -> DataFrame:
@@ -111,7 +152,8 @@ def _pivots(counted: DataFrame, part_rows: float, n_dims: int | None) -> DataFra
     sample = counted.where(draw * F.col("count") <= n_parts * _SAMPLE_PER_PIVOT).select(
         "home", "vector", n_parts.alias("n_parts"), draw.alias("draw")
     )
-    return sample.groupBy("home").applyInArrow(fit, "cell int, pivots array<array<double>>")
+    nodes = sample.groupBy("home").applyInArrow(fit, "cell int, pivots array<array<double>>")
+    return nodes.withColumn("covers", F.lit(None).cast("map<int, double>"))
 
 
 def _descend(routed: DataFrame, level: DataFrame, fan_out: int) -> DataFrame:
@@ -124,27 +166,45 @@ def _descend(routed: DataFrame, level: DataFrame, fan_out: int) -> DataFrame:
         f"business_id string, {_PLACES}",
         "business_id",
     )
-    places = divided.groupBy("business_id").agg(
-        F.max("home").alias("home"), F.flatten(F.collect_list("visits")).alias("visits")
-    )
-    return routed.drop("home", "visits").join(places.hint("merge"), "business_id")
+    stops = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("gaps", "visits"))))
+    places = divided.groupBy("business_id").agg(F.max("home").alias("home"), stops.alias("stops"))
+    nearest = F.slice("stops", 1, F.least("n_probes", F.size("stops")))
+    moved = routed.drop("home", "visits", "gaps").join(places.hint("merge"), "business_id")
+    return moved.withColumns({name: nearest[name] for name in ("visits", "gaps")}).drop("stops")
 
 
 def _divide_tile(
     visitors: pa.RecordBatch, node: pa.RecordBatch, fan_out: int
 ) -> Iterator[pa.RecordBatch]:
     cell, pivots = node["cell"][0].as_py(), to_matrix(node["pivots"][0].values)
-    homes, visits = _divide(visitors, pivots, visitors["home"].to_numpy() == cell, cell * fan_out)
-    yield pa.record_batch({"business_id": visitors["business_id"], "home": homes, "visits": visits})
+    at_home = visitors["home"].to_numpy() == cell
+    places = _divide(visitors, pivots, node["covers"][0].as_py(), at_home, cell * fan_out)
+    yield pa.record_batch({"business_id": visitors["business_id"], **places})
 
 
 def _divide(
-    rows: pa.RecordBatch, pivots: np.ndarray, at_home: np.ndarray, first: int
-) -> tuple[pa.Array, pa.ListArray]:
+    rows: pa.RecordBatch, pivots: np.ndarray, covers: Covers | None, at_home: np.ndarray, first: int
+) -> dict[str, pa.Array]:
     """Each row's new home, or -1 if it is a visitor here, and the parts that it reaches."""
-    matrix = to_matrix(rows["vector"])
-    near, far, reach = (rows[name].to_numpy() for name in _MARGINS)
+    matrix = to_matrix(rows["vector"])[:, : pivots.shape[1]]
+    near, far, reach, n_probes = (rows[name].to_numpy() for name in _MARGINS)
     nearest = nearest_pivot(matrix, pivots)
-    reached = parts_reached(matrix, pivots, nearest, np.where(at_home, near, far), reach)
-    visits = from_lengths(reached.value_lengths().to_numpy(), reached.values.to_numpy() + first)
-    return pa.array(np.where(at_home, nearest + first, -1), pa.int32()), visits
+    row, part = np.arange(len(rows)), nearest
+    if n_probes.max() > 1:
+        reached = parts_reached(matrix, pivots, nearest, np.where(at_home, near, far), reach)
+        row, part = reached.value_parent_indices().to_numpy(), reached.values.to_numpy()
+    gaps = np.sqrt(paired_squares(matrix, pivots, (row, part))[0])
+    order = np.lexsort((gaps, row))
+    if covers is not None:
+        # No comparison holds for the missing radius of an empty part.
+        radii = np.full(len(pivots), np.nan)
+        for number, cover in covers:
+            radii[number] = cover
+        order = order[(gaps <= (far[row] + radii[part]) * SLACK)[order]]
+    order = first_k(row, order, n_probes[row[order]])
+    lengths = np.bincount(row[order], minlength=len(rows))
+    return {
+        "home": pa.array(np.where(at_home, nearest + first, -1), pa.int32()),
+        "visits": from_lengths(lengths, part[order] + first),
+        "gaps": from_lengths(lengths, gaps[order]),
+    }

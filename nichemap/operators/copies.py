@@ -15,13 +15,13 @@ def _hashed(points: DataFrame) -> DataFrame:
 
 
 def first_copies(rows: DataFrame, n: int, *content: str) -> DataFrame:
-    """A stored table with the ``n`` smallest ids of each distinct ``content``.
+    """A stored table with the ``n`` smallest ids of each ``content``, numbered by ``copy``.
 
     Ties between neighbours go by id, so no later copy can be among anyone's ``n`` nearest.
     """
     hashed = rows.withColumn("content_hash", F.xxhash64(*content))
     first = top_rows(hashed, ["business_id"], n, ["content_hash", *content])
-    return materialize(first.select(*rows.columns))
+    return materialize(first.select(*rows.columns, F.col("rank").alias("copy")))
 
 
 def distinct_vectors(points: DataFrame) -> DataFrame:

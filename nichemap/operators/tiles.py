@@ -43,6 +43,10 @@ def cell_sizes(visitors: DataFrame, residents: DataFrame) -> CellSizes:
     """Count both sides of each ``cell``."""
     sides = _both_sides(visitors.select("cell"), residents.select("cell"))
     counts = sides.groupBy("cell").agg(F.count_if("is_visitor"), F.count_if(~F.col("is_visitor")))
+    return _listed_or_stored(counts)
+
+
+def _listed_or_stored(counts: DataFrame) -> CellSizes:
     listed = {cell: tuple(both) for cell, *both in counts.take(LISTED_CELLS + 1)}
     if all(cell < LISTED_CELLS for cell in listed):
         return listed
@@ -64,8 +68,7 @@ def compare_in_tiles(
     given they are read twice.
     """
     sizes = cell_sizes(visitors, residents) if sizes is None else sizes
-    lay_out = _joined_layout if isinstance(sizes, DataFrame) else _listed_layout
-    layout = lay_out(sizes, block_rows)
+    layout = _layout(sizes, block_rows)
     first, down, across = F.col("_first"), F.col("_down"), F.col("_across")
 
     def in_tiles(rows: DataFrame, numbers: Column) -> DataFrame:
@@ -87,6 +90,34 @@ def compare_in_tiles(
     return layout.deal(tiles).groupBy("tile").applyInArrow(in_tile, schema)
 
 
+def apply_in_blocks(
+    rows: DataFrame,
+    apply: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
+    schema: str,
+    key: str,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Call ``apply(rows)`` on each ``cell``, or on each of its blocks if it is too large.
+
+    The rows get the number of their ``block`` and their cell's ``n_blocks``. They are read twice.
+    """
+    sizes = _listed_or_stored(rows.groupBy("cell").agg(F.count("*"), F.lit(1)))
+    layout = _layout(sizes, (block_rows, block_rows))
+    block = F.col("_first") + F.pmod(F.xxhash64(key), F.col("_down"))
+    blocks = layout.describe(rows).select(*rows.columns, block.alias("tile"), "_down")
+
+    def in_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = {"tile": "block", "_down": "n_blocks"}
+        return apply(pa.concat_batches(batches).rename_columns(names))
+
+    return layout.deal(blocks).groupBy("tile").applyInArrow(in_block, schema)
+
+
+def _layout(sizes: CellSizes, block_rows: tuple[int, int]) -> _Layout:
+    lay_out = _joined_layout if isinstance(sizes, DataFrame) else _listed_layout
+    return lay_out(sizes, block_rows)
+
+
 def _listed_layout(sizes: Mapping[int, tuple[int, int]], block_rows: tuple[int, int]) -> _Layout:
     """Few cells: their tiles are numbered without gaps and dealt out in turn."""
     counts = [sizes.get(cell, (0, 0)) for cell in range(max(sizes, default=0) + 1)]

@@ -87,6 +87,11 @@ def english_stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow form of a list of columns and their types."""
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few settings or model figures, held in the plan itself."""
     declared = StructType.fromDDL(schema)

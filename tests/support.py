@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import sys
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
@@ -19,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from nichemap.kernels.arrow import from_matrix, to_matrix
+from nichemap.kernels.distances import Screen, paired_squares, rough_squared_distances
 from nichemap.operators import components
 from nichemap.operators.tiles import compare_in_tiles
 from nichemap.sources import schemas
-from nichemap.sources.scratch import spool
+from nichemap.sources.scratch import scratch_folder, spool
 from nichemap.sources.tables import Tables
 
 # Made-up rows that pass every stage; a test overrides only the fields it is about.
@@ -186,6 +188,20 @@ def estimates_of_steps(monkeypatch: pytest.MonkeyPatch, module: str) -> list[int
     return estimates
 
 
+def scratch_folders(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """A list that receives the folder of every scratch table of a session."""
+    folders = []
+
+    def recording(session: SparkSession, label: str) -> str:
+        folder = scratch_folder(session, label)
+        if session is spark:
+            folders.append(folder)
+        return folder
+
+    monkeypatch.setattr("nichemap.sources.scratch.scratch_folder", recording)
+    return folders
+
+
 def links_resolved_in_tasks(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Accumulator:
     """A counter of the links that reach a task together with all the rest of their graph."""
     n_links, resolve = spark.sparkContext.accumulator(0), components._resolve
@@ -215,6 +231,31 @@ def pairs_in_tiles(
     return n_pairs
 
 
+def distances_computed(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Accumulator:
+    """A counter of all distances that tasks compute, in any precision, those to pivots included."""
+    n_distances = spark.sparkContext.accumulator(0)
+    screen, rough, paired = Screen._hits, rough_squared_distances, paired_squares
+
+    def screened(self, rows, columns, *rest):
+        n_distances.add(len(rows) * self._right[:, columns].shape[1])
+        return screen(self, rows, columns, *rest)
+
+    def multiplied(left, right):
+        n_distances.add(len(left) * len(right))
+        return rough(left, right)
+
+    def subtracted(left, right, pairs, *rest):
+        n_distances.add(len(pairs[0]))
+        return paired(left, right, pairs, *rest)
+
+    monkeypatch.setattr(Screen, "_hits", screened)
+    for name, module in list(sys.modules.items()):
+        for original, counting in ((rough, multiplied), (paired, subtracted)):
+            if name.startswith("nichemap.") and hasattr(module, original.__name__):
+                monkeypatch.setattr(module, original.__name__, counting)
+    return n_distances
+
+
 def stored_records(folder: Path, name: str) -> list[dict]:
     """The records of a JSON Lines table that Spark wrote."""
     parts = sorted((folder / f"{name}.jsonl").glob("part-*"))
