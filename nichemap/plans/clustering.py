@@ -151,16 +151,19 @@ def label_by_dbscan(
     """Sweep the density settings, write the sweep, and label every business by the chosen one."""
     points, index = read_input(spark, input_dir)
     clusters, scores = dbscan_tuning.sweep(points, grid, seed)
-    write_dbscan_sweep(scores, output_dir)
     chosen = dbscan_tuning.choose_setting(scores, grid)
     _, min_samples, eps = clusters.grid.settings[chosen]
-    labels = clusters.labels(chosen).select(
-        "business_id",
-        F.lit(eps).alias("eps"),
-        F.lit(min_samples).alias("min_samples"),
-        F.col("cluster").alias("cluster_dbscan"),
-    )
-    return write_table(with_index(labels, index), output_dir, DBSCAN_LABELS)
+
+    def write_labels() -> DataFrame:
+        labels = clusters.assignments(chosen).select(
+            "business_id",
+            F.lit(eps).alias("eps"),
+            F.lit(min_samples).alias("min_samples"),
+            F.col("cluster").alias("cluster_dbscan"),
+        )
+        return write_table(with_index(labels, index), output_dir, DBSCAN_LABELS)
+
+    return run_together(spark, write_labels, lambda: write_dbscan_sweep(scores, output_dir))[0]
 
 
 def segment_by_dbscan(

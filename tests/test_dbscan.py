@@ -13,7 +13,9 @@ from nichemap.operators.selection import compare_methods, silhouette_pivot
 from nichemap.plans.clustering import KMEANS_SWEEP_SCHEMA
 from nichemap.sources.tables import small_table
 from tests import brute_force as brute
-from tests.support import by_id, estimates_of_steps, point_ids, points, values
+from tests.support import by_id, distances_computed, estimates_of_steps, point_ids, points, values
+
+SHAPES = brute.AWKWARD_SHAPES | brute.DENSE_SHAPES
 
 
 def test_a_shared_border_joins_the_lower_cluster_and_links_nothing(spark):
@@ -24,25 +26,62 @@ def test_a_shared_border_joins_the_lower_cluster_and_links_nothing(spark):
     assert list(found["n_neighbours"]) == [4, 4, 4, 5, 3, 5, 4, 4, 4, 1]
 
 
-@pytest.mark.parametrize("shape", brute.AWKWARD_SHAPES)
+@pytest.mark.parametrize("shape", SHAPES)
 @pytest.mark.usefixtures("as_if_large")
 def test_every_setting_of_a_grid_equals_a_sequential_scan(spark, shape):
-    matrix, grid = brute.AWKWARD_SHAPES[shape], Grid((0.3, 0.6, 1.0, 2.0), (1, 3, 6), (1, 2, 50))
-    clusters = dbscan(points(spark, matrix), grid, block_rows=40)
+    matrix, grid = SHAPES[shape], Grid((0.3, 0.6, 1.0, 2.0), (1, 3, 6), (1, 2, 50))
+    block_rows = 120 if shape in brute.DENSE_SHAPES else 40
+    clusters = dbscan(points(spark, matrix), grid, block_rows=block_rows)
+    gaps = {n_dims: brute.distances(matrix[:, :n_dims]) for n_dims in grid.widths}
     rows = sorted(clusters.all_labels().select("business_id", "labels").collect())
     for number, (n_dims, min_samples, eps) in enumerate(grid.settings):
         roots = [dict(row.labels).get(number, -1) for row in rows]
         found = np.unique([-1, *roots], return_inverse=True)[1][1:] - 1
-        expected = brute.dbscan(brute.distances(matrix[:, :n_dims]), eps, min_samples)
+        expected = brute.dbscan(gaps[n_dims], eps, min_samples)
         assert list(found) == list(expected)
 
-    nodes = clusters.nodes.toArrow()
+    nodes = clusters.counted_nodes().toArrow()
     vectors, counts = to_matrix(nodes["vector"]), to_matrix(nodes["counts"])
     for slot, (n_dims, eps) in enumerate(product(grid.widths, grid.eps)):
         within = brute.distances(vectors[:, :n_dims], matrix[:, :n_dims]) <= eps
         assert list(counts[:, slot]) == list(within.sum(axis=1))
 
 
+@pytest.mark.parametrize(
+    ("width", "spread", "grid"),
+    [(3, 0.8, Grid()), (50, 0.11, Grid()), (3, 0.3, dbscan_tuning.SWEEP)],
+)
+def test_twice_the_points_of_a_dense_region_cost_twice_the_distances(
+    spark, monkeypatch, width, spread, grid
+):
+    n_distances, costs = distances_computed(spark, monkeypatch), []
+    for n_rows in (10_000, 20_000):
+        matrix = np.random.default_rng(0).uniform(-1.7 * spread, 1.7 * spread, (n_rows, width))
+        members = dbscan(points(spark, matrix), grid).members
+        assert values(members.groupBy("root").count(), "count") == [n_rows * len(grid.settings)]
+        costs.append(n_distances.value - sum(costs))
+    assert 0 < costs[0] < 300 * 10_000 and costs[1] < 2.6 * costs[0]
+
+
+def test_dense_regions_that_a_plane_separates_are_not_compared(spark, monkeypatch):
+    matrix = np.random.default_rng(0).normal(scale=0.11, size=(8_000, 50))
+    matrix[::2, 0] += 2.4
+    n_distances = distances_computed(spark, monkeypatch)
+    monkeypatch.setattr("nichemap.operators.crowds.have_close_pair", None)
+    members = dbscan(points(spark, matrix)).members
+    assert values(members.groupBy("root").count(), "count") == [4_000, 4_000]
+    assert n_distances.value < 150 * 8_000
+
+
+def test_two_crowds_link_through_a_single_pair(spark):
+    lump = np.random.default_rng(0).uniform(-0.3, 0.3, (500, 2))
+    for gap, n_clusters in ((1.0, 1), (1.0 + 2**-30, 2)):
+        matrix = np.vstack([lump - [0.5, 0], [[0, 0], [gap, 0]], lump + [gap + 0.5, 0]])
+        clusters = dbscan(points(spark, matrix), Grid((1.0,), (5,)))
+        assert clusters.nodes.where("size(crowds) = 0").isEmpty()
+        assert len(set(by_id(clusters.assignments())["cluster"])) == n_clusters
+
+
 @pytest.mark.parametrize("sample_without_noise", [False, True])
 @pytest.mark.usefixtures("as_if_large")
 def test_sweeps_sample_before_or_after_removing_noise(spark, sample_without_noise):
