@@ -23,7 +23,7 @@ from nichemap.operators.reduction import (
     project_sparse,
     truncated_svd,
 )
-from nichemap.operators.tsne import tsne
+from nichemap.operators.tsne import PERPLEXITY, tsne
 from nichemap.plans.features import FEATURE_NAMES, INDEX, matrix_table
 from nichemap.session import run_together
 from nichemap.settings import SEED
@@ -33,7 +33,7 @@ from nichemap.sources.scratch import materialize
 from nichemap.sources.tables import as_points, read_table, small_table, write_table
 
 MAP = "map"
-LAYOUTS = {"pca": reports.principal_plane, "tsne": tsne}
+LAYOUTS = ("pca", "tsne")
 
 _METADATA = "reduction.json"
 _DENSE_AXES = "dense_axes"
@@ -54,29 +54,24 @@ class Reduced(NamedTuple):
     seconds: float
 
 
+def reduce_matrix(name: str, matrix: DataFrame, settings: SvdSettings = SvdSettings()) -> Reduced:
+    """Principal components for the stored matrix named ``dense``, truncated SVD for any other."""
+    started = time.perf_counter()
+    if name == "dense":
+        model = principal_components(as_dense(matrix))
+        scores = project_dense(as_dense(matrix), model)
+    else:
+        model = truncated_svd(matrix, settings).get(ONLY_GROUP, NO_AXES)
+        scores = project_sparse(matrix, {ONLY_GROUP: model}).drop("group")
+    return Reduced(model, scores, time.perf_counter() - started)
+
+
 def reduce_matrices(
     matrices: Mapping[str, DataFrame], settings: SvdSettings = SvdSettings()
 ) -> dict[str, Reduced]:
-    """Principal components for the stored matrix named ``dense``, truncated SVD for the others.
-
-    The others share their passes, and each reports an equal part of the time.
-    """
-    reduced = {}
-    if "dense" in matrices:
-        started, points = time.perf_counter(), as_dense(matrices["dense"])
-        model = principal_components(points)
-        seconds = time.perf_counter() - started
-        reduced["dense"] = Reduced(model, project_dense(points, model), seconds)
-    if names := dict(enumerate(name for name in matrices if name != "dense")):
-        started = time.perf_counter()
-        stacked = union_all(matrices[n].withColumn("group", F.lit(g)) for g, n in names.items())
-        models = truncated_svd(stacked, settings)
-        seconds = (time.perf_counter() - started) / len(names)
-        for group, name in names.items():
-            model = models.get(group, NO_AXES)
-            scores = project_sparse(matrices[name], {ONLY_GROUP: model}).drop("group")
-            reduced[name] = Reduced(model, scores, seconds)
-    return reduced
+    """Reduce matrices side by side, so that one's pass runs while another's axes are worked out."""
+    fits = [partial(reduce_matrix, name, matrix, settings) for name, matrix in matrices.items()]
+    return dict(zip(matrices, run_together(next(iter(matrices.values())).sparkSession, *fits)))
 
 
 def read_scores(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,26 +79,38 @@ def read_scores(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return as_points(read_table(spark, folder, name), SVD_AXES)
 
 
-def write_map(points: DataFrame, index: DataFrame, folder: str, layout: str = "pca") -> DataFrame:
+def write_map(
+    points: DataFrame,
+    index: DataFrame,
+    folder: str,
+    layout: str = "pca",
+    perplexity: float = PERPLEXITY,
+) -> DataFrame:
     """Lay points out in two dimensions, and store the places with the index columns."""
-    return write_table(reports.annotated_map(LAYOUTS[layout](points), index), folder, MAP)
+    lay_out = {"pca": reports.principal_plane, "tsne": partial(tsne, perplexity=perplexity)}[layout]
+    return write_table(reports.annotated_map(lay_out(points), index), folder, MAP)
 
 
 def reduce_features(
-    spark: SparkSession, input_dir: str, output_dir: str, seed: int = SEED, layout: str = "pca"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    seed: int = SEED,
+    layout: str = "pca",
+    perplexity: float = PERPLEXITY,
 ) -> None:
     """Write each matrix's scores as ``c1`` to ``cN``, their metadata, and a map of the combined."""
-    matrices = {name: read_table(spark, input_dir, matrix_table(name)) for name in MATRICES}
-    reduced = reduce_matrices(matrices, SvdSettings(seed=seed))
 
     def write_scores(name: str) -> dict:
-        model, scores, seconds = reduced[name]
+        matrix = read_table(spark, input_dir, matrix_table(name))
+        model, scores, seconds = reduce_matrix(name, matrix, SvdSettings(seed=seed))
         wide = scores.select(*as_components("vector", model.n_axes), "business_id")
         stored = write_table(wide, output_dir, name)
         if name == "dense":
             write_table(reports.axes_table(spark, model.axes), output_dir, _DENSE_AXES)
         if name == "combined":
-            write_map(as_points(stored), read_table(spark, input_dir, INDEX), output_dir, layout)
+            index = read_table(spark, input_dir, INDEX)
+            write_map(as_points(stored), index, output_dir, layout, perplexity)
         return {
             "variance_ratios": model.variance_ratios.tolist(),
             "n_features_in": model.width,

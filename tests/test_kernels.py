@@ -5,12 +5,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from nichemap.kernels.balls import BallIndex
+from nichemap.kernels.crowds import clearances, cover_crowds, have_close_pair
+from nichemap.kernels.density import weights_within
 from nichemap.kernels.distances import Screen, all_distances, nearest_centre, paired_squares
 from nichemap.kernels.forest import unite
 from nichemap.kernels.lloyd import starting_centres
 from nichemap.kernels.pivots import nearest_pivot, parts_reached
 from nichemap.kernels.sparse import KrylovSpace, SparseRows
-from nichemap.kernels.tsne import Repulsion, affinities
+from nichemap.kernels.tsne import affinities, repulsion
 from tests import brute_force as brute
 
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=200)
@@ -31,11 +34,63 @@ def test_screening_never_loses_a_pair(matrix, k):
     gaps, screen = brute.distances(matrix), Screen(matrix, matrix)
     kth = np.sort(gaps, axis=1)[:, min(k, len(matrix)) - 1]
     wanted = set(map(tuple, np.argwhere(gaps <= kth[:, None])))
-    assert np.all(screen.radii_holding(k) >= kth)
-    for batches in (screen.within(kth), screen.within(np.inf, k)):
+    blocks = [(np.arange(len(matrix)), slice(n, n + 7)) for n in range(0, len(matrix), 7)]
+    for batches in (screen.within(kth), screen.within(np.inf, k), screen.within(kth, k, blocks)):
         assert wanted <= {pair for rows, columns in batches for pair in zip(rows, columns)}
 
 
+def assert_index_finds_the_nearest(matrix, queries, radius, k):
+    gaps = brute.distances(queries, matrix)
+    ranked = enumerate(np.argsort(gaps, axis=1, kind="stable")[:, :k])
+    expected = [(n, row) for n, rows in ranked for row in rows if gaps[n, row] <= radius]
+    index = BallIndex.from_bytes(BallIndex.build(matrix).to_bytes())
+    found = index.nearest(queries, radius, k)
+    assert list(zip(found.queries, found.rows)) == expected
+
+
+@repeatable
+@given(lattices(), st.integers(1, 12))
+def test_a_ball_index_is_exact_among_ties(matrix, k):
+    for radius in (np.inf, 0.0, np.sort(brute.distances(matrix), axis=None)[len(matrix) ** 2 // 3]):
+        assert_index_finds_the_nearest(matrix, matrix[::-1], radius, k)
+
+
+@pytest.mark.parametrize("width", [2, 30])
+def test_a_ball_index_is_exact_for_niches_and_isolated_rows(width):
+    matrix = brute.niches(2_000, width)
+    assert len(BallIndex.build(matrix).pivots) > 10
+    for radius, k in ((np.inf, 10), (np.inf, 100), (2.0, 10)):
+        assert_index_finds_the_nearest(matrix[:1_500], matrix[1_000:], radius, k)
+
+
+@repeatable
+@given(lattices(), st.integers(0, 30))
+def test_counts_and_first_close_pairs_agree_with_all_distances(matrix, cut):
+    left, right = matrix[: cut + 1], matrix[min(cut + 1, len(matrix) - 1) :]
+    gaps, weights = brute.distances(left, right), np.arange(len(right)) + 1
+    radii = [gaps.min() * 0.99, gaps.min(), np.median(gaps), gaps.max()]
+    assert [have_close_pair(left, right, r) for r in radii] == [gaps.min() <= r for r in radii]
+    ends = [(left, left[0], right[:1]), (right, right[0], left[:1])]
+    assert sum(clearances(*end) for end in ends) <= gaps.min()
+    for some in (radii, radii[2:]):
+        expected = np.column_stack([(gaps <= radius) @ weights for radius in some])
+        assert np.array_equal(weights_within(left, right, weights, some), expected)
+
+
+@pytest.mark.parametrize("shape", brute.DENSE_SHAPES)
+def test_a_crowd_holds_only_cores_of_one_cluster(shape):
+    matrix, radii = brute.DENSE_SHAPES[shape][:600], (0.3, 1.0, 2.0)
+    gaps, covered = brute.distances(matrix), [set(), set(), set()]
+    labels = [brute.dbscan(gaps, radius, 6) for radius in radii]
+    for ball in cover_crowds(matrix, np.ones(600), radii, 6):
+        assert gaps[ball.leader, ball.members].max() <= ball.radius <= radii[ball.level]
+        assert (gaps[ball.members] <= radii[ball.level]).sum(axis=1).min() >= 6
+        assert set(labels[ball.level][ball.members]) == {labels[ball.level][ball.crowd]}
+        assert ball.crowd <= ball.members.min()
+        covered[ball.level].update(ball.members)
+    assert covered[0] <= covered[1] <= covered[2] != set()
+
+
 @repeatable
 @given(lattices())
 def test_products_agree_with_subtraction(matrix):
@@ -105,12 +160,11 @@ def test_affinities_have_the_perplexity():
     assert np.exp(-(weights * np.log(weights + 1e-300)).sum(axis=1)) == pytest.approx(30, rel=1e-3)
 
 
-@pytest.mark.parametrize("shift", [0, 5_000 - 700j])
-def test_mesh_repulsion_is_close_to_the_sum_over_pairs(shift):
-    positions = np.random.default_rng(0).normal(scale=4, size=(500, 2)) @ [1, 1j]
-    gaps = positions[:, None] - positions
+@pytest.mark.parametrize("shift", [0, 5_000 - 700j, np.arange(500) % 2 * 9_000])
+def test_repulsion_is_the_sum_over_pairs(shift):
+    positions = np.random.default_rng(0).normal(scale=4, size=(500, 2)) @ [1, 1j] + shift
+    gaps, masses = positions[:200, None] - positions, np.arange(500) % 3
     closeness = 1 / (1 + np.abs(gaps) ** 2)
-    exact = (closeness**2 * gaps).sum(axis=1) / (closeness.sum() / 500 - 1)
-    blocks = np.split(positions + shift, 2)
-    found = [Repulsion(positions + shift, np.ones(500), block)(block)[0] for block in blocks]
-    assert np.linalg.norm(np.concatenate(found) - exact) <= 0.05 * np.linalg.norm(exact)
+    push, total = repulsion(positions[:200], positions, masses)
+    assert push == pytest.approx((closeness**2 * gaps) @ masses, abs=1e-3)
+    assert total == pytest.approx(closeness @ masses, rel=1e-4)
