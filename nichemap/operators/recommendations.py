@@ -3,18 +3,22 @@
 import math
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nichemap.operators.audiences import Graph
 from nichemap.operators.joins import broadcast_if_small, union_all
 from nichemap.operators.ranking import RANKING_PLACES, number_rows, top_rows
-from nichemap.sources.scratch import spool
+from nichemap.sources.scratch import GrowingTable, release, spool
 
 LIST_LENGTH = 10
 
-# The most edges of one business that are ever ranked.
-RANKED_EDGES = 1_000
+# The edges of each business that are read at first, and the factor by which each round reads more.
+RANKED_EDGES = 32
+_DEEPENING = 8
+
+# Edges are ranked to this many places, so that rounding noise does not tell equal ones apart.
+_EDGE_PLACES = 12
 
 
 def recommend(
@@ -25,45 +29,118 @@ def recommend(
     A ``score`` sums the similarities to the reviewer's history. Ties, those at 0 included, go to
     the business with more reviewers and then to the smaller id.
 
-    A hub has most reviewers and most businesses as neighbours, and must not pair the two. So the
-    business with the most edges in a history only proposes its strongest few, and its share of
-    every other candidate's score is looked up. The lists are exact for any ``ranked_edges``; a
-    history too long for that many follows all its edges.
+    A hub has most reviewers and most businesses as neighbours, and must not pair the two. So each
+    business of a history proposes only its strongest edges, and its share of the other candidates
+    is looked up. A list is final once the unread edges together cannot beat its last entry (Fagin
+    et al. 2001); only the other reviewers read deeper. Any ``ranked_edges`` gives exact lists.
     """
     nodes = broadcast_if_small(graph.nodes)
-    links = graph.both_ways().drop("n_shared").toDF("source", "business_id", "similarity")
-    degrees = spool(links.groupBy("business_id").agg(F.count("*").alias("degree")))
-
-    # Among this many proposals, at least n are new to the reviewer.
-    depth = F.count("*") + n
-    hub = F.when(depth <= ranked_edges, F.max_by("business_id", "degree"))
-    rated = visits.join(broadcast_if_small(degrees), "business_id", "left")
-    reviewers = spool(rated.groupBy("user_id").agg(hub.alias("hub"), depth.alias("depth")))
-    history = visits.join(broadcast_if_small(reviewers.drop("depth")), "user_id")
-    slots = reviewers.selectExpr("user_id", "hub", "explode(sequence(1, depth)) AS rank")
-
-    strength = [-F.round("similarity", RANKING_PLACES), -F.col("n_reviewers"), "business_id"]
-    strongest = top_rows(links.join(nodes, "business_id"), strength, ranked_edges, ["source"])
-    popular = number_rows(graph.nodes, strength[1:], "rank").withColumn("rank", F.col("rank") + 1)
-    others = history.where("NOT business_id <=> hub").withColumnRenamed("business_id", "source")
-    key = ["user_id", "hub", "business_id"]
+    edges = graph.both_ways().drop("n_shared").toDF("source", "business_id", "similarity")
+    links = spool(edges.join(nodes, "business_id"))
+    degrees = spool(links.groupBy("source").agg(F.count("*").alias("degree")))
+    sources = visits.selectExpr("user_id", "business_id AS source")
+    history = spool(sources.join(broadcast_if_small(degrees), "source", "left").fillna(0))
+    popular = number_rows(graph.nodes, [-F.col("n_reviewers"), "business_id"], "place")
+
+    finished, depth = GrowingTable(visits.sparkSession), ranked_edges
+    while True:
+        reading = _reading(history, depth)
+        strongest, unread = _strongest_edges(links, reading, depth)
+        scored = _scored_candidates(reading, links, strongest, popular, n)
+        order = [_standing("score", RANKING_PLACES)]
+        lists = spool(top_rows(scored.join(nodes, "business_id"), order, n, ["user_id"]))
+        unsettled = spool(_unsettled(lists.where(F.col("rank") == n), reading, unread))
+        settled = lists.join(unsettled, "user_id", "anti")
+        finished.append(settled.select("user_id", "rank", "business_id", "score", "n_reviewers"))
+        if unsettled.isEmpty():
+            return finished.read()
+        remaining = spool(history.join(unsettled, "user_id", "semi"))
+        release(history, reading, lists, unsettled)
+        history, depth = remaining, depth * _DEEPENING
+
+
+def _standing(score: Column | str, places: int) -> Column:
+    """A key under which the better of two businesses comes first."""
+    return F.struct((-F.round(score, places)).alias("lack"), _tie_breaker().alias("tie"))
+
+
+def _tie_breaker() -> Column:
+    return F.struct((-F.col("n_reviewers")).alias("obscurity"), "business_id")
+
+
+def _reading(history: DataFrame, depth: int) -> DataFrame:
+    """Store each visit with ``is_cut``: whether only the strongest edges of its source are read.
+
+    Every candidate is looked up in every cut source. A history with so many hubs that this would
+    cost more than all its edges has none cut.
+    """
+    is_hub = F.col("degree") > depth
+    n_lookups = F.count_if(is_hub) * F.sum(F.least("degree", F.lit(depth)))
+    costs = history.groupBy("user_id").agg((n_lookups < F.sum("degree")).alias("is_worth_cutting"))
+    is_cut = (is_hub & F.col("is_worth_cutting")).alias("is_cut")
+    return spool(history.join(costs.hint("merge"), "user_id").select("user_id", "source", is_cut))
+
+
+def _strongest_edges(
+    links: DataFrame, reading: DataFrame, depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """The first ``depth`` edges of each cut source, and a row per source on those left unread.
+
+    That row has the similarity and tie breaker of the ``next`` edge, and the next ``lower`` one.
+    """
+    of_hubs = links.join(reading.where("is_cut").select("source").distinct(), "source", "semi")
+    standing = _standing("similarity", _EDGE_PLACES)
+    ranked = spool(top_rows(of_hubs, [standing], depth + 1, ["source"]))
+    level = F.round("similarity", _EDGE_PLACES)
+    following = ranked.where(F.col("rank") > depth).select(
+        "source", level.alias("next"), _tie_breaker().alias("tie")
+    )
+    lower = F.max(F.when(level < F.col("next"), level).otherwise(0.0)).alias("lower")
+    unread = links.join(following, "source").groupBy(following.columns).agg(lower)
+    return ranked.where(F.col("rank") <= depth), unread
+
+
+def _scored_candidates(
+    reading: DataFrame, links: DataFrame, strongest: DataFrame, popular: DataFrame, n: int
+) -> DataFrame:
+    """The whole ``score`` of every new business that an edge or its popularity proposes."""
+    key, cut = ["user_id", "business_id"], reading.where("is_cut")
+    # Among this many popular businesses, at least n are new to the reviewer.
+    lengths = reading.groupBy("user_id").agg((F.count("*") + n).alias("n_places"))
+    places = lengths.selectExpr("user_id", "explode(sequence(0, n_places - 1)) AS place")
     proposals = [
-        others.join(links, "source").select(*key, "similarity"),
-        slots.join(strongest.withColumnRenamed("source", "hub"), ["hub", "rank"]).select(key),
-        slots.join(popular, "rank").select(key),
-        history.select(*key, F.lit(True).alias("is_visited")),
+        reading.where("NOT is_cut").join(links, "source").select(*key, "similarity"),
+        cut.join(strongest, "source").select(key),
+        places.join(popular, "place").select(key),
+        reading.selectExpr("user_id", "source AS business_id", "true AS is_visited"),
     ]
-    scored = (
-        union_all(proposals)
-        .groupBy(key)
-        .agg(F.sum("similarity").alias("from_others"), F.count("is_visited").alias("n_visits"))
-        .where("n_visits = 0")
-        .join(links.withColumnRenamed("source", "hub"), ["hub", "business_id"], "left")
-        .withColumn("score", F.zeroifnull("from_others") + F.zeroifnull("similarity"))
-        .join(nodes, "business_id")
+    totals = F.sum("similarity").alias("followed"), F.count("is_visited").alias("n_visits")
+    candidates = union_all(proposals).groupBy(key).agg(*totals).where("n_visits = 0")
+    shares = candidates.join(cut, "user_id", "left").join(links, ["source", "business_id"], "left")
+    score = F.zeroifnull(F.max("followed")) + F.zeroifnull(F.sum("similarity"))
+    return shares.groupBy(key).agg(score.alias("score"))
+
+
+def _unsettled(last_entries: DataFrame, reading: DataFrame, unread: DataFrame) -> DataFrame:
+    """The reviewers for whom a business that nothing has proposed could beat the last entry.
+
+    Such a business either has the ``next`` similarity to some cut source, and then loses a tie to
+    that source's next edge, or has at most the ``lower`` one to all.
+    """
+    noise = 10.0**-_EDGE_PLACES
+    ceilings = [-F.round(F.sum(F.col(name) + noise), RANKING_PLACES) for name in ("next", "lower")]
+    bounds = (
+        reading.where("is_cut")
+        .join(unread, "source")
+        .groupBy("user_id")
+        .agg(
+            F.struct(ceilings[0].alias("lack"), F.min("tie").alias("tie")).alias("best_with_next"),
+            ceilings[1].alias("least_lack_without"),
+        )
     )
-    ranked = top_rows(scored, [-F.round("score", RANKING_PLACES), *strength[1:]], n, ["user_id"])
-    return ranked.select("user_id", "rank", "business_id", "score", "n_reviewers")
+    last = _standing("score", RANKING_PLACES)
+    is_safe = (last <= F.col("best_with_next")) & (last["lack"] < F.col("least_lack_without"))
+    return last_entries.join(bounds, "user_id").where(~is_safe).select("user_id")
 
 
 def targets_of(earlier: DataFrame, later: DataFrame) -> DataFrame:
