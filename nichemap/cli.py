@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from nichemap.operators.factorization import Factorization
 from nichemap.operators.kmeans import K
 from nichemap.operators.separation import OUTLIER_SHARE
 from nichemap.operators.tfidf import VocabularyLimits
@@ -21,7 +22,9 @@ from nichemap.plans import (
     deliveries,
     features,
     preparation,
+    ratings,
     reduction,
+    relabelling,
     reports,
     segmentation,
 )
@@ -53,6 +56,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "centrality": audiences.report_centrality,
     "recommend": audiences.recommend,
     "evaluate": audiences.evaluate,
+    "predict-ratings": ratings.predict_ratings,
     "export-businesses": preparation.export_businesses,
     "audit-drops": preparation.audit_drops,
     "encode-other-regions": features.encode_other_regions,
@@ -62,6 +66,8 @@ JOBS: dict[str, Callable[..., Any]] = {
     "load-files": deliveries.load_files,
     "merge-reviews": deliveries.merge_reviews,
     "refresh-features": deliveries.refresh_features,
+    "fit-segments": relabelling.fit_segments,
+    "refresh-segments": relabelling.refresh_segments,
     "save-model": segments.save_model,
     "stream-ingest": reviews.ingest,
     "stream-enrich": reviews.enrich,
@@ -114,11 +120,12 @@ _PARAMETERS = {
     "output_dir": _plain("--output", required=True, help="output folder"),
     "features_dir": _plain("--features", required=True, help="output folder of 'features'"),
     "reduced_dir": _plain("--reduced", required=True, help="output folder of 'reduce'"),
-    "model_dir": _plain("--model", required=True, help="output folder of 'save-model'"),
+    "model_dir": _plain("--model", required=True, help="folder of the saved model"),
     "seed": _plain("--seed", type=int, default=SEED),
     "k": _plain("--k", type=int, default=K, help="number of segments"),
     "share": _plain("--outlier-share", type=float, default=OUTLIER_SHARE),
     "layout": _plain("--layout", choices=reduction.LAYOUTS, default="pca", help="kind of map"),
+    "perplexity": _plain("--perplexity", type=float, help="neighbours that a t-SNE map weighs"),
     "tune": _plain("--tune", action="store_true", help="also tune k-means width and scaling"),
     "only": _plain("--only", nargs=2, metavar=("STATE", "CITY"), help="replace just this city"),
     "every": _plain("--every", help="keep running, with batches this far apart, as '1 minute'"),
@@ -140,6 +147,14 @@ _PARAMETERS = {
             given.max_terms, given.min_term_businesses, given.max_term_share
         ),
     ),
+    "factorization": _Parameter(
+        {
+            "--factors": {"type": int, "default": Factorization.n_factors},
+            "--penalty": {"type": float, "default": Factorization.penalty},
+            "--seed": {"type": int, "default": SEED},
+        },
+        lambda _, given: Factorization(given.factors, given.penalty, seed=given.seed),
+    ),
     "region": _Parameter(
         {"--state": {"default": Region.state}, "--city": {"default": Region.city}},
         lambda _, given: Region(given.state, given.city),

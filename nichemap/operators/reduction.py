@@ -119,7 +119,12 @@ def truncated_svd(matrix: DataFrame, settings: SvdSettings = SvdSettings()) -> d
 
 def project_sparse(matrix: DataFrame, reductions: Mapping[int, Reduction]) -> DataFrame:
     """``group``, ``business_id`` and the score ``vector`` of each row of a sparse matrix."""
-    shared = matrix.sparkSession.sparkContext.broadcast({g: r.axes for g, r in reductions.items()})
+    return project_on_axes(matrix, {group: fit.axes for group, fit in reductions.items()})
+
+
+def project_on_axes(matrix: DataFrame, axes: Mapping[int, np.ndarray]) -> DataFrame:
+    """As :func:`project_sparse`, given just the axes of each group."""
+    shared = matrix.sparkSession.sparkContext.broadcast(axes)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

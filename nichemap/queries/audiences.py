@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nichemap.plans import audiences
+from nichemap.plans import audiences, ratings
 from nichemap.plans.preparation import ENRICHED
 from nichemap.queries import inputs
 from nichemap.sources.scratch import scratch_folder
@@ -34,8 +34,14 @@ def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.evaluate(spark, folder, folder).drop("n_training_businesses", "split_date")
 
 
+def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating beside what a factorisation of those before the last year predicts for it."""
+    folder = _stored_reviews(spark, data_dir)
+    return ratings.predict_ratings(spark, folder, folder)
+
+
 def _stored_reviews(spark: SparkSession, data_dir: str) -> str:
     """A new folder with those columns of the wide table that these jobs read."""
     folder, wide = scratch_folder(spark, "audiences"), inputs.enriched_reviews(spark, data_dir)
-    write_table(wide.select("user_id", "business_id", "date"), folder, ENRICHED)
+    write_table(wide.select("user_id", "business_id", "date", "review_stars"), folder, ENRICHED)
     return folder

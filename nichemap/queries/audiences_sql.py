@@ -65,3 +65,10 @@ SELECT method, count(user_id) AS n_judged, avg(sign(n_hits)) AS hit_rate,
        avg(gain / list_sum([1 / log2(r + 2) FOR r IN range(least(n_targets, 10))])) AS ndcg,
        max(n_listed) / (SELECT count(*) FROM nodes) AS coverage
 FROM methods LEFT JOIN gains USING (method) LEFT JOIN covered USING (method) GROUP BY method"""
+
+# The rows that ratings are predicted for. SQL cannot state the fit itself.
+SPLIT_RATINGS = f"""
+WITH {ENRICHED}
+SELECT if(date < (SELECT max(date) - INTERVAL 365 DAY FROM enriched), 'training', 'test') AS split,
+       user_id, business_id, avg(review_stars) AS stars
+FROM enriched GROUP BY 1, 2, 3"""

@@ -14,10 +14,18 @@ from nichemap.operators.enrichment import widen_region
 from nichemap.plans import cities, preparation
 from nichemap.session import run_together
 from nichemap.settings import Region, Thresholds
-from nichemap.sources import jsonl
+from nichemap.sources import filesystem, jsonl
 from nichemap.sources.scratch import materialize
 from nichemap.sources.tables import Tables, read_table
-from tests.support import data_folder, estimates_of_steps, stored_records, table, tables, values
+from tests.support import (
+    data_folder,
+    estimates_of_steps,
+    scratch_folders,
+    stored_records,
+    table,
+    tables,
+    values,
+)
 
 
 def test_region_needs_the_whole_state_and_part_of_the_city(spark):
@@ -241,5 +249,7 @@ def test_a_cascade_of_many_steps_keeps_its_plans_small(spark, monkeypatch):
     ]
     pairs += [("anchor", f"u12.{user}") for user in range(35)] * 5
     sizes = estimates_of_steps(monkeypatch, "nichemap.operators.activity_core")
+    folders = scratch_folders(spark, monkeypatch)
     assert values(activity_core(as_reviews(spark, pairs))) == sorted(peel(pairs, Thresholds()))
     assert len(sizes) >= 25 and max(sizes[5:]) <= 10 * max(sizes[:5])
+    assert sum(filesystem.exists(spark, folder) for folder in folders) == 2
