@@ -100,17 +100,19 @@ class GrayIndex:
             *["node AS seeker", "mask AS own_mask", "pattern AS own_pattern"],
             *["0L AS node", "0L AS mask", "0 AS spent"],
         )
+        eldest = F.col("node") * self.fan_out
+        children = F.explode(F.sequence(eldest, eldest + self.fan_out - 1))
+        undecided = F.expr("own_mask & mask & ~mask_above")
+        spent = F.col("spent") + _differences(F.col("own_pattern"), F.col("pattern"), undecided)
         for height, level in reversed(list(enumerate(self.levels))):
-            children = level.selectExpr("node", "mask", "pattern", f"node DIV {self.fan_out} AS up")
-            undecided = F.expr("own_mask & mask & ~mask_above")
-            spent = F.col("spent") + _differences(F.col("own_pattern"), F.col("pattern"), undecided)
             descents = (
                 descents.drop("pattern")
-                .withColumnsRenamed({"node": "up", "mask": "mask_above"})
-                .join(broadcast_if_small(children), "up")
+                .withColumnRenamed("mask", "mask_above")
+                .withColumn("node", children)
+                .join(broadcast_if_small(level.select("node", "mask", "pattern")), "node")
                 .withColumn("spent", spent)
                 .where(f"spent <= {max_distance} AND node >= seeker DIV {self.fan_out**height}")
-                .drop("up", "mask_above")
+                .drop("mask_above")
             )
         return descents.select("seeker", "node", "mask", "pattern")
 

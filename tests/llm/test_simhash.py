@@ -75,7 +75,9 @@ def test_an_index_of_several_levels_connects_what_all_pairs_do(spark, as_if_larg
 
 def test_shared_bits_rule_out_most_pairs_of_blocks(spark):
     scattered = spark.range(16 * 4_096).selectExpr("xxhash64(id) AS fingerprint")
-    assert GrayIndex.build(scattered, block_rows=16).near_blocks(2).count() < 0.05 * 4_096**2
+    near = GrayIndex.build(scattered, block_rows=16).near_blocks(2)
+    assert "Cartesian" not in plan_of(near) and "NestedLoop" not in plan_of(near)
+    assert near.count() < 0.05 * 4_096**2
 
 
 def test_sample_documents_match_all_pairs(spark, data_dir):
