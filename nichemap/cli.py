@@ -48,6 +48,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "compare": reduction.compare_reductions,
     "kmeans": clustering.segment_by_kmeans,
     "tune-kmeans": clustering.tune_kmeans,
+    "suggest-radii": clustering.suggest_radii,
     "dbscan": clustering.segment_by_dbscan,
     "tune-dbscan": clustering.tune_dbscan,
     "validate": reports.validate,

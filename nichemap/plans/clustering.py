@@ -16,13 +16,16 @@ from nichemap.kernels.arrow import to_matrix
 from nichemap.operators import dbscan_tuning, kmeans, kmeans_tuning
 from nichemap.operators.categories import INDEX_COLUMNS, business_index, with_index
 from nichemap.operators.dbscan import Grid
+from nichemap.operators.knees import k_distance_knees
 from nichemap.operators.neighbours import k_distance_curve
 from nichemap.operators.selection import silhouette_pivot
+from nichemap.operators.separation import OUTLIER_SHARE
 from nichemap.plans.reduction import MAP
 from nichemap.session import run_together
 from nichemap.settings import SEED
 from nichemap.sources import filesystem
 from nichemap.sources.reports import write_report
+from nichemap.sources.scratch import materialize
 from nichemap.sources.tables import read_points, read_table, small_table, table_path, write_table
 
 _log = logging.getLogger(__name__)
@@ -141,6 +144,23 @@ def _write_kmeans_tuning(tuned: kmeans_tuning.Tuned, folder: str, counts: Sequen
     write_report(pivot, folder, "kmeans_tuning_silhouettes", ["scaling", "n_dims"])
 
 
+def suggest_radii(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    min_samples: Sequence[int] = dbscan_tuning.SWEEP.min_samples,
+    share: float = OUTLIER_SHARE,
+) -> DataFrame:
+    """Write for each core size the radius at the knee of its k-distance curve.
+
+    The default grid of radii suits vectors of one scale. These tell where to sweep any others.
+    """
+    points, _ = read_input(spark, input_dir)
+    knees = materialize(k_distance_knees(points, min_samples, share))
+    write_report(knees, output_dir, "k_distance_knees", ["min_samples"])
+    return knees
+
+
 def label_by_dbscan(
     spark: SparkSession,
     input_dir: str,

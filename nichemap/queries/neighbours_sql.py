@@ -28,6 +28,29 @@ SELECT business_id, row_number() OVER (ORDER BY distance, business_id) - 1 AS po
        distance AS k_distance
 FROM ({NEAREST_NEIGHBOURS}) WHERE rank = 10"""
 
+K_DISTANCE_KNEES = f"""
+WITH {DISTANCES},
+kth AS (
+    SELECT distance, row_number() OVER (PARTITION BY business_id ORDER BY distance)::INT AS k
+    FROM distances QUALIFY k IN (5, 10, 20)
+),
+curves AS (
+    SELECT *, row_number() OVER (PARTITION BY k ORDER BY distance) - 1 AS place,
+           ceil((count(*) OVER (PARTITION BY k) - 1) * 0.99::DOUBLE) AS last_place
+    FROM kth QUALIFY place <= last_place
+),
+sags AS (
+    SELECT k, distance, min(distance) OVER curve - distance
+        + (max(distance) OVER curve - min(distance) OVER curve) * place / last_place AS sag
+    FROM curves WINDOW curve AS (PARTITION BY k)
+),
+knees AS (
+    SELECT k, first(distance ORDER BY round(sag, 9) DESC, distance) AS eps FROM sags GROUP BY k
+)
+SELECT k AS min_samples, eps, count(*) FILTER (distance <= eps) AS n_cores,
+       n_cores / count(*) AS core_share
+FROM kth JOIN knees USING (k) GROUP BY k, eps"""
+
 RADIUS_PAIRS = f"WITH {DISTANCES} SELECT * FROM distances WHERE distance <= 1.2"
 
 SIMILAR_BY_TEXT = f"""
