@@ -31,6 +31,7 @@ from nichemap.plans import (
 from nichemap.session import build_session
 from nichemap.settings import SEED, Region, Thresholds
 from nichemap.sources import schemas
+from nichemap.sources.scratch import scratch_scope
 from nichemap.sources.tables import english_stop_words, read_stop_words, read_table
 from nichemap.streaming import activity, reviews, segments
 from nichemap.streaming.runner import watch_folder
@@ -193,15 +194,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show the first rows of its result."""
+    """Run one job, show the first rows of its result, and delete its scratch tables."""
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("nichemap").setLevel(logging.INFO)
     spark, job = SparkSession.getActiveSession() or build_session(), JOBS[given.job]
     names = inspect.signature(job).parameters
     values = {name: _PARAMETERS[name].value(spark, given) for name in names}
-    result = job(**{name: value for name, value in values.items() if value is not None})
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif isinstance(result, DataFrame):
-        result.show(_PREVIEW_ROWS)
+    with scratch_scope(spark):
+        result = job(**{name: value for name, value in values.items() if value is not None})
+        if isinstance(result, StreamingQuery):
+            result.awaitTermination()
+        elif isinstance(result, DataFrame):
+            result.show(_PREVIEW_ROWS)

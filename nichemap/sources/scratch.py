@@ -5,8 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,10 @@ from nichemap.sources.filesystem import locate
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _choosing_root = threading.Lock()
 
-# The folder of each table that this process has spooled. No other folder is ever deleted.
+# The folder of each table that this process has spooled, and the folders of all results that it has
+# stored within the innermost scope. No other folder is ever deleted.
 _spooled: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_in_scope: ContextVar[set[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def _root(spark: SparkSession) -> str:
@@ -47,7 +50,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which cuts their lineage."""
     _root(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if _in_scope.get() is not None:
+        _scoped(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 def spool(rows: DataFrame, *partition_by: str, compression: str | None = None) -> DataFrame:
@@ -56,7 +62,7 @@ def spool(rows: DataFrame, *partition_by: str, compression: str | None = None) -
     This starts slower than a checkpoint but suits long tables: it is compact, later scans read
     only what they need, and Spark plans joins with its true size.
     """
-    path = scratch_folder(rows.sparkSession, "table")
+    path = _scoped(scratch_folder(rows.sparkSession, "table"))
     rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _spooled[stored] = path
@@ -70,15 +76,49 @@ def release(*tables: DataFrame | None) -> None:
     """
     for table in tables:
         if table is not None and (path := _spooled.pop(table, None)):
-            system, location = locate(table.sparkSession, path)
-            system.delete(location, True)
+            _delete(table.sparkSession, path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete all checkpoints and scratch tables that a block makes, when it ends or fails.
+
+    This suits a step that writes its result elsewhere. The block gets a function ``keep(table)``,
+    which hands a table that it has spooled on to the code around it.
+    """
+    outer, folders = _in_scope.get(), set()
+
+    def keep(table: DataFrame) -> DataFrame:
+        folders.remove(_spooled[table])
+        if outer is not None:
+            outer.add(_spooled[table])
+        return table
+
+    token = _in_scope.set(folders)
+    try:
+        yield keep
+    finally:
+        _in_scope.reset(token)
+        for folder in folders:
+            _delete(spark, folder)
+
+
+def _scoped(new_folder: str) -> str:
+    if (folders := _in_scope.get()) is not None:
+        folders.add(new_folder)
+    return new_folder
+
+
+def _delete(spark: SparkSession, own_folder: str) -> None:
+    system, location = locate(spark, own_folder)
+    system.delete(location, True)
 
 
 class GrowingTable:
     """A scratch Parquet table that is filled part by part, so no plan has to name every part."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._reader, self._path = spark.read, scratch_folder(spark, "parts")
+        self._reader, self._path = spark.read, _scoped(scratch_folder(spark, "parts"))
 
     def append(self, rows: DataFrame) -> None:
         """Compute one more part. All parts must have the same columns."""

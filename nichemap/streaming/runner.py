@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from nichemap.session import with_defaults
+from nichemap.sources.scratch import scratch_scope
 from nichemap.sources.tables import table_path
 
 _REPLAY_ROWS_PER_FILE = 50_000
@@ -45,8 +46,16 @@ def append_to_table(
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, every: str | None
 ) -> StreamingQuery:
-    """Call ``handle(rows, batch)`` for each batch. After a stop, the last one may come again."""
-    return _writer(stream, output_dir, every).foreachBatch(handle).start()
+    """Call ``handle(rows, batch)`` for each batch. After a stop, the last one may come again.
+
+    The scratch tables of a batch end with it, so a stream can run for any length of time.
+    """
+
+    def in_own_scope(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            handle(rows, batch)
+
+    return _writer(stream, output_dir, every).foreachBatch(in_own_scope).start()
 
 
 def write_batch(rows: DataFrame, output_dir: str, name: str, batch: int) -> None:
