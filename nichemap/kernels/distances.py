@@ -75,6 +75,32 @@ def nearest_centre(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return nearest
 
 
+class CentreSearch:
+    """:func:`nearest_centre` for one block of rows under many sets of centres.
+
+    The rows are centred once, and lie along the long axis so that the few centres vectorise well.
+    """
+
+    def __init__(self, matrix: np.ndarray) -> None:
+        self._matrix, self._origin = matrix, middle_of(matrix)
+        centred = matrix - self._origin
+        self._norms = squared_norms(centred)
+        self._columns = np.column_stack([centred, self._norms, np.ones(len(matrix))]).T.copy()
+
+    def nearest(self, centres: np.ndarray) -> np.ndarray:
+        """The number of each row's nearest centre, the lowest on ties."""
+        centred = centres - self._origin
+        terms = np.column_stack([-2 * centred, np.ones(len(centres)), squared_norms(centred)])
+        squares = terms @ self._columns
+        least = squares.min(axis=0)
+        contenders = squares <= least + 1e-12 * (self._norms + np.abs(least))
+        nearest = contenders.argmax(axis=0)
+        if np.count_nonzero(contenders) > len(nearest):
+            is_tied = contenders.sum(axis=0) > 1
+            nearest[is_tied] = nearest_centre(self._matrix[is_tied], centres)
+        return nearest
+
+
 class Screen:
     """Single-precision bounds on the squared distances between two blocks."""
 

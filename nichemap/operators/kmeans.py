@@ -4,6 +4,9 @@ A tuning grid is hundreds of fits, and one Spark ML job for each would scan the
 times. Here a few passes draw candidate centres from all rows and weigh them (k-means||, Bahmani et
 al. 2012). Every start begins from a clustering of these. Each further pass over all rows then
 advances all starts of all settings that have not converged yet.
+
+Lloyd's steps creep where clusters touch. So each pass also tries centres that carry on in the
+direction of the last step, and a start takes whichever of the two leaves less inertia.
 """
 
 import math
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nichemap.kernels.arrow import split_by, to_matrix
-from nichemap.kernels.distances import nearest_centre, squared_norms
+from nichemap.kernels.distances import CentreSearch, nearest_centre, squared_norms
 from nichemap.kernels.lloyd import (
     cluster_totals,
     draw_candidates,
@@ -47,6 +50,9 @@ _MIN_CANDIDATES = 200
 # A start has converged when no more than this share of rows is nearer to another cluster's mean.
 _SETTLED_SHARE = 0.002
 
+# The share of its last move by which a mean is carried further on trial.
+_MOMENTUM = 0.8
+
 # Rows times centres that make a task worth its overhead, and the most rows that one should cache.
 _WORK_PER_TASK = 200_000
 _ROWS_PER_TASK = 200_000
@@ -349,17 +355,18 @@ def _converge(
     one_pass = partial(_shared_pass, fold, settings, spaces)
     moving, finished = {}, [[] for _ in settings]
     for number, (sizes, sums) in one_pass(starts, _total_each_start).items():
-        moving[number] = np.stack([starts[number], _means(starts[number], sizes, sums)], axis=1)
+        first = starts[number]
+        moving[number] = _state(first, _means(first, sizes, sums), first)
 
     for steps_left in reversed(range(MAX_STEPS)):
         onward = defaultdict(list)
         for number, figures in one_pass(moving, _step_each_start).items():
-            for (centres, means), *measured in zip(moving[number], *figures):
+            for state, *measured in zip(moving[number], *figures):
                 sizes, lengths, inertia, moved, next_sizes, next_sums = measured
-                if steps_left and moved > _SETTLED_SHARE * sizes.sum() and next_sizes.all():
-                    onward[number].append([means, _means(means, next_sizes, next_sums)])
+                if steps_left and moved > _SETTLED_SHARE * sizes.sum() and next_sizes[0].all():
+                    onward[number].append(_better_step(state[1:], next_sizes, next_sums))
                     continue
-                used = sizes > 0
+                (centres, means, _), used = state, sizes > 0
                 clusters = centres[used], means[used], sizes[used], lengths[used] / sizes[used]
                 finished[number].append(Fit(spaces[number], *clusters, float(inertia)))
         moving = {number: np.array(states) for number, states in onward.items()}
@@ -368,6 +375,21 @@ def _converge(
     return finished
 
 
+def _state(centres: np.ndarray, means: np.ndarray, earlier_means: np.ndarray) -> np.ndarray:
+    """Centres, the means of their clusters, and the centres to try beyond those means."""
+    return np.stack([centres, means, means + _MOMENTUM * (means - earlier_means)], axis=-3)
+
+
+def _better_step(tried: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The state after the plain step, or after the longer one if that is better and fills all."""
+    means = _means(tried, sizes, sums)
+    # Whatever spread lies between the clusters does not lie within them.
+    overall = sums[0].sum(axis=0) / sizes[0].sum()
+    plain, longer = (sizes * np.square(means - overall).sum(axis=2)).sum(axis=1)
+    choice = int(sizes[1].all() and longer > plain * (1 + 1e-10))
+    return _state(tried[choice], means[choice], tried[0])
+
+
 def _shared_pass(
     fold: Fold,
     settings: Sequence[Setting],
@@ -391,7 +413,8 @@ def _shared_pass(
 
 def _total_each_start(matrix: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> tuple:
     """Cluster sizes and sums under each set of centres."""
-    totals = [cluster_totals(matrix, weights, nearest_centre(matrix, c), len(c)) for c in starts]
+    search = CentreSearch(matrix)
+    totals = [cluster_totals(matrix, weights, search.nearest(c), len(c)) for c in starts]
     return tuple(map(np.stack, zip(*totals)))
 
 
@@ -401,19 +424,21 @@ def _means(centres: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> np.ndarr
 
 
 def _step_each_start(matrix: np.ndarray, weights: np.ndarray, states: np.ndarray) -> tuple:
-    """:func:`_measure_and_step` for each pair of centres and means."""
-    return tuple(map(np.stack, zip(*[_measure_and_step(matrix, weights, s) for s in states])))
-
-
-def _measure_and_step(matrix: np.ndarray, weights: np.ndarray, state: np.ndarray) -> tuple:
-    """Measure the clusters of the centres around their means, and total those of the means."""
-    centres, means = state
-    labels, next_labels = nearest_centre(matrix, centres), nearest_centre(matrix, means)
-    squares = squared_norms(matrix - means[labels])
-    return (
-        np.bincount(labels, weights, len(centres)),
-        np.bincount(labels, weights * np.sqrt(squares), len(centres)),
-        float(weights @ squares),
-        weights[labels != next_labels].sum(),
-        *cluster_totals(matrix, weights, next_labels, len(centres)),
-    )
+    """Per start, measure the clusters of its centres, and total those of both next steps."""
+    search, k = CentreSearch(matrix), states.shape[2]
+
+    def measure_and_step(state: np.ndarray) -> tuple:
+        labels, plain, longer = map(search.nearest, state)
+        gaps = state[1].take(labels, axis=0)
+        squares = squared_norms(np.subtract(matrix, gaps, out=gaps))
+        sizes, sums = zip(*[cluster_totals(matrix, weights, step, k) for step in (plain, longer)])
+        return (
+            np.bincount(labels, weights, k),
+            np.bincount(labels, weights * np.sqrt(squares), k),
+            weights @ squares,
+            weights[labels != plain].sum(),
+            sizes,
+            sums,
+        )
+
+    return tuple(map(np.array, zip(*map(measure_and_step, states))))

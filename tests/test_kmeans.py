@@ -36,6 +36,26 @@ def test_all_ten_starts_converge_on_all_of_many_rows(spark):
     assert kmeans.fit_kmeans(cloud, [Setting(8)])[0].inertia == pytest.approx(fits[best].inertia)
 
 
+def test_momentum_saves_steps_and_no_step_raises_the_inertia(spark, monkeypatch):
+    matrix = np.random.default_rng(0).normal(size=(1_500, 10)) / np.sqrt(np.arange(1, 11))
+    cloud, better_step, steps = Cloud.of(points(spark, matrix)), kmeans._better_step, []
+
+    def inertia(centres):
+        return brute.inertia(matrix, brute.distances(matrix, centres).argmin(axis=1))
+
+    def recording(tried, *totals):
+        state = better_step(tried, *totals)
+        steps.append(inertia(state[0]) / inertia(tried[0]))
+        return state
+
+    monkeypatch.setattr(kmeans, "_better_step", recording)
+    (fast,), n_steps = kmeans.fit_kmeans(cloud, [Setting(6)]), len(steps)
+    monkeypatch.setattr(kmeans, "_MOMENTUM", 0.0)
+    (plain,) = kmeans.fit_kmeans(cloud, [Setting(6)])
+    assert n_steps < 0.85 * (len(steps) - n_steps)
+    assert max(steps) <= 1 and fast.inertia <= 1.005 * plain.inertia
+
+
 def test_seeding_does_not_miss_a_lone_far_vector(spark):
     matrix = brute.blobs(3, 1000, 4)
     matrix[::3], matrix[1] = matrix[0], 400
