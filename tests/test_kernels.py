@@ -1,14 +1,23 @@
 """Properties of the NumPy routines that run inside tasks."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nichemap.kernels.balls import BallIndex
+from nichemap.kernels.cosines import TermIndex
 from nichemap.kernels.crowds import clearances, cover_crowds, have_close_pair
 from nichemap.kernels.density import weights_within
-from nichemap.kernels.distances import Screen, all_distances, nearest_centre, paired_squares
+from nichemap.kernels.distances import (
+    CentreSearch,
+    Screen,
+    all_distances,
+    nearest_centre,
+    paired_squares,
+)
 from nichemap.kernels.forest import unite
 from nichemap.kernels.lloyd import starting_centres
 from nichemap.kernels.pivots import nearest_pivot, parts_reached
@@ -168,3 +177,56 @@ def test_repulsion_is_the_sum_over_pairs(shift):
     push, total = repulsion(positions[:200], positions, masses)
     assert push == pytest.approx((closeness**2 * gaps) @ masses, abs=1e-3)
     assert total == pytest.approx(closeness @ masses, rel=1e-4)
+
+
+@repeatable
+@given(lattices(), st.integers(1, 8))
+def test_prepared_rows_find_the_nearest_centre_and_the_lowest_on_ties(matrix, k):
+    search = CentreSearch(matrix)
+    for centres in (matrix[:k], matrix[-k:]):
+        squares = np.square(matrix[:, None] - centres).sum(axis=2)
+        assert list(search.nearest(centres)) == list(squares.argmin(axis=1))
+
+
+def text_rows(n_rows, stride=1):
+    """Unit vectors with a few common terms, many rare ones and copies; also as sparse rows."""
+    rng = np.random.default_rng(n_rows)
+    matrix = rng.random((n_rows, 400)) * (rng.random((n_rows, 400)) < 1 / np.arange(2, 402))
+    matrix[np.arange(n_rows), np.arange(n_rows) % 400] = 1
+    matrix[::7] = matrix[0]
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    rows, terms = np.nonzero(matrix)
+    offsets = np.searchsorted(rows, np.arange(n_rows + 1))
+    return matrix, SparseRows(offsets, terms * stride, matrix[rows, terms])
+
+
+@pytest.mark.parametrize("n_rows", [1, 8, 1_200])
+@pytest.mark.parametrize("bar", [0.0, 0.6])
+def test_the_term_index_finds_the_best_cosines_that_reach_the_bar(n_rows, bar):
+    matrix, sparse = text_rows(n_rows)
+    cosines = matrix @ matrix.T
+    ranked = np.argsort(-cosines.round(9), axis=1, kind="stable")[:, :10]
+    expected = [(a, b) for a, best in enumerate(ranked) for b in best if cosines[a, b] > bar]
+    found = TermIndex(sparse, 400).best(sparse, np.full(n_rows, bar), 10, 9)
+    queries, rows, values = map(np.concatenate, zip(*found))
+    assert list(zip(queries, rows)) == expected
+    assert values == pytest.approx(cosines[queries, rows], rel=1e-12)
+
+
+def test_a_cosine_that_ties_with_the_bar_is_kept():
+    matrix, sparse = text_rows(60)
+    bars = np.sort(matrix @ matrix.T, axis=1)[:, -2]
+    (found,) = TermIndex(sparse, 400).best(sparse, bars, 2, 9)
+    assert list(np.bincount(found.queries)) == list(1 + (bars > 0))
+
+
+def test_a_wide_vocabulary_is_never_spelled_out_for_a_whole_block():
+    _, sparse = text_rows(1_200, stride=250)
+    tracemalloc.start()
+    try:
+        found = list(TermIndex(sparse, 100_000).best(sparse, np.zeros(1_200), 1, 9))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.concatenate([part.cosines for part in found]) == pytest.approx(np.ones(1_200))
+    assert peak_bytes < 0.1 * 1_200 * 100_000 * 4
