@@ -1,76 +1,101 @@
 """The cuckoo filter that one bucket of the digest index keeps (Fan et al. 2014)."""
 
-from array import array
-from collections.abc import Sequence
 from typing import Self
 
+import numpy as np
+from numpy.typing import ArrayLike
+
 _SLOTS_PER_ROW = 4
 _FIRST_ROWS = 256
 _MAX_EVICTIONS = 200
-_EMPTY = 0
 _SPREAD = 0x9E3779B97F4A7C15
 
+# In a fuller filter the chains of evictions grow long, so it counts as overflowed.
+_MAX_LOAD = 0.9
+
 
 class CuckooFilter:
     """A set of integer keys as 16-bit fingerprints, each in one of two rows of four slots.
 
-    It never misses a key that it holds, and errs on at most about one other key in 8,000.
+    It never misses a key that it holds, and errs on at most about one other key in 8,000. An empty
+    slot holds 0. Every method takes one key or a whole array of them, none negative.
     """
 
     def __init__(self, slots: bytes = bytes(2 * _SLOTS_PER_ROW * _FIRST_ROWS)) -> None:
-        self._slots = array("H", slots)
-        self._row_mask = len(self._slots) // _SLOTS_PER_ROW - 1
+        self._rows = np.frombuffer(slots, "<u2").reshape(-1, _SLOTS_PER_ROW).copy()
+        self._row_mask = len(self._rows) - 1
 
     def __bytes__(self) -> bytes:
-        return self._slots.tobytes()
+        return self._rows.tobytes()
 
     def __contains__(self, key: int) -> bool:
-        fingerprint, row, other = self._locate(key)
-        return fingerprint in self._row(row) or fingerprint in self._row(other)
-
-    def insert(self, key: int) -> bool:
-        """Add a key. ``False`` is an overflow: a fingerprint is lost, so use :meth:`resized`."""
-        fingerprint, row, other = self._locate(key)
-        if self._replace(other, _EMPTY, fingerprint):
-            return True
-        for eviction in range(_MAX_EVICTIONS):
-            if self._replace(row, _EMPTY, fingerprint):
+        return self.holds(key).item()
+
+    def holds(self, keys: ArrayLike) -> np.ndarray:
+        """For each key, whether it may be in the set."""
+        fingerprints, rows, others = self._locate(keys)
+        held = np.hstack([self._rows.take(rows, axis=0), self._rows.take(others, axis=0)])
+        return (held == fingerprints[:, None]).any(axis=1)
+
+    def insert(self, keys: ArrayLike) -> bool:
+        """Add distinct keys. ``False`` is an overflow: some are lost, so use :meth:`resized`.
+
+        All fingerprints without a place move in step. Of those that want the same full slot, one
+        evicts its tenant and the rest go on to their other row.
+        """
+        fingerprints, rows, _ = self._locate(keys)
+        slots = self._rows.ravel()
+        if np.count_nonzero(slots) + len(fingerprints) > _MAX_LOAD * len(slots):
+            return False
+        for eviction in range(_MAX_EVICTIONS + 1):
+            waiting = ~self._replace(rows, np.zeros_like(fingerprints), fingerprints)
+            if not waiting.any():
                 return True
-            slot = row * _SLOTS_PER_ROW + (fingerprint + eviction) % _SLOTS_PER_ROW
-            fingerprint, self._slots[slot] = self._slots[slot], fingerprint
-            row = self._other_row(row, fingerprint)
+            fingerprints, rows = fingerprints[waiting], rows[waiting]
+            # Nothing is evicted before both rows have been tried.
+            if eviction:
+                wanted = rows * _SLOTS_PER_ROW + (fingerprints + eviction) % _SLOTS_PER_ROW
+                taken, winners = np.unique(wanted, return_index=True)
+                fingerprints[winners], slots[taken] = slots[taken], fingerprints[winners]
+            rows = self._other_rows(rows, fingerprints)
         return False
 
-    def delete(self, key: int) -> None:
-        """Remove a key that was inserted; any other key could take a stranger's fingerprint."""
-        fingerprint, row, other = self._locate(key)
-        if not self._replace(row, fingerprint, _EMPTY):
-            self._replace(other, fingerprint, _EMPTY)
+    def delete(self, keys: ArrayLike) -> None:
+        """Remove keys that were inserted; any other key could take a stranger's fingerprint."""
+        fingerprints, rows, others = self._locate(keys)
+        empty = np.zeros_like(fingerprints)
+        elsewhere = ~self._replace(rows, fingerprints, empty)
+        self._replace(others[elsewhere], fingerprints[elsewhere], empty[elsewhere])
 
-    def resized(self, keys: Sequence[int]) -> Self:
+    def resized(self, keys: ArrayLike) -> Self:
         """A filter of at least twice the size that holds these distinct keys.
 
         Fingerprints do not say where they belong in a larger table, hence the keys.
         """
-        n_slots = 2 * len(self._slots)
-        while True:
-            larger = type(self)(bytes(n_slots * self._slots.itemsize))
-            if n_slots >= len(keys) and all(map(larger.insert, keys)):
-                return larger
-            n_slots *= 2
-
-    def _locate(self, key: int) -> tuple[int, int, int]:
-        fingerprint, row = key % 0xFFFF + 1, (key * _SPREAD >> 40) & self._row_mask
-        return fingerprint, row, self._other_row(row, fingerprint)
-
-    def _other_row(self, row: int, fingerprint: int) -> int:
-        return (row ^ (fingerprint * _SPREAD >> 32)) & self._row_mask
-
-    def _row(self, row: int) -> array:
-        return self._slots[row * _SLOTS_PER_ROW : (row + 1) * _SLOTS_PER_ROW]
-
-    def _replace(self, row: int, old: int, new: int) -> bool:
-        held = self._row(row)
-        if old in held:
-            self._slots[row * _SLOTS_PER_ROW + held.index(old)] = new
-        return old in held
+        larger = type(self)(bytes(2 * self._rows.nbytes))
+        return larger if larger.insert(keys) else larger.resized(keys)
+
+    def _locate(self, keys: ArrayLike) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys = np.array(keys, np.uint64, ndmin=1)
+        fingerprints = (keys % 0xFFFF + 1).astype(np.uint16)
+        rows = (keys * _SPREAD >> 40).astype(np.int64) & self._row_mask
+        return fingerprints, rows, self._other_rows(rows, fingerprints)
+
+    def _other_rows(self, rows: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+        jumps = (fingerprints.astype(np.uint64) * _SPREAD >> 32).astype(np.int64)
+        return (rows ^ jumps) & self._row_mask
+
+    def _replace(self, rows: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
+        """Put each ``new`` in the place of one ``old`` of its row, and tell where there was one.
+
+        Those that ask a row for the same value take its occurrences in turn.
+        """
+        requests = rows << 16 | old
+        order = np.argsort(requests)
+        turns = np.empty(len(order), np.int64)
+        turns[order] = np.arange(len(order)) - np.searchsorted(requests[order], requests[order])
+        matches = self._rows.take(rows, axis=0) == old[:, None]
+        granted = matches & (matches.cumsum(axis=1) == turns[:, None] + 1)
+        served, places = np.nonzero(granted)
+        self._rows[rows[served], places] = new[served]
+        return granted.any(axis=1)

@@ -10,10 +10,12 @@ Texts of any length are equal if they are identical, and null equals the empty t
 from dataclasses import dataclass, replace
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nichemap.kernels.arrow import rows_by_key
 from nichemap.llm.corpus import or_empty, store, surviving_rows, text_hash
 from nichemap.llm.cuckoo import CuckooFilter
 from nichemap.operators.joins import broadcast_if_small
@@ -128,7 +130,7 @@ class DigestIndex:
     def _hits(self, rows: DataFrame) -> DataFrame:
         """The keys of ``rows`` that may be in the index or occur twice, ready for a join."""
         salt = F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS))
-        arrivals = rows.groupBy(*_KEY, salt).count().select(*_KEY, "count")
+        arrivals = rows.groupBy(*_KEY, salt.alias("salt")).count()
         paired = arrivals.groupBy("bucket").cogroup(self.filters.groupBy("bucket"))
         return broadcast_if_small(store(paired.applyInArrow(_probe, "bucket int, key bigint")))
 
@@ -164,16 +166,21 @@ def _filter_row(keys: pa.Table, slots: bytes | None) -> pa.Table:
 
 
 def _probe(arrivals: pa.Table, filters: pa.Table) -> pa.Table:
-    indexed, arrived, misses, hits = _opened(filters), CuckooFilter(), [], {}
-    counted = zip(arrivals["key"].to_pylist(), arrivals["count"].to_pylist())
-    for row, (key, count) in enumerate(counted):
-        if count > 1 or key in arrived or key in indexed:
-            hits[key] = row
-        else:
-            misses.append(key)
-            if not arrived.insert(key):
-                arrived = arrived.resized(misses)
-    return arrivals.select(_KEY).take(pa.array(hits.values(), pa.int64()))
+    """The keys of a bucket that hit its filter, or that of the earlier arrivals.
+
+    The keys of one salt are distinct, so they are looked up and inserted all at once.
+    """
+    indexed, arrived = _opened(filters), CuckooFilter()
+    keys, is_hit = arrivals["key"].to_numpy(), arrivals["count"].to_numpy() > 1
+    is_inserted = np.zeros(len(keys), bool)
+    for _, rows in rows_by_key(arrivals["salt"].to_numpy()):
+        is_hit[rows] |= arrived.holds(keys[rows]) | indexed.holds(keys[rows])
+        misses = rows[~is_hit[rows]]
+        is_inserted[misses] = True
+        if not arrived.insert(keys[misses]):
+            arrived = arrived.resized(keys[is_inserted])
+    hits = np.flatnonzero(is_hit)
+    return arrivals.select(_KEY).take(hits[np.unique(keys[hits], return_index=True)[1]])
 
 
 def _edit(changes: pa.Table, filters: pa.Table) -> pa.Table:
@@ -181,13 +188,10 @@ def _edit(changes: pa.Table, filters: pa.Table) -> pa.Table:
     if not len(changes):
         return filters
     edited = _opened(filters)
-    for key, is_live in zip(changes["key"].to_pylist(), changes["is_live"].to_pylist()):
-        if not is_live:
-            edited.delete(key)
-        elif not edited.insert(key):
-            return _filter_row(changes, None)
-    return _filter_row(changes, bytes(edited))
+    keys, is_live = changes["key"].to_numpy(), changes["is_live"].to_numpy()
+    edited.delete(keys[~is_live])
+    return _filter_row(changes, bytes(edited) if edited.insert(keys[is_live]) else None)
 
 
 def _rebuild(keys: pa.Table) -> pa.Table:
-    return _filter_row(keys, bytes(CuckooFilter().resized(keys["key"].to_pylist())))
+    return _filter_row(keys, bytes(CuckooFilter().resized(keys["key"].to_numpy())))

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+
 from nichemap.llm import queries, queries_sql
 from nichemap.llm.cuckoo import CuckooFilter
 from nichemap.llm.exact_dedup import DigestIndex, drop_copies, find_copies
@@ -25,6 +27,27 @@ def test_a_filter_grows_forgets_and_never_misses():
     assert sum(key in held for key in keys[::2]) < 10
 
 
+def test_whole_arrays_of_keys_enter_and_leave_a_crowded_filter():
+    keys, held = np.random.default_rng(1).integers(1 << 60, size=(4, 14_000)), CuckooFilter()
+    assert held.insert([]) and not held.insert(keys[0])
+    held = held.resized(keys[:2].ravel())
+    assert len(bytes(held)) == 2 * 32_768
+    held.delete(keys[0])
+    assert held.insert(keys[2])
+    assert held.holds(keys[1:3].ravel()).all()
+    assert held.holds(keys[[0, 3]].ravel()).sum() < 15
+    held.delete(keys[1:3].ravel())
+    assert not any(bytes(held))
+
+
+def test_keys_with_one_fingerprint_each_take_and_free_a_slot_of_their_own():
+    keys = np.random.default_rng(2).integers(1 << 40, size=400) * 0xFFFF
+    held = CuckooFilter().resized(keys)
+    held.delete(keys[::2])
+    assert np.count_nonzero(np.frombuffer(bytes(held), np.uint16)) == 200
+    assert held.holds(keys[1::2]).all()
+
+
 def test_sample_documents_match_the_sql_and_all_pairs(spark, data_dir):
     found, texts = queries.exact_copies(spark, data_dir), sample_texts(data_dir)
     assert_same_rows(found, run_sql(queries_sql.EXACT_COPIES, data_dir))
