@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nichemap.llm import exact_dedup, jaccard_join, language_id, mixing, queries
 from nichemap.llm.corpus import store
 from nichemap.session import with_enough_tasks
+from nichemap.sources.scratch import release, scratch_scope
 from nichemap.sources.tables import read_table
 
 
@@ -52,8 +53,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet in shared scratch space."""
+    """Apply all stages to ``documents``, storing each result as Parquet in shared scratch space.
+
+    Once a result is stored, the stage's working tables and the result before it are deleted.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        with scratch_scope(spark) as keep:
+            earlier, docs = docs, keep(store(stage(spark, docs, sf_dir)))
+        release(earlier)
     return docs
