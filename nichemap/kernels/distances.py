@@ -63,7 +63,13 @@ def all_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def nearest_centre(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of each row's nearest centre, the lowest on ties."""
-    squares, scale = rough_squared_distances(matrix, centres)
+    return nearest_by_squares(matrix, centres, *rough_squared_distances(matrix, centres))
+
+
+def nearest_by_squares(
+    matrix: np.ndarray, centres: np.ndarray, squares: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
+    """:func:`nearest_centre` from :func:`rough_squared_distances`, whose ties are made exact."""
     nearest = squares.argmin(axis=1)
     least = np.take_along_axis(squares, nearest[:, None], axis=1)
     contenders = squares <= least + 1e-12 * (scale + np.abs(least))

@@ -5,10 +5,14 @@ only if the plane halfway between the two pivots is no farther away than that ne
 """
 
 import numpy as np
-import pyarrow as pa
 
-from nichemap.kernels.arrow import chunks, from_lengths
-from nichemap.kernels.distances import all_distances, nearest_centre, rough_squared_distances
+from nichemap.kernels.arrow import chunks
+from nichemap.kernels.distances import (
+    all_distances,
+    nearest_by_squares,
+    nearest_centre,
+    rough_squared_distances,
+)
 
 _STEPS = 6
 
@@ -34,11 +38,10 @@ def nearest_pivot(matrix: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 def parts_reached(
     matrix: np.ndarray,
     pivots: np.ndarray,
-    homes: np.ndarray,
     margins: np.ndarray | float,
     reach: np.ndarray | float = 1.0,
-) -> pa.ListArray:
-    """For each row, its own part and all parts whose border plane lies within its margin.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's own part, and the pairs of a row and a part whose plane lies within its margin.
 
     A ``reach`` below 1 shortens the margin toward all but the next nearest pivot. A chain of
     points may run straight toward that one, but in many dimensions hardly toward any other.
@@ -46,15 +49,15 @@ def parts_reached(
     leading = matrix[:, : pivots.shape[1]]
     full = np.broadcast_to(np.minimum(margins, 1e150), len(matrix))[:, None]
     short = full * np.reshape(reach, (-1, 1))
-    runner_up, lengths, reached = min(1, len(pivots) - 1), [], []
+    runner_up, found = min(1, len(pivots) - 1), []
     for part in chunks(len(matrix), len(pivots)):
         squares, scale = rough_squared_distances(leading[part], pivots)
-        distinct, home = np.unique(homes[part], return_inverse=True)
+        homes = nearest_by_squares(leading[part], pivots, squares, scale).astype(np.int32)
+        distinct, home = np.unique(homes, return_inverse=True)
         spans = all_distances(pivots[distinct], pivots)[home]
-        excess = squares - np.take_along_axis(squares, homes[part, None], axis=1)
+        excess = squares - np.take_along_axis(squares, homes[:, None], axis=1)
         is_next = excess <= np.partition(excess, runner_up, axis=1)[:, [runner_up]]
         margin = np.where(is_next, full[part], short[part])
-        hits = excess <= 2 * spans * margin + 1e-9 * (scale + np.abs(squares))
-        lengths.append(hits.sum(axis=1))
-        reached.append(np.nonzero(hits)[1].astype(np.int32))
-    return from_lengths(np.concatenate(lengths), np.concatenate(reached))
+        rows, reached = np.nonzero(excess <= 2 * spans * margin + 1e-9 * (scale + np.abs(squares)))
+        found.append((homes, rows + part.start, reached.astype(np.int32)))
+    return tuple(map(np.concatenate, zip(*found)))

@@ -188,11 +188,11 @@ def _divide(
     """Each row's new home, or -1 if it is a visitor here, and the parts that it reaches."""
     matrix = to_matrix(rows["vector"])[:, : pivots.shape[1]]
     near, far, reach, n_probes = (rows[name].to_numpy() for name in _MARGINS)
-    nearest = nearest_pivot(matrix, pivots)
-    row, part = np.arange(len(rows)), nearest
     if n_probes.max() > 1:
-        reached = parts_reached(matrix, pivots, nearest, np.where(at_home, near, far), reach)
-        row, part = reached.value_parent_indices().to_numpy(), reached.values.to_numpy()
+        nearest, row, part = parts_reached(matrix, pivots, np.where(at_home, near, far), reach)
+    else:
+        nearest = part = nearest_pivot(matrix, pivots)
+        row = np.arange(len(rows))
     gaps = np.sqrt(paired_squares(matrix, pivots, (row, part))[0])
     order = np.lexsort((gaps, row))
     if covers is not None:

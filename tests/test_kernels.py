@@ -113,9 +113,11 @@ def test_products_agree_with_subtraction(matrix):
 def test_of_two_close_points_one_visits_the_other(matrix):
     gaps, pivots = brute.distances(matrix), matrix[::4]
     radius, homes = np.median(gaps), nearest_pivot(matrix, pivots)
-    visits = parts_reached(matrix, pivots, homes, radius / 2).to_pylist()
+    own_parts, rows, parts = parts_reached(matrix, pivots, radius / 2)
+    visits = set(zip(rows, parts))
+    assert list(own_parts) == list(homes)
     for a, b in np.argwhere(gaps <= radius):
-        assert homes[a] in visits[b] or homes[b] in visits[a]
+        assert (b, homes[a]) in visits or (a, homes[b]) in visits
 
 
 @repeatable
