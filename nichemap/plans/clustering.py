@@ -5,6 +5,7 @@ and ``businesses``.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -193,14 +194,20 @@ def segment_by_dbscan(
     seed: int = SEED,
     eps: Sequence[float] = dbscan_tuning.SWEEP.eps,
     min_samples: Sequence[int] = dbscan_tuning.SWEEP.min_samples,
+    curve_limit: float = math.inf,
 ) -> DataFrame:
-    """Write the density sweep, the chosen labels, and the k-distance curve to check them by."""
+    """Write the density sweep, the chosen labels, and the k-distance curve to check them by.
+
+    The curve ends at the distance ``curve_limit``, on which neither sweep nor labels depend.
+    """
     points, _ = read_input(spark, input_dir)
     grid = Grid(tuple(eps), tuple(min_samples))
+
+    def write_curve() -> None:
+        write_table(k_distance_curve(points, within=curve_limit), output_dir, "k_distance_curve")
+
     return run_together(
-        spark,
-        lambda: label_by_dbscan(spark, input_dir, output_dir, seed, grid),
-        lambda: write_table(k_distance_curve(points), output_dir, "k_distance_curve"),
+        spark, lambda: label_by_dbscan(spark, input_dir, output_dir, seed, grid), write_curve
     )[0]
 
 

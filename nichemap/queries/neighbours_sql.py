@@ -23,6 +23,8 @@ SELECT business_id,
        neighbour_id, distance
 FROM distances QUALIFY rank <= 10"""
 
+CLOSE_NEIGHBOURS = f"SELECT * FROM ({NEAREST_NEIGHBOURS}) WHERE distance <= 2.5"
+
 K_DISTANCE_CURVE = f"""
 SELECT business_id, row_number() OVER (ORDER BY distance, business_id) - 1 AS position,
        distance AS k_distance

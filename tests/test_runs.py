@@ -1,6 +1,8 @@
 """Restartable runs and the command line."""
 
 import csv
+import json
+import math
 from pathlib import Path
 
 import pytest
@@ -41,6 +43,14 @@ def test_a_stopped_redo_does_not_pass_for_the_earlier_output(spark, tmp_path):
     assert two_stages(spark, tmp_path) == [False, False]
 
 
+def test_an_infinite_parameter_leaves_a_standard_json_marker(spark, tmp_path):
+    for limit, is_reused in ((math.inf, False), (math.inf, True), (2.5, False)):
+        run = Run(spark, str(tmp_path))
+        run.stage("only", lambda folder: Path(folder).mkdir(exist_ok=True), limit=limit)
+        assert run.reused == {"only": is_reused}
+        json.loads((tmp_path / "_stages/only.json").read_text(), parse_constant=pytest.fail)
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit):
@@ -101,6 +111,16 @@ def test_jobs_take_their_grids_as_options(spark, tiny_dir, tmp_path):
     assert [list(row) for row in pivot] == [["n_dims", "min_samples", "eps_0_7", "eps_3_0"]] * 2
 
 
+def test_the_density_job_can_end_its_curve_early(spark, tiny_dir, tmp_path):
+    curve = f"FROM ({neighbours_sql.K_DISTANCE_CURVE})"
+    limit = run_sql(f"SELECT avg(k_distance) {curve}", tiny_dir)[0][0].as_py()
+    options = ["--eps=1.2", "--min-samples=5", f"--curve-limit={limit}"]
+    cli.main(["dbscan", f"--input={tiny_dir}", f"--output={tmp_path}", *options])
+    start = run_sql(f"{curve} WHERE k_distance <= {limit}", tiny_dir)
+    assert_same_rows(read_table(spark, tmp_path, "k_distance_curve"), start)
+    assert 0 < len(start) < read_table(spark, tmp_path, "dbscan_labels").count()
+
+
 def small_towns(folder, n_towns):
     """Made-up towns of five businesses, each with one review."""
     businesses = [
