@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
 from nichemap.sources.scratch import materialize
 
@@ -21,13 +21,17 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
     In the shuffle join, adaptive execution splits the partitions of hot keys. A session that has
     turned broadcasts off gets none.
     """
-    if _automatic_limit(table) >= 0:
-        row = sum((_bytes(table[f.name], f.dataType) for f in table.schema), F.lit(_BYTES_PER_ROW))
-        if (table.agg(F.sum(row)).first()[0] or 0) <= max_bytes:
-            return F.broadcast(table)
+    if _automatic_limit(table) >= 0 and measured_bytes(table) <= max_bytes:
+        return F.broadcast(table)
     return table.hint("merge")
 
 
+def measured_bytes(table: DataFrame) -> int:
+    """About the memory that Spark needs for all rows of a table, which is read for this."""
+    row = sum((_bytes(table[f.name], f.dataType) for f in table.schema), F.lit(_BYTES_PER_ROW))
+    return table.agg(F.sum(row)).first()[0] or 0
+
+
 def as_lookup(table: DataFrame) -> DataFrame:
     """Prepare some rows and columns of a table in files for a join with a far longer one.
 
@@ -67,6 +71,8 @@ def _bytes(value: Column, kind: DataType) -> Column:
     match kind:
         case StringType():
             content = F.octet_length(value)
+        case ArrayType(elementType=NumericType()):
+            content = F.array_size(value) * _BYTES_PER_VALUE
         case ArrayType(elementType=element):
             content = F.aggregate(value, F.lit(0), lambda n, entry: n + _bytes(entry, element))
         case StructType():

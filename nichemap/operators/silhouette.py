@@ -2,6 +2,9 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +15,9 @@ from pyspark.sql import functions as F
 from nichemap.kernels.arrow import chunks, codes, rows_by_key, to_matrix
 from nichemap.kernels.distances import all_distances, squared_norms
 from nichemap.operators.joins import attach, broadcast_if_small
+from nichemap.operators.partials import add
 from nichemap.operators.sampling import uniform_hash
+from nichemap.operators.shelves import Blocks, Shelf
 from nichemap.operators.tiles import compare_in_tiles
 from nichemap.settings import SEED
 from nichemap.sources.scratch import materialize
@@ -23,8 +28,7 @@ MEAN_ERROR = 0.02
 _CHANCE_OF_MORE = 1e-4
 
 _SCORED_PER_BLOCK = 2_048
-_MEMBERS_PER_BLOCK = 8_192
-_MEMBERS_PER_PART = 1_024
+_MEMBERS_AT_ONCE = 512
 _LABELS_PER_BLOCK = 64
 _DISTANCES = "own_distance double, other_distance double"
 
@@ -96,24 +100,17 @@ def estimate_per_label(
     Only the rows to be scored are sampled, as many per label as the allowed errors need, so small
     labels are scored in full. Each score is exact, because it is measured against all rows.
     """
-    labelled = materialize(labelled.selectExpr("0 AS cell", "business_id", "label", "vector"))
+    labelled = materialize(labelled.select("business_id", "label", "vector"))
     sizes = materialize(labelled.groupBy("label").agg(F.count("*").alias("n_businesses")))
     rows = labelled.join(broadcast_if_small(sizes), "label")
     overall = _scores_needed(mean_error) / max(labelled.count(), 1)
     chance = F.greatest(_scores_needed(label_error) / F.col("n_businesses"), F.lit(overall))
     scored = rows.where(uniform_hash(F.lit(seed), "business_id") <= chance)
 
-    # The rows of a label travel in parts, so that a tile holds few labels and emits few sums.
-    part = F.pmod(F.xxhash64("business_id"), F.ceil(F.col("n_businesses") / _MEMBERS_PER_PART))
     kind = dict(rows.dtypes)["label"]
-    sums = compare_in_tiles(
-        scored.withColumn("part", F.xxhash64("business_id")),
-        rows.withColumn("part", F.xxhash64("label", part)),
-        _distance_sums,
-        f"business_id string, label {kind}, met {kind}, n_met bigint, total double",
-        "part",
-        block_rows=(_SCORED_PER_BLOCK, _MEMBERS_PER_BLOCK),
-    )
+    schema = f"business_id string, label {kind}, met {kind}, n_met bigint, total double"
+    members = Shelf.of(rows, "label", "business_id")
+    sums = members.meet(scored.drop("n_businesses"), _deciding_sums, schema, "business_id")
     is_own = F.col("label") == F.col("met")
     mean = F.try_divide("total", F.col("n_met") - is_own.cast("int"))
     estimates = (
@@ -135,18 +132,55 @@ def _scores_needed(error: float) -> float:
     return 2 * math.log(2 / _CHANCE_OF_MORE) / error**2
 
 
-def _distance_sums(scored: pa.RecordBatch, members: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """For each scored row and each label in the tile, its summed distance to that label's rows."""
-    members = members.sort_by("label")
-    starts = np.flatnonzero(np.diff(codes(members["label"]), prepend=-1))
-    left, right = to_matrix(scored["vector"]), to_matrix(members["vector"])
-    for part in chunks(len(left), len(right), cells=1 << 21):
-        totals = np.add.reduceat(all_distances(left[part], right), starts, axis=1)
-        row, label = np.divmod(np.arange(totals.size), len(starts))
-        own = scored.select(["business_id", "label"]).take(row + part.start).columns
-        met = members.select(["label", "n_businesses"]).take(starts[label]).columns
+def _deciding_sums(scored: pa.RecordBatch, blocks: Blocks) -> Blocks:
+    """Each scored row's summed distance to the labels on which its score can depend.
+
+    Of the labels that lie wholly in these blocks, those are its own and the nearest other. A label
+    that continues in another stripe gives its part of the sum to every row.
+    """
+    everyone, kind = np.arange(len(scored)), scored["label"].type
+
+    def emit(rows: np.ndarray, met: list, n_met: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
+        own = scored.select(["business_id", "label"]).take(rows).columns
         names = ["business_id", "label", "met", "n_met", "total"]
-        yield pa.record_batch([*own, *met, totals.ravel()], names)
+        return pa.record_batch([*own, pa.array(met, kind), n_met, totals], names)
+
+    # Rows that repeat an id within a label are scored as one, by the total of their sums.
+    _, twins = np.unique(
+        codes(scored["label"]).astype(np.int64) << 32 | codes(scored["business_id"].fill_null("")),
+        return_inverse=True,
+    )
+    least, nearest = np.full(len(scored), np.inf), np.full(len(scored), None)
+    nearest_sizes, nearest_totals = np.zeros(len(scored), np.int64), np.zeros(len(scored))
+    for label, size, n_seen, totals in _sums_by_label(to_matrix(scored["vector"]), blocks):
+        is_own = pc.equal(scored["label"], pa.scalar(label, kind)).to_numpy(zero_copy_only=False)
+        if len(rows := everyone[is_own] if n_seen == size else everyone):
+            yield emit(rows, [label] * len(rows), np.full(len(rows), size), totals[rows])
+        if n_seen == size:
+            means = np.bincount(twins, totals)[twins] / size
+            wins = ~is_own & ((nearest_sizes == 0) | np.isnan(least) | (means < least))
+            least[wins], nearest[wins] = means[wins], label
+            nearest_sizes[wins], nearest_totals[wins] = size, totals[wins]
+    rows = np.flatnonzero(nearest_sizes)
+    yield emit(rows, nearest[rows].tolist(), nearest_sizes[rows], nearest_totals[rows])
+
+
+def _sums_by_label(matrix: np.ndarray, blocks: Blocks) -> Iterator[tuple]:
+    """Per run of one label: the label, its size, the run's length and each row's distance sum."""
+    for (label, size), pieces in groupby(_sums_by_piece(matrix, blocks), itemgetter(0, 1)):
+        yield label, size, *reduce(add, (piece[2:] for piece in pieces))
+
+
+def _sums_by_piece(matrix: np.ndarray, blocks: Blocks) -> Iterator[tuple]:
+    for block in blocks:
+        for first in range(0, len(block), _MEMBERS_AT_ONCE):
+            members = block.slice(first, _MEMBERS_AT_ONCE)
+            starts = np.flatnonzero(np.diff(codes(members["label"]), prepend=-1))
+            others, totals = to_matrix(members["vector"]), np.empty((len(matrix), len(starts)))
+            for part in chunks(len(matrix), len(others), cells=1 << 17):
+                totals[part] = np.add.reduceat(all_distances(matrix[part], others), starts, axis=1)
+            named = (members[name].take(starts).to_pylist() for name in ("label", "n_businesses"))
+            yield from zip(*named, np.diff(starts, append=len(members)), totals.T)
 
 
 def _score() -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from nichemap.kernels.arrow import from_matrix, to_matrix
 from nichemap.kernels.distances import Screen, paired_squares, rough_squared_distances
-from nichemap.operators import components
+from nichemap.operators import components, tiles
 from nichemap.operators.tiles import compare_in_tiles
 from nichemap.sources import schemas
 from nichemap.sources.scratch import scratch_folder, spool
@@ -231,6 +231,20 @@ def pairs_in_tiles(
     return n_pairs
 
 
+def rows_shuffled_to_tiles(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """A list that receives the length of each table that a session shuffles into tiles."""
+    lengths, both_sides = [], tiles._both_sides
+
+    def counting(visitors: DataFrame, residents: DataFrame) -> DataFrame:
+        rows = both_sides(visitors, residents)
+        if rows.sparkSession is spark and "tile" in rows.columns:
+            lengths.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(tiles, "_both_sides", counting)
+    return lengths
+
+
 def distances_computed(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Accumulator:
     """A counter of all distances that tasks compute, in any precision, those to pivots included."""
     n_distances = spark.sparkContext.accumulator(0)
