@@ -1,13 +1,14 @@
 """The graph of businesses in which shared reviewers make the edges."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nichemap.operators.joins import attach, broadcast_if_small
-from nichemap.operators.ranking import top_rows
-from nichemap.sources.scratch import spool
+from nichemap.operators.ranking import in_slices, top_rows
+from nichemap.sources.scratch import release, spool
 
 MIN_SHARED = 2
 
@@ -48,50 +49,76 @@ def shared_reviewer_graph(visits: DataFrame, min_shared: int = MIN_SHARED) -> Gr
     if min_shared < 1:
         raise ValueError("An edge needs at least one shared reviewer.")
     activity = visits.groupBy("user_id").agg(F.count("*").alias("n_visits"))
-    rated = attach(visits, activity, ["user_id"])
-    order = [-F.col("n_visits"), "user_id"]
-    leading = top_rows(rated, order, min_shared - 1, ["business_id"]).groupBy("business_id")
-    nodes = spool(
-        visits.groupBy("business_id")
-        .agg(F.count("*").alias("n_reviewers"))
-        .join(leading.agg(F.collect_list("user_id").alias("busiest")), "business_id", "left")
-        .withColumn("busiest", F.coalesce("busiest", F.array()))
+    audiences = visits.groupBy("business_id").agg(F.count("*").alias("n_reviewers"))
+    # Pairs far outnumber visits, so they are formed of numbers, which are much shorter than ids.
+    nodes = spool(_numbered(audiences, ["business_id"], "node"))
+    names = broadcast_if_small(nodes)
+    reviewers = _numbered(activity, [-F.col("n_visits"), "user_id"], "reviewer")
+    rated = spool(
+        attach(visits, reviewers, ["user_id"])
+        .join(names, "business_id")
+        .select("user_id", "reviewer", "n_visits", "node")
     )
-    described = broadcast_if_small(nodes)
-    pairing = rated.join(described, "business_id").where(
-        (F.col("n_visits") > 1) & ~F.array_contains("busiest", F.col("user_id"))
+    leading = top_rows(rated, ["reviewer"], min_shared - 1, ["node"]).groupBy("node")
+    busiest = spool(
+        nodes.join(leading.agg(F.collect_list("reviewer").alias("busiest")), "node", "left").select(
+            "node", F.coalesce("busiest", F.array()).alias("busiest")
+        )
+    )
+    described = broadcast_if_small(busiest)
+    pairing = spool(
+        rated.join(described, "node")
+        .where((F.col("n_visits") > 1) & ~F.array_contains("busiest", F.col("reviewer")))
+        .select("user_id", "node", "n_visits")
     )
     candidates = (
-        _meetings(spool(pairing.select("user_id", "business_id", "n_visits")))
-        .join(described, "business_id")
-        .join(described.toDF("neighbour_id", "their_reviewers", "their_busiest"), "neighbour_id")
+        _meetings(pairing)
+        .join(described, "node")
+        .join(described.toDF("other", "their_busiest"), "other")
     )
-    counted = _with_busiest(candidates, visits).where(F.col("n_shared") >= min_shared)
     similarity = F.col("n_shared") / F.sqrt(F.col("n_reviewers") * F.col("their_reviewers"))
-    edges = counted.select(*_PAIR, "n_shared", similarity.alias("similarity"))
-    return Graph(nodes.drop("busiest"), spool(edges))
+    edges = spool(
+        _with_busiest(candidates, rated)
+        .where(F.col("n_shared") >= min_shared)
+        .join(names, "node")
+        .join(names.toDF("neighbour_id", "their_reviewers", "other"), "other")
+        .select(*_PAIR, "n_shared", similarity.alias("similarity"))
+    )
+    release(rated, busiest, pairing)
+    return Graph(nodes.drop("node"), edges)
+
+
+def _numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add a number that rises with the order. Store the result before reading it twice."""
+    return in_slices(rows, order).select(*rows.columns, F.col("sequence").alias(name))
 
 
 def _meetings(visits: DataFrame) -> DataFrame:
     """How many of these visits, ``n_met``, two businesses share. A busy reviewer is many tiles."""
     n_tiles = F.ceil(F.col("n_visits") / _BUSINESSES_PER_TILE)
     every_tile = F.explode(F.sequence(F.lit(0), n_tiles - 1))
-    own_tile = F.pmod(F.xxhash64("business_id"), n_tiles)
-    left = visits.select("user_id", "business_id", every_tile.alias("tile"))
-    right = visits.select("user_id", "business_id", own_tile).toDF("user_id", _PAIR[1], "tile")
-    met = left.join(right, ["user_id", "tile"]).where("business_id < neighbour_id")
-    return met.groupBy(_PAIR).agg(F.count("*").alias("n_met"))
+    own_tile = F.pmod(F.xxhash64("node"), n_tiles)
+    left = visits.select("user_id", "node", every_tile.alias("tile"))
+    right = visits.select("user_id", "node", own_tile).toDF("user_id", "other", "tile")
+    met = left.join(right, ["user_id", "tile"]).where("node < other")
+    return met.groupBy("node", "other").agg(F.count("*").alias("n_met"))
 
 
 def _with_busiest(candidates: DataFrame, visits: DataFrame) -> DataFrame:
-    """Add up ``n_shared``: those that met, and each end's busiest who also visited the other."""
-    visitor = F.explode_outer(F.array_union("busiest", "their_busiest"))
-    in_doubt = F.expr("if(array_contains(busiest, user_id), neighbour_id, business_id)")
-    known = visits.selectExpr("user_id", "business_id AS place", "true AS went")
+    """Add up ``n_shared``: those that met, and each end's busiest who also visited the other.
+
+    Reviewers are numbered from the busiest on, so a list holds all visitors up to its last. Only
+    the reviewers past the end of one list need to be looked up.
+    """
+    lists = "busiest", "their_busiest"
+    known_up_to = F.least(*map(F.array_max, lists))
+    visitor = F.explode_outer(F.filter(F.concat(*lists), lambda number: number > known_up_to))
+    in_doubt = F.expr("if(array_max(busiest) > array_max(their_busiest), other, node) AS place")
+    n_sure = (F.col("n_met") + F.size(F.array_intersect(*lists))).alias("n_sure")
+    known = visits.selectExpr("reviewer", "node AS place", "true AS went")
     return (
-        candidates.withColumn("user_id", visitor)
-        .withColumn("place", in_doubt)
-        .join(known, ["user_id", "place"], "left")
-        .groupBy(*_PAIR, "n_reviewers", "their_reviewers")
-        .agg((F.max("n_met") + F.count("went")).alias("n_shared"))
+        candidates.select("node", "other", n_sure, in_doubt, visitor.alias("reviewer"))
+        .join(known, ["reviewer", "place"], "left")
+        .groupBy("node", "other")
+        .agg((F.max("n_sure") + F.count("went")).alias("n_shared"))
     )
