@@ -137,6 +137,7 @@ _PARAMETERS = {
     "eps": _plain("--eps", type=float, nargs="+", help="rising radii to try"),
     "min_samples": _plain("--min-samples", type=int, nargs="+", help="rising core sizes to try"),
     "curve_limit": _plain("--curve-limit", type=float, help="where the k-distance curve ends"),
+    "compression": _plain("--compression", help="codec of written JSON Lines, as gzip or none"),
     "n_categories": _plain("--max-categories", type=int, help="categories that get a flag"),
     "min_shared": _plain("--min-shared", type=int, help="shared reviewers that make an edge"),
     "test_days": _plain("--test-days", type=int, help="the last days, held out for the test"),

@@ -13,7 +13,15 @@ from nichemap.operators.selection import compare_methods, silhouette_pivot
 from nichemap.plans.clustering import KMEANS_SWEEP_SCHEMA
 from nichemap.sources.tables import small_table
 from tests import brute_force as brute
-from tests.support import by_id, distances_computed, estimates_of_steps, point_ids, points, values
+from tests.support import (
+    by_id,
+    distances_computed,
+    estimates_of_steps,
+    point_ids,
+    points,
+    rows_shuffled_to_tiles,
+    values,
+)
 
 SHAPES = brute.AWKWARD_SHAPES | brute.DENSE_SHAPES
 
@@ -161,3 +169,11 @@ def test_pivot_has_one_column_per_radius(spark):
     pivot = silhouette_pivot(scores, ["min_samples"], "eps", (0.5, 0.8))
     assert pivot.columns == ["min_samples", "eps_0_5", "eps_0_8"]
     assert sorted(pivot.collect()) == [(5, None, None), (10, None, 0.7), (20, None, None)]
+
+
+def test_points_are_not_copied_to_the_cells_in_which_they_have_no_neighbour(spark, monkeypatch):
+    matrix = np.random.default_rng(0).normal(scale=0.5, size=(1_500, 30))
+    shuffled = rows_shuffled_to_tiles(spark, monkeypatch)
+    found = by_id(dbscan(points(spark, matrix), Grid((2.1,), (2,))).assignments())
+    assert list(found["cluster"]) == list(brute.dbscan(brute.distances(matrix), 2.1, 2))
+    assert sum(shuffled) < 3 * len(matrix)

@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 
 from nichemap import cli
-from nichemap.plans.segmentation import prepare_region
+from nichemap.plans.segmentation import prepare_region, run_subsetting
 from nichemap.plans.stages import Run
 from nichemap.queries import deliveries_sql, neighbours_sql
+from nichemap.settings import Region, Thresholds
+from nichemap.sources import jsonl
 from nichemap.sources.tables import read_table
 from tests.support import assert_same_rows, data_folder, line, run_sql, values
 
@@ -177,3 +179,17 @@ def test_a_streaming_job_from_the_command_line(spark, tiny_dir, tmp_path):
     folders = [f"--input={tmp_path}/in", f"--model={tmp_path}/model", f"--output={tmp_path}"]
     cli.main(["stream-assign", *folders])
     assert read_table(spark, tmp_path, "assigned_segments").count() == vectors.count()
+
+
+def test_compressed_stages_keep_the_same_records(spark, tmp_path):
+    # The reviews are made up for the test.
+    tables = data_folder(tmp_path / "tables", reviews=[{"review_id": name} for name in "abc"])
+    raw, kept = str(tmp_path / "raw"), []
+    cli.main(["export-raw", "--input", tables, "--output", raw, "--compression", "gzip"])
+    for codec in ("none", "gzip"):
+        run = Run(spark, str(tmp_path / codec))
+        run_subsetting(run, raw, Region(), Thresholds(), codec)
+        kept.append(values(jsonl.read_table(spark, run.folder("clean"), "reviews")))
+    assert len(kept[0]) == 3 and kept[0] == kept[1]
+    for folder in ("raw", "gzip/ingest", "gzip/clean"):
+        assert {part.suffix for part in (tmp_path / folder).glob("*.jsonl/part-*")} == {".gz"}
