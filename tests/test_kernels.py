@@ -232,3 +232,19 @@ def test_a_wide_vocabulary_is_never_spelled_out_for_a_whole_block():
         tracemalloc.stop()
     assert np.concatenate([part.cosines for part in found]) == pytest.approx(np.ones(1_200))
     assert peak_bytes < 0.1 * 1_200 * 100_000 * 4
+
+
+def test_isolated_queries_are_not_measured_against_every_small_ball(monkeypatch):
+    rng, n_pairs = np.random.default_rng(0), []
+    centres = rng.normal(size=(600, 40)).repeat(12, axis=0)
+    queries = rng.normal(size=(1_000, 40))
+    matrix = np.vstack([queries, centres + rng.normal(scale=0.02, size=centres.shape)])
+
+    def counting(left, right, pairs):
+        n_pairs.append(len(pairs[0]))
+        return paired_squares(left, right, pairs)
+
+    monkeypatch.setattr("nichemap.kernels.balls.paired_squares", counting)
+    found = BallIndex.build(matrix).nearest(queries, np.inf, 90)
+    assert list(found.rows) == list(np.argsort(all_distances(queries, matrix))[:, :90].ravel())
+    assert sum(n_pairs) < 0.2 * len(queries) * len(matrix)
