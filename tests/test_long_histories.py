@@ -48,3 +48,10 @@ def test_a_long_history_does_not_read_all_edges_of_a_hub(spark, folder, n_propos
     found = values(lists.where(lists.user_id == REGULARS[0]), "business_id", "rank")
     assert found == list(zip(CAFES[11:], range(1, 11)))
     assert 0 < sum(n_proposals) < N_SHOPS / 2
+
+
+def test_the_evaluation_does_not_read_all_edges_of_a_hub(spark, folder, n_proposals):
+    comparison = audiences.evaluate(spark, folder, folder)
+    found = values(comparison, "method", "n_judged", "ndcg")
+    assert found == [("collaborative", 20, 1.0), ("popularity", 20, 1.0)]
+    assert 0 < sum(n_proposals) < N_SHOPS / 2
