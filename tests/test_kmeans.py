@@ -103,3 +103,22 @@ def test_groups_are_fitted_alone_over_several_waves(spark):
     for name, k in zip("abcde", (3, 3, 3, 2, 1)):
         assert set(found["k"][groups == name]) == {k}
         brute.assert_good_kmeans(matrix[groups == name], found["cluster"][groups == name], k)
+
+
+def test_small_groups_get_the_same_fits_without_shared_passes(spark, monkeypatch):
+    rows = points(spark, brute.blobs(6, 60, 5, spread=2.0), group=np.arange(360) % 3)
+    cloud, settings = Cloud.of(rows), [Setting(k, group=g) for g in range(3) for k in (2, 7)]
+    passed, folds = [], kmeans.repeated_folds
+
+    def recording(stored):
+        passed.append(stored.sparkSession)
+        return folds(stored)
+
+    monkeypatch.setattr(kmeans, "repeated_folds", recording)
+    alone = kmeans.fit_kmeans(cloud, settings)
+    assert spark not in passed
+    shared = kmeans.fit_kmeans(cloud, settings, small_group_rows=0)
+    assert spark in passed
+    for found, expected in zip(alone, shared, strict=True):
+        assert found.centres == pytest.approx(expected.centres)
+        assert list(found.sizes) == list(expected.sizes)
