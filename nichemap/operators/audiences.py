@@ -78,7 +78,7 @@ def shared_reviewer_graph(visits: DataFrame, min_shared: int = MIN_SHARED) -> Gr
     )
     similarity = F.col("n_shared") / F.sqrt(F.col("n_reviewers") * F.col("their_reviewers"))
     edges = spool(
-        _with_busiest(candidates, rated)
+        _with_busiest(candidates, rated, min_shared - 1)
         .where(F.col("n_shared") >= min_shared)
         .join(names, "node")
         .join(names.toDF("neighbour_id", "their_reviewers", "other"), "other")
@@ -104,7 +104,7 @@ def _meetings(visits: DataFrame) -> DataFrame:
     return met.groupBy("node", "other").agg(F.count("*").alias("n_met"))
 
 
-def _with_busiest(candidates: DataFrame, visits: DataFrame) -> DataFrame:
+def _with_busiest(candidates: DataFrame, visits: DataFrame, n_busiest: int) -> DataFrame:
     """Add up ``n_shared``: those that met, and each end's busiest who also visited the other.
 
     Reviewers are numbered from the busiest on, so a list holds all visitors up to its last. Only
@@ -116,9 +116,10 @@ def _with_busiest(candidates: DataFrame, visits: DataFrame) -> DataFrame:
     in_doubt = F.expr("if(array_max(busiest) > array_max(their_busiest), other, node) AS place")
     n_sure = (F.col("n_met") + F.size(F.array_intersect(*lists))).alias("n_sure")
     known = visits.selectExpr("reviewer", "node AS place", "true AS went")
-    return (
-        candidates.select("node", "other", n_sure, in_doubt, visitor.alias("reviewer"))
-        .join(known, ["reviewer", "place"], "left")
-        .groupBy("node", "other")
-        .agg((F.max("n_sure") + F.count("went")).alias("n_shared"))
-    )
+    doubts = candidates.select("node", "other", n_sure, in_doubt, visitor.alias("reviewer"))
+    answers = doubts.join(known, ["reviewer", "place"], "left")
+    if n_busiest <= 1:
+        # A pair has a single answer, so no shuffle is needed to add them up.
+        return answers.selectExpr("node", "other", "n_sure + int(went IS NOT NULL) AS n_shared")
+    n_shared = F.max("n_sure") + F.count("went")
+    return answers.groupBy("node", "other").agg(n_shared.alias("n_shared"))

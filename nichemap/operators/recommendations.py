@@ -130,7 +130,8 @@ def _offers(reading: DataFrame, links: DataFrame, strongest: DataFrame, n: int)
     """Store each ``place`` that a ``source``, or else popularity, proposes beside some ``hubs``.
 
     ``share`` is what the hubs add to its score, and ``similarity`` what an uncut source adds. Many
-    reviewers have the same hubs, and share these lookups.
+    reviewers have the same hubs, and share these lookups. Offers beside no hub need none, and only
+    those beside several hubs are shuffled once more to add up their shares.
     """
     sources = reading.select("source", "hubs", "is_cut").distinct()
     longest = _n_popular(reading, n).groupBy("hubs").agg(F.max("n_places").alias("n_places"))
@@ -141,12 +142,15 @@ def _offers(reading: DataFrame, links: DataFrame, strongest: DataFrame, n: int)
         .union(cut.selectExpr("source", "hubs", "place", "NULL"))
         .union(longest.selectExpr("NULL", "hubs", "explode(sequence(0, n_places - 1))", "NULL"))
     )
-    return spool(
-        offers.withColumn("hub", F.explode_outer("hubs"))
-        .join(links.toDF("hub", "place", "share"), ["hub", "place"], "left")
-        .groupBy(offers.columns)
-        .agg(F.sum("share").alias("share"))
-    )
+
+    def looked_up(rows: DataFrame) -> DataFrame:
+        shares = links.toDF("hub", "place", "share")
+        return rows.withColumn("hub", F.explode("hubs")).join(shares, ["hub", "place"], "left")
+
+    none = offers.where("size(hubs) = 0").withColumn("share", F.lit(None))
+    one = looked_up(offers.where("size(hubs) = 1")).drop("hub")
+    several = looked_up(offers.where("size(hubs) > 1")).groupBy(offers.columns)
+    return spool(none.unionByName(one).unionByName(several.agg(F.sum("share").alias("share"))))
 
 
 def _scored_candidates(reading: DataFrame, offers: DataFrame, n: int) -> DataFrame:
