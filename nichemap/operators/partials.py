@@ -4,13 +4,14 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import chain
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nichemap.kernels.arrow import return_free_memory
 from nichemap.sources.scratch import cached
 
 # The most partial results that any one task, or the application itself, merges per key.
@@ -32,7 +33,8 @@ def fold_batches(stored: DataFrame, summarize: Summarize, merge: Merge = add) ->
     """Summarise every Arrow batch as tuples of arrays under integer keys, and merge them by key.
 
     Each task merges its own batches. The tasks' results are then merged in a tree of shuffles, so
-    what is collected does not grow with the number of partitions.
+    what is collected does not grow with the number of partitions. A task holds its sum and the
+    batch that it is adding, and never all that it merges.
     """
 
     def merged(summaries: Iterable[tuple[int, tuple]]) -> dict[int, tuple]:
@@ -43,18 +45,23 @@ def fold_batches(stored: DataFrame, summarize: Summarize, merge: Merge = add) ->
 
     def in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = merged(chain.from_iterable(map(summarize, batches)))
+        return_free_memory()
         return _packed(totals, TaskContext.get().partitionId())
 
-    def in_branch(pieces: pa.Table) -> pa.Table:
-        totals = merged(_unpacked(pieces))
-        return pa.Table.from_batches(_packed(totals, pieces["branch"][0].as_py()))
+    def in_branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+        for (_, branch), own in groupby(pieces, lambda one: (one["key"][0], one["branch"][0])):
+            yield from _packed(merged(chain.from_iterable(map(_unpacked, own))), branch.as_py())
+        return_free_memory()
 
     partials = stored.mapInArrow(in_partition, _PARTIALS)
     n_sources = stored.rdd.getNumPartitions()
     while n_sources > FAN_IN:
         n_sources = math.ceil(n_sources / FAN_IN)
         branches = partials.withColumn("branch", F.col("source") % n_sources)
-        partials = branches.groupBy("key", "branch").applyInArrow(in_branch, _PARTIALS)
+        dealt = branches.repartition("key", "branch")
+        ordered = dealt.sortWithinPartitions("key", "branch", "source")
+        partials = ordered.mapInArrow(in_branch, _PARTIALS)
     return merged(_unpacked(partials.toArrow()))
 
 
@@ -67,7 +74,8 @@ def repeated_folds(stored: DataFrame) -> Iterator[Fold]:
     """
 
     def seal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"batch": [pickle.dumps(batch)]}) for batch in batches)
+        yield from (pa.record_batch({"batch": [pickle.dumps(batch)]}) for batch in batches)
+        return_free_memory()
 
     def fold(summarize: Summarize, merge: Merge = add) -> dict[int, tuple]:
         def open_and_summarize(values: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
@@ -85,7 +93,7 @@ def _packed(totals: dict[int, tuple], source: int) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"key": [key], "source": [source], "arrays": [pickle.dumps(arrays)]})
 
 
-def _unpacked(pieces: pa.Table) -> Iterator[tuple[int, tuple]]:
+def _unpacked(pieces: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
     """Partial results in the order of their sources, so that a rerun adds them the same way."""
     for row in pieces["source"].to_numpy().argsort().tolist():
         yield pieces["key"][row].as_py(), pickle.loads(pieces["arrays"][row].as_buffer())
