@@ -63,7 +63,11 @@ def all_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def nearest_centre(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of each row's nearest centre, the lowest on ties."""
-    return nearest_by_squares(matrix, centres, *rough_squared_distances(matrix, centres))
+    nearest = np.empty(len(matrix), np.int64)
+    for part in chunks(len(matrix), len(centres)):
+        some = matrix[part]
+        nearest[part] = nearest_by_squares(some, centres, *rough_squared_distances(some, centres))
+    return nearest
 
 
 def nearest_by_squares(
@@ -97,13 +101,17 @@ class CentreSearch:
         """The number of each row's nearest centre, the lowest on ties."""
         centred = centres - self._origin
         terms = np.column_stack([-2 * centred, np.ones(len(centres)), squared_norms(centred)])
-        squares = terms @ self._columns
+        parts = chunks(len(self._matrix), len(centres))
+        return np.concatenate([self._nearest_in(part, centres, terms) for part in parts])
+
+    def _nearest_in(self, part: slice, centres: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        squares = terms @ self._columns[:, part]
         least = squares.min(axis=0)
-        contenders = squares <= least + 1e-12 * (self._norms + np.abs(least))
+        contenders = squares <= least + 1e-12 * (self._norms[part] + np.abs(least))
         nearest = contenders.argmax(axis=0)
         if np.count_nonzero(contenders) > len(nearest):
             is_tied = contenders.sum(axis=0) > 1
-            nearest[is_tied] = nearest_centre(self._matrix[is_tied], centres)
+            nearest[is_tied] = nearest_centre(self._matrix[part][is_tied], centres)
         return nearest
 
 

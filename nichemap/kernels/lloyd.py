@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from nichemap.kernels.arrow import chunks
 from nichemap.kernels.distances import nearest_centre, squared_norms
 
 # Steps on one block end when no more than this share of its weight changes cluster.
@@ -12,9 +13,13 @@ def cluster_totals(
     matrix: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each cluster's total weight and the weighted sum of its rows."""
-    membership = np.zeros((k, len(matrix)))
-    membership[labels, np.arange(len(matrix))] = weights
-    return np.bincount(labels, weights, k), membership @ matrix
+    sums = np.zeros((k, matrix.shape[1]))
+    for part in chunks(len(matrix), k):
+        some = matrix[part]
+        membership = np.zeros((k, len(some)))
+        membership[labels[part], np.arange(len(some))] = weights[part]
+        sums += membership @ some
+    return np.bincount(labels, weights, k), sums
 
 
 def draw_candidates(
