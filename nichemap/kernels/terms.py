@@ -20,7 +20,7 @@ def count_terms(
     follows = np.flatnonzero(np.diff(documents[rows]) == 0) + 1
     pairs = pa.array(words[follows - 1] << 32 | words[follows]).dictionary_encode()
     halves = (spellings.take(half) for half in np.divmod(pairs.dictionary.to_numpy(), 1 << 32))
-    joined = pc.binary_join_element_wise(*halves, pa.scalar(" ", texts.type))
+    joined = word_pairs(*halves)
 
     terms = np.append(words, len(spellings) + pairs.indices.to_numpy())
     users = owners[np.append(rows, rows[follows])]
@@ -28,6 +28,21 @@ def count_terms(
     return keys >> 32, pa.concat_arrays([spellings, joined]).take(keys.astype(np.int32)), counts
 
 
+def end_words(
+    texts: pa.Array, documents: np.ndarray, stop_words: pa.Array
+) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """Per document with a word: the text that holds its first word, that word, and its last."""
+    rows, words, spellings = _words(texts, stop_words)
+    firsts = np.flatnonzero(np.diff(documents[rows], prepend=-1))
+    lasts = np.flatnonzero(np.diff(documents[rows], append=-1))
+    return rows[firsts], spellings.take(words[firsts]), spellings.take(words[lasts])
+
+
+def word_pairs(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+    """Each two words as one term."""
+    return pc.binary_join_element_wise(firsts, seconds, pa.scalar(" ", firsts.type))
+
+
 def _words(texts: pa.Array, stop_words: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The text and the number of each word in turn, and the spelling of each number."""
     validity, offsets, letters = texts.buffers()
